@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.catalog import CITY, CITY_DAY
-from obsflow.functions.timestamps import date_of, day_number
+from obsflow.functions.columns import single_bit
+from obsflow.functions.exact import round_units, to_units
+from obsflow.functions.timestamps import day_number
 from obsflow.operators.summaries import Highest, Lowest, Mean, Total, figure_columns
 from obsflow.plans.models import DAILY_FIGURES
 
@@ -52,10 +54,20 @@ def trailing_week(daily: DataFrame) -> DataFrame:
 
 def diurnal_profile(cleaned: DataFrame) -> DataFrame:
     """Each city's mean conditions for every hour of the UTC day."""
-    means = {name: figure for name, figure in DAILY_FIGURES.items() if isinstance(figure, Mean)}
-    return cleaned.groupBy(*CITY, F.hour("observed_at").alias("utc_hour")).agg(
-        F.count("*").alias("readings"),
-        F.count_distinct(date_of("observed_at")).alias("days_seen"),
-        F.count_if(F.col("precipitation_mm") > 0).alias("wet_readings"),
-        *figure_columns(cleaned, means),
+    means = {name: mean.column for name, mean in DAILY_FIGURES.items() if isinstance(mean, Mean)}
+    # A distinct count of dates would shuffle a row per date and hour, which is nearly every
+    # reading. As bits of a word, 64 dates are combined before the shuffle.
+    day = day_number("observed_at")
+    hour = F.hour("observed_at").alias("utc_hour")
+    blocks = cleaned.groupBy(*CITY, hour, F.floor(day / 64)).agg(
+        F.count("*").alias("count"),
+        F.bit_or(single_bit(F.pmod(day, F.lit(64)))).alias("days"),
+        F.count_if(F.col("precipitation_mm") > 0).alias("wet"),
+        *(F.sum(to_units(measure)).alias(measure) for measure in means.values()),
+    )
+    return blocks.groupBy(*CITY, "utc_hour").agg(
+        F.sum("count").alias("readings"),
+        F.sum(F.bit_count("days")).alias("days_seen"),
+        F.sum("wet").alias("wet_readings"),
+        *(round_units(F.sum(total), F.sum("count")).alias(name) for name, total in means.items()),
     )

@@ -11,8 +11,6 @@ from obsflow.sources.schemas import MEASURES, READING_KEY
 
 BAND_DEGREES = 30
 
-# A percentile's rank is off by at most 1/1000 of the values.
-_PERCENTILE_ACCURACY = 1000
 # A KLL sketch of this size misses a rank by about 0.35 percent.
 _KLL_SIZE = 800
 # A HyperLogLog sketch with 2^16 registers misses a count by about 0.4 percent.
@@ -21,19 +19,17 @@ _HLL_BITS = 16
 
 def city_percentiles(raw: DataFrame) -> DataFrame:
     """Per city and measure, the number of values and their 5th, 50th and 95th percentile."""
-    fractions = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     summaries = (
         F.struct(
             F.lit(measure).alias("measure"),
             F.count(measure).alias("readings"),
-            F.percentile_approx(measure, [*fractions.values()], _PERCENTILE_ACCURACY).alias("at"),
+            F.kll_sketch_agg_double(measure, _KLL_SIZE).alias("sketch"),
         )
         for measure in MEASURES
     )
     per_city = raw.groupBy(*CITY).agg(F.array(*summaries).alias("summaries"))
     measured = per_city.select(*CITY, F.inline("summaries")).where(F.col("readings") > 0)
-    estimates = (F.col("at")[index].alias(name) for index, name in enumerate(fractions))
-    return measured.select(*CITY, "measure", "readings", *estimates)
+    return _quantiles(measured, p05=0.05, p50=0.5, p95=0.95)
 
 
 def temperature_sketches(raw: DataFrame) -> DataFrame:
@@ -54,18 +50,13 @@ def temperature_sketches(raw: DataFrame) -> DataFrame:
 
 def monthly_percentiles(sketches: DataFrame) -> DataFrame:
     """Per band and month the 10th, 50th and 90th percentile, from the daily sketches alone."""
-    fractions = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
     month_start = F.trunc("observation_date", "month").alias("month_start")
     months = sketches.groupBy("band_latitude", month_start).agg(
         F.sum("readings").alias("readings"),
         F.count("*").alias("days_seen"),
         F.kll_merge_agg_double("sketch").alias("sketch"),
     )
-    estimates = {
-        name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))
-        for name, fraction in fractions.items()
-    }
-    return months.withColumns(estimates).drop("sketch")
+    return _quantiles(months, p10=0.1, p50=0.5, p90=0.9)
 
 
 def distinct_coverage(records: DataFrame) -> DataFrame:
@@ -88,3 +79,11 @@ def distinct_coverage(records: DataFrame) -> DataFrame:
         F.hll_sketch_estimate("readings").alias("approx_readings"),
         F.hll_sketch_estimate(to_date).alias("approx_readings_to_date"),
     )
+
+
+def _quantiles(sketched: DataFrame, **fractions: float) -> DataFrame:
+    estimates = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))
+        for name, fraction in fractions.items()
+    }
+    return sketched.withColumns(estimates).drop("sketch")

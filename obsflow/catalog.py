@@ -11,9 +11,13 @@ CITY = ("city_name",)
 CITY_DAY = ("city_name", "observation_date")
 
 # The chain that a daily run keeps current, in dependency order.
-RAW = TableSpec("raw", "observations", READING_KEY, "observed_at")
-STAGING = TableSpec("staging", "observations", ("observation_id",), "observed_at")
-DAILY = TableSpec("intermediate", "daily_aggregates", CITY_DAY, "observation_date", "month")
+RAW = TableSpec("raw", "observations", READING_KEY, "observed_at", marks=("id", "ingested_at"))
+STAGING = TableSpec(
+    "staging", "observations", ("observation_id",), "observed_at", marks=("ingested_at",)
+)
+DAILY = TableSpec(
+    "intermediate", "daily_aggregates", CITY_DAY, "observation_date", "month", ("observation_date",)
+)
 CITY_STATS = TableSpec("marts", "city_stats", CITY)
 EXTREME_DAYS = TableSpec("marts", "extreme_days", CITY_DAY)
 HISTORY = TableSpec("snapshots", "city_stats", (*CITY, "valid_from"), "valid_to", "month")
@@ -43,6 +47,7 @@ TEMPERATURE_SKETCHES = TableSpec(
 LANDED_READINGS = TableSpec("raw", "landed_readings", ("response_id", "array_index"), "run_date")
 RAW_CORRECTIONS = TableSpec("live", "raw_corrections", READING_KEY, "observed_at")
 FEED_READINGS = TableSpec("live", "feed_readings", READING_KEY, "observed_at")
+SOURCE_TEMPERATURES = TableSpec("live", "source_temperatures", READING_KEY, "observed_at")
 FEED_DAILY = TableSpec("live", "feed_daily_aggregates", CITY_DAY, "observation_date", "month")
 CURRENT_CONDITIONS = TableSpec("live", "current_conditions", CITY)
 RAIN_EVENTS = TableSpec("live", "rain_events", (*CITY, "event_start"), "event_end", "month")

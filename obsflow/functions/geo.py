@@ -35,13 +35,15 @@ def distance_km(first: ColumnOrName, second: ColumnOrName) -> Column:
     return F.asin(F.sqrt(haversine)) * (2 * EARTH_RADIUS_KM)
 
 
-def unit_vector(position: ColumnOrName) -> Column:
-    """A position as an array of x, y and z on the unit sphere, which has no date line or poles."""
+def unit_vector(position: ColumnOrName) -> dict[str, Column]:
+    """A position as ``x``, ``y`` and ``z`` on the unit sphere, which has no date line or poles."""
     latitude = F.radians(as_column(position).latitude)
     longitude = F.radians(as_column(position).longitude)
-    return F.array(
-        F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)
-    )
+    return {
+        "x": F.cos(latitude) * F.cos(longitude),
+        "y": F.cos(latitude) * F.sin(longitude),
+        "z": F.sin(latitude),
+    }
 
 
 def chord_length(kilometres: float) -> float:

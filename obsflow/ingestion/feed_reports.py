@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.timestamps import date_of
-from obsflow.ingestion.loader import greatest_id
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.numbering import with_consecutive_numbers
 from obsflow.operators.series import with_neighbours
 from obsflow.sources.feed import RECORD_ORDER, accepted_records, is_faulty, record_faults
 from obsflow.sources.schemas import MEASURES, READING_KEY
+from obsflow.storage.scratch import cached
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -41,7 +41,9 @@ def arrival_order_ids(raw: DataFrame, records: DataFrame) -> DataFrame:
         .select(*READING_KEY, "first.*")
     )
     new = first_arrivals.join(raw, list(READING_KEY), "left_anti")
-    numbered = with_consecutive_numbers(new, RECORD_ORDER, "id", after=greatest_id(raw))
+    last_id = raw.agg(F.max("id")).first()[0] or 0
+    with cached(new):
+        numbered = with_consecutive_numbers(new, RECORD_ORDER, "id", after=last_id)
     return numbered.select(*READING_KEY, F.col("record_id").alias("first_record_id"), "id")
 
 

@@ -69,24 +69,17 @@ def load_deliveries(
     raw = set_up_raw_table(warehouse)
     raw.ensure_columns(StructType([*raw.schema, *(deliveries.schema[name] for name in lineage)]))
     tally = deliveries.groupBy("last_source", catalog.RAW.period_start()).count()
-    tally_rows, last_id = run_together(
-        warehouse.spark, tally.collect, lambda: greatest_id(raw.read())
-    )
+    tally_rows, last_id = run_together(warehouse.spark, tally.collect, partial(raw.greatest, "id"))
     counts, days = Counter(), set()
     for source, day, rows in tally_rows:
         counts[source] += rows
         days.add(day.isoformat())
     if days:
         with cached(collapse_deliveries(deliveries)) as changes:
-            raw.write(upsert_readings(raw.read(days), changes, last_id), replacing=days)
+            raw.write(upsert_readings(raw.read(days), changes, last_id or 0), replacing=days)
     return counts
 
 
-def greatest_id(raw: DataFrame) -> int:
-    """The id after which new ones begin: the greatest stored, or 0 if there is none."""
-    return raw.agg(F.max("id")).first()[0] or 0
-
-
 def collapse_deliveries(deliveries: DataFrame) -> DataFrame:
     """One change per reading: its last delivery, with the coordinates of its first."""
     first = F.min(F.struct("delivery_order", *COORDINATES))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.sources.responses import HTTP_RATE_LIMITED
+from obsflow.sources.responses import HTTP_RATE_LIMITED, explode_readings, reading_count
 
 
 def city_counts(parsed: DataFrame) -> DataFrame:
@@ -33,8 +33,8 @@ def run_metrics(screened: DataFrame) -> DataFrame:
         F.sum("rows_loaded").alias("rows_loaded"),
     )
     readings = (
-        screened.where(F.isnull("reason"))
-        .select("run_at", "city_name", F.explode("readings.observed_at"))
+        explode_readings(screened.where(F.isnull("reason")))
+        .select("run_at", "city_name", "observed_at")
         .distinct()
         .groupBy("run_at")
         .agg(F.count("*").alias("distinct_readings"))
@@ -42,17 +42,13 @@ def run_metrics(screened: DataFrame) -> DataFrame:
     return runs.join(readings, "run_at", "left").fillna(0, "distinct_readings")
 
 
-def _reading_count() -> Column:
-    return F.coalesce(F.array_size("readings"), F.lit(0))
-
-
 def _fetch_counters() -> list[Column]:
     return [
         F.count("*").alias("api_requests"),
         F.count_if(F.col("http_status") == HTTP_RATE_LIMITED).alias("api_errors"),
-        F.sum(_reading_count()).alias("observations_fetched"),
+        F.sum(reading_count()).alias("observations_fetched"),
     ]
 
 
 def _rows_loaded() -> Column:
-    return F.sum(F.when(F.isnull("reason"), _reading_count()).otherwise(0)).alias("rows_loaded")
+    return F.sum(F.when(F.isnull("reason"), reading_count()).otherwise(0)).alias("rows_loaded")

@@ -58,11 +58,9 @@ def fit_kmeans(
 
 
 def _nearest(features: Sequence[str], centres: _Centres) -> Column:
-    candidates = (
-        F.struct(
-            sum((F.col(name) - at) ** 2 for name, at in zip(features, centre)).alias("distance"),
-            F.lit(cluster).alias("cluster"),
-        )
-        for cluster, centre in centres.items()
-    )
-    return F.array_min(F.array(*candidates))
+    """The ``distance``, squared, and ``cluster`` of the nearest centre."""
+    candidates = []
+    for cluster, centre in centres.items():
+        distance = " + ".join(f"pow(`{name}` - {at!r}D, 2)" for name, at in zip(features, centre))
+        candidates.append(f"struct({distance} AS distance, {cluster} AS cluster)")
+    return F.expr(f"array_min(array({', '.join(candidates)}))")

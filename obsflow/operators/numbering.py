@@ -33,7 +33,8 @@ def with_consecutive_numbers(
     """Number rows ``after + 1``, ``after + 2`` and so on, in an order that has no ties.
 
     The rows are sorted into ranges and stored with their place in their range. Each range is then
-    shifted by the size of those before it; that table has one row per shuffle partition.
+    shifted by the size of those before it; that table has one row per shuffle partition. Choosing
+    the ranges reads ``rows`` an extra time.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     placed = materialise(ranged.withColumn("_place", F.monotonically_increasing_id()), "numbering")

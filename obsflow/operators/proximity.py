@@ -25,7 +25,7 @@ _LEAF_SITES = 32
 _BROADCAST_CELLS = 100_000
 # Chords this close to a limit are left to the great-circle formula to decide.
 _CHORD_TOLERANCE = 1e-12
-_AXES = range(3)
+_AXES = ("x", "y", "z")
 
 
 class Neighbourhoods(NamedTuple):
@@ -43,7 +43,7 @@ class SiteIndex:
     """The nested cells over the distinct values of a frame's ``site`` column."""
 
     def __init__(self, rows: DataFrame) -> None:
-        self._sites = materialise(_locate(rows).withColumn("path", _path(F.col("xyz"))), "sites")
+        self._sites = materialise(_locate(rows).withColumn("path", _path()), "sites")
         self._cells = materialise(_cells(self._sites), "cells")
         self._level_sizes = dict(self._cells.groupBy("depth").count().collect())
 
@@ -95,7 +95,9 @@ class SiteIndex:
         self, sites: DataFrame, prune: Callable[[DataFrame], DataFrame], undecided: Column
     ) -> DataFrame:
         """Pair each site with every ``cell`` that survives pruning and needs no more splitting."""
-        found = sites.select("site", "xyz")
+        # Each site turns into hundreds of rows, so their small size is no guide to parallelism.
+        tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        found = sites.select("site", *_AXES).repartition(tasks, "site")
         for depth, size in sorted(self._level_sizes.items()) or [(1, 0)]:
             level = self._cells.where(F.col("depth") == depth).select("parent", "child")
             level = F.broadcast(level) if size <= _BROADCAST_CELLS else level
@@ -105,7 +107,7 @@ class SiteIndex:
             else:
                 splits = (F.col("cell.id") == F.col("parent")) & undecided
                 found, cell = found.join(level, splits, "left"), F.coalesce("child", "cell")
-            found = prune(found.select("site", "xyz", cell.alias("cell")))
+            found = prune(found.select("site", *_AXES, cell.alias("cell")))
         return found
 
     def _cell_ids(self) -> Column:
@@ -124,7 +126,7 @@ def with_clusters(rows: DataFrame, radius_km: float, step: Column | None = None)
     """
     # All rows of one step in one cube this small are linked anyway, so they form a single node.
     width = chord_length(radius_km) / math.sqrt(3) - _CHORD_TOLERANCE
-    cube = (F.floor(unit_vector("site")[axis] / width).alias("xyz"[axis]) for axis in _AXES)
+    cube = (F.floor(value / width).alias(axis) for axis, value in unit_vector("site").items())
     node = F.struct(*cube, (F.lit(0) if step is None else step).alias("step"))
     rows = materialise(rows.withColumn("node", node), "nodes")
 
@@ -141,17 +143,17 @@ def with_clusters(rows: DataFrame, radius_km: float, step: Column | None = None)
 
 
 def _locate(rows: DataFrame) -> DataFrame:
-    return rows.select("site").distinct().withColumn("xyz", unit_vector("site"))
+    return rows.select("site").distinct().withColumns(unit_vector("site"))
 
 
 def _symbol(child: int) -> str:
     return chr(ord("0") + child)
 
 
-def _path(xyz: Column) -> Column:
+def _path() -> Column:
     """One symbol per depth, for one of 4 x 4 x 4 children. A cell's id is a prefix of its sites'."""
     steps = 4**_MAX_DEPTH
-    grid = [F.least(F.floor((xyz[axis] + 1) / 2 * steps), F.lit(steps - 1)) for axis in _AXES]
+    grid = [F.least(F.floor((F.col(axis) + 1) / 2 * steps), F.lit(steps - 1)) for axis in _AXES]
 
     def symbol(shift: Column) -> Column:
         x, y, z = (F.call_function("shiftright", position, shift) % 4 for position in grid)
@@ -167,34 +169,29 @@ def _prefixes(depth: int) -> Column:
 
 def _cells(sites: DataFrame) -> DataFrame:
     """The top cells and the children of crowded ones, each with the box around its sites."""
-    corners = (
-        F.array(*(extreme(F.col("xyz")[axis]) for axis in _AXES)).alias(name)
-        for name, extreme in (("low", F.min), ("high", F.max))
-    )
+    box = {f"low_{axis}": F.min(axis) for axis in _AXES}
+    box |= {f"high_{axis}": F.max(axis) for axis in _AXES}
     return (
-        sites.select(F.explode(_prefixes(_MAX_DEPTH)).alias("id"), "xyz")
+        sites.select(F.explode(_prefixes(_MAX_DEPTH)).alias("id"), *_AXES)
         .groupBy("id")
-        .agg(F.count("*").alias("sites"), *corners)
+        .agg(F.count("*").alias("sites"), *(side.alias(name) for name, side in box.items()))
         .withColumn("depth", F.length("id"))
         .withColumn("parent", F.left(F.col("id"), F.col("depth") - 1))
         .withColumn("parent_sites", F.sum("sites").over(Window.partitionBy("parent")))
         .where((F.col("depth") == 1) | (F.col("parent_sites") > _LEAF_SITES))
-        .select("depth", "parent", F.struct("id", "sites", "low", "high").alias("child"))
+        .select("depth", "parent", F.struct("id", "sites", *box).alias("child"))
     )
 
 
 def _closest() -> Column:
-    """The shortest chord from ``xyz`` to the box of ``cell``."""
-    point, low, high = F.col("xyz"), F.col("cell.low"), F.col("cell.high")
-    return _length([F.greatest(low[a] - point[a], point[a] - high[a], F.lit(0.0)) for a in _AXES])
+    """The shortest chord from a site to the box of its ``cell``."""
+    return _length("greatest(cell.low_{0} - {0}, {0} - cell.high_{0}, 0)")
 
 
 def _farthest() -> Column:
-    """The longest chord from ``xyz`` to the box of ``cell``."""
-    point, low, high = F.col("xyz"), F.col("cell.low"), F.col("cell.high")
-    return _length([F.greatest(point[a] - low[a], high[a] - point[a]) for a in _AXES])
+    """The longest chord from a site to the box of its ``cell``."""
+    return _length("greatest({0} - cell.low_{0}, cell.high_{0} - {0})")
 
 
-def _length(vector: list[Column]) -> Column:
-    x, y, z = vector
-    return F.sqrt(x * x + y * y + z * z)
+def _length(component: str) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({component.format(axis)}, 2)" for axis in _AXES)))

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +15,16 @@ _COEFFICIENT_PLACES = 7
 
 def fit_linear(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The least-squares prediction of ``label``; 0 if no row has one. Features can't be null."""
-    estimator = LinearRegression(solver="normal", regParam=_RIDGE)
-    return _linear_predictor(estimator, training, features, label)
+    return _linear_predictor("gaussian", training, features, label)
 
 
 def fit_logistic(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
     """The probability that ``label`` is true; a half if no row has one. Features can't be null."""
-    log_odds = _linear_predictor(LogisticRegression(regParam=_RIDGE), training, features, label)
-    return 1 / (1 + F.exp(-log_odds))
+    return 1 / (1 + F.exp(-_linear_predictor("binomial", training, features, label)))
 
 
 def _linear_predictor(
-    estimator: LinearRegression | LogisticRegression,
-    training: DataFrame,
-    features: Sequence[Column],
-    label: Column,
+    family: str, training: DataFrame, features: Sequence[Column], label: Column
 ) -> Column:
     features = [feature.cast("double") for feature in features]
     examples = training.where(label.isNotNull()).select(
@@ -38,6 +32,6 @@ def _linear_predictor(
     )
     if examples.isEmpty():
         return F.lit(0.0)
-    model = estimator.fit(examples)
+    model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(examples)
     weights = [round(float(w), _COEFFICIENT_PLACES) for w in (*model.coefficients, model.intercept)]
     return sum((x * weight for x, weight in zip(features, weights)), F.lit(weights[-1]))

@@ -1,8 +1,8 @@
 """Operators on each entity's rows in time order, for entities of any size.
 
-A window over a whole entity would hand all rows of a busy one to a single task. These operators
-first work within slots of a few minutes, and then carry across slots only what is left at their
-edges. What one task sees of an entity is thus a single slot, or a few rows for each slot.
+A window over a whole entity would hand all rows of a busy one to a single task. So a busy entity is
+first worked on in slots of a few minutes, and only what is left at their edges is carried across.
+What one task sees of an entity is thus a single slot, or a few rows for each slot of the calendar.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,31 +13,40 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.exact import from_units, to_units
 from obsflow.functions.timestamps import slot_number
+from obsflow.storage.scratch import materialise
 
 SLOT_MINUTES = 10
+# An entity is busy if it has more rows than this, and more than the slots that they span.
+BUSY_ROWS = 1000
 
 
 def with_neighbours(
-    rows: DataFrame, entity: Sequence[str], order: Sequence[str], columns: Sequence[str]
+    rows: DataFrame,
+    entity: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    where: Column | None = None,
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next``: the ``columns`` of the adjoining rows, or null.
 
-    ``order`` starts with a timestamp and leaves no ties within an entity.
+    ``order`` starts with a timestamp and leaves no ties within an entity. A filter on the result is
+    cheaper when passed as ``where``, since most rows can then be dropped after the first shuffle.
     """
-    seen = F.struct(*columns)
+    wanted = F.lit(True) if where is None else where
     in_slot = Window.partitionBy(*entity, "_slot").orderBy(*order)
-    local = _with_slot(rows, order[0]).withColumns(
-        {"previous": F.lag(seen).over(in_slot), "next": F.lead(seen).over(in_slot)}
-    )
-    # Rows that know both neighbours stay with their slot; the others meet their entity's edges.
+    seen = F.struct(*columns)
+    sides = {"previous": F.lag(seen).over(in_slot), "next": F.lead(seen).over(in_slot)}
     settled = F.isnotnull("previous") & F.isnotnull("next")
-    regrouped = local.withColumn("_slot", F.when(settled, F.col("_slot")))
-    return regrouped.withColumns(
-        {
-            "previous": F.coalesce("previous", F.lag(seen).over(in_slot)),
-            "next": F.coalesce("next", F.lead(seen).over(in_slot)),
-        }
-    ).drop("_slot")
+    return (
+        _with_slot(_flag_busy(rows, entity, order[0]), order[0])
+        .withColumns(sides)
+        .where(wanted | ~settled)
+        # Rows that know both neighbours stay with their slot; the others meet their entity's edges.
+        .withColumn("_slot", F.when(settled, F.col("_slot")))
+        .withColumns({name: F.coalesce(name, across) for name, across in sides.items()})
+        .where(wanted)
+        .select(*rows.columns, *sides)
+    )
 
 
 def steady_runs(
@@ -64,7 +73,7 @@ def steady_runs(
 
     in_slot = Window.partitionBy(*entity, "_slot").orderBy("start")
     points = (
-        _with_slot(rows, time)
+        _with_slot(_flag_busy(rows, entity, time), time)
         .withColumns({"start": F.col(time), "end": F.col(time), "rows": F.lit(1)})
         .withColumn("_is_last", F.lead("start").over(in_slot).isNull())
     )
@@ -88,14 +97,12 @@ def peak_window_sums(
     is added at its time and taken off again when it leaves a span, which turns the sliding sums
     into running sums, and those can be split into slots.
     """
-    changes = _with_slot(
-        rows.withColumn("_age", F.explode(F.lit([0, *window_hours]))).select(
-            *entity,
-            "_age",
-            (F.col(time) + F.make_dt_interval(hours="_age")).alias("_at"),
-            to_units(value).alias("_units"),
-        ),
-        "_at",
+    changes = (
+        _flag_busy(rows, entity, time)
+        .withColumn("_units", to_units(value))
+        .withColumn("_age", F.explode(F.lit([0, *window_hours])))
+        .withColumn("_at", F.col(time) + F.make_dt_interval(hours="_age"))
+        .transform(_with_slot, "_at")
     )
     arrives, units = F.col("_age") == 0, F.col("_units")
     in_slot = Window.partitionBy(*entity, "_slot").orderBy("_at")
@@ -147,5 +154,14 @@ def merge_spans(
     )
 
 
-def _with_slot(rows: DataFrame, time: str) -> DataFrame:
-    return rows.withColumn("_slot", slot_number(time, SLOT_MINUTES))
+def _flag_busy(rows: DataFrame, entity: Sequence[str], time: str) -> DataFrame:
+    """Mark the rows of busy entities. Their list is stored first, so its size decides the join."""
+    spanned = slot_number(F.max(time), SLOT_MINUTES) - slot_number(F.min(time), SLOT_MINUTES) + 1
+    is_busy = F.count("*") > F.greatest(spanned, F.lit(BUSY_ROWS))
+    busy = materialise(rows.groupBy(*entity).agg(is_busy.alias("_busy")).where("_busy"), "busy")
+    return rows.join(busy, list(entity), "left")
+
+
+def _with_slot(flagged: DataFrame, time: str) -> DataFrame:
+    slot = F.when(F.col("_busy"), slot_number(time, SLOT_MINUTES)).otherwise(0)
+    return flagged.withColumn("_slot", slot)

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -104,8 +105,8 @@ def figure_columns(
     columns = []
     for name, figure in figures.items():
         is_decimal = isinstance(frame.schema[figure.column].dataType, DecimalType)
-        arithmetic = _DecimalArithmetic(window) if is_decimal else _Arithmetic(window)
-        columns.append(figure.expression(arithmetic).alias(name))
+        build = _group_figure if window is None else _figure
+        columns.append(build(figure, is_decimal, window).alias(name))
     return columns
 
 
@@ -139,6 +140,14 @@ def lifetime_summary_by_day(
     return daily.select(*entity, *tracking, *figure_columns(daily, figures, so_far))
 
 
+def _figure(figure: Figure, is_decimal: bool, window: WindowSpec | None) -> Column:
+    return figure.expression(_DecimalArithmetic(window) if is_decimal else _Arithmetic(window))
+
+
+# Building a figure takes hundreds of calls to the JVM, and every run asks for the same ones.
+_group_figure = cache(_figure)
+
+
 def _tracking(date: str) -> dict[str, Column]:
     return {
         "days_tracked": F.count(date),

@@ -7,7 +7,6 @@ any of them can be repeated after a failure.
 import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import catalog
@@ -42,16 +41,17 @@ def update_staging(warehouse: Warehouse, full_refresh: bool = False) -> None:
     Rows stamped at or below the mark are skipped, and a staged reading whose temperature was
     withdrawn stays, until the next full refresh.
     """
-    staging, raw = warehouse.open(catalog.STAGING), warehouse.read(catalog.RAW)
+    staging, raw = warehouse.open(catalog.STAGING), warehouse.open(catalog.RAW)
     if full_refresh or not staging.exists:
         logger.info("building staging in full")
-        staging.overwrite(staging_model(raw))
-        return
-    mark = _greatest(staging.read(), "ingested_at")
-    logger.info("merging into staging the rows written after %s", mark)
-    # As a literal, the mark lets Parquet skip the row groups of all earlier loads.
-    fresh = raw if mark is None else raw.where(F.col("ingested_at") > instant(mark))
-    staging.merge(staging_model(fresh))
+        staging.overwrite(staging_model(raw.read()))
+    elif (mark := staging.greatest("ingested_at")) is None:
+        logger.info("merging all raw rows into staging, which has no mark")
+        staging.merge(staging_model(raw.read()))
+    else:
+        logger.info("merging into staging the rows written after %s", mark)
+        recent = raw.read(raw.periods_above("ingested_at", mark))
+        staging.merge(staging_model(recent.where(F.col("ingested_at") > instant(mark))))
 
 
 def update_daily(
@@ -67,8 +67,7 @@ def update_daily(
         logger.info("building the daily table in full")
         daily.overwrite(daily_model(staging.read()))
         return
-    newest_day = _greatest(daily.read(daily.periods[-1:]), "observation_date")
-    first_day = newest_day - timedelta(days=lookback_days)
+    first_day = daily.greatest("observation_date") - timedelta(days=lookback_days)
     logger.info("recomputing the daily table from %s", first_day)
     with cached(daily_model(staging.read_since(first_day))) as recomputed:
         daily.merge(recomputed)
@@ -82,7 +81,3 @@ def rebuild_marts(warehouse: Warehouse) -> None:
         lambda: warehouse.open(catalog.CITY_STATS).overwrite(city_stats_model(daily)),
         lambda: warehouse.open(catalog.EXTREME_DAYS).overwrite(extreme_days_model(daily)),
     )
-
-
-def _greatest(rows: DataFrame, column: str):
-    return rows.agg(F.max(column)).first()[0]

@@ -6,18 +6,36 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.catalog import CITY
+from obsflow.functions.columns import single_bit
 from obsflow.functions.exact import exact_difference, exact_mean, round_units, to_units
-from obsflow.functions.timestamps import hour_number, start_of_hour
+from obsflow.functions.timestamps import day_number, hour_number, start_of_hour
 from obsflow.operators.series import steady_runs, with_neighbours
 from obsflow.plans.models import valid_readings
 from obsflow.sources.schemas import READING_KEY
 
 
 def outages(raw: DataFrame) -> DataFrame:
-    """The runs of clock hours without a valid reading, between a city's first and last."""
-    first_missing, resumed = F.col("hour") + 1, F.col("next_hour")
-    gaps = _covered_hours(raw).where(resumed > first_missing)
-    return gaps.select(
+    """The runs of clock hours without a valid reading, between a city's first and last.
+
+    A day's covered hours are shuffled as the bits of one word, and only those that border on an
+    uncovered hour or on midnight become rows again.
+    """
+    days = (
+        valid_readings(raw)
+        .groupBy(*CITY, day_number("observed_at").cast("long").alias("day"))
+        .agg(F.bit_or(single_bit(F.hour("observed_at"))).alias("covered"))
+    )
+    followed = F.shiftright("covered", 1)
+    bordering = F.col("covered").bitwiseAND(F.bitwise_not(followed.bitwiseAND(F.col("covered") * 2)))
+    next_hour = F.lead("hour").over(Window.partitionBy(*CITY).orderBy("hour"))
+    borders = (
+        days.withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .where(F.getbit(bordering, "clock") == 1)
+        .withColumn("hour", F.col("day") * 24 + F.col("clock"))
+        .withColumn("resumed", next_hour)
+    )
+    first_missing, resumed = F.col("hour") + 1, F.col("resumed")
+    return borders.where((F.getbit(followed, "clock") == 0) & (resumed > first_missing)).select(
         *CITY,
         start_of_hour(first_missing).alias("gap_start"),
         start_of_hour(resumed).alias("gap_end"),
@@ -26,9 +44,19 @@ def outages(raw: DataFrame) -> DataFrame:
 
 
 def hourly_grid(raw: DataFrame, longest_bridge_hours: int = 6) -> DataFrame:
-    """Each city's temperature for every clock hour; short gaps are bridged by a straight line."""
+    """Each city's temperature for every clock hour; short gaps are bridged by a straight line.
+
+    Readings are reduced to hours first, so the window holds no more of a busy city than of any.
+    """
+    in_order = Window.partitionBy(*CITY).orderBy("hour")
+    covered = (
+        valid_readings(raw)
+        .groupBy(*CITY, hour_number("observed_at").alias("hour"))
+        .agg(F.count("*").alias("readings"), exact_mean("temperature_celsius").alias("mean"))
+        .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("hour", "mean")})
+    )
     span, step = F.coalesce(F.col("next_hour") - F.col("hour"), F.lit(1)), F.col("step")
-    grid = _covered_hours(raw).withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
+    grid = covered.withColumn("step", F.explode(F.sequence(F.lit(0), span - 1)))
     observed, bridged = step == 0, span - 1 <= longest_bridge_hours
     on_line = round_units(to_units("mean") * (span - step) + to_units("next_mean") * step, span)
     origin = F.when(observed, "observed").when(bridged, "interpolated").otherwise("missing")
@@ -76,17 +104,3 @@ def stuck_runs(
         F.col("rows").alias("readings"),
         "temperature_celsius",
     )
-
-
-def _covered_hours(raw: DataFrame) -> DataFrame:
-    """Each city's hours with a valid reading, along with the next such hour.
-
-    Readings are reduced to hours first, so the window holds no more for a busy city than for any.
-    """
-    in_order = Window.partitionBy(*CITY).orderBy("hour")
-    return (
-        valid_readings(raw)
-        .groupBy(*CITY, hour_number("observed_at").alias("hour"))
-        .agg(F.count("*").alias("readings"), exact_mean("temperature_celsius").alias("mean"))
-        .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("hour", "mean")})
-    )

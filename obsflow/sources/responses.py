@@ -3,6 +3,8 @@
 A response either yields all its readings or none, with a reason. No body can fail the job.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,24 +38,12 @@ _STRICT_JSON = {
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add to each response its ``readings``, an array, or the ``reason`` why it has none."""
-    body, payload = F.when(F.col("http_status") == HTTP_OK, F.col("body")), F.col("_payload")
-    # The few bodies that don't yield all six arrays are read again, untyped, to find out why.
-    incomplete = any_of(payload.hourly[name].isNull() for name in HOURLY_ARRAYS)
-    fields = _parse_object(F.when(incomplete, body), "map<string, string>")
-    reason = F.coalesce(
-        _transport_fault(F.col("http_status")),
-        F.when(incomplete, _body_fault(F.col("_fields"), payload)),
-        F.when(F.exists("_rows", lambda reading: reading.observed_at.isNull()), "bad_time"),
-    )
-    return (
-        responses.withColumn("_payload", computed_once(_parse_object(body, BODY_SCHEMA)))
-        .withColumn("_fields", computed_once(fields))
-        .withColumn("_rows", computed_once(_readings(payload.hourly)))
-        .withColumn("reason", computed_once(reason))
-        .withColumn("readings", F.when(F.isnull("reason"), F.col("_rows")))
-        .drop("_payload", "_fields", "_rows")
-    )
+    """Add to each response its ``hours``, the arrays paired up, or the ``reason`` why it has none."""
+    parsed = responses
+    for name, step in _parsing_steps().items():
+        parsed = parsed.withColumn(name, computed_once(step))
+    hours = F.when(F.isnull("reason"), F.col("_hours")).alias("hours")
+    return parsed.select(*responses.columns, "reason", hours)
 
 
 def parse_distinct_responses(responses: DataFrame) -> DataFrame:
@@ -75,19 +65,58 @@ def screen_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
         F.when(unplaced | (F.length("city_name") > MAX_NAME_LENGTH), "bad_city"),
     )
     located = parse_distinct_responses(responses).join(listed, "city_name", "left")
-    return located.select(*responses.columns, *COORDINATES, reason.alias("reason"), "readings")
+    return located.select(*responses.columns, *COORDINATES, reason.alias("reason"), "hours")
 
 
 def explode_readings(parsed: DataFrame, *carried: str) -> DataFrame:
-    """One row per reading of the parsed responses, with any further columns of its response."""
-    origin = ("city_name", "run_at", "fetched_at")
-    rows = parsed.select("response_id", *origin, *carried, F.inline("readings"))
-    return rows.select(*dict.fromkeys(["response_id", "array_index", *rows.columns]))
+    """One row per parsed hour that has a temperature, with any further columns of its response.
+
+    Missing measures are filled. From this source an apparent temperature of zero counts as missing.
+    """
+    origin = ("city_name", "run_at", "fetched_at", *carried)
+    rows = parsed.select("response_id", *origin, F.posexplode("hours").alias("array_index", "hour"))
+    return rows.where(F.isnotnull("hour.temperature_2m")).selectExpr(
+        "response_id",
+        "array_index",
+        *origin,
+        "hour.time AS observed_at",
+        "hour.temperature_2m AS temperature_celsius",
+        "coalesce(nullif(hour.apparent_temperature, 0), hour.temperature_2m) AS apparent_temperature",
+        "coalesce(hour.relative_humidity_2m, 0) AS relative_humidity_pct",
+        "coalesce(hour.precipitation, 0) AS precipitation_mm",
+        "coalesce(hour.wind_speed_10m, 0) AS wind_speed_kmh",
+    )
+
+
+def reading_count() -> Column:
+    """How many rows :func:`explode_readings` gives for a parsed response."""
+    return F.zeroifnull(F.array_size(F.array_compact("hours.temperature_2m")))
 
 
 def failed_responses(screened: DataFrame) -> DataFrame:
     """The screened responses that can't be loaded, as they landed, with their ``reason``."""
-    return screened.where(F.isnotnull("reason")).drop(*COORDINATES, "readings")
+    return screened.where(F.isnotnull("reason")).drop(*COORDINATES, "hours")
+
+
+@cache
+def _parsing_steps() -> dict[str, Column]:
+    """The columns that lead from a body to its hours, each built on those before."""
+    body, payload = F.when(F.col("http_status") == HTTP_OK, F.col("body")), F.col("_payload")
+    arrays = {name: payload.hourly[name] for name in HOURLY_ARRAYS}
+    incomplete = any_of(values.isNull() for values in arrays.values())
+    untimed = F.exists("_hours", lambda hour: hour.time.isNull() & hour.temperature_2m.isNotNull())
+    return {
+        "_payload": _parse_object(body, BODY_SCHEMA),
+        # The few bodies that don't yield all six arrays are read again, untyped, to find out why.
+        "_fields": _parse_object(F.when(incomplete, body), "map<string, string>"),
+        "_times": F.transform(arrays["time"], _parse_time),
+        "_hours": _zip_to_shortest({**arrays, "time": F.col("_times")}),
+        "reason": F.coalesce(
+            _transport_fault(F.col("http_status")),
+            F.when(incomplete, _body_fault(F.col("_fields"), payload)),
+            F.when(untimed, "bad_time"),
+        ),
+    }
 
 
 def _parse_object(text: Column, schema: str) -> Column:
@@ -126,23 +155,12 @@ def _body_fault(fields: Column, payload: Column) -> Column:
     return F.when(fields.isNull(), "malformed_json").when(misshapen, "bad_shape")
 
 
-def _readings(hourly: Column) -> Column:
-    """Pair the arrays up to the shortest, drop hours without a temperature and fill the rest."""
-    shortest = F.least(*(F.coalesce(F.array_size(hourly[n]), F.lit(0)) for n in HOURLY_ARRAYS))
-    paired = F.slice(F.arrays_zip(*(hourly[n].alias(n) for n in HOURLY_ARRAYS)), 1, shortest)
-
-    def reading(hour: Column, index: Column) -> Column:
-        time = F.when(hour.time.rlike(_TIME_PATTERN), hour.time.try_cast("timestamp_ntz"))
-        # From this source an apparent temperature of exactly zero counts as not reported.
-        apparent = F.when(hour.apparent_temperature != 0, hour.apparent_temperature)
-        return F.struct(
-            index.alias("array_index"),
-            time.alias("observed_at"),
-            hour.temperature_2m.alias("temperature_celsius"),
-            F.coalesce(apparent, hour.temperature_2m).alias("apparent_temperature"),
-            F.coalesce(hour.relative_humidity_2m, F.lit(0.0)).alias("relative_humidity_pct"),
-            F.coalesce(hour.precipitation, F.lit(0.0)).alias("precipitation_mm"),
-            F.coalesce(hour.wind_speed_10m, F.lit(0.0)).alias("wind_speed_kmh"),
-        )
-
-    return F.filter(F.transform(paired, reading), lambda row: row.temperature_celsius.isNotNull())
+def _parse_time(text: Column) -> Column:
+    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+
+
+def _zip_to_shortest(arrays: dict[str, Column]) -> Column:
+    """``arrays_zip`` alone would pad to the longest. An absent array counts as empty."""
+    shortest = F.least(*(F.zeroifnull(F.array_size(values)) for values in arrays.values()))
+    paired = F.arrays_zip(*(values.alias(name) for name, values in arrays.items()))
+    return F.slice(paired, 1, shortest)

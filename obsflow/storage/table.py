@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from functools import reduce
 from typing import Literal
 from uuid import uuid4
@@ -33,6 +33,9 @@ from obsflow.storage.folder import Folder
 # The period of rows without a date, and the only period of a table that isn't partitioned.
 UNDATED = date.max.isoformat()
 
+Mark = int | date | datetime
+
+_MARK_PARSERS = {"bigint": int, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 _PERIOD = "period"
 
 
@@ -45,6 +48,8 @@ class TableSpec:
     keys: tuple[str, ...]
     dated_by: str | None = None
     period: Literal["day", "month"] = "day"
+    # Whole-number, date or timestamp columns that jobs ask for the greatest value of.
+    marks: tuple[str, ...] = ()
 
     def period_start(self) -> Column:
         """The first date of the period that a row belongs to."""
@@ -68,6 +73,8 @@ class _Contents:
     adopted_path: str | None = None
     adopted_periods: list[str] = field(default_factory=list)
     properties: dict[str, str] = field(default_factory=dict)
+    # Per period, where known: the greatest value of each mark column, as text.
+    marks: dict[str, dict[str, str | None]] = field(default_factory=dict)
 
 
 class MissingTableError(LookupError):
@@ -147,6 +154,25 @@ class Table:
         recent = self.read(self.periods_since(first_day))
         return recent.where(date_of(self.spec.dated_by) >= first_day)
 
+    def greatest(self, column: str) -> Mark | None:
+        """The greatest stored value of one of the spec's ``marks``, if there is any.
+
+        What this finds per period is published with the next write, so that a later run reads only
+        the periods that were written in between.
+        """
+        known = self._contents.marks
+        if unknown := [period for period in self.periods if period not in known]:
+            periods = self.read(unknown).groupBy(self.spec.period_start().cast("string"))
+            rows = periods.agg(*(F.max(name).cast("string") for name in self.spec.marks)).collect()
+            known = known | {period: dict(zip(self.spec.marks, texts)) for period, *texts in rows}
+            self._contents = replace(self._contents, marks=known)
+        return max(self._known_marks(column).values(), default=None)
+
+    def periods_above(self, column: str, mark: Mark) -> list[str]:
+        """The periods that aren't known to stay at or below a value in one of the ``marks``."""
+        above = {period for period, value in self._known_marks(column).items() if value > mark}
+        return [p for p in self.periods if p in above or p not in self._contents.marks]
+
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed.
 
@@ -202,7 +228,8 @@ class Table:
         """In one visible step: drop the periods in ``replacing``, add rows and note properties."""
         before, dropped = self._contents, set(replacing)
         folders = {period: kept for period, kept in before.folders.items() if period not in dropped}
-        for period, folder in self._write_files(rows).items():
+        written = self._write_files(rows)
+        for period, folder in written.items():
             folders[period] = [*folders.get(period, ()), folder]
         self._publish(
             replace(
@@ -211,6 +238,7 @@ class Table:
                 folders=folders,
                 adopted_periods=[p for p in before.adopted_periods if p not in dropped],
                 properties={**before.properties, **(properties or {})},
+                marks={p: before.marks[p] for p in before.marks.keys() - dropped - written.keys()},
             )
         )
 
@@ -225,6 +253,11 @@ class Table:
         listed = {folder for folders in self._contents.folders.values() for folder in folders}
         return [(self._folder / folder).path for folder in written if folder not in listed]
 
+    def _known_marks(self, column: str) -> dict[str, Mark]:
+        parse = _MARK_PARSERS[self.schema[column].dataType.simpleString()]
+        texts = {period: marks[column] for period, marks in self._contents.marks.items()}
+        return {period: parse(text) for period, text in texts.items() if text is not None}
+
     def _write_files(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         target = self._folder / folder

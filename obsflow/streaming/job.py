@@ -3,12 +3,11 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from obsflow.storage.scratch import cached
+from obsflow.storage.scratch import temporary_folder
 from obsflow.storage.warehouse import Warehouse
 
 # State without a watermark only grows, so it is kept on disk unless the session says otherwise.
@@ -17,6 +16,7 @@ _STATE_STORE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -50,16 +50,12 @@ class StreamJob:
         self.start().awaitTermination()
 
     def _apply_changes(self, batch: DataFrame, batch_id: int) -> None:
-        # A stateful stream runs in a session without adaptive execution, which the table writes
-        # rely on. A global view carries the batch over to the warehouse's own session.
-        spark, view = self.warehouse.spark, f"changes_{uuid4().hex}"
-        batch.createGlobalTempView(view)
-        try:
-            database = spark.conf.get("spark.sql.globalTempDatabase")
-            with cached(spark.table(f"{database}.{view}")) as changes:
-                self.apply_batch(changes, batch_id)
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+        # Written out once, so that the state is updated once however often the rows are used. They
+        # are read back in the warehouse's session, as a stateful stream's has no adaptive execution.
+        with temporary_folder(self.warehouse.spark, self.name) as folder:
+            batch.write.parquet(folder.path)
+            changes = self.warehouse.spark.read.schema(batch.schema).parquet(folder.path)
+            self.apply_batch(changes, batch_id)
 
 
 @contextmanager

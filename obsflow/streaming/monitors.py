@@ -1,6 +1,5 @@
 """Live views of the weather and of the health of its sources."""
 
-from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,6 +21,7 @@ from obsflow.sources.responses import (
     parse_responses,
 )
 from obsflow.sources.schemas import MEASURES, READING_KEY
+from obsflow.storage.scratch import cached
 from obsflow.storage.table import TableSpec
 from obsflow.storage.warehouse import Warehouse
 from obsflow.streaming.job import StreamJob
@@ -86,8 +86,9 @@ def source_disagreement_job(
 ) -> StreamJob:
     """Keep the readings whose newest temperatures from the two sources differ by too much.
 
-    A join of the streams would pair every revision with every other. Aggregating their union keeps
-    just the two winners per reading, and a revision that settles a disagreement removes it.
+    A join of the streams would pair every revision with every other and hold them all in state.
+    Instead a table keeps each reading's two winners, and the days that a batch touches are compared
+    afresh, so a revision that settles a disagreement removes it.
     """
     served = explode_readings(parse_responses(responses)).select(
         *READING_KEY, F.struct(*RESPONSE_ORDER, "temperature_celsius").alias("api")
@@ -95,22 +96,21 @@ def source_disagreement_job(
     fed = valid_readings(records.dropna(subset=READING_KEY)).select(
         *READING_KEY, F.struct(*RECORD_ORDER, "temperature_celsius").alias("feed")
     )
-    compared = (
-        served.unionByName(fed, allowMissingColumns=True)
-        .groupBy(*READING_KEY)
-        .agg(F.max("api").alias("api"), F.max("feed").alias("feed"))
-        .select(
-            *READING_KEY,
-            "api.response_id",
-            "feed.record_id",
-            F.col("api.temperature_celsius").alias("api_celsius"),
-            F.col("feed.temperature_celsius").alias("feed_celsius"),
-        )
-        .withColumn("difference_celsius", exact_difference("feed_celsius", "api_celsius"))
-        .where(F.isnotnull("difference_celsius"))
-    )
-    disagreeing = F.abs("difference_celsius") > tolerance_celsius
-    return _mirror(warehouse, catalog.DISAGREEMENTS, compared, lambda rows: rows.where(disagreeing))
+    claims = served.unionByName(fed, allowMissingColumns=True)
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        winners = warehouse.open(catalog.SOURCE_TEMPERATURES)
+        with cached(batch):
+            days = winners.periods_of(batch)
+            readings = winners.read(days).unionByName(batch).groupBy(*READING_KEY)
+            newest = readings.agg(F.max("api").alias("api"), F.max("feed").alias("feed"))
+            winners.write(newest, replacing=days)
+        found = _disagreements(winners.read(days), tolerance_celsius)
+        warehouse.open(catalog.DISAGREEMENTS).write(found, replacing=days)
+
+    warehouse.open(catalog.SOURCE_TEMPERATURES).ensure_columns(claims.schema)
+    warehouse.open(catalog.DISAGREEMENTS).ensure_columns(_disagreements(claims, 0).schema)
+    return StreamJob(warehouse, catalog.DISAGREEMENTS.name, claims, apply_batch)
 
 
 def rain_events_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
@@ -141,6 +141,19 @@ def rain_events_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     return StreamJob(warehouse, catalog.RAIN_EVENTS.name, wet, apply_batch)
 
 
+def _disagreements(winners: DataFrame, tolerance_celsius: float) -> DataFrame:
+    api, feed = F.col("api.temperature_celsius"), F.col("feed.temperature_celsius")
+    difference = exact_difference(feed, api)
+    return winners.where(F.abs(difference) > tolerance_celsius).select(
+        *READING_KEY,
+        "api.response_id",
+        "feed.record_id",
+        api.alias("api_celsius"),
+        feed.alias("feed_celsius"),
+        difference.alias("difference_celsius"),
+    )
+
+
 def _hourly_rain(wet: DataFrame) -> DataFrame:
     hours = wet.groupBy(*CITY, hour_number("observed_at").alias("hour")).agg(
         F.min("observed_at").alias("event_start"),
@@ -152,16 +165,11 @@ def _hourly_rain(wet: DataFrame) -> DataFrame:
     return hours.drop("hour")
 
 
-def _mirror(
-    warehouse: Warehouse,
-    spec: TableSpec,
-    groups: DataFrame,
-    keep: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> StreamJob:
-    """A job that keeps a table equal to a streaming aggregation, or to the rows that it keeps."""
+def _mirror(warehouse: Warehouse, spec: TableSpec, groups: DataFrame) -> StreamJob:
+    """A job that keeps a table equal to a streaming aggregation."""
 
     def apply_batch(changed: DataFrame, _: int) -> None:
-        warehouse.open(spec).merge(keep(changed), scope=changed)
+        warehouse.open(spec).merge(changed)
 
     warehouse.open(spec).ensure_columns(groups.schema)
     return StreamJob(warehouse, spec.name, groups, apply_batch, is_aggregated=True)
