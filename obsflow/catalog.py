@@ -1,11 +1,11 @@
 """Every table of the warehouse: its layer, its key and how it is split into periods.
 
-Tables of readings are split by day, so a load rewrites only the days that it touches. Tables with
-a row per city and day are some 24 times smaller and are split by month.
+Tables of readings are split by week: a run sends the past seven days again, so it rewrites two
+periods however long the history is. Tables with a row per city and day are split by month.
 """
 
 from obsflow.sources.schemas import READING_KEY
-from obsflow.storage.table import TableSpec
+from obsflow.storage.spec import TableSpec
 
 CITY = ("city_name",)
 CITY_DAY = ("city_name", "observation_date")
@@ -28,6 +28,7 @@ REJECTED_RECORDS = TableSpec("quarantine", "feed_records", ("record_id",), "rece
 
 # What the jobs did and found.
 RESPONSE_COUNTS = TableSpec("monitoring", "response_counts", ("run_at", *CITY), "run_at")
+FINISHED_RUNS = TableSpec("monitoring", "finished_runs", ("run_at",))
 RUN_METRICS = TableSpec("monitoring", "run_metrics", ("run_at",))
 TEST_REPORTS = TableSpec(
     "monitoring", "test_reports", ("run_at", "table_name", "column_name", "check_kind")
@@ -54,3 +55,5 @@ RAIN_EVENTS = TableSpec("live", "rain_events", (*CITY, "event_start"), "event_en
 DISAGREEMENTS = TableSpec("live", "source_disagreements", READING_KEY, "observed_at")
 FEED_QUALITY = TableSpec("live", "feed_quality", ("hour_start",))
 REQUEST_HEALTH = TableSpec("live", "request_health", ("window_start",))
+
+TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))

@@ -1,10 +1,9 @@
 """What each source hands to the loader.
 
-To add a source, write a function that returns an :class:`Intake` and pass its result to
-:func:`obsflow.ingestion.loader.ingest` along with the others.
+To add a source, write a function that returns an :class:`Intake` and list it in :data:`SOURCES`.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +12,10 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.ingestion.metrics import response_counts
 from obsflow.sources.feed import accepted_records, rejected_records
+from obsflow.sources.inputs import Inputs
 from obsflow.sources.responses import explode_readings, failed_responses, screen_responses
 from obsflow.sources.schemas import COORDINATES, MEASURES, READING_KEY
-from obsflow.storage.table import TableSpec
+from obsflow.storage.spec import TableSpec
 
 API = "api"
 FEED = "feed"
@@ -86,3 +86,9 @@ def feed_intake(records: DataFrame) -> Intake:
     accepted = accepted_records(records)
     rejected = {catalog.REJECTED_RECORDS: rejected_records(records)}
     return Intake(FEED, feed_deliveries(accepted), rejected, accepted)
+
+
+SOURCES: Mapping[str, Callable[[Inputs], Intake]] = {
+    API: lambda inputs: response_intake(inputs.responses, inputs.cities),
+    FEED: lambda inputs: feed_intake(inputs.feed),
+}

@@ -2,20 +2,21 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow import catalog
-from obsflow.ingestion.intake import Intake
-from obsflow.operators.layout import conform
-from obsflow.operators.merge import latest_per_key, update_matched
+from obsflow.ingestion.intake import SOURCES, Intake
+from obsflow.operators.layout import union_all
+from obsflow.operators.merge import latest_per_key, upsert
 from obsflow.operators.numbering import with_distinct_numbers
 from obsflow.parallel import run_together
+from obsflow.sources.inputs import Inputs
 from obsflow.sources.schemas import COORDINATES, READING_KEY, SCHEMAS
 from obsflow.storage.scratch import cached
 from obsflow.storage.table import Table
@@ -24,6 +25,13 @@ from obsflow.storage.warehouse import Warehouse
 logger = logging.getLogger(__name__)
 
 
+def ingest_sources(
+    warehouse: Warehouse, inputs: Inputs, names: Iterable[str] = SOURCES, lineage: Sequence[str] = ()
+) -> dict[str, int]:
+    """:func:`ingest` the registered sources, by default all of them."""
+    return ingest(warehouse, [SOURCES[name](inputs) for name in dict.fromkeys(names)], lineage)
+
+
 def ingest(
     warehouse: Warehouse, intakes: Sequence[Intake], lineage: Sequence[str] = ()
 ) -> dict[str, int]:
@@ -36,7 +44,7 @@ def ingest(
     with ExitStack() as caches:
         for intake in intakes:
             caches.enter_context(cached(intake.screened))
-        deliveries = reduce(DataFrame.unionByName, (intake.deliveries for intake in intakes))
+        deliveries = union_all(intake.deliveries for intake in intakes)
         bookkeeping = [
             partial(warehouse.open(spec).merge, rows)
             for intake in intakes
@@ -60,7 +68,7 @@ def set_up_raw_table(warehouse: Warehouse) -> Table:
 def load_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, lineage: Sequence[str] = ()
 ) -> Counter[str]:
-    """Upsert deliveries, rewriting only the days they touch, and count them per source.
+    """Upsert deliveries, rewriting only the weeks they touch, and count them per source.
 
     ``lineage`` names columns of the deliveries that the table keeps from now on: ``last_source``
     to tell where a reading came from, or ``delivery_order`` so that a delivery which arrives late
@@ -68,30 +76,30 @@ def load_deliveries(
     """
     raw = set_up_raw_table(warehouse)
     raw.ensure_columns(StructType([*raw.schema, *(deliveries.schema[name] for name in lineage)]))
-    tally = deliveries.groupBy("last_source", catalog.RAW.period_start()).count()
+    tally = deliveries.groupBy("last_source", catalog.RAW.period_column()).count()
     tally_rows, last_id = run_together(warehouse.spark, tally.collect, partial(raw.greatest, "id"))
-    counts, days = Counter(), set()
-    for source, day, rows in tally_rows:
+    counts, weeks = Counter(), set()
+    for source, week, rows in tally_rows:
         counts[source] += rows
-        days.add(day.isoformat())
-    if days:
-        with cached(collapse_deliveries(deliveries)) as changes:
-            raw.write(upsert_readings(raw.read(days), changes, last_id or 0), replacing=days)
+        weeks.add(week.isoformat())
+    if weeks:
+        raw.write(upsert_readings(raw.read(weeks), deliveries, last_id or 0), replacing=weeks)
     return counts
 
 
-def collapse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One change per reading: its last delivery, with the coordinates of its first."""
+def upsert_readings(stored: DataFrame, deliveries: DataFrame, last_id: int) -> DataFrame:
+    """The stored readings after the deliveries, of which a reading's last sets its measures.
+
+    Stored readings keep their id and coordinates. New ones get an id above ``last_id`` and the
+    coordinates of their first delivery. Either side is shuffled once, by city and instant.
+    """
     first = F.min(F.struct("delivery_order", *COORDINATES))
     coordinates = {name: first[name] for name in COORDINATES}
-    return latest_per_key(deliveries, READING_KEY, ["delivery_order"], **coordinates)
-
-
-def upsert_readings(stored: DataFrame, changes: DataFrame, last_id: int) -> DataFrame:
-    """Apply the changes. Stored readings keep their id and coordinates; new ones get fresh ids."""
-    kept = {*READING_KEY, *COORDINATES}
-    updated = [name for name in changes.columns if name in stored.columns and name not in kept]
-    guard = "delivery_order" if "delivery_order" in updated else None
-    new = changes.join(stored, list(READING_KEY), "left_anti")
-    inserted = conform(with_distinct_numbers(new, READING_KEY, "id", last_id), stored.schema)
-    return update_matched(stored, changes, READING_KEY, updated, guard).unionByName(inserted)
+    changes = latest_per_key(deliveries, READING_KEY, ["delivery_order"], **coordinates)
+    return upsert(
+        stored,
+        with_distinct_numbers(changes, READING_KEY, "id", last_id),
+        READING_KEY,
+        keep=("id", *COORDINATES),
+        unless_older_by="delivery_order" if "delivery_order" in stored.columns else None,
+    )

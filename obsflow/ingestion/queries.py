@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow import catalog
 from obsflow.ingestion import feed_reports, lookback, metrics
 from obsflow.ingestion.intake import feed_intake, response_intake
-from obsflow.ingestion.loader import ingest
+from obsflow.ingestion.loader import ingest, ingest_sources
 from obsflow.sources.cities import validate_cities
 from obsflow.sources.feed import rejected_records
 from obsflow.sources.inputs import Inputs
@@ -49,8 +49,7 @@ def multi_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading both sources, with the source that last wrote each reading."""
     inputs = Inputs(spark, data_dir)
     warehouse = warehouse_with_raw(inputs)
-    intakes = [response_intake(inputs.responses, inputs.cities), feed_intake(inputs.feed)]
-    ingest(warehouse, intakes, lineage=["last_source"])
+    ingest_sources(warehouse, inputs, lineage=["last_source"])
     return warehouse.read(catalog.RAW).fillna("stored", "last_source")
 
 

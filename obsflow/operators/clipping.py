@@ -1,13 +1,13 @@
 """Sigma clipping: removing outliers again and again until none is left."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.exact import from_units, round_units, to_units, wide
+from obsflow.operators.layout import union_all
 from obsflow.storage.scratch import materialise
 
 _ROUNDS_PER_JOB = 4
@@ -47,7 +47,7 @@ def clipped_statistics(
         settled.append(state.where("settled"))
         unsettled = state.where(~F.col("settled"))
         if unsettled.isEmpty():
-            return _describe(reduce(DataFrame.unionByName, settled), entity)
+            return _describe(union_all(settled), entity)
 
 
 def _is_kept() -> Column:

@@ -1,6 +1,8 @@
 """Comparing and changing the columns of a frame."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,11 +40,22 @@ def widen(stored: StructType, wanted: StructType) -> StructType:
 
 def conform(frame: DataFrame, schema: StructType) -> DataFrame:
     """The frame in another layout: missing columns are null, others are cast or dropped."""
-    present = set(frame.columns)
-    values = (F.col(name) if name in present else F.lit(None) for name in schema.names)
-    return frame.select(
-        *(value.cast(column.dataType).alias(column.name) for value, column in zip(values, schema))
-    )
+    present = dict(frame.dtypes)
+    values = []
+    for column in schema:
+        name, kind = f"`{column.name}`", column.dataType.simpleString()
+        if column.name not in present:
+            values.append(f"CAST(NULL AS {kind}) AS {name}")
+        elif present[column.name] != kind:
+            values.append(f"CAST({name} AS {kind}) AS {name}")
+        else:
+            values.append(name)
+    return frame.selectExpr(*values)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more frames that have the same columns, in any order."""
+    return reduce(DataFrame.unionByName, frames)
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -50,6 +63,11 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return conform(spark.range(0).select(), schema).limit(0)
 
 
+def single_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """A frame of one row of literals. Unlike ``createDataFrame`` it starts no Python worker."""
+    return spark.range(1, numPartitions=1).withColumns(values).select(*values)
+
+
 def decimals_as_doubles(frame: DataFrame) -> DataFrame:
     """The frame with every decimal column cast to double, the type figures are published in."""
     decimals = [column.name for column in frame.schema if isinstance(column.dataType, DecimalType)]

@@ -1,6 +1,6 @@
 """Combining stored rows with newer ones by key."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,23 +37,31 @@ def merge_by_key(
     return rows.unionByName(survivors)
 
 
-def update_matched(
+def upsert(
     stored: DataFrame,
     changes: DataFrame,
     keys: Sequence[str],
-    columns: Sequence[str],
+    keep: Collection[str] = (),
     unless_older_by: str | None = None,
 ) -> DataFrame:
-    """The stored rows, with ``columns`` taken from the change of the same key, nulls included.
+    """Insert the changes with a new key, and let the others overwrite their row, nulls included.
 
-    ``changes`` holds each key once. With ``unless_older_by``, a stored row that has a greater
-    value than its change in that column stays as it is.
+    ``changes`` holds each key once. A stored row retains the columns in ``keep`` and those that
+    ``changes`` lacks. With ``unless_older_by`` it stays whole if it is greater than its change in
+    that column. The result has the columns of ``stored``.
     """
-    offered = changes.select(*keys, F.struct(*columns).alias("_change"))
-    change = F.col("_change")
-    applies = change.isNotNull()
+    held = stored.withColumn("_present", F.lit(True)).alias("held")
+    offered = changes.withColumn("_present", F.lit(True)).alias("offered")
+    overwrites = "offered._present"
     if unless_older_by:
-        held = F.col(unless_older_by)
-        applies &= held.isNull() | (change[unless_older_by] >= held)
-    updates = {name: F.when(applies, change[name]).otherwise(F.col(name)) for name in columns}
-    return stored.join(offered, list(keys), "left").withColumns(updates).select(*stored.columns)
+        overwrites += f" AND (offered.{unless_older_by} < held.{unless_older_by}) IS NOT TRUE"
+
+    def value(name: str) -> str:
+        if name in keys:
+            return name
+        if name not in changes.columns:
+            return f"held.{name}"
+        takes_change = "held._present IS NULL" if name in keep else overwrites
+        return f"if({takes_change}, offered.{name}, held.{name}) AS {name}"
+
+    return held.join(offered, list(keys), "full").selectExpr(*map(value, stored.columns))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from obsflow.storage.scratch import materialise
 
-_LANES = 1 << 16
+# More partitions than a Spark stage can usefully have.
+_LANES = 1 << 20
 
 # monotonically_increasing_id() keeps the position within a partition in its low 33 bits.
 _POSITION_BITS = 33
@@ -19,12 +20,12 @@ _POSITION_BITS = 33
 def with_distinct_numbers(rows: DataFrame, keys: Sequence[str], name: str, after: int) -> DataFrame:
     """Give rows with distinct keys distinct numbers above ``after``, leaving gaps.
 
-    Keys are hashed into lanes that are numbered independently and interleaved. That takes one
-    evenly spread shuffle, and the numbers depend on nothing but the set of keys.
+    Each partition counts through its rows in key order, and the counts are interleaved. Rows that
+    were just aggregated by these keys need no further shuffle or sort for that.
     """
-    lane = F.pmod(F.xxhash64(*keys), F.lit(_LANES))
-    position = F.row_number().over(Window.partitionBy(lane).orderBy(*keys)).cast("long") - 1
-    return rows.withColumn(name, position * _LANES + lane + (after + 1))
+    lane, position = F.spark_partition_id(), F.monotonically_increasing_id() % (1 << _POSITION_BITS)
+    lane = F.when(lane < _LANES, lane).otherwise(F.raise_error("too many partitions to number"))
+    return rows.sortWithinPartitions(*keys).withColumn(name, position * _LANES + lane + (after + 1))
 
 
 def with_consecutive_numbers(

@@ -17,10 +17,10 @@ from obsflow.ingestion.loader import ingest
 from obsflow.ingestion.queries import warehouse_with_raw
 from obsflow.plans.daily_run import run_once, run_pending
 from obsflow.plans.models import city_stats_model, daily_from_raw, extreme_days_model
-from obsflow.plans.repair import daily_drift, recompute_days, touched_days
+from obsflow.plans.repair import daily_drift, recompute_days, touched_dates, touched_days
 from obsflow.plans.transform import transform, update_daily, update_staging
 from obsflow.sources.inputs import Inputs
-from obsflow.storage.table import TableSpec
+from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse
 
 
@@ -92,7 +92,7 @@ def late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     daily.overwrite(daily_from_raw(warehouse.read(catalog.RAW)))
     ingest(warehouse, [intake])
     touched = touched_days(intake.deliveries)
-    recompute_days([warehouse.open(catalog.RAW)], daily, touched)
+    recompute_days([warehouse.open(catalog.RAW)], daily, touched, touched_dates(intake.deliveries))
     flags = touched.withColumn("recomputed", F.lit(True))
     return daily.read().join(flags, list(catalog.CITY_DAY), "left").fillna(False, "recomputed")
 

@@ -1,6 +1,7 @@
 """Finding and mending the days that incremental runs leave behind."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from obsflow.functions.timestamps import date_of, day_number
 from obsflow.operators.merge import merge_by_key
 from obsflow.plans.models import DAILY_FIGURES, daily_from_raw
 from obsflow.sources.schemas import MEASURES, READING_KEY
-from obsflow.storage.scratch import cached
+from obsflow.storage.scratch import materialise
 from obsflow.storage.table import Table
 
 
@@ -20,17 +21,33 @@ def touched_days(readings: DataFrame) -> DataFrame:
     return readings.select("city_name", date_of("observed_at").alias("observation_date")).distinct()
 
 
-def recompute_days(readings: Sequence[Table], daily: Table, days: DataFrame) -> None:
+def touched_dates(readings: DataFrame) -> list[date]:
+    """The dates that the readings were observed on. The calendar bounds their number."""
+    return sorted(day for (day,) in readings.select(date_of("observed_at")).distinct().collect())
+
+
+def recompute_days(
+    readings: Sequence[Table], daily: Table, days: DataFrame, dates: Collection[date]
+) -> None:
     """Recompute the given city days whole, however old they are, and remove those left empty.
 
-    The tables of readings are split by day, and only the dates in question are read. Where several
-    hold the same reading, the last table's counts.
+    ``dates`` are the dates among ``days``; only their periods are read. Where several tables hold
+    the same reading, the last table's counts.
+    """
+    affected = (_readings_on(table.read(table.spec.periods_of(dates)), days) for table in readings)
+    merged = reduce(partial(merge_by_key, keys=READING_KEY), affected)
+    daily.merge(daily_from_raw(merged), scope=days, periods=daily.spec.periods_of(dates))
+
+
+def repair_daily(raw: Table, daily: Table) -> int:
+    """Make the daily table equal a rebuild from the raw one, and return how many rows differed.
+
+    Every reading is read, but only the months with a difference are rewritten.
     """
-    with cached(days):
-        dates = [day.isoformat() for (day,) in days.select("observation_date").distinct().collect()]
-        affected = (_readings_on(table.read(dates), days) for table in readings)
-        merged = reduce(partial(merge_by_key, keys=READING_KEY), affected)
-        daily.merge(daily_from_raw(merged), scope=days)
+    rebuilt = materialise(daily_from_raw(raw.read()), "rebuilt")
+    days = materialise(daily_drift(daily.read(), rebuilt).select(*CITY_DAY), "drifted")
+    daily.merge(rebuilt.join(days, list(CITY_DAY), "left_semi"), scope=days)
+    return days.count()
 
 
 def daily_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ any of them can be repeated after a failure.
 """
 
 import logging
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
@@ -13,7 +13,6 @@ from obsflow import catalog
 from obsflow.functions.timestamps import instant
 from obsflow.parallel import run_together
 from obsflow.plans.models import city_stats_model, daily_model, extreme_days_model, staging_model
-from obsflow.storage.scratch import cached
 from obsflow.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -69,8 +68,10 @@ def update_daily(
         return
     first_day = daily.greatest("observation_date") - timedelta(days=lookback_days)
     logger.info("recomputing the daily table from %s", first_day)
-    with cached(daily_model(staging.read_since(first_day))) as recomputed:
-        daily.merge(recomputed)
+    weeks = staging.periods_since(first_day)
+    days = (date.fromisoformat(week) + timedelta(days=n) for week in weeks for n in range(7))
+    months = catalog.DAILY.periods_of(day for day in days if day >= first_day)
+    daily.merge(daily_model(staging.read_since(first_day)), periods=months)
 
 
 def rebuild_marts(warehouse: Warehouse) -> None:

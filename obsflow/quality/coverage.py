@@ -1,7 +1,5 @@
 """Audits of which cities report, under what name, from where, and how completely."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from obsflow.functions.columns import all_of
 from obsflow.functions.exact import exact_mean
 from obsflow.functions.text import fold_name
 from obsflow.functions.timestamps import date_of
+from obsflow.operators.layout import union_all
 from obsflow.plans.models import filled_measures, valid_readings
 from obsflow.plans.transform import DEFAULT_LOOKBACK_DAYS
 from obsflow.sources.schemas import COORDINATES
@@ -64,9 +63,8 @@ def coordinate_drift(raw: DataFrame, cities: DataFrame) -> DataFrame:
 def name_variants(cities: DataFrame, raw: DataFrame, feed: DataFrame) -> DataFrame:
     """The names that differ from another only in case, outer spaces or Unicode form."""
     origins = {"cities": cities, "raw": raw, "feed": feed}
-    mentions = reduce(
-        DataFrame.unionByName,
-        (rows.select("city_name", F.lit(name).alias("origin")) for name, rows in origins.items()),
+    mentions = union_all(
+        rows.select("city_name", F.lit(name).alias("origin")) for name, rows in origins.items()
     )
     names = materialise(
         mentions.where(F.isnotnull("city_name"))

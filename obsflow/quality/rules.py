@@ -1,12 +1,12 @@
 """Checks on the source tables that are declared in a table of rules instead of in code."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.operators.checks import Check, check_report, failing_rows
+from obsflow.operators.layout import union_all
 from obsflow.sources.schemas import READING_KEY
 
 # The tables that rules may name, and the column that identifies a row of each.
@@ -37,4 +37,4 @@ def rule_failures(tables: Mapping[str, DataFrame], rules: Sequence[Check]) -> Da
         )
         for name, table in tables.items()
     )
-    return reduce(DataFrame.unionByName, per_table).distinct()
+    return union_all(per_table).distinct()

@@ -74,14 +74,14 @@ def spikes(
 ) -> DataFrame:
     """The readings more than ``jump_celsius`` above, or below, both of their close neighbours."""
     readings = valid_readings(raw).select("id", *READING_KEY, "temperature_celsius")
-    flanked = with_neighbours(
-        readings, CITY, ["observed_at"], ["observed_at", "temperature_celsius"]
-    )
     now, before, after = F.col("observed_at"), F.col("previous"), F.col("next")
     close = (before.observed_at >= now - within) & (after.observed_at <= now + within)
-    jumps = [exact_difference("temperature_celsius", n.temperature_celsius) for n in (before, after)]
+    jumps = [
+        exact_difference("temperature_celsius", side.temperature_celsius) for side in (before, after)
+    ]
     stands_out = (F.least(*jumps) > jump_celsius) | (F.greatest(*jumps) < -jump_celsius)
-    return flanked.where(close & stands_out).select(
+    seen = ["observed_at", "temperature_celsius"]
+    return with_neighbours(readings, CITY, ["observed_at"], seen, where=close & stands_out).select(
         *readings.columns,
         before.temperature_celsius.alias("previous_celsius"),
         after.temperature_celsius.alias("next_celsius"),

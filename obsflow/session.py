@@ -6,16 +6,28 @@ from pyspark.sql import SparkSession
 
 
 def start_session(name: str = "obsflow", options: Mapping[str, str] | None = None) -> SparkSession:
-    """The session that ``spark-submit`` configured, or a local one."""
+    """The session that ``spark-submit`` configured, with any further options."""
     return SparkSession.builder.appName(name).config(map=dict(options or {})).getOrCreate()
 
 
 def local_options(cores: int, memory: str = "8g") -> dict[str, str]:
-    """Options that size a session for one machine."""
+    """Options for one machine, where a run is many short jobs on small files.
+
+    No result depends on them.
+    """
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "512k",
+        # Runs and stream restarts repeat their plans, so they can share the code compiled for them.
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        # Noting the Python line behind every expression triples the calls to the JVM.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -25,6 +25,10 @@ class Inputs:
         """A table by its name."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
 
+    def stream(self, table: str) -> DataFrame:
+        """A table that is a folder, as a stream of the files that arrive in it."""
+        return self.spark.readStream.schema(SCHEMAS[table]).parquet(self.path(table))
+
     @property
     def cities(self) -> DataFrame:
         """The tracked cities, each name once."""

@@ -4,7 +4,7 @@ Spark can't merge into plain Parquet, and overwriting a path exposes a half-writ
 write goes to a new folder, and only then is a small numbered file published that lists the folders
 now making up the table::
 
-    <layer>/<table>/data/<write id>/period=2024-03-31/part-*.parquet
+    <layer>/<table>/data/<write id>/period=2024-03-25/part-*.parquet
     <layer>/<table>/versions/0000000007.json
 
 Readers follow the highest number. A write that fails leaves an unlisted folder that nobody reads,
@@ -17,8 +17,6 @@ import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
-from functools import reduce
-from typing import Literal
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -26,55 +24,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow.functions.timestamps import date_of
-from obsflow.operators.layout import empty_frame, layout_changes, widen
+from obsflow.operators.layout import empty_frame, layout_changes, union_all, widen
 from obsflow.operators.merge import merge_by_key
 from obsflow.storage.folder import Folder
-
-# The period of rows without a date, and the only period of a table that isn't partitioned.
-UNDATED = date.max.isoformat()
+from obsflow.storage.spec import UNDATED, Period, TableSpec
 
 Mark = int | date | datetime
 
+# Called after a table's files are written and before they become visible; raises to call it off.
+PublishGuard = Callable[[TableSpec], None]
+
 _MARK_PARSERS = {"bigint": int, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 _PERIOD = "period"
 
-
-@dataclass(frozen=True)
-class TableSpec:
-    """Where a table lives, what identifies its rows, and which date splits it into periods."""
-
-    layer: str
-    name: str
-    keys: tuple[str, ...]
-    dated_by: str | None = None
-    period: Literal["day", "month"] = "day"
-    # Whole-number, date or timestamp columns that jobs ask for the greatest value of.
-    marks: tuple[str, ...] = ()
-
-    def period_start(self) -> Column:
-        """The first date of the period that a row belongs to."""
-        undated = F.lit(UNDATED).cast("date")
-        if self.dated_by is None:
-            return undated
-        day = date_of(self.dated_by)
-        return F.coalesce(day if self.period == "day" else F.trunc(day, self.period), undated)
-
-
-# Called after a table's files are written and before they become visible; raises to call it off.
-PublishGuard = Callable[[TableSpec], None]
+# A task writes one file for each period among its rows. With more periods than this the files get
+# so small that it pays to shuffle the rows by period first.
+_MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
 class _Contents:
-    """What one version file says. Periods are ISO dates; folders are relative to the table."""
+    """What one version file says. Folders are relative to the table."""
 
     schema: dict | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[Period, list[str]] = field(default_factory=dict)
     adopted_path: str | None = None
-    adopted_periods: list[str] = field(default_factory=list)
+    adopted_periods: list[Period] = field(default_factory=list)
     properties: dict[str, str] = field(default_factory=dict)
     # Per period, where known: the greatest value of each mark column, as text.
-    marks: dict[str, dict[str, str | None]] = field(default_factory=dict)
+    marks: dict[Period, dict[str, str | None]] = field(default_factory=dict)
 
 
 class MissingTableError(LookupError):
@@ -113,8 +91,8 @@ class Table:
         return StructType.fromJson(self._contents.schema)
 
     @property
-    def periods(self) -> list[str]:
-        """The first dates of the periods that hold rows, in ascending order."""
+    def periods(self) -> list[Period]:
+        """The periods that hold rows, in ascending order."""
         return sorted({*self._contents.folders, *self._contents.adopted_periods})
 
     @property
@@ -122,32 +100,37 @@ class Table:
         """Notes that jobs published together with their rows."""
         return self._contents.properties
 
-    def periods_of(self, rows: DataFrame) -> list[str]:
+    def periods_of(self, rows: DataFrame) -> list[Period]:
         """The periods that the rows fall in. The calendar bounds their number."""
         if self.spec.dated_by is None:
             return [UNDATED]
-        starts = rows.select(self.spec.period_start()).distinct().collect()
+        starts = rows.select(self.spec.period_column()).distinct().collect()
         return sorted(start.isoformat() for (start,) in starts)
 
-    def periods_since(self, first_day: date) -> list[str]:
+    def periods_since(self, first_day: date) -> list[Period]:
         """The periods that can hold rows dated ``first_day`` or later."""
-        start = first_day.replace(day=1) if self.spec.period == "month" else first_day
-        return [period for period in self.periods if period >= start.isoformat()]
+        return [period for period in self.periods if period >= self.spec.period_of(first_day)]
+
+    def periods_above(self, column: str, mark: Mark) -> list[Period]:
+        """The periods that aren't known to stay at or below a value in one of the ``marks``."""
+        above = {period for period, value in self._known_marks(column).items() if value > mark}
+        return [p for p in self.periods if p in above or p not in self._contents.marks]
 
-    def read(self, periods: Collection[str] | None = None) -> DataFrame:
+    def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """All rows, or those of the given periods without opening any other folder."""
         spark, schema, contents = self._folder.spark, self.schema, self._contents
         wanted = self.periods if periods is None else sorted(set(periods))
         folders = [folder for period in wanted for folder in contents.folders.get(period, ())]
-        adopted = [date.fromisoformat(p) for p in wanted if p in contents.adopted_periods]
+        adopted = [period for period in wanted if period in contents.adopted_periods]
         parts = []
         if folders:
             paths = [(self._folder / folder).path for folder in folders]
             parts.append(spark.read.schema(schema).parquet(*paths))
         if adopted:
             files = spark.read.schema(schema).parquet(contents.adopted_path)
-            parts.append(files.where(self.spec.period_start().isin(adopted)))
-        return reduce(DataFrame.unionByName, parts) if parts else empty_frame(spark, schema)
+            starts = [date.fromisoformat(period) for period in adopted]
+            parts.append(files.where(self.spec.period_column().isin(starts)))
+        return union_all(parts) if parts else empty_frame(spark, schema)
 
     def read_since(self, first_day: date) -> DataFrame:
         """The rows dated ``first_day`` or later."""
@@ -162,30 +145,23 @@ class Table:
         """
         known = self._contents.marks
         if unknown := [period for period in self.periods if period not in known]:
-            periods = self.read(unknown).groupBy(self.spec.period_start().cast("string"))
-            rows = periods.agg(*(F.max(name).cast("string") for name in self.spec.marks)).collect()
-            known = known | {period: dict(zip(self.spec.marks, texts)) for period, *texts in rows}
-            self._contents = replace(self._contents, marks=known)
+            found = self._marks_per_period(self.read(unknown))
+            self._contents = replace(self._contents, marks=known | found)
         return max(self._known_marks(column).values(), default=None)
 
-    def periods_above(self, column: str, mark: Mark) -> list[str]:
-        """The periods that aren't known to stay at or below a value in one of the ``marks``."""
-        above = {period for period, value in self._known_marks(column).items() if value > mark}
-        return [p for p in self.periods if p in above or p not in self._contents.marks]
-
     def adopt(self, path: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed.
 
         Each period is read from those files until it is first rewritten.
         """
         if self.exists:
-            raise FileExistsError(self._folder.path)
-        rows = self._folder.spark.read.parquet(path)
+            raise FileExistsError(f"there already is a table at {self._folder.path}")
+        source = Folder(self._folder.spark, path).absolute_path()
+        rows = self._folder.spark.read.parquet(source)
+        marks = self._marks_per_period(rows)
         self._publish(
             _Contents(
-                schema=rows.schema.jsonValue(),
-                adopted_path=Folder(self._folder.spark, path).absolute_path(),
-                adopted_periods=self.periods_of(rows),
+                rows.schema.jsonValue(), adopted_path=source, adopted_periods=[*marks], marks=marks
             )
         )
 
@@ -201,34 +177,78 @@ class Table:
         return missing
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
-        """Replace the whole table, whatever columns it had."""
-        self.write(rows, replacing=self.periods, properties=properties)
+        """Replace the whole table, whatever columns it had. The rows aren't shuffled."""
+        self._swap_in(rows, self.periods, properties, regroup=False)
+
+    def write(
+        self,
+        rows: DataFrame,
+        replacing: Collection[Period] = (),
+        properties: Mapping[str, str] | None = None,
+    ) -> None:
+        """In one visible step: drop the periods in ``replacing``, add rows and note properties."""
+        self._swap_in(rows, replacing, properties, regroup=len(replacing) > _MAX_FILES_PER_TASK)
 
-    def merge(self, rows: DataFrame, scope: DataFrame | None = None) -> None:
+    def merge(
+        self,
+        rows: DataFrame,
+        scope: DataFrame | None = None,
+        periods: Collection[Period] | None = None,
+    ) -> None:
         """Replace the stored rows that share a key with ``rows``, and add the others.
 
-        Only the periods that the rows fall in are read and rewritten, so a key must keep its date.
-        If the rows have other columns than the table, all stored rows are carried over to the new
-        layout instead. ``scope`` holds the keys to replace where these are more than the keys of
-        ``rows``, which is how rows are deleted.
+        ``scope`` holds the keys to replace where these are more than the keys of ``rows``, which is
+        how rows are deleted. Only the periods of these keys are read and rewritten, so a key must
+        keep its date; naming the ``periods`` saves the pass that finds them. If the rows have other
+        columns than the table, all stored rows are carried over to the new layout instead.
         """
         if not self.exists:
             self.overwrite(rows)
-        elif layout_changes(self.schema, rows.schema):
-            self.overwrite(merge_by_key(self.read(), rows, self.spec.keys, scope))
-        elif touched := self.periods_of(rows if scope is None else scope):
-            self.write(merge_by_key(self.read(touched), rows, self.spec.keys, scope), touched)
+            return
+        if layout_changes(self.schema, rows.schema):
+            self.write(merge_by_key(self.read(), rows, self.spec.keys, scope), self.periods)
+            return
+        if periods is None:
+            periods = self.periods_of(rows if scope is None else scope)
+        if periods:
+            self.write(merge_by_key(self.read(periods), rows, self.spec.keys, scope), periods)
+
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """Put the rows in place of those that meet a condition. The whole table is rewritten."""
+        kept = [self.read().where(~condition.eqNullSafe(True))] if self.exists else []
+        self.overwrite(union_all([rows, *kept]))
 
-    def write(
+    def unused_folders(self) -> list[str]:
+        """Data folders that this version doesn't list: superseded periods and unfinished writes.
+
+        Nothing is deleted here, since only the operator knows when older readers have finished.
+        """
+        written = [f"data/{name}" for name in (self._folder / "data").names()]
+        if self.spec.dated_by is not None:
+            written = [f"{top}/{name}" for top in written for name in (self._folder / top).names()]
+        listed = {folder for folders in self._contents.folders.values() for folder in folders}
+        return [(self._folder / folder).path for folder in written if folder not in listed]
+
+    def _marks_per_period(self, rows: DataFrame) -> dict[Period, dict[str, str | None]]:
+        greatest = F.array(*(F.max(name).cast("string") for name in self.spec.marks))
+        found = rows.groupBy(self.spec.period_column()).agg(greatest).collect()
+        return {start.isoformat(): dict(zip(self.spec.marks, texts)) for start, texts in found}
+
+    def _known_marks(self, column: str) -> dict[Period, Mark]:
+        parse = _MARK_PARSERS[self.schema[column].dataType.simpleString()]
+        texts = {period: marks[column] for period, marks in self._contents.marks.items()}
+        return {period: parse(text) for period, text in texts.items() if text is not None}
+
+    def _swap_in(
         self,
         rows: DataFrame,
-        replacing: Collection[str] = (),
-        properties: Mapping[str, str] | None = None,
+        replacing: Collection[Period],
+        properties: Mapping[str, str] | None,
+        regroup: bool,
     ) -> None:
-        """In one visible step: drop the periods in ``replacing``, add rows and note properties."""
         before, dropped = self._contents, set(replacing)
         folders = {period: kept for period, kept in before.folders.items() if period not in dropped}
-        written = self._write_files(rows)
+        written = self._write_files(rows, regroup)
         for period, folder in written.items():
             folders[period] = [*folders.get(period, ()), folder]
         self._publish(
@@ -242,31 +262,16 @@ class Table:
             )
         )
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that this version doesn't list: superseded periods and unfinished writes.
-
-        Nothing is deleted here, since only the operator knows when older readers have finished.
-        """
-        written = [f"data/{name}" for name in (self._folder / "data").names()]
-        if self.spec.dated_by is not None:
-            written = [f"{top}/{name}" for top in written for name in (self._folder / top).names()]
-        listed = {folder for folders in self._contents.folders.values() for folder in folders}
-        return [(self._folder / folder).path for folder in written if folder not in listed]
-
-    def _known_marks(self, column: str) -> dict[str, Mark]:
-        parse = _MARK_PARSERS[self.schema[column].dataType.simpleString()]
-        texts = {period: marks[column] for period, marks in self._contents.marks.items()}
-        return {period: parse(text) for period, text in texts.items() if text is not None}
-
-    def _write_files(self, rows: DataFrame) -> dict[str, str]:
+    def _write_files(self, rows: DataFrame, regroup: bool) -> dict[Period, str]:
         folder = f"data/{uuid4().hex}"
         target = self._folder / folder
         if self.spec.dated_by is None:
             rows.write.parquet(target.path)
             return {UNDATED: folder}
-        # Rebalancing packs small periods into few files and splits large ones over many tasks.
-        balanced = rows.withColumn(_PERIOD, self.spec.period_start()).hint("rebalance", _PERIOD)
-        balanced.write.partitionBy(_PERIOD).parquet(target.path)
+        dated = rows.withColumn(_PERIOD, self.spec.period_column())
+        if regroup:
+            dated = dated.hint("rebalance", _PERIOD)
+        dated.write.partitionBy(_PERIOD).parquet(target.path)
         return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in target.names()}
 
     def _publish(self, contents: _Contents) -> None:

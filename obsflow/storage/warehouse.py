@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow.storage.folder import Folder
 from obsflow.storage.scratch import scratch_folder
-from obsflow.storage.table import PublishGuard, Table, TableSpec
+from obsflow.storage.spec import TableSpec
+from obsflow.storage.table import PublishGuard, Table
 
 
 class Warehouse:
@@ -28,6 +31,10 @@ class Warehouse:
         """The table at its current version. It need not exist yet."""
         return Table(self.root, spec, self._before_publish)
 
+    def existing(self, specs: Iterable[TableSpec]) -> list[Table]:
+        """Those of the tables that have been written."""
+        return [table for table in map(self.open, specs) if table.exists]
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's current rows. Later writes don't change the returned frame."""
         return self.open(spec).read()

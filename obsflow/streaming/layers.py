@@ -1,8 +1,9 @@
 """Streaming counterparts of the batch layers, from landed responses to the marts.
 
-Their state is in the tables themselves, so a batch reads and rewrites only the days it touches.
+Their state is in the tables themselves, so a batch reads and rewrites only the weeks it touches.
 """
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from obsflow.ingestion.intake import response_intake
 from obsflow.ingestion.loader import ingest, set_up_raw_table
 from obsflow.operators.merge import latest_per_key
 from obsflow.plans.models import daily_from_raw, staging_model
-from obsflow.plans.repair import recompute_days, touched_days
+from obsflow.plans.repair import recompute_days, touched_dates, touched_days
 from obsflow.plans.transform import rebuild_marts
 from obsflow.sources.feed import RECORD_ORDER, is_faulty
 from obsflow.sources.responses import explode_readings, parse_distinct_responses
@@ -76,9 +77,7 @@ def feed_daily_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        readings = warehouse.open(catalog.FEED_READINGS)
-        _keep_newest(readings, batch)
-        recompute_days([readings], warehouse.open(catalog.FEED_DAILY), touched_days(batch))
+        _revise(batch, [warehouse.open(catalog.FEED_READINGS)], warehouse.open(catalog.FEED_DAILY))
 
     keyed = _revisions(records.dropna(subset=READING_KEY))
     warehouse.open(catalog.FEED_DAILY).ensure_columns(daily_from_raw(keyed).schema)
@@ -93,10 +92,8 @@ def mart_refresh_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        corrections = warehouse.open(catalog.RAW_CORRECTIONS)
-        _keep_newest(corrections, batch)
-        readings = [warehouse.open(catalog.RAW), corrections]
-        recompute_days(readings, warehouse.open(catalog.DAILY), touched_days(batch))
+        readings = [warehouse.open(catalog.RAW), warehouse.open(catalog.RAW_CORRECTIONS)]
+        _revise(batch, readings, warehouse.open(catalog.DAILY))
         rebuild_marts(warehouse)
 
     if not warehouse.open(catalog.CITY_STATS).exists:
@@ -118,8 +115,12 @@ def _revisions(records: DataFrame) -> DataFrame:
     return records.select(*READING_KEY, *RECORD_ORDER, *MEASURES)
 
 
-def _keep_newest(table: Table, revisions: DataFrame) -> None:
-    table.ensure_columns(revisions.schema)
-    if days := table.periods_of(revisions):
-        contenders = table.read(days).unionByName(revisions)
-        table.write(latest_per_key(contenders, READING_KEY, RECORD_ORDER), replacing=days)
+def _revise(revisions: DataFrame, readings: Sequence[Table], daily: Table) -> None:
+    """Keep each reading's newest revision in the last of the tables, and recompute their days."""
+    if dates := touched_dates(revisions):
+        table = readings[-1]
+        table.ensure_columns(revisions.schema)
+        weeks = table.spec.periods_of(dates)
+        contenders = table.read(weeks).unionByName(revisions)
+        table.write(latest_per_key(contenders, READING_KEY, RECORD_ORDER), replacing=weeks)
+        recompute_days(readings, daily, touched_days(revisions), dates)

@@ -22,7 +22,7 @@ from obsflow.sources.responses import (
 )
 from obsflow.sources.schemas import MEASURES, READING_KEY
 from obsflow.storage.scratch import cached
-from obsflow.storage.table import TableSpec
+from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse
 from obsflow.streaming.job import StreamJob
 

@@ -16,7 +16,7 @@ from obsflow.ingestion.queries import warehouse_with_raw
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.landing import land_responses, stream_landed_responses
 from obsflow.storage.scratch import scratch_folder
-from obsflow.storage.table import TableSpec
+from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse
 from obsflow.streaming import layers, monitors
 from obsflow.streaming.job import StreamJob
