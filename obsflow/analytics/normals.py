@@ -86,4 +86,5 @@ def unusual_days(daily: DataFrame, min_days: int = 20, min_score: float = 3) ->
     squares = (1 - hw * hw) * t * t + (1 - tw * tw) * h * h + (1 - th * th) * w * w
     products = (tw * hw - th) * t * h + (th * hw - tw) * t * w + (th * tw - hw) * h * w
     score = F.when(determinant >= _MIN_DETERMINANT, F.sqrt((squares + 2 * products) / determinant))
-    return fitted.select(*CITY_DAY, *figures, score.alias("score")).where(F.col("score") > min_score)
+    scored = fitted.select(*CITY_DAY, *figures, score.alias("score"))
+    return scored.where(F.col("score") > min_score)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import catalog
-from obsflow.analytics import climate, extremes, normals, other_entities, periods, sketches
+from obsflow.analytics import climate, extremes, indices, normals, other_entities, periods, sketches
 from obsflow.plans.models import city_stats_model, clean_readings, daily_from_raw
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.warehouse import Warehouse
@@ -14,6 +14,11 @@ def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.monthly_rollup(_daily(spark, data_dir))
 
 
+def monthly_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's degree days, frost and summer days and longest dry spell, month by month."""
+    return indices.monthly_indices(_daily(spark, data_dir))
+
+
 def rolling_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day temperature and rain for every city day."""
     return periods.trailing_week(_daily(spark, data_dir))

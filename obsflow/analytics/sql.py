@@ -20,6 +20,29 @@ MONTHLY_ROLLUP = " UNION ALL ".join(
     )
 )
 
+MONTHLY_CLIMATE_INDICES = f"""
+WITH daily AS (
+    SELECT *, date_trunc('month', observation_date)::DATE AS month_start FROM ({DAILY_AGGREGATES})
+), dry AS (
+    SELECT city_name, month_start, observation_date - row_number() OVER (
+        PARTITION BY city_name ORDER BY observation_date)::INT AS spell
+    FROM daily WHERE total_precipitation_mm < 1
+), longest AS (
+    SELECT city_name, month_start, max(n)::INT AS n
+    FROM (SELECT *, count(*) AS n FROM dry GROUP BY ALL) GROUP BY ALL
+)
+SELECT city_name, month_start, count(*) AS days_seen,
+       {total("greatest(18 - avg_temp_celsius, 0)")} AS heating_degree_days,
+       {total("greatest(avg_temp_celsius - 18, 0)")} AS cooling_degree_days,
+       {total("greatest(avg_temp_celsius - 10, 0)")} AS growing_degree_days,
+       count(*) FILTER (min_temp_celsius < 0) AS frost_days,
+       count(*) FILTER (max_temp_celsius < 0) AS ice_days,
+       count(*) FILTER (max_temp_celsius > 25) AS summer_days,
+       count(*) FILTER (min_temp_celsius > 20) AS tropical_nights,
+       coalesce(max(n), 0) AS longest_dry_spell
+FROM daily LEFT JOIN longest USING (city_name, month_start) GROUP BY ALL
+"""
+
 ROLLING_WEEK_STATS = f"""
 WITH daily AS ({DAILY_AGGREGATES})
 SELECT d.city_name, d.observation_date, count(*) AS days_in_window,
@@ -74,7 +97,8 @@ FROM ({_ENTRIES}) WINDOW w AS (PARTITION BY observation_date, category) QUALIFY
 
 WARM_SPELLS = f"""
 WITH daily AS ({DAILY_AGGREGATES}), thresholds AS (
-    SELECT city_name, list_sort(list(max_temp_celsius))[(4 * count(*) + 4) // 5] AS threshold_celsius
+    SELECT city_name,
+           list_sort(list(max_temp_celsius))[(4 * count(*) + 4) // 5] AS threshold_celsius
     FROM daily GROUP BY city_name
 ), warm AS (
     SELECT *, observation_date - row_number() OVER (
@@ -101,14 +125,16 @@ PEAK_RAIN_WINDOWS = " UNION ALL ".join(
 
 CLIPPED_CITY_NORMALS = f"""
 WITH RECURSIVE clipping AS (
-    SELECT city_name, list({cents("temperature_celsius")}) AS xs, count(*) AS everything, 0 AS rounds
+    SELECT city_name, list({cents("temperature_celsius")}) AS xs,
+           count(*) AS everything, 0 AS rounds
     FROM raw_observations WHERE temperature_celsius IS NOT NULL GROUP BY city_name
     UNION ALL
     SELECT city_name,
            list_filter(xs, lambda x: (n * x - s) * (n * x - s) <= 9 * (n * q - s * s)) AS inside,
            everything, rounds + 1
     FROM (
-        SELECT *, len(xs) AS n, list_sum(xs) AS s, list_sum(list_transform(xs, lambda x: x * x)) AS q
+        SELECT *, len(xs) AS n, list_sum(xs) AS s,
+               list_sum(list_transform(xs, lambda x: x * x)) AS q
         FROM clipping
     ) WHERE len(inside) < n
 )

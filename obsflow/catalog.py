@@ -4,56 +4,61 @@ Tables of readings are split by week: a run sends the past seven days again, so
 periods however long the history is. Tables with a row per city and day are split by month.
 """
 
+from typing import Any
+
 from obsflow.sources.schemas import READING_KEY
 from obsflow.storage.spec import TableSpec
 
 CITY = ("city_name",)
 CITY_DAY = ("city_name", "observation_date")
 
+TABLES: list[TableSpec] = []
+
+
+def _table(location: str, keys: tuple[str, ...], **layout: Any) -> TableSpec:
+    TABLES.append(TableSpec(*location.split("."), keys, **layout))
+    return TABLES[-1]
+
+
+_WEEKS = {"dated_by": "observed_at"}
+_MONTHS = {"dated_by": "observation_date", "period": "month"}
+
 # The chain that a daily run keeps current, in dependency order.
-RAW = TableSpec("raw", "observations", READING_KEY, "observed_at", marks=("id", "ingested_at"))
-STAGING = TableSpec(
-    "staging", "observations", ("observation_id",), "observed_at", marks=("ingested_at",)
-)
-DAILY = TableSpec(
-    "intermediate", "daily_aggregates", CITY_DAY, "observation_date", "month", ("observation_date",)
-)
-CITY_STATS = TableSpec("marts", "city_stats", CITY)
-EXTREME_DAYS = TableSpec("marts", "extreme_days", CITY_DAY)
-HISTORY = TableSpec("snapshots", "city_stats", (*CITY, "valid_from"), "valid_to", "month")
+RAW = _table("raw.observations", READING_KEY, **_WEEKS, marks=("id", "ingested_at"))
+STAGING = _table("staging.observations", ("observation_id",), **_WEEKS, marks=("ingested_at",))
+DAILY = _table("intermediate.daily_aggregates", CITY_DAY, **_MONTHS, marks=("observation_date",))
+CITY_STATS = _table("marts.city_stats", CITY)
+EXTREME_DAYS = _table("marts.extreme_days", CITY_DAY)
+HISTORY = _table("snapshots.city_stats", (*CITY, "valid_from"), dated_by="valid_to", period="month")
 
 # Input that could not be loaded.
-FAILED_RESPONSES = TableSpec("quarantine", "responses", ("response_id",), "run_at")
-REJECTED_RECORDS = TableSpec("quarantine", "feed_records", ("record_id",), "received_at")
+FAILED_RESPONSES = _table("quarantine.responses", ("response_id",), dated_by="run_at")
+REJECTED_RECORDS = _table("quarantine.feed_records", ("record_id",), dated_by="received_at")
 
 # What the jobs did and found.
-RESPONSE_COUNTS = TableSpec("monitoring", "response_counts", ("run_at", *CITY), "run_at")
-FINISHED_RUNS = TableSpec("monitoring", "finished_runs", ("run_at",))
-RUN_METRICS = TableSpec("monitoring", "run_metrics", ("run_at",))
-TEST_REPORTS = TableSpec(
-    "monitoring", "test_reports", ("run_at", "table_name", "column_name", "check_kind")
+RESPONSE_COUNTS = _table("monitoring.response_counts", ("run_at", *CITY), dated_by="run_at")
+FINISHED_RUNS = _table("monitoring.finished_runs", ("run_at",))
+RUN_METRICS = _table("monitoring.run_metrics", ("run_at",))
+TEST_REPORTS = _table(
+    "monitoring.test_reports", ("run_at", "table_name", "column_name", "check_kind")
 )
-RULE_REPORT = TableSpec("monitoring", "rule_report", ("rule_id",))
-RULE_FAILURES = TableSpec("monitoring", "rule_failures", ("rule_id", "row_id"))
-
-TEMPERATURE_SKETCHES = TableSpec(
-    "intermediate",
-    "temperature_sketches",
-    ("band_latitude", "observation_date"),
-    "observation_date",
-    "month",
+RULE_REPORT = _table("monitoring.rule_report", ("rule_id",))
+RULE_FAILURES = _table("monitoring.rule_failures", ("rule_id", "row_id"))
+
+TEMPERATURE_SKETCHES = _table(
+    "intermediate.temperature_sketches", ("band_latitude", "observation_date"), **_MONTHS
 )
 
 # Tables that only the streaming jobs keep.
-LANDED_READINGS = TableSpec("raw", "landed_readings", ("response_id", "array_index"), "run_date")
-RAW_CORRECTIONS = TableSpec("live", "raw_corrections", READING_KEY, "observed_at")
-FEED_READINGS = TableSpec("live", "feed_readings", READING_KEY, "observed_at")
-SOURCE_TEMPERATURES = TableSpec("live", "source_temperatures", READING_KEY, "observed_at")
-FEED_DAILY = TableSpec("live", "feed_daily_aggregates", CITY_DAY, "observation_date", "month")
-CURRENT_CONDITIONS = TableSpec("live", "current_conditions", CITY)
-RAIN_EVENTS = TableSpec("live", "rain_events", (*CITY, "event_start"), "event_end", "month")
-DISAGREEMENTS = TableSpec("live", "source_disagreements", READING_KEY, "observed_at")
-FEED_QUALITY = TableSpec("live", "feed_quality", ("hour_start",))
-REQUEST_HEALTH = TableSpec("live", "request_health", ("window_start",))
-
-TABLES = tuple(spec for spec in list(globals().values()) if isinstance(spec, TableSpec))
+LANDED_READINGS = _table("raw.landed_readings", ("response_id", "array_index"), dated_by="run_date")
+RAW_CORRECTIONS = _table("live.raw_corrections", READING_KEY, **_WEEKS)
+FEED_READINGS = _table("live.feed_readings", READING_KEY, **_WEEKS)
+SOURCE_TEMPERATURES = _table("live.source_temperatures", READING_KEY, **_WEEKS)
+DISAGREEMENTS = _table("live.source_disagreements", READING_KEY, **_WEEKS)
+FEED_DAILY = _table("live.feed_daily_aggregates", CITY_DAY, **_MONTHS)
+CURRENT_CONDITIONS = _table("live.current_conditions", CITY)
+RAIN_EVENTS = _table(
+    "live.rain_events", (*CITY, "event_start"), dated_by="event_end", period="month"
+)
+FEED_QUALITY = _table("live.feed_quality", ("hour_start",))
+REQUEST_HEALTH = _table("live.request_health", ("window_start",))

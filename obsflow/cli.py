@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,18 +13,21 @@ from obsflow.analytics import queries as analytics
 from obsflow.forecasting import queries as forecasting
 from obsflow.functions.timestamps import utc_now
 from obsflow.history import queries as history
-from obsflow.history.snapshot import snapshot_city_stats
+from obsflow.history.snapshot import read_history, snapshot_city_stats
 from obsflow.ingestion import queries as ingestion
 from obsflow.ingestion.intake import SOURCES
 from obsflow.ingestion.loader import ingest_sources
+from obsflow.operators.versioning import as_of, mend_history
 from obsflow.plans import queries as plans
 from obsflow.plans.daily_run import responses_of, run_once, run_pending
 from obsflow.plans.repair import repair_daily
 from obsflow.plans.transform import DEFAULT_LOOKBACK_DAYS, rebuild_marts, transform
 from obsflow.quality import queries as quality
 from obsflow.quality.suite import CHECKS, record_test_report
+from obsflow.reports import REPORTS
 from obsflow.session import local_options, start_session
 from obsflow.sources.inputs import Inputs
+from obsflow.sources.landing import TEXT_OPTIONS
 from obsflow.spatial import queries as spatial
 from obsflow.storage.table import ConcurrentWriteError, MissingTableError
 from obsflow.storage.warehouse import Warehouse
@@ -41,7 +44,7 @@ _QUERIES = {
     name: function
     for module in (ingestion, plans, history, quality, analytics, spatial, forecasting, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
-    if "data_dir" in inspect.signature(function).parameters and not name.startswith("_")
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
@@ -106,6 +109,12 @@ def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
     print(f"{mended} city days mended")
 
 
+def _repair_history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the history without gaps, overlaps or needless versions."""
+    history = Warehouse(spark, options.warehouse).open(catalog.HISTORY)
+    history.overwrite(mend_history(history.read(), catalog.CITY))
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the input folders."""
     job = LIVE_JOBS[options.job](Warehouse(spark, options.warehouse), Inputs(spark, options.input))
@@ -131,21 +140,38 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
     """Query the stored tables, which go by names such as marts_city_stats."""
     for table in Warehouse(spark, options.warehouse).existing(catalog.TABLES):
         table.read().createOrReplaceTempView(table.spec.view_name)
-    _deliver(spark.sql(options.statement), options.output)
+    _deliver(spark.sql(options.statement), options)
+
+
+def _as_of(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Show the city statistics as they stood at a past moment."""
+    history = read_history(Warehouse(spark, options.warehouse))
+    _deliver(as_of(history, catalog.CITY, options.at or utc_now()), options)
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a named report on the stored tables."""
+    warehouse, inputs = Warehouse(spark, options.warehouse), Inputs(spark, options.input)
+    _deliver(REPORTS[options.name](warehouse, inputs), options)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a named query on a folder of input tables."""
-    _deliver(_QUERIES[options.name](spark, options.input), options.output)
+    """Run a named job or report on a folder of input tables alone, in scratch space."""
+    _deliver(_QUERIES[options.name](spark, options.input), options)
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
-    if output:
-        rows.write.parquet(output)
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        rows.write.save(options.output, options.format, header=True, **TEXT_OPTIONS)
     else:
         rows.show(truncate=False)
 
 
+def _describe(names: Iterable[str]) -> str:
+    lines = (f"  {name}\n      {inspect.getdoc(_QUERIES[name]).splitlines()[0]}" for name in names)
+    return "\n".join(["names:", *sorted(lines)])
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -159,7 +185,8 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "root folder of the stored tables"},
         "--input": {"required": True, "help": "folder of the input tables"},
         "--at": {"type": _utc_time, "help": "time in ISO form, UTC unless it names a zone"},
-        "--output": {"help": "new folder for the result as Parquet; without it, show some rows"},
+        "--output": {"help": "new folder for the result; without it, show some rows"},
+        "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
     }
 
     def add(name: str, command: Command, *flags: str) -> argparse.ArgumentParser:
@@ -178,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     add("snapshot", _snapshot, "--warehouse", "--at")
     add("test", _test, "--warehouse", "--at")
     add("repair", _repair, "--warehouse")
+    add("repair-history", _repair_history, "--warehouse")
     stream = add("stream", _stream, "--warehouse", "--input")
     stream.add_argument("job", choices=LIVE_JOBS)
     stream.add_argument("--every", help="interval such as '5 minutes'; default: catch up and stop")
@@ -185,7 +213,12 @@ def _parser() -> argparse.ArgumentParser:
     adopt.add_argument("table", choices=_ADOPTABLE)
     adopt.add_argument("path")
     add("status", _status, "--warehouse").add_argument("--unused", action="store_true")
-    add("sql", _sql, "--warehouse", "--output").add_argument("statement")
-    query = add("query", _query, "--input", "--output")
-    query.add_argument("name", choices=sorted(_QUERIES), metavar="NAME", help="one of: %(choices)s")
+    add("sql", _sql, "--warehouse", "--output", "--format").add_argument("statement")
+    add("as-of", _as_of, "--warehouse", "--at", "--output", "--format")
+    report = add("report", _report, "--warehouse", "--input", "--output", "--format")
+    query = add("query", _query, "--input", "--output", "--format")
+    for subparser, names in ((report, REPORTS), (query, _QUERIES)):
+        subparser.add_argument("name", choices=names, metavar="NAME", help="see below")
+        subparser.epilog = _describe(names)
+        subparser.formatter_class = argparse.RawDescriptionHelpFormatter
     return parser

@@ -87,9 +87,8 @@ def predict_rain(raw: DataFrame, first_target: date) -> DataFrame:
     }
     training, targets = _examples(days, features, "wet", first_target)
     probability = fit_logistic(training, [*map(F.col, features)], F.col("outcome"))
-    return targets.select(
-        *CITY, "target_date", F.col("outcome").alias("was_wet"), probability.alias("wet_probability")
-    )
+    was_wet = F.col("outcome").alias("was_wet")
+    return targets.select(*CITY, "target_date", was_wet, probability.alias("wet_probability"))
 
 
 def _city_days(raw: DataFrame, **aggregates: Column) -> DataFrame:
@@ -114,7 +113,7 @@ def _departure(value: Column, days: int | None = None) -> Column:
 def _examples(
     days: DataFrame, features: dict[str, Column], predicted: str, first_target: date
 ) -> tuple[DataFrame, DataFrame]:
-    """The days with their features and next day's ``outcome``: those to learn from, and the rest."""
+    """The days with features and next day's ``outcome``: those to learn from, and the rest."""
     next_is_tomorrow = F.lead("day").over(_in_order()) == F.col("day") + 1
     examples = days.select(
         *CITY,

@@ -1,4 +1,4 @@
-"""Name folding, to recognise different spellings of one place."""
+"""Reading text: strict JSON, and names that are spelt in several ways."""
 
 import pandas as pd
 from pyspark.sql import Column
@@ -6,6 +6,29 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.columns import ColumnOrName
 
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "unparsed",
+}
+
+
+def parse_json_object(text: Column, schema: str) -> Column:
+    """The text as ``schema``; null unless it is exactly one JSON object that fits.
+
+    On its own ``from_json`` overlooks whatever follows the first value and keeps partial results.
+    Wrapping the text in an array, ahead of a closing null, brings both to light.
+    """
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"items array<{schema}>, unparsed string", _STRICT_JSON)
+
+    def only_item(result: Column) -> Column:
+        items = result["items"]
+        whole = result.unparsed.isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+        return F.when(whole, F.get(items, 0))
+
+    return F.transform(F.array(parsed), only_item)[0]
+
 
 def fold_name(name: ColumnOrName) -> Column:
     """The name without outer spaces, in lower case and Unicode normal form NFC.

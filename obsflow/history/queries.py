@@ -10,21 +10,11 @@ from obsflow.functions.timestamps import instant
 from obsflow.history import reports
 from obsflow.history.snapshot import read_history, reconstruct_history, snapshot_city_stats
 from obsflow.operators.layout import decimals_as_doubles
-from obsflow.operators.versioning import as_of, as_of_join
-from obsflow.plans.models import STATISTICS, city_stats_model, daily_from_raw
+from obsflow.operators.versioning import as_of, mend_history
+from obsflow.plans.models import city_stats_model, daily_from_raw
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.warehouse import Warehouse
 
-LOOKUP_ANSWERS = (
-    "scd_id",
-    "valid_from",
-    "days_tracked",
-    "avg_temp_celsius",
-    "all_time_max_temp_celsius",
-    "all_time_min_temp_celsius",
-    "total_precipitation_mm",
-)
-
 
 def city_stats_snapshot(
     spark: SparkSession,
@@ -57,14 +47,13 @@ def stats_as_of_instant(
 ) -> DataFrame:
     """Every city's statistics as they stood at one moment."""
     versions = as_of(Inputs(spark, data_dir).history, catalog.CITY, moment)
-    return decimals_as_doubles(versions.select(*catalog.CITY, *STATISTICS, "valid_from", "valid_to"))
+    return decimals_as_doubles(versions.drop("scd_id", "updated_at"))
 
 
 def stats_as_of_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """An answer to every question of the form "what were this city's statistics at that time?"."""
     inputs = Inputs(spark, data_dir)
-    history = decimals_as_doubles(inputs.history)
-    return as_of_join(inputs.read("stat_lookups"), history, catalog.CITY, "as_of", LOOKUP_ANSWERS)
+    return reports.answer_lookups(inputs.read("stat_lookups"), inputs.history)
 
 
 def readings_beyond_known_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +70,10 @@ def snapshot_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps, overlaps, versions left open and needless versions in the history."""
     return reports.integrity_issues(Inputs(spark, data_dir).history)
+
+
+def snapshot_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history as stored after mending everything that the integrity audit finds."""
+    warehouse = Warehouse.scratch(spark)
+    warehouse.store(catalog.HISTORY, mend_history(Inputs(spark, data_dir).history, catalog.CITY))
+    return read_history(warehouse)

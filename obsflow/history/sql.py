@@ -152,3 +152,12 @@ WITH followed AS (
 )
 SELECT * FROM issues WHERE issue IS NOT NULL
 """
+
+SNAPSHOT_REPAIR = f"""
+SELECT * REPLACE (lead(valid_from) OVER (PARTITION BY city_name ORDER BY valid_from) AS valid_to)
+FROM (
+    FROM ({_STORED_HISTORY}) WHERE coalesce(valid_to > valid_from, true)
+    QUALIFY row({_STATISTIC_LIST}) IS DISTINCT FROM
+            lag(row({_STATISTIC_LIST})) OVER (PARTITION BY city_name ORDER BY valid_from)
+)
+"""

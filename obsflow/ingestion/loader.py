@@ -26,7 +26,10 @@ logger = logging.getLogger(__name__)
 
 
 def ingest_sources(
-    warehouse: Warehouse, inputs: Inputs, names: Iterable[str] = SOURCES, lineage: Sequence[str] = ()
+    warehouse: Warehouse,
+    inputs: Inputs,
+    names: Iterable[str] = SOURCES,
+    lineage: Sequence[str] = (),
 ) -> dict[str, int]:
     """:func:`ingest` the registered sources, by default all of them."""
     return ingest(warehouse, [SOURCES[name](inputs) for name in dict.fromkeys(names)], lineage)

@@ -1,14 +1,23 @@
-"""The stretch of readings that one run delivers."""
+"""The stretch of readings that one run delivers, and what runs have left unfinished."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.columns import single_bit
 from obsflow.functions.timestamps import date_of
+from obsflow.sources.cities import valid_cities
 from obsflow.sources.schemas import COORDINATES, MEASURES
 
+# How many days before its own a run asks for: as a rule, and at most in a backfill.
 DEFAULT_PAST_DAYS = 7
+MAX_PAST_DAYS = 90
+
+
+def is_forecast() -> Column:
+    """Whether a raw reading still lay ahead when it was last written; null if it has no stamp."""
+    return F.col("observed_at") > F.col("ingested_at")
 
 
 def last_run_date(raw: DataFrame) -> date | None:
@@ -28,6 +37,50 @@ def lookback_window(
     return (
         recent.drop(*COORDINATES)
         .join(cities, "city_name")
-        .withColumn("is_forecast", F.col("observed_at") > F.col("ingested_at"))
+        .withColumn("is_forecast", is_forecast())
         .select("city_name", *COORDINATES, "observed_at", *MEASURES, "is_forecast")
     )
+
+
+def refetch_plan(raw: DataFrame, cities: DataFrame, run_date: date | None) -> DataFrame:
+    """For each valid city, how many ``past_days`` a run must ask for to fill its incomplete days.
+
+    A day is complete if each of its hours has a temperature that wasn't a forecast. Days count
+    from a city's first reading, as far as the service reaches back, to the day before ``run_date``.
+    """
+    age = F.datediff(F.lit(run_date).cast("date"), date_of("observed_at"))
+    measured = F.isnotnull("temperature_celsius") & ~is_forecast().eqNullSafe(True)
+    days = raw.where(age > 0).groupBy("city_name", age.alias("age"))
+    hours = F.bit_count(F.bit_or(F.when(measured, single_bit(F.hour("observed_at")))))
+    is_complete = (F.col("hours") == 24) & (F.col("age") <= MAX_PAST_DAYS)
+    expected = F.sequence(F.lit(1), F.least(F.max("age"), F.lit(MAX_PAST_DAYS)))
+    complete = F.collect_list(F.when(is_complete, F.col("age")))
+    lacking = (
+        days.agg(hours.alias("hours"))
+        .groupBy("city_name")
+        .agg(F.array_except(expected, complete).alias("ages"))
+    )
+    return (
+        valid_cities(cities)
+        .join(lacking, "city_name", "left")
+        .withColumn("incomplete_days", F.zeroifnull(F.array_size("ages")))
+        .withColumn("past_days", F.greatest(F.array_max("ages"), F.lit(DEFAULT_PAST_DAYS)))
+        .drop("ages")
+    )
+
+
+def unrevised_forecasts(
+    raw: DataFrame, run_date: date | None, past_days: int = DEFAULT_PAST_DAYS
+) -> DataFrame:
+    """The city days whose stored temperatures include forecasts that were never revised.
+
+    Such a day ``is_stranded`` if it is too old for the run after ``run_date`` to deliver it again,
+    so that the forecasts would stay in the marts for good.
+    """
+    days = (
+        raw.where(F.isnotnull("temperature_celsius"))
+        .groupBy("city_name", date_of("observed_at").alias("observation_date"))
+        .agg(F.count("*").alias("readings"), F.count_if(is_forecast()).alias("forecasts"))
+    )
+    age = F.datediff(F.lit(run_date).cast("date"), "observation_date")
+    return days.where(F.col("forecasts") > 0).withColumn("is_stranded", age >= past_days)

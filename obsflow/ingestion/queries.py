@@ -6,9 +6,10 @@ Jobs that write do so in a new scratch warehouse; the input is never changed.
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import catalog
-from obsflow.ingestion import feed_reports, lookback, metrics
-from obsflow.ingestion.intake import feed_intake, response_intake
+from obsflow.ingestion import feed_reports, lookback, metrics, service_reports
+from obsflow.ingestion.intake import feed_intake, response_deliveries, response_intake
 from obsflow.ingestion.loader import ingest, ingest_sources
+from obsflow.sandbox import warehouse_with_raw
 from obsflow.sources.cities import validate_cities
 from obsflow.sources.feed import rejected_records
 from obsflow.sources.inputs import Inputs
@@ -22,13 +23,6 @@ from obsflow.storage.scratch import cached
 from obsflow.storage.warehouse import Warehouse
 
 
-def warehouse_with_raw(inputs: Inputs) -> Warehouse:
-    """A scratch warehouse whose raw table starts as the input's ``raw_observations``."""
-    warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.open(catalog.RAW).adopt(inputs.path("raw_observations"))
-    return warehouse
-
-
 def response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the service's responses; failed ones are quarantined."""
     inputs = Inputs(spark, data_dir)
@@ -72,7 +66,7 @@ def response_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     failed = failed_responses(screen_responses(inputs.responses, inputs.cities))
     stored = Warehouse.scratch(spark).store(catalog.FAILED_RESPONSES, failed)
-    return stored.select("response_id", "request_id", "run_at", "city_name", "http_status", "reason")
+    return stored.drop("past_days", "attempt", "fetched_at", "body")
 
 
 def lookback_extract(
@@ -128,3 +122,32 @@ def ingest_run_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     with cached(screen_responses(inputs.responses, inputs.cities).drop("body")) as screened:
         return Warehouse.scratch(spark).store(catalog.RUN_METRICS, metrics.run_metrics(screened))
+
+
+def response_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hourly arrays and units the service sent in each run, to notice when they change."""
+    return service_reports.schema_drift(Inputs(spark, data_dir).responses)
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a retry brought an answer after each kind of fault, to tune the retry policy."""
+    return service_reports.retry_outcomes(Inputs(spark, data_dir).responses)
+
+
+def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What asking for past days again brings, to choose how many a run should ask for."""
+    inputs = Inputs(spark, data_dir)
+    deliveries = response_deliveries(screen_responses(inputs.responses, inputs.cities))
+    return service_reports.revisions_by_age(inputs.raw, deliveries)
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request for each city that would fill the days left incomplete as of the last run."""
+    inputs = Inputs(spark, data_dir)
+    return lookback.refetch_plan(inputs.raw, inputs.cities, lookback.last_run_date(inputs.raw))
+
+
+def unrevised_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city days on which forecasts pass for measurements, and whether a run will mend them."""
+    raw = Inputs(spark, data_dir).raw
+    return lookback.unrevised_forecasts(raw, lookback.last_run_date(raw))

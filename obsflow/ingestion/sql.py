@@ -1,5 +1,6 @@
 """What the ingestion queries return, stated in DuckDB SQL for the tests."""
 
+from obsflow.functions.sql import mean
 from obsflow.sources.responses import HOURLY_ARRAYS
 from obsflow.sources.schemas import MEASURES
 
@@ -214,3 +215,67 @@ SELECT (received_at::DATE - observed_at::DATE)::INT AS days_late, count(*) AS re
 FROM (SELECT DISTINCT * FROM feed_records)
 WHERE city_name IS NOT NULL AND observed_at IS NOT NULL GROUP BY days_late
 """
+
+RESPONSE_SCHEMA_DRIFT = f"""
+WITH arrays AS (
+    SELECT response_id, run_at, body, unnest(json_keys(body, '$.hourly')) AS array_name
+    FROM api_responses WHERE http_status = 200 AND json_valid(body)
+)
+SELECT run_at, array_name, (body -> 'hourly_units') ->> array_name AS unit,
+       array_name IN {tuple(HOURLY_ARRAYS)} AS is_loaded, count(DISTINCT response_id) AS responses
+FROM arrays GROUP BY ALL
+"""
+
+RETRY_OUTCOMES = f"""
+WITH attempts AS (
+    FROM api_responses QUALIFY row_number() OVER (
+        PARTITION BY request_id, attempt ORDER BY fetched_at, response_id) = 1
+), retries AS (
+    SELECT a.attempt, a.http_status, date_sub('second', b.fetched_at, a.fetched_at) AS wait,
+           CASE WHEN b.http_status IS NULL THEN 'no_answer'
+                WHEN b.http_status = 429 THEN 'rate_limited' ELSE 'http_error' END AS after_fault
+    FROM attempts a ASOF JOIN attempts b ON a.request_id = b.request_id AND a.attempt > b.attempt
+    WHERE b.http_status IS DISTINCT FROM 200
+)
+SELECT attempt, after_fault, count(*) AS retries, count(*) FILTER (http_status = 200) AS answered,
+       {mean("wait")} AS avg_wait_seconds, max(wait) AS max_wait_seconds
+FROM retries GROUP BY ALL
+"""
+
+REVISIONS_BY_AGE = f"""
+WITH compared AS (
+    SELECT (d.ingested_at::DATE - observed_at::DATE)::INT AS age_days,
+           abs(d.temperature_celsius - r.temperature_celsius) AS change
+    FROM ({API_DELIVERIES}) d LEFT JOIN raw_observations r USING (city_name, observed_at)
+)
+SELECT age_days, count(*) AS deliveries, count(*) - count(change) AS filled,
+       count(nullif(change, 0)) AS revised, {mean("nullif(change, 0)")} AS avg_revision_celsius
+FROM compared GROUP BY age_days
+"""
+
+_LAST_RUN_DATE = "(SELECT max(ingested_at)::DATE FROM raw_observations)"
+
+REFETCH_PLAN = f"""
+WITH aged AS (
+    SELECT *, {_LAST_RUN_DATE} - observed_at::DATE AS age FROM raw_observations
+), incomplete AS (
+    SELECT city_name, unnest(generate_series(1, least(max(age), 90))) AS age
+    FROM aged WHERE age > 0 GROUP BY city_name
+    EXCEPT
+    SELECT city_name, age FROM aged
+    WHERE temperature_celsius IS NOT NULL AND (observed_at > ingested_at) IS NOT TRUE
+    GROUP BY ALL HAVING count(DISTINCT hour(observed_at)) = 24
+)
+SELECT city_name, latitude, longitude, count(age)::INT AS incomplete_days,
+       greatest(max(age), 7)::INT AS past_days
+FROM cities JOIN ({CITY_LIST_VALIDATION}) USING (city_name) LEFT JOIN incomplete USING (city_name)
+WHERE is_valid GROUP BY ALL
+"""
+
+UNREVISED_FORECASTS = f"""
+SELECT *, {_LAST_RUN_DATE} + 1 - observation_date > 7 AS is_stranded FROM (
+    SELECT city_name, observed_at::DATE AS observation_date, count(*) AS readings,
+           count(*) FILTER (observed_at > ingested_at) AS forecasts
+    FROM raw_observations WHERE temperature_celsius IS NOT NULL GROUP BY ALL HAVING forecasts > 0
+)
+"""

@@ -16,7 +16,7 @@ _ROUNDS_PER_JOB = 4
 def clipped_statistics(
     rows: DataFrame, entity: Sequence[str], value: str, deviations: int = 3
 ) -> DataFrame:
-    """Per entity: ``kept``, ``removed``, ``rounds``, and the ``mean``, ``stddev``, ``min``, ``max``.
+    """Per entity: ``kept``, ``removed``, ``rounds``, ``mean``, ``stddev``, ``min`` and ``max``.
 
     Each round removes the values more than ``deviations`` population standard deviations from the
     mean of those still kept. The test is done in whole numbers, so a value exactly on the limit

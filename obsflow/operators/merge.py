@@ -25,16 +25,9 @@ def latest_per_key(
     return flat.select(*dict.fromkeys([*rows.columns, *aggregates]))
 
 
-def merge_by_key(
-    stored: DataFrame, rows: DataFrame, keys: Sequence[str], scope: DataFrame | None = None
-) -> DataFrame:
-    """Delete the stored rows whose key is in ``scope``, by default ``rows``, and insert ``rows``.
-
-    The result has the columns of ``rows``; surviving stored rows are conformed to them.
-    """
-    replaced = (rows if scope is None else scope).select(*keys)
-    survivors = conform(stored, rows.schema).join(replaced, list(keys), "left_anti")
-    return rows.unionByName(survivors)
+def merge_by_key(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, plus the stored ones whose key they don't have, all in the layout of the rows."""
+    return rows.unionByName(conform(stored.join(rows, list(keys), "left_anti"), rows.schema))
 
 
 def upsert(

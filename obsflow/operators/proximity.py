@@ -151,7 +151,7 @@ def _symbol(child: int) -> str:
 
 
 def _path() -> Column:
-    """One symbol per depth, for one of 4 x 4 x 4 children. A cell's id is a prefix of its sites'."""
+    """One symbol per depth, for one of 4 x 4 x 4 children. Its prefixes are the ids of cells."""
     steps = 4**_MAX_DEPTH
     grid = [F.least(F.floor((F.col(axis) + 1) / 2 * steps), F.lit(steps - 1)) for axis in _AXES]
 

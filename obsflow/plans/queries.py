@@ -14,11 +14,11 @@ from obsflow.functions.timestamps import utc_now
 from obsflow.history.snapshot import read_history
 from obsflow.ingestion.intake import feed_intake
 from obsflow.ingestion.loader import ingest
-from obsflow.ingestion.queries import warehouse_with_raw
 from obsflow.plans.daily_run import run_once, run_pending
 from obsflow.plans.models import city_stats_model, daily_from_raw, extreme_days_model
 from obsflow.plans.repair import daily_drift, recompute_days, touched_dates, touched_days
 from obsflow.plans.transform import transform, update_daily, update_staging
+from obsflow.sandbox import warehouse_with_raw
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse

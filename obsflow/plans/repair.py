@@ -51,7 +51,7 @@ def repair_daily(raw: Table, daily: Table) -> int:
 
 
 def daily_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """The city days that are ``missing`` from the kept daily table, ``extra`` in it or ``stale``."""
+    """The city days that are ``missing`` from the kept table, ``extra`` in it or ``stale``."""
     figures = F.struct(*DAILY_FIGURES, "hourly_readings")
     both = kept.select(*CITY_DAY, figures.alias("kept")).join(
         rebuilt.select(*CITY_DAY, figures.alias("rebuilt")), list(CITY_DAY), "full"

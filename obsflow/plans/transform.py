@@ -5,7 +5,7 @@ any of them can be repeated after a failure.
 """
 
 import logging
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -68,10 +68,7 @@ def update_daily(
         return
     first_day = daily.greatest("observation_date") - timedelta(days=lookback_days)
     logger.info("recomputing the daily table from %s", first_day)
-    weeks = staging.periods_since(first_day)
-    days = (date.fromisoformat(week) + timedelta(days=n) for week in weeks for n in range(7))
-    months = catalog.DAILY.periods_of(day for day in days if day >= first_day)
-    daily.merge(daily_model(staging.read_since(first_day)), periods=months)
+    daily.merge(daily_model(staging.read_since(first_day)))
 
 
 def rebuild_marts(warehouse: Warehouse) -> None:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import catalog
 from obsflow.functions.timestamps import utc_now
-from obsflow.ingestion.queries import warehouse_with_raw
 from obsflow.plans.transform import transform
 from obsflow.quality import coverage, sensors
 from obsflow.quality.rules import ROW_IDS, read_rules, rule_failures, rule_report
 from obsflow.quality.suite import record_test_report
+from obsflow.sandbox import warehouse_with_raw
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.warehouse import Warehouse
 

@@ -25,8 +25,8 @@ def outages(raw: DataFrame) -> DataFrame:
         .groupBy(*CITY, day_number("observed_at").cast("long").alias("day"))
         .agg(F.bit_or(single_bit(F.hour("observed_at"))).alias("covered"))
     )
-    followed = F.shiftright("covered", 1)
-    bordering = F.col("covered").bitwiseAND(F.bitwise_not(followed.bitwiseAND(F.col("covered") * 2)))
+    followed, preceded = F.shiftright("covered", 1), F.shiftleft("covered", 1)
+    bordering = F.col("covered").bitwiseAND(F.bitwise_not(followed.bitwiseAND(preceded)))
     next_hour = F.lead("hour").over(Window.partitionBy(*CITY).orderBy("hour"))
     borders = (
         days.withColumn("clock", F.explode(F.sequence(F.lit(0), F.lit(23))))
@@ -76,9 +76,8 @@ def spikes(
     readings = valid_readings(raw).select("id", *READING_KEY, "temperature_celsius")
     now, before, after = F.col("observed_at"), F.col("previous"), F.col("next")
     close = (before.observed_at >= now - within) & (after.observed_at <= now + within)
-    jumps = [
-        exact_difference("temperature_celsius", side.temperature_celsius) for side in (before, after)
-    ]
+    around = (before.temperature_celsius, after.temperature_celsius)
+    jumps = [exact_difference("temperature_celsius", neighbour) for neighbour in around]
     stands_out = (F.least(*jumps) > jump_celsius) | (F.greatest(*jumps) < -jump_celsius)
     seen = ["observed_at", "temperature_celsius"]
     return with_neighbours(readings, CITY, ["observed_at"], seen, where=close & stands_out).select(

@@ -1,4 +1,4 @@
-"""Starting Spark for the command line, the tests and local work."""
+"""Starting and configuring Spark. No result depends on any option here."""
 
 from collections.abc import Mapping
 
@@ -10,11 +10,15 @@ def start_session(name: str = "obsflow", options: Mapping[str, str] | None = Non
     return SparkSession.builder.appName(name).config(map=dict(options or {})).getOrCreate()
 
 
-def local_options(cores: int, memory: str = "8g") -> dict[str, str]:
-    """Options for one machine, where a run is many short jobs on small files.
+def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
+    """Set those of the options that the session leaves unset."""
+    for key, value in options.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
 
-    No result depends on them.
-    """
+def local_options(cores: int, memory: str = "8g") -> dict[str, str]:
+    """Options for one machine, where a run is many short jobs on small files."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,

@@ -1,6 +1,6 @@
 """The configured list of tracked cities."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import any_of
@@ -10,17 +10,26 @@ from obsflow.sources.schemas import COORDINATES, MAX_NAME_LENGTH
 
 def validate_cities(cities: DataFrame) -> DataFrame:
     """Say for each city whether its name fits the raw table and its position is on the globe."""
-    faults = {
-        "empty_name": F.length("city_name") == 0,
-        "long_name": F.length("city_name") > MAX_NAME_LENGTH,
-        "bad_latitude": ~is_latitude("latitude"),
-        "bad_longitude": ~is_longitude("longitude"),
-    }
+    faults = _faults()
     flagged = cities.withColumns({**faults, "is_valid": ~any_of(faults.values())})
     return flagged.select("city_name", *faults, "is_valid")
 
 
+def valid_cities(cities: DataFrame) -> DataFrame:
+    """The cities that :func:`validate_cities` finds no fault with."""
+    return cities.where(~any_of(_faults().values()))
+
+
 def placed_cities(cities: DataFrame) -> DataFrame:
     """The cities that lie on the globe, with their coordinates in the struct ``site``."""
     on_globe = cities.where(is_latitude("latitude") & is_longitude("longitude"))
     return on_globe.select("city_name", F.struct(*COORDINATES).alias("site"))
+
+
+def _faults() -> dict[str, Column]:
+    return {
+        "empty_name": F.length("city_name") == 0,
+        "long_name": F.length("city_name") > MAX_NAME_LENGTH,
+        "bad_latitude": ~is_latitude("latitude"),
+        "bad_longitude": ~is_longitude("longitude"),
+    }

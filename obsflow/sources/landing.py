@@ -6,16 +6,16 @@ from obsflow.functions.timestamps import date_of
 from obsflow.sources.schemas import SCHEMAS
 
 # Spark's default timestamp format would cut microseconds to milliseconds.
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
+TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
 def land_responses(responses: DataFrame, folder: str) -> None:
     """Add the responses, unchanged, to the landing folder."""
     dated = responses.withColumn("run_date", date_of("run_at"))
-    dated.write.mode("append").options(**_JSON_OPTIONS).partitionBy("run_date").json(folder)
+    dated.write.mode("append").options(**TEXT_OPTIONS).partitionBy("run_date").json(folder)
 
 
 def stream_landed_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The landed responses, with their folder's ``run_date``, as a stream of new files."""
     schema = f"{SCHEMAS['api_responses']}, run_date date"
-    return spark.readStream.schema(schema).options(**_JSON_OPTIONS).json(folder)
+    return spark.readStream.schema(schema).options(**TEXT_OPTIONS).json(folder)

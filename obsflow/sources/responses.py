@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import any_of, computed_once
+from obsflow.functions.text import parse_json_object
 from obsflow.sources.schemas import COORDINATES, MAX_NAME_LENGTH
 
 # Of two deliveries of one reading, the one that is greater in these columns is the newer.
@@ -29,16 +30,11 @@ HOURLY_ARRAYS = {
 _HOURLY_FIELDS = ", ".join(f"{name}: array<{kind}>" for name, kind in HOURLY_ARRAYS.items())
 BODY_SCHEMA = f"struct<hourly: struct<{_HOURLY_FIELDS}>>"
 
-_TIME_PATTERN = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d)?\z"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
-}
+_TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?"
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """Add to each response its ``hours``, the arrays paired up, or the ``reason`` why it has none."""
+    """Add each response's ``hours``, its arrays paired up, or the ``reason`` why it has none."""
     parsed = responses
     for name, step in _parsing_steps().items():
         parsed = parsed.withColumn(name, computed_once(step))
@@ -81,7 +77,7 @@ def explode_readings(parsed: DataFrame, *carried: str) -> DataFrame:
         *origin,
         "hour.time AS observed_at",
         "hour.temperature_2m AS temperature_celsius",
-        "coalesce(nullif(hour.apparent_temperature, 0), hour.temperature_2m) AS apparent_temperature",
+        "nvl(nullif(hour.apparent_temperature, 0), hour.temperature_2m) AS apparent_temperature",
         "coalesce(hour.relative_humidity_2m, 0) AS relative_humidity_pct",
         "coalesce(hour.precipitation, 0) AS precipitation_mm",
         "coalesce(hour.wind_speed_10m, 0) AS wind_speed_kmh",
@@ -98,6 +94,16 @@ def failed_responses(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).drop(*COORDINATES, "hours")
 
 
+def transport_fault() -> Column:
+    """Why a response brought no body worth reading, or null if it did."""
+    status = F.col("http_status")
+    return (
+        F.when(status.isNull(), "no_answer")
+        .when(status == HTTP_RATE_LIMITED, "rate_limited")
+        .when(status != HTTP_OK, "http_error")
+    )
+
+
 @cache
 def _parsing_steps() -> dict[str, Column]:
     """The columns that lead from a body to its hours, each built on those before."""
@@ -106,44 +112,18 @@ def _parsing_steps() -> dict[str, Column]:
     incomplete = any_of(values.isNull() for values in arrays.values())
     untimed = F.exists("_hours", lambda hour: hour.time.isNull() & hour.temperature_2m.isNotNull())
     return {
-        "_payload": _parse_object(body, BODY_SCHEMA),
+        "_payload": parse_json_object(body, BODY_SCHEMA),
         # The few bodies that don't yield all six arrays are read again, untyped, to find out why.
-        "_fields": _parse_object(F.when(incomplete, body), "map<string, string>"),
-        "_times": F.transform(arrays["time"], _parse_time),
-        "_hours": _zip_to_shortest({**arrays, "time": F.col("_times")}),
+        "_fields": parse_json_object(F.when(incomplete, body), "map<string, string>"),
+        "_hours": _pair_up(arrays),
         "reason": F.coalesce(
-            _transport_fault(F.col("http_status")),
+            transport_fault(),
             F.when(incomplete, _body_fault(F.col("_fields"), payload)),
             F.when(untimed, "bad_time"),
         ),
     }
 
 
-def _parse_object(text: Column, schema: str) -> Column:
-    """The text as ``schema``; null unless it is exactly one JSON object that fits.
-
-    On its own ``from_json`` overlooks whatever follows the first value and keeps partial results.
-    Wrapping the text in an array, ahead of a closing null, brings both to light.
-    """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{schema}>, unparsed string", _STRICT_JSON)
-
-    def only_item(result: Column) -> Column:
-        items = result["items"]
-        whole = result.unparsed.isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, F.get(items, 0))
-
-    return F.transform(F.array(parsed), only_item)[0]
-
-
-def _transport_fault(status: Column) -> Column:
-    return (
-        F.when(status.isNull(), "no_answer")
-        .when(status == HTTP_RATE_LIMITED, "rate_limited")
-        .when(status != HTTP_OK, "http_error")
-    )
-
-
 def _body_fault(fields: Column, payload: Column) -> Column:
     """Why a body lacks arrays, or null if they are merely absent. A JSON null isn't absent."""
     present = F.json_object_keys(F.try_element_at(fields, F.lit("hourly")))
@@ -155,12 +135,18 @@ def _body_fault(fields: Column, payload: Column) -> Column:
     return F.when(fields.isNull(), "malformed_json").when(misshapen, "bad_shape")
 
 
-def _parse_time(text: Column) -> Column:
-    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
+def _parse_times(texts: Column) -> Column:
+    """The texts as timestamps, null where malformed. A cast alone accepts many other formats."""
+    # Matching all of a body's times at once is several times faster, and nearly always succeeds.
+    all_match = F.array_join(texts, ",").rlike(rf"\A(?:{_TIME_PATTERN}(?:,|\z))*+\z")
+    matching = F.transform(texts, lambda text: F.when(text.rlike(rf"\A{_TIME_PATTERN}\z"), text))
+    checked = F.when(all_match, texts).otherwise(matching)
+    return F.transform(checked, lambda text: text.try_cast("timestamp_ntz"))
 
 
-def _zip_to_shortest(arrays: dict[str, Column]) -> Column:
-    """``arrays_zip`` alone would pad to the longest. An absent array counts as empty."""
+def _pair_up(arrays: dict[str, Column]) -> Column:
+    """The arrays zipped up to the shortest, where ``arrays_zip`` alone would pad to the longest."""
     shortest = F.least(*(F.zeroifnull(F.array_size(values)) for values in arrays.values()))
-    paired = F.arrays_zip(*(values.alias(name) for name, values in arrays.items()))
+    typed = arrays | {"time": _parse_times(arrays["time"])}
+    paired = F.arrays_zip(*(values.alias(name) for name, values in typed.items()))
     return F.slice(paired, 1, shortest)

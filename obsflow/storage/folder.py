@@ -20,17 +20,17 @@ class Folder:
 
     def create(self) -> None:
         """Make the directory and its parents, unless they exist."""
-        file_system, path = self.locate()
+        file_system, path = self._locate()
         file_system.mkdirs(path)
 
     def absolute_path(self) -> str:
         """The path with its scheme and root, which means the same to every later job."""
-        file_system, path = self.locate()
+        file_system, path = self._locate()
         return file_system.makeQualified(path).toString()
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the directory doesn't exist."""
-        file_system, path = self.locate()
+        file_system, path = self._locate()
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -38,7 +38,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this directory."""
-        file_system, path = (self / name).locate()
+        file_system, path = (self / name)._locate()
         stream = file_system.open(path)
         try:
             return stream.readAllBytes().decode()
@@ -48,7 +48,7 @@ class Folder:
     def publish_text(self, name: str, text: str) -> None:
         """Make a small file appear complete or not at all. The name must be free."""
         draft = self / f"_{uuid4().hex}"
-        file_system, path = draft.locate()
+        file_system, path = draft._locate()
         stream = file_system.create(path, False)
         try:
             stream.write(text.encode())
@@ -58,14 +58,14 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename this entry, never replacing one that exists."""
-        file_system, path = self.locate()
-        _, target_path = target.locate()
+        file_system, path = self._locate()
+        _, target_path = target._locate()
         if file_system.exists(target_path):
             raise FileExistsError(target.path)
         if not file_system.rename(path, target_path):
             raise OSError(f"could not rename {self.path} to {target.path}")
 
-    def locate(self) -> tuple[JavaObject, JavaObject]:
+    def _locate(self) -> tuple[JavaObject, JavaObject]:
         """The Hadoop file system that holds this entry, and its path there."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

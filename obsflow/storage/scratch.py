@@ -25,17 +25,6 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared) / f"obsflow-{context.applicationId}" / f"{purpose}-{uuid4().hex}"
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Folder]:
-    """A new scratch folder that is removed again at the end of a block."""
-    folder = scratch_folder(spark, purpose)
-    try:
-        yield folder
-    finally:
-        file_system, path = folder.locate()
-        file_system.delete(path, True)
-
-
 def materialise(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame to scratch space and read it back.
 

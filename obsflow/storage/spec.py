@@ -1,6 +1,6 @@
 """Declaring a table: its place, its key, and the calendar periods that it is split into."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Literal
@@ -8,12 +8,16 @@ from typing import Literal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from obsflow.functions.timestamps import date_of
+
 # A period goes by its first date, in ISO form.
 Period = str
 
 # The period of rows without a date, and the only period of a table that isn't split.
 UNDATED: Period = date.max.isoformat()
 
+_LONGEST_PERIOD = {"week": timedelta(days=7), "month": timedelta(days=31)}
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -47,3 +51,12 @@ class TableSpec:
     def periods_of(self, days: Iterable[date]) -> set[Period]:
         """The periods that the dates belong to."""
         return {self.period_of(day) for day in days}
+
+    def is_in(self, periods: Collection[Period]) -> Column:
+        """Whether a row belongs to any of the periods, with a date range that Parquet can use."""
+        starts = sorted(map(date.fromisoformat, periods))
+        belongs = self.period_column().isin(starts)
+        if UNDATED in periods:
+            return belongs
+        day = date_of(self.dated_by)
+        return belongs & (day >= starts[0]) & (day < starts[-1] + _LONGEST_PERIOD[self.period])

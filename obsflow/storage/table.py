@@ -11,10 +11,8 @@ Readers follow the highest number. A write that fails leaves an unlisted folder
 and periods that a write doesn't touch are listed again without being copied.
 """
 
-from __future__ import annotations
-
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
 from uuid import uuid4
@@ -24,8 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow.functions.timestamps import date_of
-from obsflow.operators.layout import empty_frame, layout_changes, union_all, widen
-from obsflow.operators.merge import merge_by_key
+from obsflow.operators.layout import conform, empty_frame, layout_changes, union_all, widen
 from obsflow.storage.folder import Folder
 from obsflow.storage.spec import UNDATED, Period, TableSpec
 
@@ -70,6 +67,7 @@ class Table:
         self, root: Folder, spec: TableSpec, before_publish: PublishGuard | None = None
     ) -> None:
         self.spec = spec
+        self._spark = root.spark
         self._before_publish = before_publish
         self._folder = root / spec.layer / spec.name
         self._versions = self._folder / "versions"
@@ -102,8 +100,6 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> list[Period]:
         """The periods that the rows fall in. The calendar bounds their number."""
-        if self.spec.dated_by is None:
-            return [UNDATED]
         starts = rows.select(self.spec.period_column()).distinct().collect()
         return sorted(start.isoformat() for (start,) in starts)
 
@@ -118,19 +114,14 @@ class Table:
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """All rows, or those of the given periods without opening any other folder."""
-        spark, schema, contents = self._folder.spark, self.schema, self._contents
+        schema, contents = self.schema, self._contents
         wanted = self.periods if periods is None else sorted(set(periods))
         folders = [folder for period in wanted for folder in contents.folders.get(period, ())]
-        adopted = [period for period in wanted if period in contents.adopted_periods]
-        parts = []
-        if folders:
-            paths = [(self._folder / folder).path for folder in folders]
-            parts.append(spark.read.schema(schema).parquet(*paths))
-        if adopted:
-            files = spark.read.schema(schema).parquet(contents.adopted_path)
-            starts = [date.fromisoformat(period) for period in adopted]
-            parts.append(files.where(self.spec.period_column().isin(starts)))
-        return union_all(parts) if parts else empty_frame(spark, schema)
+        rows = self._read_files(folders, schema)
+        if adopted := [period for period in wanted if period in contents.adopted_periods]:
+            files = self._spark.read.schema(schema).parquet(contents.adopted_path)
+            rows = rows.unionByName(files.where(self.spec.is_in(adopted)))
+        return rows
 
     def read_since(self, first_day: date) -> DataFrame:
         """The rows dated ``first_day`` or later."""
@@ -156,8 +147,8 @@ class Table:
         """
         if self.exists:
             raise FileExistsError(f"there already is a table at {self._folder.path}")
-        source = Folder(self._folder.spark, path).absolute_path()
-        rows = self._folder.spark.read.parquet(source)
+        source = Folder(self._spark, path).absolute_path()
+        rows = self._spark.read.parquet(source)
         marks = self._marks_per_period(rows)
         self._publish(
             _Contents(
@@ -178,7 +169,7 @@ class Table:
 
     def overwrite(self, rows: DataFrame, properties: Mapping[str, str] | None = None) -> None:
         """Replace the whole table, whatever columns it had. The rows aren't shuffled."""
-        self._swap_in(rows, self.periods, properties, regroup=False)
+        self._swap_in(rows.schema, [self._write_files(rows)], self.periods, properties)
 
     def write(
         self,
@@ -187,7 +178,7 @@ class Table:
         properties: Mapping[str, str] | None = None,
     ) -> None:
         """In one visible step: drop the periods in ``replacing``, add rows and note properties."""
-        self._swap_in(rows, replacing, properties, regroup=len(replacing) > _MAX_FILES_PER_TASK)
+        self._swap_in(rows.schema, [self._write_files(rows, replacing)], replacing, properties)
 
     def merge(
         self,
@@ -197,21 +188,24 @@ class Table:
     ) -> None:
         """Replace the stored rows that share a key with ``rows``, and add the others.
 
-        ``scope`` holds the keys to replace where these are more than the keys of ``rows``, which is
-        how rows are deleted. Only the periods of these keys are read and rewritten, so a key must
-        keep its date; naming the ``periods`` saves the pass that finds them. If the rows have other
-        columns than the table, all stored rows are carried over to the new layout instead.
+        The rows are written first. So they are computed once, their size is known when they are
+        joined with the stored ones, and their folders tell which periods to rewrite; a key must
+        keep its date. If the rows have other columns than the table, all periods take those on.
+
+        To delete rows too, pass all keys to replace as ``scope``. Naming its ``periods`` saves the
+        pass that finds them.
         """
-        if not self.exists:
-            self.overwrite(rows)
-            return
-        if layout_changes(self.schema, rows.schema):
-            self.write(merge_by_key(self.read(), rows, self.spec.keys, scope), self.periods)
-            return
-        if periods is None:
-            periods = self.periods_of(rows if scope is None else scope)
-        if periods:
-            self.write(merge_by_key(self.read(periods), rows, self.spec.keys, scope), periods)
+        written = [self._write_files(rows)]
+        if scope is None:
+            scope, periods = self._read_files(written[0].values(), rows.schema), written[0]
+        elif periods is None:
+            periods = self.periods_of(scope)
+        reshaped = not self.exists or layout_changes(self.schema, rows.schema)
+        if rewritten := [period for period in self.periods if reshaped or period in periods]:
+            survivors = self.read(rewritten).join(scope, list(self.spec.keys), "left_anti")
+            written.append(self._write_files(conform(survivors, rows.schema), rewritten))
+        if reshaped or periods:
+            self._swap_in(rows.schema, written, rewritten)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put the rows in place of those that meet a condition. The whole table is rewritten."""
@@ -239,41 +233,48 @@ class Table:
         texts = {period: marks[column] for period, marks in self._contents.marks.items()}
         return {period: parse(text) for period, text in texts.items() if text is not None}
 
+    def _read_files(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        if not folders:
+            return empty_frame(self._spark, schema)
+        paths = [(self._folder / folder).path for folder in folders]
+        return self._spark.read.schema(schema).parquet(*paths)
+
+    def _write_files(self, rows: DataFrame, periods: Collection[Period] = ()) -> dict[Period, str]:
+        """Write rows to new, unlisted folders, one per period."""
+        folder = f"data/{uuid4().hex}"
+        target = self._folder / folder
+        if self.spec.dated_by is None:
+            rows.write.parquet(target.path)
+            return {UNDATED: folder}
+        dated = rows.withColumn(_PERIOD, self.spec.period_column())
+        if len(periods) > _MAX_FILES_PER_TASK:
+            dated = dated.hint("rebalance", _PERIOD)
+        dated.write.partitionBy(_PERIOD).parquet(target.path)
+        return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in target.names()}
+
     def _swap_in(
         self,
-        rows: DataFrame,
+        schema: StructType,
+        written: Sequence[Mapping[Period, str]],
         replacing: Collection[Period],
-        properties: Mapping[str, str] | None,
-        regroup: bool,
+        properties: Mapping[str, str] | None = None,
     ) -> None:
-        before, dropped = self._contents, set(replacing)
-        folders = {period: kept for period, kept in before.folders.items() if period not in dropped}
-        written = self._write_files(rows, regroup)
-        for period, folder in written.items():
-            folders[period] = [*folders.get(period, ()), folder]
+        before = self._contents
+        folders = {p: kept for p, kept in before.folders.items() if p not in replacing}
+        for files in written:
+            folders |= {p: [*folders.get(p, ()), folder] for p, folder in files.items()}
+        changed = set(replacing).union(*written)
         self._publish(
             replace(
                 before,
-                schema=rows.schema.jsonValue(),
+                schema=schema.jsonValue(),
                 folders=folders,
-                adopted_periods=[p for p in before.adopted_periods if p not in dropped],
+                adopted_periods=[p for p in before.adopted_periods if p not in replacing],
                 properties={**before.properties, **(properties or {})},
-                marks={p: before.marks[p] for p in before.marks.keys() - dropped - written.keys()},
+                marks={p: marks for p, marks in before.marks.items() if p not in changed},
             )
         )
 
-    def _write_files(self, rows: DataFrame, regroup: bool) -> dict[Period, str]:
-        folder = f"data/{uuid4().hex}"
-        target = self._folder / folder
-        if self.spec.dated_by is None:
-            rows.write.parquet(target.path)
-            return {UNDATED: folder}
-        dated = rows.withColumn(_PERIOD, self.spec.period_column())
-        if regroup:
-            dated = dated.hint("rebalance", _PERIOD)
-        dated.write.partitionBy(_PERIOD).parquet(target.path)
-        return {name.removeprefix(f"{_PERIOD}="): f"{folder}/{name}" for name in target.names()}
-
     def _publish(self, contents: _Contents) -> None:
         if self._before_publish:
             self._before_publish(self.spec)

@@ -1,13 +1,12 @@
 """Running a stream into warehouse tables."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from obsflow.storage.scratch import temporary_folder
+from obsflow.session import set_defaults
 from obsflow.storage.warehouse import Warehouse
 
 # State without a watermark only grows, so it is kept on disk unless the session says otherwise.
@@ -25,47 +24,25 @@ class StreamJob:
     """A stream and what to do with each of its batches.
 
     After a failure Spark hands over the last batch again, so ``apply_batch`` must be repeatable.
-    If the stream ``is_aggregated``, a batch holds the groups that changed.
+    A batch of an aggregated stream holds the groups that changed.
     """
 
     warehouse: Warehouse
     name: str
     stream: DataFrame
     apply_batch: Callable[[DataFrame, int], None]
-    is_aggregated: bool = False
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Continue where the job last stopped: once, or at an interval such as ``"5 minutes"``."""
-        writer = (
+        set_defaults(self.stream.sparkSession, _STATE_STORE_DEFAULTS)
+        return (
             self.stream.writeStream.outputMode("update")
-            .foreachBatch(self._apply_changes if self.is_aggregated else self.apply_batch)
+            .foreachBatch(self.apply_batch)
             .option("checkpointLocation", self.warehouse.checkpoint_path(self.name))
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
         )
-        with _session_defaults(self.stream.sparkSession, _STATE_STORE_DEFAULTS):
-            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
         self.start().awaitTermination()
-
-    def _apply_changes(self, batch: DataFrame, batch_id: int) -> None:
-        # Written out once, so that the state is updated once however often the rows are used. They
-        # are read back in the warehouse's session, as a stateful stream's has no adaptive execution.
-        with temporary_folder(self.warehouse.spark, self.name) as folder:
-            batch.write.parquet(folder.path)
-            changes = self.warehouse.spark.read.schema(batch.schema).parquet(folder.path)
-            self.apply_batch(changes, batch_id)
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset options for the length of a block. A query copies them when it starts."""
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -88,7 +88,7 @@ def mart_refresh_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """Keep the daily table and both marts current over the raw table and the streamed feed.
 
     This takes the place of the batch transform. Streamed records are kept in a small table of
-    their own that overrides the raw one, so a late correction doesn't rewrite a whole raw day.
+    their own that overrides the raw one, so a late correction doesn't rewrite a whole raw week.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
@@ -99,7 +99,8 @@ def mart_refresh_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     if not warehouse.open(catalog.CITY_STATS).exists:
         warehouse.open(catalog.DAILY).overwrite(daily_from_raw(warehouse.read(catalog.RAW)))
         rebuild_marts(warehouse)
-    return StreamJob(warehouse, "mart_refresh", _revisions(records.where(~is_faulty())), apply_batch)
+    sound = _revisions(records.where(~is_faulty()))
+    return StreamJob(warehouse, "mart_refresh", sound, apply_batch)
 
 
 def summarise_landed(readings: DataFrame) -> DataFrame:

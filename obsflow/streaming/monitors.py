@@ -172,4 +172,4 @@ def _mirror(warehouse: Warehouse, spec: TableSpec, groups: DataFrame) -> StreamJ
         warehouse.open(spec).merge(changed)
 
     warehouse.open(spec).ensure_columns(groups.schema)
-    return StreamJob(warehouse, spec.name, groups, apply_batch, is_aggregated=True)
+    return StreamJob(warehouse, spec.name, groups, apply_batch)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obsflow import catalog
 from obsflow.functions.timestamps import date_of
-from obsflow.ingestion.queries import warehouse_with_raw
+from obsflow.sandbox import warehouse_with_raw
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.landing import land_responses, stream_landed_responses
 from obsflow.storage.scratch import scratch_folder
@@ -24,7 +24,7 @@ from obsflow.streaming.replay import Recording, replay
 
 
 def landed_files_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The readings stored per response, taken from JSON files before and after the last run lands."""
+    """The readings stored per response from JSON files, of which the last run's land late."""
     responses = Inputs(spark, data_dir).responses
     warehouse, landing = Warehouse.scratch(spark), scratch_folder(spark, "landing").path
     last_date = responses.agg(date_of(F.max("run_at"))).first()[0]
@@ -44,7 +44,8 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging filled from a stream of raw rows, which misses none that a mark would skip."""
-    return _final_table(spark, layers.staging_job, catalog.STAGING, _raw(Inputs(spark, data_dir)))
+    raw = Recording(Inputs(spark, data_dir).raw, catalog.STAGING.period_column())
+    return _final_table(spark, layers.staging_job, catalog.STAGING, raw)
 
 
 def stream_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,3 @@ def _responses(inputs: Inputs) -> Recording:
 
 def _feed(inputs: Inputs) -> Recording:
     return Recording(inputs.feed, F.col("record_id"))
-
-
-def _raw(inputs: Inputs) -> Recording:
-    return Recording(inputs.raw, date_of("observed_at"))

@@ -22,8 +22,7 @@ class Recording:
         folder = scratch_folder(rows.sparkSession, "replay")
         self._waiting, self._released = folder / "waiting", folder / "released"
         self._schema = rows.schema
-        spread = rows.withColumn("_deal", F.xxhash64(dealt_by)).hint("rebalance", "_deal")
-        dealt = spread.withColumn("instalment", F.pmod("_deal", F.lit(INSTALMENTS))).drop("_deal")
+        dealt = rows.withColumn("instalment", F.pmod(F.xxhash64(dealt_by), F.lit(INSTALMENTS)))
         dealt.write.partitionBy("instalment").parquet(self._waiting.path)
         self._released.create()
 

@@ -48,7 +48,8 @@ FROM (SELECT DISTINCT * FROM feed_records) GROUP BY hour_start
 
 STREAM_REQUEST_HEALTH = """
 WITH placed AS (
-    SELECT *, time_bucket(INTERVAL 5 MINUTE, fetched_at) - to_minutes(unnest([0, 5])) AS window_start
+    SELECT *, time_bucket(INTERVAL 5 MINUTE, fetched_at)
+              - to_minutes(unnest([0, 5])) AS window_start
     FROM (SELECT DISTINCT * FROM api_responses)
 )
 SELECT window_start, count(*) AS attempts, count(*) FILTER (http_status = 429) AS rate_limited,
