@@ -40,7 +40,7 @@ TESTS_FAILED = 1
 JOB_FAILED = 3
 
 _ADOPTABLE = {"raw": catalog.RAW, "history": catalog.HISTORY}
-_QUERIES = {
+QUERIES = {
     name: function
     for module in (ingestion, plans, history, quality, analytics, spatial, forecasting, streaming)
     for name, function in inspect.getmembers(module, inspect.isfunction)
@@ -157,7 +157,7 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named job or report on a folder of input tables alone, in scratch space."""
-    _deliver(_QUERIES[options.name](spark, options.input), options)
+    _deliver(QUERIES[options.name](spark, options.input), options)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -168,7 +168,7 @@ def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _describe(names: Iterable[str]) -> str:
-    lines = (f"  {name}\n      {inspect.getdoc(_QUERIES[name]).splitlines()[0]}" for name in names)
+    lines = (f"  {name}\n      {inspect.getdoc(QUERIES[name]).splitlines()[0]}" for name in names)
     return "\n".join(["names:", *sorted(lines)])
 
 
@@ -217,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add("as-of", _as_of, "--warehouse", "--at", "--output", "--format")
     report = add("report", _report, "--warehouse", "--input", "--output", "--format")
     query = add("query", _query, "--input", "--output", "--format")
-    for subparser, names in ((report, REPORTS), (query, _QUERIES)):
+    for subparser, names in ((report, REPORTS), (query, QUERIES)):
         subparser.add_argument("name", choices=names, metavar="NAME", help="see below")
         subparser.epilog = _describe(names)
         subparser.formatter_class = argparse.RawDescriptionHelpFormatter
