@@ -1,4 +1,4 @@
-"""Weather by month, by trailing week and by hour of the day."""
+"""Weather by month, by trailing week, by local day and by hour of the day."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from obsflow.catalog import CITY, CITY_DAY
 from obsflow.functions.columns import single_bit
 from obsflow.functions.exact import round_units, to_units
+from obsflow.functions.geo import is_longitude
 from obsflow.functions.timestamps import day_number
 from obsflow.operators.summaries import Highest, Lowest, Mean, Total, figure_columns
-from obsflow.plans.models import DAILY_FIGURES
+from obsflow.plans.models import DAILY_FIGURES, daily_model
 
 # A day with at least this much precipitation is wet.
 WET_DAY_MM = 1
@@ -36,6 +37,17 @@ def monthly_rollup(daily: DataFrame) -> DataFrame:
     return groups.select("grain", "city_name", "month_start", "city_days", "wet_days", *figures)
 
 
+def solar_days(cleaned: DataFrame) -> DataFrame:
+    """The daily figures by local solar date: an hour ahead of UTC for every 15 degrees east.
+
+    Far from Greenwich a UTC date splits the afternoon, and credits one hot day to two dates.
+    """
+    ahead = F.make_dt_interval(hours=F.round(F.col("longitude") / 15).cast("int"))
+    placed = cleaned.where(is_longitude("longitude"))
+    days = daily_model(placed.withColumn("observed_at", F.col("observed_at") + ahead))
+    return days.withColumnRenamed("observation_date", "local_date")
+
+
 def trailing_week(daily: DataFrame) -> DataFrame:
     """For every city day, the figures of that date and the six calendar dates before it."""
     figures = {

@@ -24,6 +24,11 @@ def rolling_week_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return periods.trailing_week(_daily(spark, data_dir))
 
 
+def local_day_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily summaries from local midnight to midnight, as people in each city live them."""
+    return periods.solar_days(clean_readings(Inputs(spark, data_dir).raw))
+
+
 def diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's typical course of the day, hour by hour."""
     return periods.diurnal_profile(clean_readings(Inputs(spark, data_dir).raw))

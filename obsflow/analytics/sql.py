@@ -1,7 +1,7 @@
 """What the exact weather reports return, stated in DuckDB SQL for the tests."""
 
 from obsflow.functions.sql import cents, difference, mean, rounded, total
-from obsflow.plans.sql import DAILY_AGGREGATES, STAGING_BUILD
+from obsflow.plans.sql import DAILY_AGGREGATES, STAGING_BUILD, daily_of
 
 MONTHLY_ROLLUP = " UNION ALL ".join(
     f"""
@@ -55,6 +55,15 @@ FROM daily d JOIN daily w
 GROUP BY ALL
 """
 
+_IN_SOLAR_TIME = """(
+    SELECT * REPLACE (observed_at + to_hours(round(longitude / 15)::INT) AS observed_at)
+    FROM raw_observations WHERE abs(longitude) <= 180
+)"""
+
+LOCAL_DAY_AGGREGATES = f"""
+SELECT * RENAME (observation_date AS local_date) FROM ({daily_of(_IN_SOLAR_TIME)})
+"""
+
 DIURNAL_PROFILE = f"""
 SELECT city_name, hour(observed_at)::INT AS utc_hour, count(*) AS readings,
        count(DISTINCT observed_at::DATE) AS days_seen,

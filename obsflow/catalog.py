@@ -56,6 +56,7 @@ FEED_READINGS = _table("live.feed_readings", READING_KEY, **_WEEKS)
 SOURCE_TEMPERATURES = _table("live.source_temperatures", READING_KEY, **_WEEKS)
 DISAGREEMENTS = _table("live.source_disagreements", READING_KEY, **_WEEKS)
 FEED_DAILY = _table("live.feed_daily_aggregates", CITY_DAY, **_MONTHS)
+DAY_COMPLETENESS = _table("live.day_completeness", CITY_DAY, **_MONTHS)
 CURRENT_CONDITIONS = _table("live.current_conditions", CITY)
 RAIN_EVENTS = _table(
     "live.rain_events", (*CITY, "event_start"), dated_by="event_end", period="month"

@@ -25,9 +25,11 @@ from obsflow.plans.transform import DEFAULT_LOOKBACK_DAYS, rebuild_marts, transf
 from obsflow.quality import queries as quality
 from obsflow.quality.suite import CHECKS, record_test_report
 from obsflow.reports import REPORTS
+from obsflow.sandbox import STARTING_TABLES
 from obsflow.session import local_options, start_session
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.landing import TEXT_OPTIONS
+from obsflow.sources.schemas import SCHEMAS
 from obsflow.spatial import queries as spatial
 from obsflow.storage.table import ConcurrentWriteError, MissingTableError
 from obsflow.storage.warehouse import Warehouse
@@ -123,7 +125,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
     """Start a table from existing Parquet files, without copying them."""
-    Warehouse(spark, options.warehouse).open(_ADOPTABLE[options.table]).adopt(options.path)
+    table = Warehouse(spark, options.warehouse).open(_ADOPTABLE[options.table])
+    table.adopt(options.path, SCHEMAS[STARTING_TABLES[table.spec]])
 
 
 def _status(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -25,11 +25,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
 
-def labels_that_apply(conditions: Iterable[tuple[str | Column, Column]]) -> Column:
-    """An array of the labels whose condition is true for the row."""
-    return F.array_compact(F.array(*(F.when(holds, F.lit(label)) for label, holds in conditions)))
-
-
 def single_bit(position: Column) -> Column:
     """The 64-bit word in which only the bit at this position, from 0 to 63, is set."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), position)

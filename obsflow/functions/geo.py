@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.columns import ColumnOrName, as_column
 
 EARTH_RADIUS_KM = 6371.0
+AXES = ("x", "y", "z")
 
 
 def is_latitude(degrees: ColumnOrName) -> Column:

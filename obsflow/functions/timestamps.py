@@ -4,7 +4,7 @@
 readings that fall in a daylight-saving gap. Nothing here does.
 """
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,10 +39,10 @@ def hour_number(time: ColumnOrName) -> Column:
     return day_number(time).cast("long") * 24 + F.hour(time)
 
 
-def slot_number(time: ColumnOrName, minutes: int) -> Column:
-    """Which stretch of this many minutes, counted from 1970-01-01, a timestamp falls in."""
-    seconds = (as_column(time) - instant(_EPOCH)).cast("long")
-    return F.floor(seconds / (60 * minutes))
+def microsecond_number(time: ColumnOrName) -> Column:
+    """Microseconds from 1970-01-01 to a timestamp."""
+    elapsed = as_column(time) - instant(_EPOCH)
+    return F.call_function("div", elapsed, F.lit(timedelta(microseconds=1)))
 
 
 def start_of_hour(number: ColumnOrName) -> Column:

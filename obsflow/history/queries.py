@@ -1,17 +1,17 @@
 """The snapshot job and the history reports, run on a folder of input tables."""
 
-from datetime import datetime, time
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow import catalog
-from obsflow.functions.timestamps import instant
 from obsflow.history import reports
 from obsflow.history.snapshot import read_history, reconstruct_history, snapshot_city_stats
 from obsflow.operators.layout import decimals_as_doubles
 from obsflow.operators.versioning import as_of, mend_history
 from obsflow.plans.models import city_stats_model, daily_from_raw
+from obsflow.sandbox import sandbox
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.warehouse import Warehouse
 
@@ -27,11 +27,11 @@ def city_stats_snapshot(
     The missed snapshot sees the days before its own; the current one sees all readings.
     """
     inputs = Inputs(spark, data_dir)
-    warehouse = Warehouse.scratch(spark)
-    warehouse.open(catalog.HISTORY).adopt(inputs.path("city_stats_history"))
-    known_then = F.col("observed_at") < instant(datetime.combine(missed_at, time.min))
-    for readings, at in ((inputs.raw.where(known_then), missed_at), (inputs.raw, current_at)):
-        warehouse.open(catalog.CITY_STATS).overwrite(city_stats_model(daily_from_raw(readings)))
+    warehouse = sandbox(inputs, catalog.HISTORY)
+    daily = warehouse.store(catalog.DAILY, daily_from_raw(inputs.raw))
+    known_then = daily.where(F.col("observation_date") < missed_at.date())
+    for days, at in ((known_then, missed_at), (daily, current_at)):
+        warehouse.open(catalog.CITY_STATS).overwrite(city_stats_model(days))
         snapshot_city_stats(warehouse, at)
     return read_history(warehouse)
 

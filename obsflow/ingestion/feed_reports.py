@@ -9,7 +9,7 @@ from obsflow.operators.numbering import with_consecutive_numbers
 from obsflow.operators.series import with_neighbours
 from obsflow.sources.feed import RECORD_ORDER, accepted_records, is_faulty, record_faults
 from obsflow.sources.schemas import MEASURES, READING_KEY
-from obsflow.storage.scratch import cached
+from obsflow.storage.scratch import cached, materialise
 
 
 def latest_records(records: DataFrame) -> DataFrame:
@@ -49,7 +49,9 @@ def arrival_order_ids(raw: DataFrame, records: DataFrame) -> DataFrame:
 
 def change_counts(raw: DataFrame, records: DataFrame) -> DataFrame:
     """Per load date, the accepted records that insert a reading, change one or repeat it."""
-    chained = with_neighbours(accepted_records(records), READING_KEY, RECORD_ORDER, MEASURES)
+    accepted = accepted_records(records).select(*READING_KEY, *RECORD_ORDER, *MEASURES)
+    accepted = materialise(accepted, "accepted")
+    chained = with_neighbours(accepted, READING_KEY, RECORD_ORDER, MEASURES)
     stored = raw.select(*READING_KEY, F.struct(*MEASURES).alias("stored"))
     before, after = F.coalesce("previous", "stored"), F.struct(*MEASURES)
     return (

@@ -9,7 +9,7 @@ from obsflow import catalog
 from obsflow.ingestion import feed_reports, lookback, metrics, service_reports
 from obsflow.ingestion.intake import feed_intake, response_deliveries, response_intake
 from obsflow.ingestion.loader import ingest, ingest_sources
-from obsflow.sandbox import warehouse_with_raw
+from obsflow.sandbox import sandbox
 from obsflow.sources.cities import validate_cities
 from obsflow.sources.feed import rejected_records
 from obsflow.sources.inputs import Inputs
@@ -26,7 +26,7 @@ from obsflow.storage.warehouse import Warehouse
 def response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the service's responses; failed ones are quarantined."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     ingest(warehouse, [response_intake(inputs.responses, inputs.cities)])
     return warehouse.read(catalog.RAW)
 
@@ -34,7 +34,7 @@ def response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading the feed; batches with a faulty record are set aside."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     ingest(warehouse, [feed_intake(inputs.feed)])
     return warehouse.read(catalog.RAW)
 
@@ -42,7 +42,7 @@ def raw_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def multi_source_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading both sources, with the source that last wrote each reading."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     ingest_sources(warehouse, inputs, lineage=["last_source"])
     return warehouse.read(catalog.RAW).fillna("stored", "last_source")
 

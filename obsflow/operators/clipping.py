@@ -1,16 +1,17 @@
 """Sigma clipping: removing outliers again and again until none is left."""
 
+import math
 from collections.abc import Sequence
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.functions.exact import from_units, round_units, to_units, wide
-from obsflow.operators.layout import union_all
-from obsflow.storage.scratch import materialise
+from obsflow.functions.exact import from_units, round_units, to_units
 
-_ROUNDS_PER_JOB = 4
+_FIGURES = "kept long, removed long, rounds int, total long, stddev double, min long, max long"
 
 
 def clipped_statistics(
@@ -18,68 +19,44 @@ def clipped_statistics(
 ) -> DataFrame:
     """Per entity: ``kept``, ``removed``, ``rounds``, ``mean``, ``stddev``, ``min`` and ``max``.
 
-    Each round removes the values more than ``deviations`` population standard deviations from the
-    mean of those still kept. The test is done in whole numbers, so a value exactly on the limit
-    stays. Rounds work on the counts of distinct values, of which a busy entity has no more than
-    its sensors can tell apart, and entities drop out as they settle.
+    Each pass removes the values more than ``deviations`` population standard deviations from the
+    mean of those still kept. Spark first reduces an entity to the counts of its distinct values, of
+    which even a busy one has no more than its sensors can tell apart, so passes cost no shuffle.
     """
-    values = rows.where(F.isnotnull(value)).groupBy(*entity, to_units(value).alias("units")).count()
-    unsettled = values.withColumns(
-        {
-            "total": F.col("units") * F.col("count"),
-            "squares": wide("units") * F.col("units") * F.col("count"),
-            "removed_in": F.lit(0),
-        }
-    )
-    whole_entity = Window.partitionBy(*entity)
-    moments = {name: aggregate.over(whole_entity) for name, aggregate in _kept_moments().items()}
-    offset = wide("n") * F.col("units") - F.col("sum")
-    is_outlier = _is_kept() & (offset * offset > _scaled_variance() * deviations**2)
-
-    settled = []
-    for last_round in count(_ROUNDS_PER_JOB, _ROUNDS_PER_JOB):
-        # These rounds share one shuffle and one sort.
-        for number in range(last_round - _ROUNDS_PER_JOB + 1, last_round + 1):
-            removed_in = F.when(is_outlier, number).otherwise(F.col("removed_in"))
-            unsettled = unsettled.withColumns(moments).withColumn("removed_in", removed_in)
-        is_settled = F.max("removed_in").over(whole_entity) < last_round
-        state = materialise(unsettled.drop(*moments).withColumn("settled", is_settled), "clipping")
-        settled.append(state.where("settled"))
-        unsettled = state.where(~F.col("settled"))
-        if unsettled.isEmpty():
-            return _describe(union_all(settled), entity)
-
-
-def _is_kept() -> Column:
-    return F.col("removed_in") == 0
-
 
-def _kept_moments() -> dict[str, Column]:
-    terms = {"n": "count", "sum": "total", "sum_of_squares": "squares"}
-    return {name: F.sum(F.when(_is_kept(), F.col(term))) for name, term in terms.items()}
-
-
-def _scaled_variance() -> Column:
-    """The variance times the square of the count, which is a whole number."""
-    return F.col("sum_of_squares") * F.col("n") - wide("sum") * F.col("sum")
-
-
-def _describe(values: DataFrame, entity: Sequence[str]) -> DataFrame:
-    kept_value = F.when(_is_kept(), from_units("units"))
-    totals = values.groupBy(*entity).agg(
-        *(aggregate.alias(name) for name, aggregate in _kept_moments().items()),
-        F.sum("count").alias("all"),
-        F.max("removed_in").alias("rounds"),
-        F.min(kept_value).alias("min"),
-        F.max(kept_value).alias("max"),
-    )
-    return totals.select(
+    def clip(histogram: pa.Table) -> pa.Table:
+        values, counts = histogram["units"].to_numpy(), histogram["count"].to_numpy()
+        everything = int(counts.sum())
+        for passes in count():
+            # Whole numbers of any size, so that a value exactly on the limit stays.
+            n, total = int(counts.sum()), int(values @ counts)
+            spread = n * (values.astype(object) @ (values * counts).astype(object)) - total**2
+            reach = math.isqrt(deviations**2 * spread)
+            inside = (-((reach - total) // n) <= values) & (values <= (total + reach) // n)
+            if inside.all():
+                break
+            values, counts = values[inside], counts[inside]
+        figures = {
+            "kept": n,
+            "removed": everything - n,
+            "rounds": np.int32(passes),
+            "total": total,
+            "stddev": math.sqrt(spread) / n,
+            "min": values.min(),
+            "max": values.max(),
+        }
+        key = {name: histogram[name][:1] for name in entity}
+        return pa.table(key | {name: np.array([figure]) for name, figure in figures.items()})
+
+    present = rows.where(F.isnotnull(value))
+    counted = present.groupBy(*entity, to_units(value).alias("units")).count()
+    keys = ", ".join(f"{name} {kind}" for name, kind in rows.select(*entity).dtypes)
+    clipped = counted.groupBy(*entity).applyInArrow(clip, f"{keys}, {_FIGURES}")
+    return clipped.select(
         *entity,
-        F.col("n").alias("kept"),
-        (F.col("all") - F.col("n")).alias("removed"),
+        "kept",
+        "removed",
         "rounds",
-        round_units("sum", F.col("n")).alias("mean"),
-        from_units(F.sqrt(_scaled_variance()) / F.col("n")).alias("stddev"),
-        "min",
-        "max",
+        round_units("total", F.col("kept")).alias("mean"),
+        *(from_units(name).alias(name) for name in ("stddev", "min", "max")),
     )

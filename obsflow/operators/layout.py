@@ -1,4 +1,4 @@
-"""Comparing and changing the columns of a frame."""
+"""Comparing and changing the shape of frames."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -58,6 +58,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def once_per_label(
+    rows: DataFrame, name: str, conditions: Iterable[tuple[str | Column, Column]]
+) -> DataFrame:
+    """Each row once for every label whose condition it meets, with the label in a new column."""
+    labels = F.array(*(F.when(holds, F.lit(label)) for label, holds in conditions))
+    return rows.withColumn(name, F.explode(labels)).where(F.isnotnull(name))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame that the optimiser knows to be empty, so that joins with it cost nothing."""
     return conform(spark.range(0).select(), schema).limit(0)

@@ -6,158 +6,150 @@ a quarter as wide as its parent. A search descends only into cells that are crow
 answer, so it adapts to empty oceans and dense clusters alike. All results are exact.
 """
 
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsflow.functions.geo import chord_length, distance_km, unit_vector
-from obsflow.operators.components import connected_components
+from obsflow.functions.geo import AXES, chord_length, unit_vector
+from obsflow.session import shuffle_tasks
 from obsflow.storage.scratch import materialise
 
 # The deepest cells are about five centimetres wide.
 _MAX_DEPTH = 14
-# A cell with more sites than this is split.
-_LEAF_SITES = 32
 # A level with at most this many cells, of some 100 bytes each, is broadcast.
 _BROADCAST_CELLS = 100_000
-# Chords this close to a limit are left to the great-circle formula to decide.
-_CHORD_TOLERANCE = 1e-12
-_AXES = ("x", "y", "z")
+# A cell's id has one symbol per depth, which names one of its parent's 4 x 4 x 4 children.
+_FIRST_SYMBOL = ord("0")
+_TOP_CELLS = [chr(_FIRST_SYMBOL + child) for child in range(64)]
 
 
-class Neighbourhoods(NamedTuple):
-    """Who is near whom. A site's neighbours, itself included, are the members of its blocks.
+class Surroundings(NamedTuple):
+    """What lies within a radius of each ``probe``. No site is covered twice for one probe."""
 
-    The blocks of one site never overlap. A dense cluster is a single block for all that see the
-    whole of it, which is what keeps this much smaller than a list of pairs.
-    """
-
-    reach: DataFrame
-    members: DataFrame
+    # The ``cell_id`` of each cell whose sites are all in reach. A dense cluster is a single row.
+    cells: DataFrame
+    # Each other ``site`` in reach.
+    sites: DataFrame
 
 
 class SiteIndex:
-    """The nested cells over the distinct values of a frame's ``site`` column."""
+    """The nested cells over the distinct values of a frame's ``site`` column.
+
+    A cell with more than ``leaf_size`` sites is split; the others are the leaves.
+    """
 
-    def __init__(self, rows: DataFrame) -> None:
+    def __init__(self, rows: DataFrame, leaf_size: int = 32) -> None:
+        self._leaf_size = leaf_size
         self._sites = materialise(_locate(rows).withColumn("path", _path()), "sites")
-        self._cells = materialise(_cells(self._sites), "cells")
-        self._level_sizes = dict(self._cells.groupBy("depth").count().collect())
+        self._cells = materialise(_cells(self._sites, leaf_size), "cells")
+        self._level_sizes = dict(self._cells.groupBy("depth").count().collect()) or {1: 0}
+
+    def members(self) -> DataFrame:
+        """Each ``site`` with the ``cell_id`` of every cell that it lies in."""
+        cell_ids = F.explode(_prefixes(max(self._level_sizes)))
+        return self._sites.select("site", cell_ids.alias("cell_id"))
+
+    def leaves(self) -> DataFrame:
+        """The ``cell_id`` of every leaf, and the ``box`` around its sites."""
+        is_leaf = (F.col("child.sites") <= self._leaf_size) | (F.col("depth") == _MAX_DEPTH)
+        return self._cells.where(is_leaf).select(F.col("child.id").alias("cell_id"), "child.box")
 
-    def within(self, radius_km: float) -> Neighbourhoods:
-        """For each indexed site, the indexed sites at most this far away.
+    def around_sites(self, radius_km: float) -> Surroundings:
+        """What is at most this far from each site, which is the ``probe``."""
+        return self._around(_as_probes(self._sites), radius_km)
 
-        Both frames of the result have the columns ``site`` and ``block``.
+    def around_leaves(self, radius_km: float) -> Surroundings:
+        """The same for whole leaves, whose id is the ``probe``.
+
+        The cells are in reach of all the leaf's sites; the single sites may be in reach of some.
         """
-        chord = chord_length(radius_km)
-        whole = _farthest() <= chord - _CHORD_TOLERANCE
-        touched = self._descend(
-            self._sites, lambda found: found.where(_closest() <= chord + _CHORD_TOLERANCE), ~whole
-        )
-        contents = self._contents()
-        reach = materialise(
-            touched.join(contents, (F.col("cell.id") == F.col("cell_id")) & ~whole, "left")
-            .where(whole | (distance_km("site", "other") <= radius_km))
-            .select("site", F.coalesce(F.col("other").cast("string"), "cell.id").alias("block")),
-            "reach",
-        )
-        blocks = F.array_append(self._cell_ids(), F.col("site").cast("string"))
-        members = self._sites.select("site", F.explode(blocks).alias("block"))
-        return Neighbourhoods(reach, members.join(reach.select("block").distinct(), "block"))
+        return self._around(self.leaves().withColumnRenamed("cell_id", "probe"), radius_km)
 
     def nearest_candidates(self, rows: DataFrame, count: int, slack_km: float = 0) -> DataFrame:
-        """Pair each distinct ``site`` of the rows with a few ``other`` sites from the index.
+        """Pair each distinct site of the rows, as ``probe``, with a few indexed ones, as ``site``.
 
         Among them are its ``count`` nearest and all that are up to ``slack_km`` farther than those.
         """
-        per_site = Window.partitionBy("site")
-        sites_so_far = F.sum("cell.sites").over(per_site.orderBy("farthest"))
-        enough_within = F.min(F.when(F.col("so_far") >= count, F.col("farthest"))).over(per_site)
-        slack = chord_length(slack_km) + _CHORD_TOLERANCE
+        per_probe = Window.partitionBy("probe")
+        sites_so_far = F.sum("cell.sites").over(per_probe.orderBy("farthest"))
+        enough_within = F.min(F.when(F.col("so_far") >= count, F.col("farthest"))).over(per_probe)
 
         def drop_hopeless(found: DataFrame) -> DataFrame:
             return (
-                found.withColumn("farthest", _farthest())
+                found.withColumn("farthest", _farthest("cell.box"))
                 .withColumn("so_far", sites_so_far)
-                .withColumn("limit", enough_within)
-                .where(F.isnull("limit") | (_closest() <= F.col("limit") + slack))
+                .withColumn("limit", enough_within + chord_length(slack_km))
+                .where(F.isnull("limit") | (_closest("cell.box") <= F.col("limit")))
                 .select(*found.columns)
             )
 
-        leaves = self._descend(_locate(rows), drop_hopeless, F.lit(True))
-        pairs = leaves.join(self._contents(), F.col("cell.id") == F.col("cell_id"))
-        return pairs.select("site", "other")
+        leaves = self._descend(_as_probes(_locate(rows)), drop_hopeless, F.lit(True))
+        return leaves.join(self.members(), "cell_id").select("probe", "site")
+
+    def _around(self, probes: DataFrame, radius_km: float) -> Surroundings:
+        chord = chord_length(radius_km)
+        whole = _farthest("cell.box") <= chord
+        touched = self._descend(probes, lambda f: f.where(_closest("cell.box") <= chord), ~whole)
+        members = self.members().withColumns({"whole": F.lit(False), "at": _point_box("site")})
+        found = materialise(
+            touched.withColumn("whole", whole)
+            .join(members, ["cell_id", "whole"], "left")
+            .where(F.col("whole") | (_closest("at") <= chord))
+            .select("probe", "whole", "cell_id", "site"),
+            "surroundings",
+        )
+        return Surroundings(
+            found.where("whole").select("probe", "cell_id"),
+            found.where("NOT whole").select("probe", "site"),
+        )
 
     def _descend(
-        self, sites: DataFrame, prune: Callable[[DataFrame], DataFrame], undecided: Column
+        self, probes: DataFrame, prune: Callable[[DataFrame], DataFrame], undecided: Column
     ) -> DataFrame:
-        """Pair each site with every ``cell`` that survives pruning and needs no more splitting."""
-        # Each site turns into hundreds of rows, so their small size is no guide to parallelism.
-        tasks = int(sites.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        found = sites.select("site", *_AXES).repartition(tasks, "site")
-        for depth, size in sorted(self._level_sizes.items()) or [(1, 0)]:
+        """Pair each probe with every ``cell`` that survives pruning and needs no more splitting."""
+        # Each probe turns into hundreds of rows, so their small size is no guide to parallelism.
+        found = probes.repartition(shuffle_tasks(probes.sparkSession), "probe")
+        for depth, size in sorted(self._level_sizes.items()):
             level = self._cells.where(F.col("depth") == depth).select("parent", "child")
             level = F.broadcast(level) if size <= _BROADCAST_CELLS else level
             if depth == 1:
-                top = found.withColumn("top", F.explode(F.lit([_symbol(n) for n in range(64)])))
+                top = found.withColumn("top", F.explode(F.lit(_TOP_CELLS)))
                 found, cell = top.join(level, F.col("top") == F.col("child.id")), F.col("child")
             else:
                 splits = (F.col("cell.id") == F.col("parent")) & undecided
                 found, cell = found.join(level, splits, "left"), F.coalesce("child", "cell")
-            found = prune(found.select("site", *_AXES, cell.alias("cell")))
-        return found
+            found = prune(found.select("probe", "box", cell.alias("cell")))
+        return found.withColumn("cell_id", F.col("cell.id"))
 
-    def _cell_ids(self) -> Column:
-        return _prefixes(max(self._level_sizes, default=1))
-
-    def _contents(self) -> DataFrame:
-        cell_id = F.explode(self._cell_ids()).alias("cell_id")
-        return self._sites.select(cell_id, F.col("site").alias("other"))
 
+def _locate(rows: DataFrame) -> DataFrame:
+    return rows.select("site").distinct().withColumns(unit_vector("site"))
 
-def with_clusters(rows: DataFrame, radius_km: float, step: Column | None = None) -> DataFrame:
-    """Add a ``cluster`` label that is shared by the rows that chains of links join.
 
-    Two rows are linked if their sites are at most ``radius_km`` apart and their ``step``, a whole
-    number such as the day, differs by at most one.
-    """
-    # All rows of one step in one cube this small are linked anyway, so they form a single node.
-    width = chord_length(radius_km) / math.sqrt(3) - _CHORD_TOLERANCE
-    cube = (F.floor(value / width).alias(axis) for axis, value in unit_vector("site").items())
-    node = F.struct(*cube, (F.lit(0) if step is None else step).alias("step"))
-    rows = materialise(rows.withColumn("node", node), "nodes")
-
-    near = SiteIndex(rows).within(radius_km)
-    present = rows.select("site", "node").distinct()
-    seeking = present.join(near.reach, "site").select("node", "block", "node.step").distinct()
-    steps_met = F.explode(F.array("node.step", F.col("node.step") + 1)).alias("step")
-    sought = present.join(near.members, "site").select(
-        F.col("node").alias("other"), "block", steps_met
-    )
-    labels = connected_components(seeking.join(sought.distinct(), ["block", "step"]))
-    labelled = rows.join(labels, "node", "left")
-    return labelled.withColumn("cluster", F.coalesce("component", "node")).drop("component", "node")
+def _as_probes(sites: DataFrame) -> DataFrame:
+    return sites.select(F.col("site").alias("probe"), _point_box("site").alias("box"))
 
 
-def _locate(rows: DataFrame) -> DataFrame:
-    return rows.select("site").distinct().withColumns(unit_vector("site"))
+def _box(low: Callable[[str], Column], high: Callable[[str], Column]) -> Column:
+    sides = {"low": low, "high": high}
+    return F.struct(*(sides[side](axis).alias(f"{side}_{axis}") for side in sides for axis in AXES))
 
 
-def _symbol(child: int) -> str:
-    return chr(ord("0") + child)
+def _point_box(site: str) -> Column:
+    position = unit_vector(site)
+    return _box(position.get, position.get)
 
 
 def _path() -> Column:
-    """One symbol per depth, for one of 4 x 4 x 4 children. Its prefixes are the ids of cells."""
+    """The id of the deepest cell around a site. Its prefixes are the ids of the larger ones."""
     steps = 4**_MAX_DEPTH
-    grid = [F.least(F.floor((F.col(axis) + 1) / 2 * steps), F.lit(steps - 1)) for axis in _AXES]
+    grid = [F.least(F.floor((F.col(axis) + 1) / 2 * steps), F.lit(steps - 1)) for axis in AXES]
 
     def symbol(shift: Column) -> Column:
         x, y, z = (F.call_function("shiftright", position, shift) % 4 for position in grid)
-        return F.char(x * 16 + y * 4 + z + ord(_symbol(0)))
+        return F.char(x * 16 + y * 4 + z + _FIRST_SYMBOL)
 
     shifts = F.sequence(F.lit(2 * _MAX_DEPTH - 2), F.lit(0), F.lit(-2))
     return F.array_join(F.transform(shifts, symbol), "")
@@ -167,31 +159,29 @@ def _prefixes(depth: int) -> Column:
     return F.transform(F.sequence(F.lit(1), F.lit(depth)), lambda n: F.left(F.col("path"), n))
 
 
-def _cells(sites: DataFrame) -> DataFrame:
+def _cells(sites: DataFrame, leaf_size: int) -> DataFrame:
     """The top cells and the children of crowded ones, each with the box around its sites."""
-    box = {f"low_{axis}": F.min(axis) for axis in _AXES}
-    box |= {f"high_{axis}": F.max(axis) for axis in _AXES}
     return (
-        sites.select(F.explode(_prefixes(_MAX_DEPTH)).alias("id"), *_AXES)
+        sites.select(F.explode(_prefixes(_MAX_DEPTH)).alias("id"), *AXES)
         .groupBy("id")
-        .agg(F.count("*").alias("sites"), *(side.alias(name) for name, side in box.items()))
+        .agg(F.count("*").alias("sites"), _box(F.min, F.max).alias("box"))
         .withColumn("depth", F.length("id"))
         .withColumn("parent", F.left(F.col("id"), F.col("depth") - 1))
         .withColumn("parent_sites", F.sum("sites").over(Window.partitionBy("parent")))
-        .where((F.col("depth") == 1) | (F.col("parent_sites") > _LEAF_SITES))
-        .select("depth", "parent", F.struct("id", "sites", *box).alias("child"))
+        .where((F.col("depth") == 1) | (F.col("parent_sites") > leaf_size))
+        .select("depth", "parent", F.struct("id", "sites", "box").alias("child"))
     )
 
 
-def _closest() -> Column:
-    """The shortest chord from a site to the box of its ``cell``."""
-    return _length("greatest(cell.low_{0} - {0}, {0} - cell.high_{0}, 0)")
+def _closest(other: str) -> Column:
+    """The shortest chord from a probe's ``box`` to another."""
+    return _length("greatest({1}.low_{0} - box.high_{0}, box.low_{0} - {1}.high_{0}, 0)", other)
 
 
-def _farthest() -> Column:
-    """The longest chord from a site to the box of its ``cell``."""
-    return _length("greatest({0} - cell.low_{0}, cell.high_{0} - {0})")
+def _farthest(other: str) -> Column:
+    """The longest chord from a probe's ``box`` to another."""
+    return _length("greatest({1}.high_{0} - box.low_{0}, box.high_{0} - {1}.low_{0})", other)
 
 
-def _length(component: str) -> Column:
-    return F.sqrt(F.expr(" + ".join(f"pow({component.format(axis)}, 2)" for axis in _AXES)))
+def _length(component: str, other: str) -> Column:
+    return F.sqrt(F.expr(" + ".join(f"pow({component.format(axis, other)}, 2)" for axis in AXES)))

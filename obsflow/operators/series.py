@@ -1,8 +1,8 @@
 """Operators on each entity's rows in time order, for entities of any size.
 
 A window over a whole entity would hand all rows of a busy one to a single task. So a busy entity is
-first worked on in slots of a few minutes, and only what is left at their edges is carried across.
-What one task sees of an entity is thus a single slot, or a few rows for each slot of the calendar.
+first worked on in slots of bounded size, and only what is left at their edges is carried across.
+What one task sees of an entity is thus a single slot, or a few rows for each of its slots.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,12 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from obsflow.functions.exact import from_units, to_units
-from obsflow.functions.timestamps import slot_number
-from obsflow.storage.scratch import materialise
-
-SLOT_MINUTES = 10
-# An entity is busy if it has more rows than this, and more than the slots that they span.
-BUSY_ROWS = 1000
+from obsflow.operators.slots import with_slots
 
 
 def with_neighbours(
@@ -29,8 +24,8 @@ def with_neighbours(
 ) -> DataFrame:
     """Add the structs ``previous`` and ``next``: the ``columns`` of the adjoining rows, or null.
 
-    ``order`` starts with a timestamp and leaves no ties within an entity. A filter on the result is
-    cheaper when passed as ``where``, since most rows can then be dropped after the first shuffle.
+    ``order`` leaves no ties within an entity. A filter on the result is cheaper when passed as
+    ``where``, since most rows can then be dropped after the first shuffle.
     """
     wanted = F.lit(True) if where is None else where
     in_slot = Window.partitionBy(*entity, "_slot").orderBy(*order)
@@ -38,7 +33,7 @@ def with_neighbours(
     sides = {"previous": F.lag(seen).over(in_slot), "next": F.lead(seen).over(in_slot)}
     settled = F.isnotnull("previous") & F.isnotnull("next")
     return (
-        _with_slot(_flag_busy(rows, entity, order[0]), order[0])
+        with_slots(rows, entity, order)
         .withColumns(sides)
         .where(wanted | ~settled)
         # Rows that know both neighbours stay with their slot; the others meet their entity's edges.
@@ -73,7 +68,7 @@ def steady_runs(
 
     in_slot = Window.partitionBy(*entity, "_slot").orderBy("start")
     points = (
-        _with_slot(_flag_busy(rows, entity, time), time)
+        with_slots(rows, entity, [time])
         .withColumns({"start": F.col(time), "end": F.col(time), "rows": F.lit(1)})
         .withColumn("_is_last", F.lead("start").over(in_slot).isNull())
     )
@@ -98,11 +93,10 @@ def peak_window_sums(
     into running sums, and those can be split into slots.
     """
     changes = (
-        _flag_busy(rows, entity, time)
-        .withColumn("_units", to_units(value))
+        rows.withColumn("_units", to_units(value))
         .withColumn("_age", F.explode(F.lit([0, *window_hours])))
         .withColumn("_at", F.col(time) + F.make_dt_interval(hours="_age"))
-        .transform(_with_slot, "_at")
+        .transform(with_slots, entity, ["_at"])
     )
     arrives, units = F.col("_age") == 0, F.col("_units")
     in_slot = Window.partitionBy(*entity, "_slot").orderBy("_at")
@@ -139,7 +133,7 @@ def merge_spans(
 ) -> DataFrame:
     """Join an entity's spans that overlap or lie at most ``max_gap`` apart.
 
-    An entity's spans meet in one task, so reduce single rows to one span per slot beforehand.
+    An entity's spans meet in one task, so reduce single rows to one span per hour beforehand.
     """
     in_order = Window.partitionBy(*entity).orderBy(start, end)
     reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -152,16 +146,3 @@ def merge_spans(
         .agg(*(aggregate.alias(name) for name, aggregate in combined.items()))
         .drop("_span")
     )
-
-
-def _flag_busy(rows: DataFrame, entity: Sequence[str], time: str) -> DataFrame:
-    """Mark the rows of busy entities. Their list is stored first, so its size decides the join."""
-    spanned = slot_number(F.max(time), SLOT_MINUTES) - slot_number(F.min(time), SLOT_MINUTES) + 1
-    is_busy = F.count("*") > F.greatest(spanned, F.lit(BUSY_ROWS))
-    busy = materialise(rows.groupBy(*entity).agg(is_busy.alias("_busy")).where("_busy"), "busy")
-    return rows.join(busy, list(entity), "left")
-
-
-def _with_slot(flagged: DataFrame, time: str) -> DataFrame:
-    slot = F.when(F.col("_busy"), slot_number(time, SLOT_MINUTES)).otherwise(0)
-    return flagged.withColumn("_slot", slot)

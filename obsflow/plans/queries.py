@@ -16,9 +16,15 @@ from obsflow.ingestion.intake import feed_intake
 from obsflow.ingestion.loader import ingest
 from obsflow.plans.daily_run import run_once, run_pending
 from obsflow.plans.models import city_stats_model, daily_from_raw, extreme_days_model
-from obsflow.plans.repair import daily_drift, recompute_days, touched_dates, touched_days
+from obsflow.plans.repair import (
+    daily_drift,
+    recompute_days,
+    reconcile_layers,
+    touched_dates,
+    touched_days,
+)
 from obsflow.plans.transform import transform, update_daily, update_staging
-from obsflow.sandbox import warehouse_with_raw
+from obsflow.sandbox import sandbox
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse
@@ -26,7 +32,7 @@ from obsflow.storage.warehouse import Warehouse
 
 def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging built in full: the raw readings that have a temperature, with gaps filled."""
-    warehouse = warehouse_with_raw(Inputs(spark, data_dir))
+    warehouse = sandbox(Inputs(spark, data_dir), catalog.RAW)
     update_staging(warehouse)
     return warehouse.read(catalog.STAGING)
 
@@ -34,7 +40,7 @@ def staging_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after a full build, a feed load, and a merge of the rows past its mark."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     update_staging(warehouse)
     ingest(warehouse, [feed_intake(inputs.feed)])
     update_staging(warehouse)
@@ -84,10 +90,16 @@ def incremental_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_drift(warehouse.read(catalog.DAILY), daily_from_raw(warehouse.read(catalog.RAW)))
 
 
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, whether staging and the daily table account for the raw rows after a feed load."""
+    warehouse = _daily_kept_across_feed_load(Inputs(spark, data_dir))
+    return reconcile_layers(*map(warehouse.read, (catalog.RAW, catalog.STAGING, catalog.DAILY)))
+
+
 def late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table after recomputing just the city days that a feed load touched."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     daily, intake = warehouse.open(catalog.DAILY), feed_intake(inputs.feed)
     daily.overwrite(daily_from_raw(warehouse.read(catalog.RAW)))
     ingest(warehouse, [intake])
@@ -134,7 +146,7 @@ def scheduled_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _daily_kept_across_feed_load(inputs: Inputs) -> Warehouse:
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     update_staging(warehouse)
     update_daily(warehouse)
     ingest(warehouse, [feed_intake(inputs.feed)])
@@ -144,7 +156,7 @@ def _daily_kept_across_feed_load(inputs: Inputs) -> Warehouse:
 
 
 def _transformed_before_feed_load(inputs: Inputs) -> Warehouse:
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     transform(warehouse)
     ingest(warehouse, [feed_intake(inputs.feed)])
     return warehouse
@@ -152,8 +164,7 @@ def _transformed_before_feed_load(inputs: Inputs) -> Warehouse:
 
 def _warehouse_in_service(inputs: Inputs) -> Warehouse:
     """A warehouse with the input's readings and history, and staging and daily built in full."""
-    warehouse = warehouse_with_raw(inputs)
-    warehouse.open(catalog.HISTORY).adopt(inputs.path("city_stats_history"))
+    warehouse = sandbox(inputs, catalog.RAW, catalog.HISTORY)
     update_staging(warehouse)
     update_daily(warehouse)
     return warehouse

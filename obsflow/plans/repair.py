@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from obsflow.catalog import CITY_DAY
 from obsflow.functions.timestamps import date_of, day_number
 from obsflow.operators.merge import merge_by_key
-from obsflow.plans.models import DAILY_FIGURES, daily_from_raw
+from obsflow.plans.models import DAILY_FIGURES, daily_from_raw, staging_model
 from obsflow.sources.schemas import MEASURES, READING_KEY
 from obsflow.storage.scratch import materialise
 from obsflow.storage.table import Table
@@ -73,6 +73,33 @@ def daily_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return differing.select(*CITY_DAY, drift.alias("drift"), *sides)
 
 
+def reconcile_layers(raw: DataFrame, staging: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per date, how many readings each layer accounts for, and the first layer that lags.
+
+    Staging is also compared with the cleaned raw rows by a checksum, which shows a missed revision.
+    Each table is reduced to one row per date on its own, so no readings are shuffled or joined.
+    """
+
+    def per_date(readings: DataFrame, count_name: str) -> DataFrame:
+        return readings.groupBy(date_of("observed_at").alias("observation_date")).agg(
+            F.count("*").alias(count_name),
+            F.bit_xor(F.xxhash64("observation_id", *MEASURES)).alias("checksum"),
+        )
+
+    counts = ("valid_readings", "staged_readings", "summarised_readings")
+    valid, staged, summarised = (F.zeroifnull(F.sum(name)) for name in counts)
+    days = daily.select("observation_date", F.col("hourly_readings").alias("summarised_readings"))
+    lagging = F.when(F.bit_xor("checksum") != 0, "staging").when(staged != summarised, "daily")
+    return (
+        per_date(staging_model(raw), "valid_readings")
+        .unionByName(per_date(staging, "staged_readings"), allowMissingColumns=True)
+        .unionByName(days, allowMissingColumns=True)
+        .groupBy("observation_date")
+        .agg(valid, staged, summarised, lagging)
+        .toDF("observation_date", *counts, "lagging_layer")
+    )
+
+
 def _readings_on(readings: DataFrame, days: DataFrame) -> DataFrame:
     # Joining on day numbers keeps the daily aggregation from relying on the join's partitioning,
     # which leaves Spark free to split a busy city's day over several tasks.

@@ -145,6 +145,23 @@ FROM (FROM daily EXCEPT FROM rebuilt) k
 FULL JOIN (FROM rebuilt EXCEPT FROM daily) r USING (city_name, observation_date)
 """
 
+LAYER_RECONCILIATION = f"""
+{_layers_after(RAW_AFTER_FEED)},
+wanted AS (SELECT * EXCLUDE (ingested_at), observed_at::DATE AS day FROM ({staging_of("loaded")})),
+held AS (SELECT * EXCLUDE (ingested_at), observed_at::DATE AS day FROM staging),
+differing AS ((FROM wanted EXCEPT FROM held) UNION (FROM held EXCEPT FROM wanted)),
+counted AS (
+    SELECT day, 1 AS valid FROM wanted
+    UNION ALL BY NAME SELECT day, 1 AS staged FROM held
+    UNION ALL BY NAME SELECT observation_date AS day, hourly_readings FROM daily
+)
+SELECT day AS observation_date, count(valid) AS valid_readings, count(staged) AS staged_readings,
+       coalesce(sum(hourly_readings), 0)::BIGINT AS summarised_readings,
+       CASE WHEN day IN (SELECT day FROM differing) THEN 'staging'
+            WHEN staged_readings <> summarised_readings THEN 'daily' END AS lagging_layer
+FROM counted GROUP BY day
+"""
+
 LATE_DAY_REPAIR = f"""
 SELECT *, EXISTS (
     FROM ({ACCEPTED_RECORDS}) a

@@ -8,14 +8,14 @@ from obsflow.plans.transform import transform
 from obsflow.quality import coverage, sensors
 from obsflow.quality.rules import ROW_IDS, read_rules, rule_failures, rule_report
 from obsflow.quality.suite import record_test_report
-from obsflow.sandbox import warehouse_with_raw
+from obsflow.sandbox import sandbox
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.warehouse import Warehouse
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each of the 36 tests, on layers built from the raw readings."""
-    warehouse = warehouse_with_raw(Inputs(spark, data_dir))
+    warehouse = sandbox(Inputs(spark, data_dir), catalog.RAW)
     transform(warehouse)
     record_test_report(warehouse, utc_now())
     return warehouse.read(catalog.TEST_REPORTS).drop("run_at")

@@ -12,6 +12,7 @@ from obsflow.analytics import climate, extremes, indices, normals, periods, sket
 from obsflow.catalog import CITY_STATS, DAILY, HISTORY, RAW, STAGING
 from obsflow.history import reports as history
 from obsflow.ingestion import feed_reports
+from obsflow.plans.repair import reconcile_layers
 from obsflow.quality import coverage, sensors
 from obsflow.sources.inputs import Inputs
 from obsflow.spatial import neighbours, regions
@@ -33,6 +34,7 @@ def _on(report: Callable[..., DataFrame], *tables: TableSpec | str) -> Report:
 
 REPORTS: dict[str, Report] = {
     "upsert_change_counts": _on(feed_reports.change_counts, RAW, "feed_records"),
+    "layer_reconciliation": _on(reconcile_layers, RAW, STAGING, DAILY),
     "stats_as_of_lookups": _on(history.answer_lookups, "stat_lookups", HISTORY),
     "readings_beyond_known_records": _on(history.readings_beyond_records, RAW, HISTORY),
     "snapshot_change_log": _on(history.change_log, HISTORY),
@@ -48,6 +50,7 @@ REPORTS: dict[str, Report] = {
     "monthly_rollup": _on(periods.monthly_rollup, DAILY),
     "monthly_climate_indices": _on(indices.monthly_indices, DAILY),
     "rolling_week_stats": _on(periods.trailing_week, DAILY),
+    "local_day_aggregates": _on(periods.solar_days, STAGING),
     "diurnal_profile": _on(periods.diurnal_profile, STAGING),
     "record_breaking_days": _on(extremes.record_breaking_days, DAILY),
     "daily_city_leaders": _on(extremes.city_leaders, DAILY),

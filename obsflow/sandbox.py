@@ -2,11 +2,18 @@
 
 from obsflow import catalog
 from obsflow.sources.inputs import Inputs
+from obsflow.sources.schemas import SCHEMAS
+from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse
 
+# The tables that a warehouse can take over, and the input tables that they start as.
+STARTING_TABLES = {catalog.RAW: "raw_observations", catalog.HISTORY: "city_stats_history"}
 
-def warehouse_with_raw(inputs: Inputs) -> Warehouse:
-    """A scratch warehouse whose raw table starts as the input's ``raw_observations``."""
+
+def sandbox(inputs: Inputs, *specs: TableSpec) -> Warehouse:
+    """A scratch warehouse in which the given tables start as the input has them."""
     warehouse = Warehouse.scratch(inputs.spark)
-    warehouse.open(catalog.RAW).adopt(inputs.path("raw_observations"))
+    for spec in specs:
+        table = STARTING_TABLES[spec]
+        warehouse.open(spec).adopt(inputs.path(table), SCHEMAS[table])
     return warehouse

@@ -17,6 +17,11 @@ def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """Over how many tasks the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def local_options(cores: int, memory: str = "8g") -> dict[str, str]:
     """Options for one machine, where a run is many short jobs on small files."""
     return {

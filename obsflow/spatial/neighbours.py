@@ -1,12 +1,13 @@
 """Comparing cities with those around them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow.catalog import CITY, CITY_DAY
-from obsflow.functions.exact import from_units, to_units
+from obsflow.functions.exact import exact_mean, from_units, to_units
 from obsflow.functions.geo import distance_km
 from obsflow.operators.proximity import SiteIndex
+from obsflow.operators.vicinity import with_neighbour_median
 from obsflow.plans.models import valid_readings
 from obsflow.sources.cities import placed_cities
 from obsflow.storage.scratch import materialise
@@ -15,37 +16,17 @@ from obsflow.storage.scratch import materialise
 def neighbour_check(
     daily: DataFrame, cities: DataFrame, radius_km: float = 100, suspect_celsius: float = 5
 ) -> DataFrame:
-    """Each city day's mean temperature against the median of two or more cities in the radius.
-
-    Cities that share a site share a neighbourhood, so its middle values are found once, from
-    counts that still include the city itself. Leaving a city out then only shifts by one place
-    the values from its own upward.
-    """
-    placed = placed_cities(cities)
-    near = SiteIndex(placed).within(radius_km)
-    means = materialise(
-        daily.join(placed, list(CITY)).select(
-            *CITY_DAY, "site", to_units("avg_temp_celsius").alias("units")
-        ),
-        "means",
-    )
-    block_counts = (
-        means.join(near.members, "site").groupBy("block", "observation_date", "units").count()
+    """Each city day's mean temperature against the median of two or more cities in the radius."""
+    means = daily.join(placed_cities(cities), list(CITY)).select(
+        *CITY_DAY, "site", to_units("avg_temp_celsius").alias("units")
     )
-    middles = _middle_values(near.reach.join(block_counts, "block"))
-
-    own = F.col("units")
-    lower, upper = (
-        F.when(F.col(name) < own, F.col(name)).otherwise(F.col(f"after_{name}"))
-        for name in ("lower", "upper")
-    )
-    median = (lower + upper) / 2
-    deviation = from_units(own - median)
-    return means.join(middles, ["site", "observation_date"]).select(
+    compared = with_neighbour_median(means, "observation_date", "units", radius_km)
+    deviation = from_units(F.col("units") - F.col("median"))
+    return compared.where(F.col("neighbours") >= 2).select(
         *CITY_DAY,
-        from_units(own).alias("avg_temp_celsius"),
+        from_units("units").alias("avg_temp_celsius"),
         "neighbours",
-        from_units(median).alias("neighbour_median_celsius"),
+        from_units("median").alias("neighbour_median_celsius"),
         deviation.alias("deviation_celsius"),
         (F.abs(deviation) > suspect_celsius).alias("is_suspect"),
     )
@@ -57,56 +38,65 @@ def nearest_reporting(cities: DataFrame, raw: DataFrame, count: int = 3) -> Data
     with_data = valid_readings(raw).select(*CITY).distinct()
     # A city may find itself, so one more than asked for is kept. Later names at a site never win.
     wanted = count + 1
-    per_site = Window.partitionBy("site")
     reporting = materialise(
-        placed.join(with_data, list(CITY))
-        .withColumn("place", F.row_number().over(per_site.orderBy(*CITY)))
-        .where(F.col("place") <= wanted),
-        "reporting",
+        _first_per(placed.join(with_data, list(CITY)), "site", "city_name", wanted), "reporting"
     )
-    names = reporting.select(F.col("site").alias("other"), F.col("city_name").alias("name"))
-    kilometres = distance_km("site", "other")
-    choice = F.struct(F.round(kilometres * 1000).alias("metres"), "name", kilometres.alias("km"))
-    shortlists = (
+    kilometres = distance_km("probe", "site")
+    choice = F.struct(F.round(kilometres * 1000), "city_name", kilometres.alias("km"))
+    choices = (
         SiteIndex(reporting)
-        .nearest_candidates(placed, wanted, slack_km=0.001)
-        .join(names, "other")
-        .select("site", choice.alias("choice"))
-        .withColumn("place", F.row_number().over(per_site.orderBy("choice")))
-        .where(F.col("place") <= wanted)
+        .nearest_candidates(placed, wanted, slack_km=0.002)
+        .join(reporting, "site")
+        .select(F.col("probe").alias("site"), choice.alias("choice"))
+    )
+    shortlists = (
+        _first_per(choices, "site", "choice", wanted)
         .groupBy("site")
         .agg(F.sort_array(F.collect_list("choice")).alias("shortlist"))
     )
-    others = F.filter("shortlist", lambda entry: entry["name"] != F.col("city_name"))
+    others = F.filter("shortlist", lambda entry: entry.city_name != F.col("city_name"))
     ranked = placed.join(shortlists, "site").select(
         *CITY, F.posexplode(F.slice(others, 1, count)).alias("position", "choice")
     )
     return ranked.select(
         *CITY,
         (F.col("position") + 1).alias("neighbour_rank"),
-        F.col("choice.name").alias("neighbour_name"),
+        F.col("choice.city_name").alias("neighbour_name"),
         F.col("choice.km").alias("distance_km"),
     )
 
 
-def _middle_values(counts: DataFrame) -> DataFrame:
-    """Per site and date, the values at and just after the two middle places of the neighbours."""
-    area = Window.partitionBy("site", "observation_date")
-    neighbours = F.col("neighbours")
-    lower, upper = F.floor((neighbours + 1) / 2), F.floor(neighbours / 2) + 1
-
-    def value_at(place: Column) -> Column:
-        return F.min(F.when(F.col("last_place") >= place, F.col("units")))
+def fill_from_neighbours(daily: DataFrame, stand_ins: DataFrame) -> DataFrame:
+    """Estimate the mean temperature of the dates that are missing between a city's first and last.
 
+    ``stand_ins`` gives each city a few rows with a ``neighbour_name``. Each neighbour offers its
+    own mean of the date, shifted by how much warmer the city is on the days that both have.
+    """
+    means = materialise(daily.select(*CITY_DAY, F.col("avg_temp_celsius").alias("own")), "means")
+    theirs = means.toDF("neighbour_name", "observation_date", "theirs")
+    offsets = (
+        means.join(stand_ins, list(CITY))
+        .join(theirs, ["neighbour_name", "observation_date"])
+        .groupBy(*CITY, "neighbour_name")
+        .agg(exact_mean(F.col("own") - F.col("theirs")).alias("offset"))
+    )
+    in_order = Window.partitionBy(*CITY).orderBy("observation_date")
+    between = F.sequence(F.date_add("observation_date", 1), F.date_sub("following", 1))
+    missing = (
+        means.withColumn("following", F.lead("observation_date").over(in_order))
+        .where(F.datediff("following", "observation_date") > 1)
+        .select(*CITY, F.explode(between).alias("observation_date"))
+    )
+    offer = F.col("theirs") + F.col("offset")
     return (
-        counts.withColumn("last_place", F.sum("count").over(area.orderBy("units")))
-        .withColumn("neighbours", F.sum("count").over(area) - 1)
-        .where(neighbours >= 2)
-        .groupBy("site", "observation_date", "neighbours")
-        .agg(
-            value_at(lower).alias("lower"),
-            value_at(lower + 1).alias("after_lower"),
-            value_at(upper).alias("upper"),
-            value_at(upper + 1).alias("after_upper"),
-        )
+        missing.join(offsets, list(CITY))
+        .join(theirs, ["neighbour_name", "observation_date"])
+        .groupBy(*CITY_DAY)
+        .agg(F.count("*").alias("neighbours"), exact_mean(offer).alias("estimated_celsius"))
     )
+
+
+def _first_per(rows: DataFrame, group: str, order: str, count: int) -> DataFrame:
+    """Spark applies such a limit before the shuffle too, so a large group stays cheap."""
+    place = F.row_number().over(Window.partitionBy(group).orderBy(order))
+    return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")

@@ -19,6 +19,13 @@ def nearest_reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.nearest_reporting(inputs.cities, inputs.raw)
 
 
+def neighbour_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean temperature of each day that a city missed, estimated from its three stand-ins."""
+    inputs = Inputs(spark, data_dir)
+    stand_ins = neighbours.nearest_reporting(inputs.cities, inputs.raw)
+    return neighbours.fill_from_neighbours(daily_from_raw(inputs.raw), stand_ins)
+
+
 def grid_cell_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily regional weather on a five-degree grid."""
     return regions.grid_cell_daily(clean_readings(Inputs(spark, data_dir).raw))

@@ -7,8 +7,8 @@ from obsflow.catalog import CITY
 from obsflow.functions.exact import exact_mean, exact_sum
 from obsflow.functions.geo import floor_to_grid, is_latitude, is_longitude
 from obsflow.functions.timestamps import date_of, day_number
-from obsflow.operators.proximity import with_clusters
 from obsflow.operators.summaries import daily_summary
+from obsflow.operators.vicinity import with_clusters
 from obsflow.plans.models import DAILY_FIGURES
 from obsflow.sources.cities import placed_cities
 from obsflow.sources.schemas import COORDINATES

@@ -1,7 +1,7 @@
 """What the spatial reports return, stated by brute force in DuckDB SQL for the tests."""
 
 from obsflow.functions.sql import cents, mean, total
-from obsflow.plans.sql import DAILY_AGGREGATES, STAGING_BUILD
+from obsflow.plans.sql import CITY_STATS, DAILY_AGGREGATES, STAGING_BUILD
 
 # Every ordered pair of placed cities, each also with itself.
 _DISTANCES = """
@@ -35,6 +35,21 @@ WHERE other <> city_name AND other IN (SELECT city_name FROM ({STAGING_BUILD}))
 QUALIFY neighbour_rank <= 3
 """
 
+NEIGHBOUR_GAP_FILL = f"""
+WITH daily AS ({DAILY_AGGREGATES}), offers AS (
+    SELECT s.city_name, n.observation_date, d.avg_temp_celsius AS own, n.avg_temp_celsius
+           + {mean("d.avg_temp_celsius - n.avg_temp_celsius", "OVER pair")} AS offer
+    FROM ({NEAREST_REPORTING_CITIES}) s JOIN daily n ON n.city_name = s.neighbour_name
+    LEFT JOIN daily d ON d.city_name = s.city_name AND d.observation_date = n.observation_date
+    WINDOW pair AS (PARTITION BY s.city_name, s.neighbour_name)
+)
+SELECT city_name, observation_date, count(*) AS neighbours, {mean("offer")} AS estimated_celsius
+FROM offers JOIN ({CITY_STATS}) USING (city_name)
+WHERE own IS NULL AND offer IS NOT NULL
+  AND observation_date BETWEEN tracking_start_date AND tracking_end_date
+GROUP BY ALL
+"""
+
 GRID_CELL_DAILY = f"""
 WITH per_city AS (
     SELECT (floor(latitude / 5) * 5)::INT AS cell_latitude,

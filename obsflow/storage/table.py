@@ -140,7 +140,7 @@ class Table:
             self._contents = replace(self._contents, marks=known | found)
         return max(self._known_marks(column).values(), default=None)
 
-    def adopt(self, path: str) -> None:
+    def adopt(self, path: str, schema: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed.
 
         Each period is read from those files until it is first rewritten.
@@ -148,7 +148,7 @@ class Table:
         if self.exists:
             raise FileExistsError(f"there already is a table at {self._folder.path}")
         source = Folder(self._spark, path).absolute_path()
-        rows = self._spark.read.parquet(source)
+        rows = self._spark.read.schema(schema).parquet(source)
         marks = self._marks_per_period(rows)
         self._publish(
             _Contents(

@@ -31,6 +31,7 @@ LIVE_JOBS: dict[str, LiveJob] = {
     "feed_daily": _on_streams(layers.feed_daily_job, "feed_records"),
     "mart_refresh": _on_streams(layers.mart_refresh_job, "feed_records"),
     "current_conditions": _on_streams(monitors.current_conditions_job, "feed_records"),
+    "day_completeness": _on_streams(monitors.day_completeness_job, "feed_records"),
     "feed_quality": _on_streams(monitors.feed_quality_job, "feed_records"),
     "request_health": _on_streams(monitors.request_health_job, "api_responses"),
     "rain_events": _on_streams(monitors.rain_events_job, "raw_observations"),

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from obsflow import catalog
 from obsflow.catalog import CITY
+from obsflow.functions.columns import single_bit
 from obsflow.functions.exact import exact_difference, exact_sum
-from obsflow.functions.timestamps import hour_number, start_of_hour
+from obsflow.functions.timestamps import date_of, hour_number, start_of_hour
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.series import merge_spans
 from obsflow.plans.models import clean_readings, valid_readings
@@ -34,14 +35,25 @@ _LAST_BATCH = "last_batch"
 
 def current_conditions_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """Keep each city's newest measured reading. Forecasts and late old readings don't count."""
-    measured = clean_readings(records).where(
-        F.isnotnull("city_name") & (F.col("observed_at") <= F.col("received_at"))
-    )
     order = ("observed_at", *RECORD_ORDER)
-    newest = latest_per_key(measured.select(*CITY, *order, *MEASURES), CITY, order)
+    newest = latest_per_key(_measured(records).select(*CITY, *order, *MEASURES), CITY, order)
     return _mirror(warehouse, catalog.CURRENT_CONDITIONS, newest)
 
 
+def day_completeness_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
+    """Track which hours of each city day have been measured, to tell when it can be relied on.
+
+    A day's hours are the bits of one word. Repeats set the same bit, so no record is remembered.
+    """
+    hours = F.bit_count(F.bit_or(single_bit(F.hour("observed_at"))))
+    days = (
+        _measured(records)
+        .groupBy(*CITY, date_of("observed_at").alias("observation_date"))
+        .agg(hours.alias("hours_measured"), (hours == 24).alias("is_complete"))
+    )
+    return _mirror(warehouse, catalog.DAY_COMPLETENESS, days)
+
+
 def feed_quality_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """Count the feed's faulty records per hour of arrival, each record once."""
     faults = {
@@ -87,8 +99,8 @@ def source_disagreement_job(
     """Keep the readings whose newest temperatures from the two sources differ by too much.
 
     A join of the streams would pair every revision with every other and hold them all in state.
-    Instead a table keeps each reading's two winners, and the days that a batch touches are compared
-    afresh, so a revision that settles a disagreement removes it.
+    Instead a table keeps each reading's two winners, and the weeks that a batch touches are
+    compared afresh, so a revision that settles a disagreement removes it.
     """
     served = explode_readings(parse_responses(responses)).select(
         *READING_KEY, F.struct(*RESPONSE_ORDER, "temperature_celsius").alias("api")
@@ -101,12 +113,12 @@ def source_disagreement_job(
     def apply_batch(batch: DataFrame, _: int) -> None:
         winners = warehouse.open(catalog.SOURCE_TEMPERATURES)
         with cached(batch):
-            days = winners.periods_of(batch)
-            readings = winners.read(days).unionByName(batch).groupBy(*READING_KEY)
+            weeks = winners.periods_of(batch)
+            readings = winners.read(weeks).unionByName(batch).groupBy(*READING_KEY)
             newest = readings.agg(F.max("api").alias("api"), F.max("feed").alias("feed"))
-            winners.write(newest, replacing=days)
-        found = _disagreements(winners.read(days), tolerance_celsius)
-        warehouse.open(catalog.DISAGREEMENTS).write(found, replacing=days)
+            winners.write(newest, replacing=weeks)
+        found = _disagreements(winners.read(weeks), tolerance_celsius)
+        warehouse.open(catalog.DISAGREEMENTS).write(found, replacing=weeks)
 
     warehouse.open(catalog.SOURCE_TEMPERATURES).ensure_columns(claims.schema)
     warehouse.open(catalog.DISAGREEMENTS).ensure_columns(_disagreements(claims, 0).schema)
@@ -141,6 +153,11 @@ def rain_events_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     return StreamJob(warehouse, catalog.RAIN_EVENTS.name, wet, apply_batch)
 
 
+def _measured(records: DataFrame) -> DataFrame:
+    is_past = F.col("observed_at") <= F.col("received_at")
+    return clean_readings(records).where(F.isnotnull("city_name") & is_past)
+
+
 def _disagreements(winners: DataFrame, tolerance_celsius: float) -> DataFrame:
     api, feed = F.col("api.temperature_celsius"), F.col("feed.temperature_celsius")
     difference = exact_difference(feed, api)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from obsflow import catalog
 from obsflow.functions.timestamps import date_of
-from obsflow.sandbox import warehouse_with_raw
+from obsflow.sandbox import sandbox
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.landing import land_responses, stream_landed_responses
 from obsflow.storage.scratch import scratch_folder
@@ -57,7 +57,7 @@ def stream_daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city statistics of the stored readings, with the feed's additions and corrections."""
     inputs = Inputs(spark, data_dir)
-    warehouse = warehouse_with_raw(inputs)
+    warehouse = sandbox(inputs, catalog.RAW)
     replay(layers.mart_refresh_job, warehouse, _feed(inputs))
     return warehouse.read(catalog.CITY_STATS)
 
@@ -68,6 +68,12 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, monitors.current_conditions_job, catalog.CURRENT_CONDITIONS, feed)
 
 
+def stream_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours of each city day the feed has measured, and whether that is all of them."""
+    feed = _feed(Inputs(spark, data_dir))
+    return _final_table(spark, monitors.day_completeness_job, catalog.DAY_COMPLETENESS, feed)
+
+
 def stream_quality_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's records and their faults, counted per hour of arrival."""
     feed = _feed(Inputs(spark, data_dir))

@@ -36,6 +36,14 @@ QUALIFY row_number() OVER (
     PARTITION BY city_name ORDER BY observed_at DESC, received_at DESC, record_id DESC) = 1
 """
 
+STREAM_DAY_COMPLETENESS = """
+SELECT city_name, observed_at::DATE AS observation_date,
+       count(DISTINCT hour(observed_at))::INT AS hours_measured, hours_measured = 24 AS is_complete
+FROM feed_records
+WHERE city_name IS NOT NULL AND temperature_celsius IS NOT NULL AND observed_at <= received_at
+GROUP BY city_name, observation_date
+"""
+
 STREAM_QUALITY_COUNTS = """
 SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS records,
        count(*) FILTER (city_name IS NULL OR observed_at IS NULL) AS null_keys,

@@ -1,8 +1,14 @@
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 
-from obsflow.functions.timestamps import date_of, hour_number, instant, slot_number, start_of_hour
+from obsflow.functions.timestamps import (
+    date_of,
+    hour_number,
+    instant,
+    microsecond_number,
+    start_of_hour,
+)
 
 AWKWARD_MOMENTS = {
     "skipped by local clocks": datetime(2024, 3, 10, 2, 30),
@@ -15,11 +21,11 @@ AWKWARD_MOMENTS = {
 @pytest.mark.parametrize("moment", AWKWARD_MOMENTS.values(), ids=AWKWARD_MOMENTS)
 def test_calendar_arithmetic_ignores_the_session_zone(spark, moment):
     time = instant(moment)
-    derived = (time, date_of(time), start_of_hour(hour_number(time)), slot_number(time, 10))
+    derived = (time, date_of(time), start_of_hour(hour_number(time)), microsecond_number(time))
 
     assert tuple(spark.range(1).select(*derived).first()) == (
         moment,
         moment.date(),
         moment.replace(minute=0, second=0, microsecond=0),
-        (moment - datetime(1970, 1, 1)).total_seconds() // 600,
+        (moment - datetime(1970, 1, 1)) // timedelta(microseconds=1),
     )

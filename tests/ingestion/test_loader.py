@@ -3,6 +3,7 @@ import pytest
 from obsflow import catalog
 from obsflow.ingestion.intake import feed_intake, response_intake
 from obsflow.ingestion.loader import ingest, ingest_sources, set_up_raw_table
+from obsflow.sandbox import sandbox
 from tests.support.compare import assert_same_rows, records, values
 from tests.support.rows import body, city, feed_record, frame, march, reading, response
 
@@ -78,9 +79,9 @@ def test_responses_load_with_listed_coordinates_and_failures_are_kept(spark, war
     assert values(warehouse.read(catalog.RESPONSE_COUNTS), *counters) == [(3, 1, 2, 2)]
 
 
-def test_loading_again_in_another_order_changes_no_table(warehouse, odd):
+def test_loading_again_in_another_order_changes_no_table(odd):
     written = (catalog.RAW, catalog.FAILED_RESPONSES, catalog.REJECTED_RECORDS)
-    warehouse.open(catalog.RAW).adopt(odd.inputs.path("raw_observations"))
+    warehouse = sandbox(odd.inputs, catalog.RAW)
     loaded = ingest_sources(warehouse, odd.inputs, ["api", "feed"])
     before = {spec: warehouse.read(spec) for spec in (*written, catalog.RESPONSE_COUNTS)}
 

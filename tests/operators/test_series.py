@@ -6,7 +6,8 @@ from random import Random
 
 import pytest
 
-from obsflow.operators.series import BUSY_ROWS, peak_window_sums, steady_runs, with_neighbours
+from obsflow.operators.series import peak_window_sums, steady_runs, with_neighbours
+from obsflow.operators.slots import CROWDED_ROWS
 from tests.support.compare import values
 from tests.support.rows import frame, march
 
@@ -15,7 +16,7 @@ from tests.support.rows import frame, march
 def points():
     """Per entity, its times and values in order."""
     random, series = Random(3), {}
-    for entity, count in (("busy", 2 * BUSY_ROWS), ("calm", 200), ("single", 1)):
+    for entity, count in (("busy", 2 * CROWDED_ROWS), ("calm", 200), ("single", 1)):
         at, value, series[entity] = march(9), 1, []
         for _ in range(count):
             at += timedelta(seconds=random.choice([1e-6, 30, 60] * 30 + [600, 1800, 1801, 9000]))

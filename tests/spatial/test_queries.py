@@ -1,8 +1,13 @@
 from random import Random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from obsflow.operators import vicinity
+from obsflow.plans.models import daily_from_raw
 from obsflow.spatial import queries, sql
+from obsflow.spatial.neighbours import fill_from_neighbours
 from tests.support.dataset import each_query_with_sql
 from tests.support.rows import city, march, reading
 
@@ -44,3 +49,25 @@ def test_queries_agree_with_brute_force(dataset, query, statement):
 @each_query_with_sql(queries, sql)
 def test_queries_agree_with_brute_force_in_crowds(crowded, query, statement):
     crowded.assert_agree(query, statement)
+
+
+def test_withheld_days_are_estimated_better_than_by_the_day_before(sample):
+    daily = daily_from_raw(sample.inputs.raw)
+    withheld = F.xxhash64("city_name", "observation_date") % 10 == 0
+    estimates = fill_from_neighbours(
+        daily.where(~withheld), sample.run(queries.nearest_reporting_cities)
+    )
+    day_before = F.lag("avg_temp_celsius").over(
+        Window.partitionBy("city_name").orderBy("observation_date")
+    )
+    actual = daily.withColumn("day_before", day_before).where(withheld)
+    days = actual.join(estimates, ["city_name", "observation_date"]).toPandas()
+
+    estimated = (days.estimated_celsius - days.avg_temp_celsius).abs().mean()
+    assert estimated < (days.day_before - days.avg_temp_celsius).abs().mean()
+
+
+def test_medians_do_not_depend_on_how_sites_are_tiled(crowded, monkeypatch):
+    monkeypatch.setattr(vicinity, "_TILE_SITES", 8)
+    monkeypatch.setattr(vicinity, "_MATRIX_CELLS", 100)
+    crowded.assert_agree(queries.neighbour_check, sql.NEIGHBOUR_CHECK)

@@ -128,7 +128,7 @@ def test_adopted_files_are_read_in_place_until_their_period_changes(spark, wareh
     path = str(tmp_path / "export")
     frame(spark, COLUMNS, [*STORED, (4, None, "old")]).write.parquet(path)
     table = warehouse.open(SPEC)
-    table.adopt(path)
+    table.adopt(path, COLUMNS)
 
     table.merge(frame(spark, COLUMNS, [(3, march(11), "new")]))
 
@@ -136,7 +136,7 @@ def test_adopted_files_are_read_in_place_until_their_period_changes(spark, wareh
     assert values(table.read([FIRST_WEEK]), "id") == [1, 2]
     assert values(spark.read.parquet(path), "note") == ["old"] * 4
     with pytest.raises(FileExistsError):
-        table.adopt(path)
+        table.adopt(path, COLUMNS)
 
 
 def test_superseded_folders_are_listed_as_unused(spark, table):

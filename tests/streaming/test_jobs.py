@@ -96,6 +96,14 @@ def test_neither_a_late_reading_nor_a_forecast_is_current(warehouse, deliver):
     assert values(warehouse.read(catalog.CURRENT_CONDITIONS), "temperature_celsius") == [1.0]
 
 
+def test_a_day_is_complete_once_its_last_hour_arrives(warehouse, deliver):
+    deliver("day_completeness", feed_records=[feed_record(march(10, n / 2)) for n in range(46)])
+    assert values(warehouse.read(catalog.DAY_COMPLETENESS), "hours_measured") == [23]
+
+    deliver("day_completeness", feed_records=[feed_record(march(10, 23))])
+    assert values(warehouse.read(catalog.DAY_COMPLETENESS), "is_complete") == [True]
+
+
 def test_a_record_counts_once_however_late_its_copy_comes(warehouse, deliver):
     faulty = feed_record(march(20), None)
     deliver("feed_quality", feed_records=[faulty])

@@ -12,7 +12,7 @@ from obsflow.ingestion import queries as ingestion
 from obsflow.ingestion.intake import feed_deliveries
 from obsflow.ingestion.loader import upsert_readings
 from obsflow.plans.models import daily_from_raw, extreme_days_model, staging_model
-from obsflow.sandbox import warehouse_with_raw
+from obsflow.sandbox import sandbox
 
 
 @pytest.fixture
@@ -51,7 +51,7 @@ def test_a_report_reads_only_the_measures_that_it_needs(plan, sample):
 
 
 def test_date_windows_reach_the_parquet_scan(plan, sample):
-    recent = warehouse_with_raw(sample.inputs).open(catalog.RAW).read_since(date(2024, 3, 30))
+    recent = sandbox(sample.inputs, catalog.RAW).open(catalog.RAW).read_since(date(2024, 3, 30))
 
     for rows in (recent, sample.run(ingestion.lookback_extract)):
         assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(observed_at", plan(rows))

@@ -4,22 +4,28 @@ from obsflow import catalog
 from obsflow.cli import QUERIES
 from obsflow.plans.transform import transform
 from obsflow.reports import REPORTS
-from obsflow.sandbox import warehouse_with_raw
-from tests.support.compare import assert_same_rows
+from obsflow.sandbox import sandbox
+from tests.support.compare import assert_same_rows, values
 
 ESTIMATES = ("p05", "p50", "p95")
+# The query of this name first loads the feed, and so describes another warehouse.
+RECONCILIATION = "layer_reconciliation"
 
 
 @pytest.fixture(scope="module")
 def stored(odd):
-    warehouse = warehouse_with_raw(odd.inputs)
-    warehouse.open(catalog.HISTORY).adopt(odd.inputs.path("city_stats_history"))
+    warehouse = sandbox(odd.inputs, catalog.RAW, catalog.HISTORY)
     transform(warehouse)
     return warehouse
 
 
 @pytest.mark.parametrize("dataset", ["odd"], indirect=True)
-@pytest.mark.parametrize("query", [QUERIES[name] for name in REPORTS])
+@pytest.mark.parametrize("query", [QUERIES[name] for name in REPORTS if name != RECONCILIATION])
 def test_a_report_on_stored_tables_equals_the_query_on_their_input(stored, dataset, query):
     report = REPORTS[query.__name__](stored, dataset.inputs)
     assert_same_rows(report, dataset.run(query), ignoring=ESTIMATES)
+
+
+def test_freshly_built_layers_reconcile(stored, odd):
+    dates = REPORTS[RECONCILIATION](stored, odd.inputs)
+    assert set(values(dates, "lagging_layer")) == {None}
