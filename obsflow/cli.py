@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from obsflow import catalog
@@ -13,7 +14,7 @@ from obsflow.analytics import queries as analytics
 from obsflow.forecasting import queries as forecasting
 from obsflow.functions.timestamps import utc_now
 from obsflow.history import queries as history
-from obsflow.history.snapshot import read_history, snapshot_city_stats
+from obsflow.history.snapshot import StaleSnapshotError, read_history, snapshot_city_stats
 from obsflow.ingestion import queries as ingestion
 from obsflow.ingestion.intake import SOURCES
 from obsflow.ingestion.loader import ingest_sources
@@ -41,6 +42,14 @@ logger = logging.getLogger(__name__)
 TESTS_FAILED = 1
 JOB_FAILED = 3
 
+# Failures whose message says what to do, so that a traceback would only hide it.
+_EXPECTED_ERRORS = (
+    AnalysisException,
+    ConcurrentWriteError,
+    FileExistsError,
+    MissingTableError,
+    StaleSnapshotError,
+)
 _ADOPTABLE = {"raw": catalog.RAW, "history": catalog.HISTORY}
 QUERIES = {
     name: function
@@ -60,7 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = start_session(options=local_options(options.local) if options.local else None)
     try:
         return options.command(spark, options) or 0
-    except (MissingTableError, ConcurrentWriteError, FileExistsError) as error:
+    except _EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return JOB_FAILED
 
@@ -186,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     shared = {
         "--warehouse": {"required": True, "help": "root folder of the stored tables"},
-        "--input": {"required": True, "help": "folder of the input tables"},
+        "--input": {"default": ".", "help": "folder of the input tables; default: the current one"},
         "--at": {"type": _utc_time, "help": "time in ISO form, UTC unless it names a zone"},
         "--output": {"help": "new folder for the result; without it, show some rows"},
         "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},

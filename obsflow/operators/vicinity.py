@@ -59,14 +59,14 @@ def with_neighbour_median(rows: DataFrame, step: str, value: str, radius_km: flo
     index = SiteIndex(values, _TILE_SITES)
     near, members = index.around_leaves(radius_km), index.members()
 
-    per_site = values.groupBy(*values.columns).count()
+    per_site, added_up = values.groupBy(*values.columns).count(), F.sum("count").alias("count")
     in_reach_of_all = (
-        values.join(members.join(near.cells, "cell_id", "left_semi"), "site")
+        per_site.join(members.join(near.cells, "cell_id", "left_semi"), "site")
         .groupBy("cell_id", "step", "value")
-        .count()
+        .agg(added_up)
         .join(near.cells, "cell_id")
         .groupBy("probe", "step", "value")
-        .agg(F.sum("count").alias("count"))
+        .agg(added_up)
     )
     on_rim = per_site.join(near.sites, "site")
     tiles = members.join(index.leaves(), "cell_id").select("site", F.col("cell_id").alias("probe"))

@@ -60,8 +60,9 @@ def screen_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
         F.when(F.isnull("_listed"), "unlisted_city"),
         F.when(unplaced | (F.length("city_name") > MAX_NAME_LENGTH), "bad_city"),
     )
-    located = parse_distinct_responses(responses).join(listed, "city_name", "left")
-    return located.select(*responses.columns, *COORDINATES, reason.alias("reason"), "hours")
+    # Joined first, so that parsing and all that follows is spread by response and not by city.
+    parsed = parse_distinct_responses(responses.join(listed, "city_name", "left"))
+    return parsed.select(*responses.columns, *COORDINATES, reason.alias("reason"), "hours")
 
 
 def explode_readings(parsed: DataFrame, *carried: str) -> DataFrame:

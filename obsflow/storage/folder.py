@@ -36,6 +36,12 @@ class Folder:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern, without fetching all the others."""
+        file_system, path = (self / pattern)._locate()
+        matches = file_system.globStatus(path)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file in this directory."""
         file_system, path = (self / name)._locate()

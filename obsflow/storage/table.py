@@ -72,9 +72,9 @@ class Table:
         self._folder = root / spec.layer / spec.name
         self._versions = self._folder / "versions"
         self.version, self._contents = 0, _Contents()
-        if published := self._versions.names():
-            self.version = int(published[-1].removesuffix(".json"))
-            self._contents = _Contents(**json.loads(self._versions.read_text(published[-1])))
+        if newest := self._versions.last_name("*.json"):
+            self.version = int(newest.removesuffix(".json"))
+            self._contents = _Contents(**json.loads(self._versions.read_text(newest)))
 
     @property
     def exists(self) -> bool:

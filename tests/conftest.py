@@ -24,8 +24,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }
-    # Tests are short jobs, over before the optimising compiler would pay off.
-    options["spark.driver.extraJavaOptions"] += " -XX:TieredStopAtLevel=1"
     session = start_session("obsflow-tests", options)
     session.sparkContext.setLogLevel("OFF")
     yield session

@@ -88,6 +88,12 @@ def test_columns_are_added_without_rewriting_rows(table):
     assert sorted(table.read().inputFiles()) == sorted(files)
 
 
+def test_a_table_opens_at_the_newest_of_many_versions(warehouse):
+    for number in range(1, 13):
+        warehouse.open(SPEC).ensure_columns(StructType.fromDDL(f"column_{number} int"))
+        assert warehouse.open(SPEC).version == number
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, warehouse, table):
     before = warehouse.read(SPEC)
     table.overwrite(frame(spark, COLUMNS, [(9, march(4), "new")]))

@@ -75,6 +75,11 @@ def test_a_missing_table_fails_the_job_with_a_message(obsflow, caplog):
     assert "no table has been written" in caplog.text
 
 
+def test_missing_input_fails_the_job_with_a_message(obsflow, caplog, tmp_path):
+    obsflow("ingest", "--input", tmp_path, status=JOB_FAILED)
+    assert "api_responses.parquet" in caplog.text
+
+
 def test_the_help_says_what_each_query_is_for(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
