@@ -5,6 +5,7 @@ from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +20,15 @@ from obsflow.parallel import run_together
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.schemas import COORDINATES, READING_KEY, SCHEMAS
 from obsflow.storage.scratch import cached
+from obsflow.storage.spec import Period
 from obsflow.storage.table import Table
 from obsflow.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The most keys that are broadcast. Each is a time and a name of at most 100 characters.
+_BROADCAST_KEYS = 500_000
+
 
 def ingest_sources(
     warehouse: Warehouse,
@@ -81,13 +86,15 @@ def load_deliveries(
     raw.ensure_columns(StructType([*raw.schema, *(deliveries.schema[name] for name in lineage)]))
     tally = deliveries.groupBy("last_source", catalog.RAW.period_column()).count()
     tally_rows, last_id = run_together(warehouse.spark, tally.collect, partial(raw.greatest, "id"))
-    counts, weeks = Counter(), set()
+    per_source, per_week = Counter(), Counter()
     for source, week, rows in tally_rows:
-        counts[source] += rows
-        weeks.add(week.isoformat())
-    if weeks:
-        raw.write(upsert_readings(raw.read(weeks), deliveries, last_id or 0), replacing=weeks)
-    return counts
+        per_source[source] += rows
+        per_week[week.isoformat()] += rows
+    if per_week:
+        affected, unaffected = _split_stored(raw, deliveries, per_week)
+        upserted = upsert_readings(affected, deliveries, last_id or 0)
+        raw.write(upserted.unionByName(unaffected), replacing=per_week)
+    return per_source
 
 
 def upsert_readings(stored: DataFrame, deliveries: DataFrame, last_id: int) -> DataFrame:
@@ -106,3 +113,22 @@ def upsert_readings(stored: DataFrame, deliveries: DataFrame, last_id: int) -> D
         keep=("id", *COORDINATES),
         unless_older_by="delivery_order" if "delivery_order" in stored.columns else None,
     )
+
+
+def _split_stored(
+    raw: Table, deliveries: DataFrame, per_week: Counter[Period]
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows of the touched weeks: those that may change, and those that surely don't.
+
+    Late corrections are few but reach into many weeks. As far as their keys can be broadcast, they
+    pick out their rows, and the rest of those weeks is copied without a shuffle.
+    """
+    weeks = sorted(per_week, key=per_week.get)
+    totals = accumulate(per_week[week] for week in weeks)
+    sparse = {week for week, total in zip(weeks, totals) if total <= _BROADCAST_KEYS}
+    dense_rows, sparse_rows = raw.read(per_week.keys() - sparse), raw.read(sparse)
+    if not sparse:
+        return dense_rows, sparse_rows
+    keys = F.broadcast(deliveries.where(raw.spec.is_in(sparse)).select(*READING_KEY))
+    hit, missed = (sparse_rows.join(keys, list(READING_KEY), how) for how in ("semi", "anti"))
+    return dense_rows.unionByName(hit), missed

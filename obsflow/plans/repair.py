@@ -34,7 +34,9 @@ def recompute_days(
     ``dates`` are the dates among ``days``; only their periods are read. Where several tables hold
     the same reading, the last table's counts.
     """
-    affected = (_readings_on(table.read(table.spec.periods_of(dates)), days) for table in readings)
+    periods = (table.read(table.spec.periods_of(dates)) for table in readings)
+    on_dates = date_of("observed_at").isin([date_of(F.lit(str(day))) for day in dates])
+    affected = (_readings_on(rows.where(on_dates), days) for rows in periods)
     merged = reduce(partial(merge_by_key, keys=READING_KEY), affected)
     daily.merge(daily_from_raw(merged), scope=days, periods=daily.spec.periods_of(dates))
 

@@ -16,7 +16,7 @@ Period = str
 # The period of rows without a date, and the only period of a table that isn't split.
 UNDATED: Period = date.max.isoformat()
 
-_LONGEST_PERIOD = {"week": timedelta(days=7), "month": timedelta(days=31)}
+_MOST_DAYS = {"week": 7, "month": 31}
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,9 @@ class TableSpec:
 
     def is_in(self, periods: Collection[Period]) -> Column:
         """Whether a row belongs to any of the periods, with a date range that Parquet can use."""
-        starts = sorted(map(date.fromisoformat, periods))
+        starts = [date_of(F.lit(period)) for period in sorted(periods)]
         belongs = self.period_column().isin(starts)
         if UNDATED in periods:
             return belongs
-        day = date_of(self.dated_by)
-        return belongs & (day >= starts[0]) & (day < starts[-1] + _LONGEST_PERIOD[self.period])
+        day, end = date_of(self.dated_by), F.date_add(starts[-1], _MOST_DAYS[self.period])
+        return belongs & (day >= starts[0]) & (day < end)

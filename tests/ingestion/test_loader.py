@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 
 from obsflow import catalog
@@ -61,6 +63,14 @@ def test_a_load_leaves_other_weeks_alone_but_numbers_above_them(spark, warehouse
     assert values(raw, "id", "observed_at")[0] == (stored["id"], march(1))
 
 
+def test_readings_at_the_ends_of_the_calendar_load_like_any_other(warehouse, load_feed):
+    for celsius in (1.0, 2.0):
+        load_feed(feed_record(datetime.min, celsius), feed_record(datetime.max, celsius))
+
+    stored = values(warehouse.read(catalog.RAW), "observed_at", "temperature_celsius")
+    assert stored == [(datetime.min, 2.0), (datetime.max, 2.0)]
+
+
 def test_responses_load_with_listed_coordinates_and_failures_are_kept(spark, warehouse):
     # The second body is cut off on purpose.
     landed = [response(body(march(20), [1.0, 2.0])), response('{"hourly"'), response(None)]

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from obsflow.ingestion import queries, sql
+from obsflow.ingestion import loader, queries, sql
 from tests.support.compare import assert_same_readings, values
 from tests.support.dataset import each_query_with_sql
 from tests.support.rows import city, march, reading, response
@@ -26,6 +26,13 @@ def test_loads_agree_with_sql(dataset, query):
     assert_same_readings(dataset.run(query), dataset.sql(statement), dataset.sql(f"FROM {start}"))
 
 
+@pytest.mark.parametrize("limit", [0, 100])
+def test_a_load_is_the_same_when_few_or_no_keys_can_be_broadcast(odd, monkeypatch, limit):
+    monkeypatch.setattr(loader, "_BROADCAST_KEYS", limit)
+    loaded = queries.raw_upsert(odd.inputs.spark, odd.inputs.data_dir)
+    assert_same_readings(loaded, odd.sql(sql.RAW_AFTER_FEED), odd.sql("FROM raw_observations"))
+
+
 def test_the_lookback_can_be_shortened(spark, tables):
     hours = [march(17, 23), march(18), march(20, 23), march(21)]
     data = tables(cities=[city()], raw_observations=[reading(at) for at in hours])

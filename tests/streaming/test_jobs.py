@@ -1,6 +1,7 @@
 """Each batch here is applied, then fails before Spark records it, and so is applied again."""
 
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -77,6 +78,11 @@ def test_a_revision_lowers_a_maximum_and_a_withdrawal_removes_a_day(warehouse, d
     assert values(days, "max_temp_celsius", "hourly_readings") == [(10.0, 1)]
 
 
+def test_days_at_the_ends_of_the_calendar_are_summarised_too(warehouse, deliver):
+    deliver("feed_daily", feed_records=[feed_record(datetime.min), feed_record(datetime.max)])
+    assert values(warehouse.read(catalog.FEED_DAILY), "observation_date") == [date.min, date.max]
+
+
 def test_a_correction_reaches_both_marts(spark, warehouse, deliver):
     stored = [reading(march(5), 30.0), reading(march(5, 1), 12.0), reading(march(6), 1.0)]
     warehouse.store(catalog.RAW, frame(spark, "raw_observations", stored))
