@@ -16,13 +16,7 @@ from obsflow.ingestion.intake import feed_intake
 from obsflow.ingestion.loader import ingest
 from obsflow.plans.daily_run import run_once, run_pending
 from obsflow.plans.models import city_stats_model, daily_from_raw, extreme_days_model
-from obsflow.plans.repair import (
-    daily_drift,
-    recompute_days,
-    reconcile_layers,
-    touched_dates,
-    touched_days,
-)
+from obsflow.plans.repair import TouchedDays, daily_drift, reconcile_layers
 from obsflow.plans.transform import transform, update_daily, update_staging
 from obsflow.sandbox import sandbox
 from obsflow.sources.inputs import Inputs
@@ -103,9 +97,9 @@ def late_day_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     daily, intake = warehouse.open(catalog.DAILY), feed_intake(inputs.feed)
     daily.overwrite(daily_from_raw(warehouse.read(catalog.RAW)))
     ingest(warehouse, [intake])
-    touched = touched_days(intake.deliveries)
-    recompute_days([warehouse.open(catalog.RAW)], daily, touched, touched_dates(intake.deliveries))
-    flags = touched.withColumn("recomputed", F.lit(True))
+    touched = TouchedDays(intake.deliveries)
+    touched.recompute(daily, touched.readings_in(warehouse.open(catalog.RAW)))
+    flags = touched.city_days.withColumn("recomputed", F.lit(True))
     return daily.read().join(flags, list(catalog.CITY_DAY), "left").fillna(False, "recomputed")
 
 

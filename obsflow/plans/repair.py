@@ -1,44 +1,39 @@
 """Finding and mending the days that incremental runs leave behind."""
 
-from collections.abc import Collection, Sequence
-from datetime import date
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.catalog import CITY_DAY
 from obsflow.functions.timestamps import date_of, day_number
-from obsflow.operators.merge import merge_by_key
 from obsflow.plans.models import DAILY_FIGURES, daily_from_raw, staging_model
-from obsflow.sources.schemas import MEASURES, READING_KEY
+from obsflow.sources.schemas import MEASURES
 from obsflow.storage.scratch import materialise
 from obsflow.storage.table import Table
 
 
-def touched_days(readings: DataFrame) -> DataFrame:
-    """The cities and dates that the readings were observed on."""
-    return readings.select("city_name", date_of("observed_at").alias("observation_date")).distinct()
-
-
-def touched_dates(readings: DataFrame) -> list[date]:
-    """The dates that the readings were observed on. The calendar bounds their number."""
-    return sorted(day for (day,) in readings.select(date_of("observed_at")).distinct().collect())
+class TouchedDays:
+    """The cities and dates that some readings were observed on, however long ago."""
 
+    def __init__(self, readings: DataFrame) -> None:
+        day = date_of("observed_at").alias("observation_date")
+        self.city_days = readings.select("city_name", day).distinct()
+        # The calendar bounds the number of these.
+        self.dates = sorted(date for (date,) in readings.select(day).distinct().collect())
 
-def recompute_days(
-    readings: Sequence[Table], daily: Table, days: DataFrame, dates: Collection[date]
-) -> None:
-    """Recompute the given city days whole, however old they are, and remove those left empty.
+    def readings_in(self, table: Table) -> DataFrame:
+        """All rows that a table of readings has for these days. No other period is opened."""
+        on_dates = date_of("observed_at").isin([date_of(F.lit(str(day))) for day in self.dates])
+        rows = table.read(table.spec.periods_of(self.dates)).where(on_dates)
+        # Joining on day numbers keeps a daily aggregation from relying on the join's partitioning,
+        # which leaves Spark free to split a busy city's day over several tasks.
+        wanted = self.city_days.select("city_name", day_number("observation_date").alias("_day"))
+        numbered = rows.withColumn("_day", day_number("observed_at"))
+        return numbered.join(wanted, ["city_name", "_day"], "left_semi").drop("_day")
 
-    ``dates`` are the dates among ``days``; only their periods are read. Where several tables hold
-    the same reading, the last table's counts.
-    """
-    periods = (table.read(table.spec.periods_of(dates)) for table in readings)
-    on_dates = date_of("observed_at").isin([date_of(F.lit(str(day))) for day in dates])
-    affected = (_readings_on(rows.where(on_dates), days) for rows in periods)
-    merged = reduce(partial(merge_by_key, keys=READING_KEY), affected)
-    daily.merge(daily_from_raw(merged), scope=days, periods=daily.spec.periods_of(dates))
+    def recompute(self, daily: Table, readings: DataFrame) -> None:
+        """Summarise these days afresh from all their readings, and remove those left empty."""
+        periods = daily.spec.periods_of(self.dates)
+        daily.merge(daily_from_raw(readings), scope=self.city_days, periods=periods)
 
 
 def repair_daily(raw: Table, daily: Table) -> int:
@@ -100,11 +95,3 @@ def reconcile_layers(raw: DataFrame, staging: DataFrame, daily: DataFrame) -> Da
         .agg(valid, staged, summarised, lagging)
         .toDF("observation_date", *counts, "lagging_layer")
     )
-
-
-def _readings_on(readings: DataFrame, days: DataFrame) -> DataFrame:
-    # Joining on day numbers keeps the daily aggregation from relying on the join's partitioning,
-    # which leaves Spark free to split a busy city's day over several tasks.
-    wanted = days.select("city_name", day_number("observation_date").alias("day"))
-    numbered = readings.select(*READING_KEY, *MEASURES, day_number("observed_at").alias("day"))
-    return numbered.join(wanted, ["city_name", "day"], "left_semi")

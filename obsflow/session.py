@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# Tables mix the large files of recent weeks with the tiny ones of late corrections. At Spark's own
+# 4 MB for opening a file they are dealt to tasks by number, and one task gets all the large ones.
+SCAN_DEFAULTS = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def start_session(name: str = "obsflow", options: Mapping[str, str] | None = None) -> SparkSession:
     """The session that ``spark-submit`` configured, with any further options."""
@@ -24,12 +28,11 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 def local_options(cores: int, memory: str = "8g") -> dict[str, str]:
     """Options for one machine, where a run is many short jobs on small files."""
-    return {
+    return SCAN_DEFAULTS | {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
-        "spark.sql.files.openCostInBytes": "512k",
         # Runs and stream restarts repeat their plans, so they can share the code compiled for them.
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.codegen.useIdInClassName": "false",

@@ -37,6 +37,8 @@ _PERIOD = "period"
 # A task writes one file for each period among its rows. With more periods than this the files get
 # so small that it pays to shuffle the rows by period first.
 _MAX_FILES_PER_TASK = 16
+# A period that appends have spread over more folders than this is rewritten as one.
+_MAX_FOLDERS_PER_PERIOD = 32
 
 
 @dataclass(frozen=True)
@@ -180,6 +182,20 @@ class Table:
         """In one visible step: drop the periods in ``replacing``, add rows and note properties."""
         self._swap_in(rows.schema, [self._write_files(rows, replacing)], replacing, properties)
 
+    def append(
+        self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Add rows without rewriting any, and return them as stored.
+
+        Now and then a period's many small files are replaced by what ``compact`` makes of its rows.
+        """
+        added = self._write_files(rows)
+        self._swap_in(rows.schema, [added], replacing=())
+        folders = self._contents.folders
+        if scattered := [p for p in added if len(folders[p]) > _MAX_FOLDERS_PER_PERIOD]:
+            self.write(compact(self.read(scattered)), replacing=scattered)
+        return self._read_files(added.values(), rows.schema)
+
     def merge(
         self,
         rows: DataFrame,

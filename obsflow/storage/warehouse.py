@@ -6,6 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsflow.session import SCAN_DEFAULTS, set_defaults
 from obsflow.storage.folder import Folder
 from obsflow.storage.scratch import scratch_folder
 from obsflow.storage.spec import TableSpec
@@ -18,6 +19,7 @@ class Warehouse:
     def __init__(
         self, spark: SparkSession, root: str, before_publish: PublishGuard | None = None
     ) -> None:
+        set_defaults(spark, SCAN_DEFAULTS)
         self.spark = spark
         self.root = Folder(spark, root)
         self._before_publish = before_publish

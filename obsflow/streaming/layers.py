@@ -1,9 +1,8 @@
 """Streaming counterparts of the batch layers, from landed responses to the marts.
 
-Their state is in the tables themselves, so a batch reads and rewrites only the weeks it touches.
+Their state is in the tables themselves, of which a batch opens only the weeks that it touches.
 """
 
-from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -12,14 +11,13 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.ingestion.intake import response_intake
 from obsflow.ingestion.loader import ingest, set_up_raw_table
-from obsflow.operators.merge import latest_per_key
+from obsflow.operators.merge import latest_per_key, merge_by_key
 from obsflow.plans.models import daily_from_raw, staging_model
-from obsflow.plans.repair import recompute_days, touched_dates, touched_days
+from obsflow.plans.repair import TouchedDays
 from obsflow.plans.transform import rebuild_marts
 from obsflow.sources.feed import RECORD_ORDER, is_faulty
 from obsflow.sources.responses import explode_readings, parse_distinct_responses
 from obsflow.sources.schemas import MEASURES, READING_KEY
-from obsflow.storage.table import Table
 from obsflow.storage.warehouse import Warehouse
 from obsflow.streaming.job import StreamJob
 
@@ -33,7 +31,7 @@ def landed_readings_job(warehouse: Warehouse, landed: DataFrame) -> StreamJob:
     def apply_batch(batch: DataFrame, _: int) -> None:
         table = warehouse.open(catalog.LANDED_READINGS)
         known = table.read(table.periods_of(batch)).select("response_id").distinct()
-        table.write(readings_of(batch.join(known, "response_id", "left_anti")))
+        table.append(readings_of(batch.join(known, "response_id", "left_anti")))
 
     warehouse.open(catalog.LANDED_READINGS).ensure_columns(readings_of(landed).schema)
     return StreamJob(warehouse, "landed_readings", landed, apply_batch)
@@ -73,11 +71,14 @@ def staging_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 def feed_daily_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """Keep daily summaries of the feed, in which only the newest record of a reading counts.
 
-    A maximum can't be taken back incrementally, so each touched day is summarised afresh.
+    Records are appended to a log, where a repeated batch does no harm. A maximum can't be taken
+    back incrementally, so each touched city day is then summarised afresh from that log.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        _revise(batch, [warehouse.open(catalog.FEED_READINGS)], warehouse.open(catalog.FEED_DAILY))
+        log = warehouse.open(catalog.FEED_READINGS)
+        touched = TouchedDays(log.append(batch, compact=_newest))
+        touched.recompute(warehouse.open(catalog.FEED_DAILY), _newest(touched.readings_in(log)))
 
     keyed = _revisions(records.dropna(subset=READING_KEY))
     warehouse.open(catalog.FEED_DAILY).ensure_columns(daily_from_raw(keyed).schema)
@@ -87,13 +88,16 @@ def feed_daily_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
 def mart_refresh_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
     """Keep the daily table and both marts current over the raw table and the streamed feed.
 
-    This takes the place of the batch transform. Streamed records are kept in a small table of
-    their own that overrides the raw one, so a late correction doesn't rewrite a whole raw week.
+    This takes the place of the batch transform. Streamed records are appended to a log of their
+    own that overrides the raw table, so a late correction doesn't rewrite a whole raw week.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        readings = [warehouse.open(catalog.RAW), warehouse.open(catalog.RAW_CORRECTIONS)]
-        _revise(batch, readings, warehouse.open(catalog.DAILY))
+        log = warehouse.open(catalog.RAW_CORRECTIONS)
+        touched = TouchedDays(log.append(batch, compact=_newest))
+        stored = touched.readings_in(warehouse.open(catalog.RAW))
+        corrected = merge_by_key(stored, _newest(touched.readings_in(log)), READING_KEY)
+        touched.recompute(warehouse.open(catalog.DAILY), corrected)
         rebuild_marts(warehouse)
 
     if not warehouse.open(catalog.CITY_STATS).exists:
@@ -116,12 +120,5 @@ def _revisions(records: DataFrame) -> DataFrame:
     return records.select(*READING_KEY, *RECORD_ORDER, *MEASURES)
 
 
-def _revise(revisions: DataFrame, readings: Sequence[Table], daily: Table) -> None:
-    """Keep each reading's newest revision in the last of the tables, and recompute their days."""
-    if dates := touched_dates(revisions):
-        table = readings[-1]
-        table.ensure_columns(revisions.schema)
-        weeks = table.spec.periods_of(dates)
-        contenders = table.read(weeks).unionByName(revisions)
-        table.write(latest_per_key(contenders, READING_KEY, RECORD_ORDER), replacing=weeks)
-        recompute_days(readings, daily, touched_days(revisions), dates)
+def _newest(revisions: DataFrame) -> DataFrame:
+    return latest_per_key(revisions, READING_KEY, RECORD_ORDER)

@@ -13,6 +13,7 @@ from obsflow.functions.timestamps import date_of, hour_number, start_of_hour
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.series import merge_spans
 from obsflow.plans.models import clean_readings, valid_readings
+from obsflow.plans.repair import TouchedDays
 from obsflow.sources.feed import RECORD_ORDER
 from obsflow.sources.responses import (
     HTTP_OK,
@@ -22,7 +23,6 @@ from obsflow.sources.responses import (
     parse_responses,
 )
 from obsflow.sources.schemas import MEASURES, READING_KEY
-from obsflow.storage.scratch import cached
 from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse
 from obsflow.streaming.job import StreamJob
@@ -99,8 +99,8 @@ def source_disagreement_job(
     """Keep the readings whose newest temperatures from the two sources differ by too much.
 
     A join of the streams would pair every revision with every other and hold them all in state.
-    Instead a table keeps each reading's two winners, and the weeks that a batch touches are
-    compared afresh, so a revision that settles a disagreement removes it.
+    Instead each batch appends its winners to a log, and the city days that it touches are compared
+    afresh, so a revision that settles a disagreement removes it.
     """
     served = explode_readings(parse_responses(responses)).select(
         *READING_KEY, F.struct(*RESPONSE_ORDER, "temperature_celsius").alias("api")
@@ -111,16 +111,14 @@ def source_disagreement_job(
     claims = served.unionByName(fed, allowMissingColumns=True)
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        winners = warehouse.open(catalog.SOURCE_TEMPERATURES)
-        with cached(batch):
-            weeks = winners.periods_of(batch)
-            readings = winners.read(weeks).unionByName(batch).groupBy(*READING_KEY)
-            newest = readings.agg(F.max("api").alias("api"), F.max("feed").alias("feed"))
-            winners.write(newest, replacing=weeks)
-        found = _disagreements(winners.read(weeks), tolerance_celsius)
-        warehouse.open(catalog.DISAGREEMENTS).write(found, replacing=weeks)
-
-    warehouse.open(catalog.SOURCE_TEMPERATURES).ensure_columns(claims.schema)
+        log, found = map(warehouse.open, (catalog.SOURCE_TEMPERATURES, catalog.DISAGREEMENTS))
+        touched = TouchedDays(log.append(_winners(batch), compact=_winners))
+        found.merge(
+            _disagreements(_winners(touched.readings_in(log)), tolerance_celsius),
+            scope=touched.readings_in(found),
+            periods=found.spec.periods_of(touched.dates),
+        )
+
     warehouse.open(catalog.DISAGREEMENTS).ensure_columns(_disagreements(claims, 0).schema)
     return StreamJob(warehouse, catalog.DISAGREEMENTS.name, claims, apply_batch)
 
@@ -158,6 +156,10 @@ def _measured(records: DataFrame) -> DataFrame:
     return clean_readings(records).where(F.isnotnull("city_name") & is_past)
 
 
+def _winners(claims: DataFrame) -> DataFrame:
+    return claims.groupBy(*READING_KEY).agg(F.max("api").alias("api"), F.max("feed").alias("feed"))
+
+
 def _disagreements(winners: DataFrame, tolerance_celsius: float) -> DataFrame:
     api, feed = F.col("api.temperature_celsius"), F.col("feed.temperature_celsius")
     difference = exact_difference(feed, api)

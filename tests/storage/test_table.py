@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,6 +42,18 @@ def test_periods_are_read_on_their_own(spark, table):
     assert all(SECOND_WEEK in path for path in table.read([SECOND_WEEK]).inputFiles())
 
 
+def test_appends_rewrite_nothing_until_a_period_is_scattered(spark, table, monkeypatch):
+    monkeypatch.setattr("obsflow.storage.table._MAX_FOLDERS_PER_PERIOD", 2)
+    files, repeat = set(table.read().inputFiles()), frame(spark, COLUMNS, STORED[:1])
+
+    assert values(table.append(repeat, compact=DataFrame.distinct), "id") == [1]
+    assert files < set(table.read().inputFiles())
+    assert values(table.read(), "id") == [1, 1, 2, 3]
+
+    assert values(table.append(repeat, compact=DataFrame.distinct), "id") == [1]
+    assert values(table.read(), "id") == [1, 2, 3]
+
+
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, warehouse, table):
     untouched = table.read([SECOND_WEEK]).inputFiles()
 
