@@ -26,6 +26,8 @@ from obsflow.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# A week is sparsely touched if its deliveries come to at most this share of its stored rows.
+_SPARSE_SHARE = 0.25
 # The most keys that are broadcast. Each is a time and a name of at most 100 characters.
 _BROADCAST_KEYS = 500_000
 
@@ -123,7 +125,8 @@ def _split_stored(
     Late corrections are few but reach into many weeks. As far as their keys can be broadcast, they
     pick out their rows, and the rest of those weeks is copied without a shuffle.
     """
-    weeks = sorted(per_week, key=per_week.get)
+    few = (week for week, rows in per_week.items() if rows <= raw.known_size(week) * _SPARSE_SHARE)
+    weeks = sorted(few, key=per_week.get)
     totals = accumulate(per_week[week] for week in weeks)
     sparse = {week for week, total in zip(weeks, totals) if total <= _BROADCAST_KEYS}
     dense_rows, sparse_rows = raw.read(per_week.keys() - sparse), raw.read(sparse)

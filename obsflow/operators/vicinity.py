@@ -30,20 +30,7 @@ def with_clusters(rows: DataFrame, radius_km: float, step: Column | None = None)
     cube = (F.floor(value / width).alias(axis) for axis, value in unit_vector("site").items())
     node = F.struct(*cube, (F.lit(0) if step is None else step).alias("step"))
     rows = materialise(rows.withColumn("node", node), "nodes")
-
-    # A block is a whole cell or a single site. Nodes meet by block, so sites are never paired.
-    index, own_block = SiteIndex(rows), F.col("site").cast("string").alias("block")
-    near, cell_block = index.around_sites(radius_km), F.col("cell_id").alias("block")
-    reach = near.cells.select("probe", cell_block).union(near.sites.select("probe", own_block))
-    present = rows.select("site", "node").distinct()
-    seeking = present.join(reach, F.col("site") == F.col("probe")).select("node", "block")
-    sought = present.join(index.members(), "site").select("node", cell_block)
-    sought = sought.union(present.select("node", own_block)).distinct().toDF("other", "block")
-
-    seeking = seeking.distinct().withColumn("step", F.col("node.step"))
-    sought = sought.withColumn("step", F.explode(F.array("other.step", F.col("other.step") + 1)))
-    labels = connected_components(seeking.join(sought, ["block", "step"]))
-    labelled = rows.join(labels, "node", "left")
+    labelled = rows.join(connected_components(_links(rows, radius_km)), "node", "left")
     return labelled.withColumn("cluster", F.coalesce("component", "node")).drop("component", "node")
 
 
@@ -85,6 +72,25 @@ def with_neighbour_median(rows: DataFrame, step: str, value: str, radius_km: flo
     return rows.join(found, ["site", step, value])
 
 
+def _links(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Each ``node`` with every ``other`` in reach that is of the same step or the one before.
+
+    They meet by *block*: a cell that is wholly in reach, however many sites it has, or else a site.
+    """
+    index = SiteIndex(rows)
+    near, present = index.around_sites(radius_km), rows.select("site", "node").distinct()
+    cell, site = F.col("cell_id").alias("block"), F.col("site").cast("string").alias("block")
+
+    reach = near.cells.select("probe", cell).union(near.sites.select("probe", site))
+    seeking = present.join(reach, F.col("site") == F.col("probe"))
+    seeking = seeking.select("node", "block", "node.step").distinct()
+
+    in_cells = present.join(index.members(), "site").select("node", cell)
+    sought = in_cells.union(present.select("node", site)).distinct().toDF("other", "block")
+    sought = sought.withColumn("step", F.explode(F.array("other.step", F.col("other.step") + 1)))
+    return seeking.join(sought, ["block", "step"])
+
+
 def _tile_medians(radius_km: float) -> Callable[[pa.Table], pa.Table]:
     """The task that answers the rows with a ``count`` of 0 from the counts of the other rows."""
     least_cosine = 1 - chord_length(radius_km) ** 2 / 2

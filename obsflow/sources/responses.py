@@ -107,7 +107,7 @@ def transport_fault() -> Column:
 
 @cache
 def _parsing_steps() -> dict[str, Column]:
-    """The columns that lead from a body to its hours, each built on those before."""
+    """The columns that lead from a body to its hours, each using those before. Built only once."""
     body, payload = F.when(F.col("http_status") == HTTP_OK, F.col("body")), F.col("_payload")
     arrays = {name: payload.hourly[name] for name in HOURLY_ARRAYS}
     incomplete = any_of(values.isNull() for values in arrays.values())

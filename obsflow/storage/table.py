@@ -33,6 +33,7 @@ PublishGuard = Callable[[TableSpec], None]
 
 _MARK_PARSERS = {"bigint": int, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 _PERIOD = "period"
+_ROW_COUNT = "count(*)"
 
 # A task writes one file for each period among its rows. With more periods than this the files get
 # so small that it pays to shuffle the rows by period first.
@@ -50,7 +51,7 @@ class _Contents:
     adopted_path: str | None = None
     adopted_periods: list[Period] = field(default_factory=list)
     properties: dict[str, str] = field(default_factory=dict)
-    # Per period, where known: the greatest value of each mark column, as text.
+    # Per period, where known: its row count and the greatest value of each mark column, as text.
     marks: dict[Period, dict[str, str | None]] = field(default_factory=dict)
 
 
@@ -142,6 +143,10 @@ class Table:
             self._contents = replace(self._contents, marks=known | found)
         return max(self._known_marks(column).values(), default=None)
 
+    def known_size(self, period: Period) -> int:
+        """A period's number of rows, as :meth:`greatest` counts them on its way; otherwise 0."""
+        return int(self._contents.marks.get(period, {}).get(_ROW_COUNT, 0))
+
     def adopt(self, path: str, schema: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed.
 
@@ -240,9 +245,10 @@ class Table:
         return [(self._folder / folder).path for folder in written if folder not in listed]
 
     def _marks_per_period(self, rows: DataFrame) -> dict[Period, dict[str, str | None]]:
-        greatest = F.array(*(F.max(name).cast("string") for name in self.spec.marks))
-        found = rows.groupBy(self.spec.period_column()).agg(greatest).collect()
-        return {start.isoformat(): dict(zip(self.spec.marks, texts)) for start, texts in found}
+        marks = {name: F.max(name) for name in self.spec.marks} | {_ROW_COUNT: F.count("*")}
+        as_texts = F.array(*(mark.cast("string") for mark in marks.values()))
+        found = rows.groupBy(self.spec.period_column()).agg(as_texts).collect()
+        return {start.isoformat(): dict(zip(marks, texts)) for start, texts in found}
 
     def _known_marks(self, column: str) -> dict[Period, Mark]:
         parse = _MARK_PARSERS[self.schema[column].dataType.simpleString()]

@@ -28,7 +28,7 @@ def crowded(tables):
         *around(50.0, 8.3, 0.01, 60),
         *around(-20.0, 180.0, 0.7, 90),
         *((random.uniform(89.2, 90), random.uniform(-180, 180)) for _ in range(40)),
-        *((0.0, 0.2 * link) for link in range(40)),
+        *((0.0 * (-1) ** link, 0.2 * link) for link in range(40)),
         *((random.uniform(-90, 90), random.uniform(-180, 180)) for _ in range(40)),
     ]
     cities = [city(f"{random.random():.9f}", *position) for position in positions]

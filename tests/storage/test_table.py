@@ -138,6 +138,7 @@ def test_the_greatest_value_follows_additions_and_removals(spark, warehouse, tab
     table.write(frame(spark, COLUMNS, [(7, march(5), "new")]))
     assert warehouse.open(SPEC).periods_above("id", 3) == [FIRST_WEEK]
     assert table.greatest("id") == 7
+    assert [*map(table.known_size, (FIRST_WEEK, SECOND_WEEK, UNDATED))] == [3, 1, 0]
 
     table.write(frame(spark, COLUMNS, []), replacing=[FIRST_WEEK])
     assert warehouse.open(SPEC).greatest("id") == 3

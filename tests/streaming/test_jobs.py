@@ -78,6 +78,11 @@ def test_a_revision_lowers_a_maximum_and_a_withdrawal_removes_a_day(warehouse, d
     assert values(days, "max_temp_celsius", "hourly_readings") == [(10.0, 1)]
 
 
+def test_a_batch_without_usable_records_changes_nothing(warehouse, deliver):
+    deliver("feed_daily", feed_records=[feed_record(None)])
+    assert warehouse.read(catalog.FEED_DAILY).isEmpty()
+
+
 def test_days_at_the_ends_of_the_calendar_are_summarised_too(warehouse, deliver):
     deliver("feed_daily", feed_records=[feed_record(datetime.min), feed_record(datetime.max)])
     assert values(warehouse.read(catalog.FEED_DAILY), "observation_date") == [date.min, date.max]
