@@ -5,32 +5,40 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.operators.skew import FEW_ROWS, salted_join
 from obsflow.storage.scratch import materialise
 
+# The first passes prefer the least node, which ends stars and cliques at once. Only a random order
+# is sure to shorten long chains.
+_ORDERED_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label each ``node`` that has an edge to another with one node of its ``component``.
+    """Label each ``node`` that has an edge to another with the least node of its ``component``.
 
     ``edges`` has the columns ``node`` and ``other``, of any orderable type; direction and repeats
-    don't matter. In each pass every node takes the name of the neighbour with the least hash, which
+    don't matter. In each pass every node takes the name of its first neighbour in some order, which
     merges a steady share of all nodes. So the graph shrinks geometrically, however long its chains
-    are, and no component is ever gathered in one place.
+    are, and neither a component nor the edges of a hub are ever gathered in one place.
     """
     renamings = []
-    for seed in count():
+    for number in count():
         edges = materialise(_undirected(edges), "edges")
-        if edges.isEmpty():
+        if not (size := edges.count()):
             break
-        names = materialise(_new_names(edges, seed), "names")
-        renamings.append(names)
-        edges = _rename(_rename(edges, "node", names), "other", names)
+        names = materialise(_new_names(edges, number), "names")
+        renamings.append((names, size))
+        edges = _rename(edges, ["node", "other"], names, size)
 
     labels = edges.select("node", F.col("node").alias("name"))
-    if renamings:
-        # Working back from the last and smallest graph touches each pass's nodes only once.
-        labels = renamings.pop()
-        for names in reversed(renamings):
-            labels = _rename(names, "name", labels)
+    # Working back from the last and smallest graph touches each pass's nodes only once.
+    for number in reversed(range(len(renamings))):
+        names, size = renamings[number]
+        labels = names if number == len(renamings) - 1 else _rename(names, ["name"], labels, size)
+        if number == _ORDERED_PASSES:
+            labels = materialise(labels, "labels")
+            least = labels.groupBy("name").agg(F.min("node")).toDF("node", "name")
+            labels = _rename(labels, ["name"], least, size)
     return labels.withColumnRenamed("name", "component")
 
 
@@ -39,9 +47,10 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _new_names(edges: DataFrame, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, number: int) -> DataFrame:
     def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
+        rank = F.lit(0) if number < _ORDERED_PASSES else F.xxhash64(F.lit(number), end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("name"))
 
     offers = edges.select(
         F.explode(F.array("node", "other")).alias("node"),
@@ -50,7 +59,14 @@ def _new_names(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("offer")["name"].alias("name"))
 
 
-def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
-    lookup = names.select(F.col("node").alias(column), F.col("name").alias("_new"))
-    renamed = rows.join(lookup, column, "left").withColumn(column, F.coalesce("_new", column))
-    return renamed.select(*rows.columns)
+def _rename(rows: DataFrame, columns: list[str], names: DataFrame, edge_count: int) -> DataFrame:
+    renamed = rows
+    for column in columns:
+        lookup = names.select(F.col("node").alias(column), F.col("name").alias("_new"))
+        if edge_count <= FEW_ROWS:
+            joined = renamed.join(lookup, column, "left")
+        else:
+            counts = rows.groupBy(column).count()
+            joined = salted_join(renamed, lookup, [column], rows.columns, "left", counts)
+        renamed = joined.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
+    return renamed

@@ -1,6 +1,7 @@
 """Starting and configuring Spark. No result depends on any option here."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,18 @@ def set_defaults(spark: SparkSession, options: Mapping[str, str]) -> None:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def temporary_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Within a block, set those of the options that the session leaves unset."""
+    unset = [key for key in options if spark.conf.get(key, None) is None]
+    set_defaults(spark, options)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

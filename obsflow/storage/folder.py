@@ -51,13 +51,13 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> None:
+    def publish(self, name: str, content: bytes) -> None:
         """Make a small file appear complete or not at all. The name must be free."""
         draft = self / f"_{uuid4().hex}"
         file_system, path = draft._locate()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self / name)

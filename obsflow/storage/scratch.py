@@ -7,8 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsflow.session import temporary_defaults
 from obsflow.storage.folder import Folder
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     """A new, unused folder below the shared directory named by ``spark.checkpoint.dir``.
@@ -25,14 +28,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared) / f"obsflow-{context.applicationId}" / f"{purpose}-{uuid4().hex}"
 
 
-def materialise(frame: DataFrame, purpose: str) -> DataFrame:
+def materialise(frame: DataFrame, purpose: str, bulky: bool = False) -> DataFrame:
     """Write a frame to scratch space and read it back.
 
     This cuts the lineage, fixes the rows for every later use, and gives the planner their size.
+    For a ``bulky`` step the files are compressed harder, and its shuffle files are freed when it
+    ends, so that a job of many steps needs the disk of one.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark, purpose).path
-    frame.write.parquet(path)
+    with temporary_defaults(spark, _FREE_SHUFFLE_FILES if bulky else {}):
+        frame.write.parquet(path, compression="zstd" if bulky else None)
     return spark.read.schema(frame.schema).parquet(path)
 
 

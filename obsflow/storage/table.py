@@ -302,7 +302,7 @@ class Table:
             self._before_publish(self.spec)
         number = self.version + 1
         try:
-            self._versions.publish_text(f"{number:010d}.json", json.dumps(asdict(contents)))
+            self._versions.publish(f"{number:010d}.json", json.dumps(asdict(contents)).encode())
         except FileExistsError as error:
             message = f"{self._folder.path} was changed by another job; run this one again"
             raise ConcurrentWriteError(message) from error

@@ -8,15 +8,16 @@ def components(spark, edges):
     members = defaultdict(set)
     for row in connected_components(frame(spark, "node int, other int", edges)).collect():
         members[row.component].add(row.node)
+    assert all(label == min(nodes) for label, nodes in members.items())
     return sorted(members.values(), key=min)
 
 
 def test_chains_stars_and_pairs_are_told_apart(spark):
     chain = [(n, n + 1) for n in range(199)]
-    star = [(leaf, 1000) for leaf in range(1001, 1300)]
-    pair = [(2000, 2001), (2001, 2000), (2000, 2000)]
+    star = [(leaf, 1000) for leaf in range(1001, 4000)]
+    pair = [(5000, 5001), (5001, 5000), (5000, 5000)]
 
-    expected = [set(range(200)), set(range(1000, 1300)), {2000, 2001}]
+    expected = [set(range(200)), set(range(1000, 4000)), {5000, 5001}]
     assert components(spark, chain + star + pair) == expected
 
 
