@@ -33,7 +33,6 @@ from obsflow.llm.batches import (
 from obsflow.llm.kneser_ney import TALLIED_COUNTS, Order, Smoothing
 from obsflow.llm.text import Texts
 from obsflow.operators.layout import union_all
-from obsflow.session import shuffle_tasks
 from obsflow.storage.scratch import materialise
 
 # Stands twice before a text's first word and once after its last.
@@ -53,6 +52,8 @@ _BIGRAMS = f"{_PARTIAL_BIGRAMS}, predecessors array<int>"
 # The layout of the work is planned on one in so many documents. No result depends on it.
 _PLANNING_SHARE = 16
 _MAX_SHARDS = 1 << 18
+# Each task needs a copy of its shard, which must be small beside the questions.
+_TASK_QUESTIONS = 10_000_000
 _BATCH_BYTES = 4 * MEBIBYTE
 # Log probabilities are summed as whole multiples of this, so that their order doesn't matter.
 _LOG_UNIT = 2.0**-24
@@ -111,7 +112,7 @@ def log_probabilities(
     texts = docs.select(F.col("doc_id").cast("long"), whole_text(), in_model)
     texts = texts.where(F.isnotnull("doc_id"))
     waves = min(waves, model.sharding.shards)
-    helpers = _plan_helpers(texts, model.sharding, waves)
+    helpers = _plan_helpers(texts, model.sharding)
     totals = [F.sum(name).alias(name) for name in ("n_predictions", "log_units")]
     answered = []
     for wave in range(waves):
@@ -136,8 +137,8 @@ def _plan_shards(texts: DataFrame, shard_words: int) -> _Sharding:
     return _Sharding(shards, busy["word"].to_numpy(), busy["spread"].to_numpy())
 
 
-def _plan_helpers(texts: DataFrame, sharding: _Sharding, waves: int) -> DataFrame:
-    """The shards that are asked more than one task's share, and how many tasks answer for each."""
+def _plan_helpers(texts: DataFrame, sharding: _Sharding) -> DataFrame:
+    """The shards that get too many questions for one task, and how many tasks answer for each."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         trigrams = _trigrams(batch)
@@ -145,10 +146,8 @@ def _plan_helpers(texts: DataFrame, sharding: _Sharding, waves: int) -> DataFram
         return dict(zip(("shard", "count"), np.unique(asked, return_counts=True)))
 
     loads = map_batches(_planning_sample(texts), count, "shard int, count long", _BATCH_BYTES)
-    loads = materialise(loads.groupBy("shard").agg(F.sum("count").alias("count")), "shard-loads")
-    share = F.col("count") / loads.select(F.sum("count")).scalar()
-    helpers = F.floor(share * waves * shuffle_tasks(texts.sparkSession) / 4).cast("int")
-    return loads.select("shard", helpers.alias("helpers")).where("helpers > 1")
+    helpers = F.ceil(F.sum("count") * _PLANNING_SHARE / _TASK_QUESTIONS).alias("helpers")
+    return materialise(loads.groupBy("shard").agg(helpers).where("helpers > 1"), "helpers")
 
 
 def _planning_sample(texts: DataFrame) -> DataFrame:
