@@ -93,7 +93,7 @@ def to_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
 def to_bytes(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """Lists of these sizes as an Arrow column with the bytes of each."""
     buffers = map(pa.py_buffer, (offsets_of(sizes) * values.itemsize, values))
-    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers])
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, *buffers]).cast(pa.binary())
 
 
 def from_lists(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from obsflow.llm.arrays import run_offsets, to_lists
+from obsflow.llm.arrays import run_offsets, to_bytes
+from obsflow.llm.text import Texts
 from obsflow.session import set_defaults
 from obsflow.storage.scratch import scratch_folder
 
@@ -26,7 +27,7 @@ Columns = dict[str, np.ndarray | pa.Array]
 MEBIBYTE = 1 << 20
 # What a row counts as besides its strings.
 _ROW_BYTES = 64
-_PARCEL_VALUES = 2048
+_PARCEL_VALUES = 4096
 
 # Spark's own batch sizes suit short rows. With whole documents they take hundreds of megabytes.
 _DOCUMENT_DEFAULTS = {
@@ -136,15 +137,22 @@ def balanced(batches: Iterable[pa.RecordBatch], batch_bytes: int) -> Iterator[pa
 
 
 def parcels(name: str, addresses: np.ndarray, **values: np.ndarray) -> Columns:
-    """Rows with an address and a list of each of the values for it, in their given order.
+    """Rows with an address and the bytes of each of the values for it, in their given order.
 
-    A shuffle moves a row of a thousand numbers far more cheaply than a thousand rows.
+    Spark moves the bytes of a thousand numbers far more cheaply than a list of them, let alone a
+    thousand rows.
     """
     narrow = addresses.astype(np.min_scalar_type(addresses.max(initial=0)))
     order = np.argsort(narrow, kind="stable")
     offsets = np.union1d(run_offsets(narrow[order]), np.arange(0, len(order), _PARCEL_VALUES))
-    lists = {key: to_lists(column[order], offsets) for key, column in values.items()}
-    return {name: addresses[order[offsets[:-1]]], **lists}
+    contents = {key: to_bytes(column[order], np.diff(offsets)) for key, column in values.items()}
+    return {name: addresses[order[offsets[:-1]]], **contents}
+
+
+def unwrap(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The values in one column of :func:`parcels`, and how many each parcel holds."""
+    contents = Texts.of(column)
+    return contents.data.view(dtype), np.diff(contents.offsets) // np.dtype(dtype).itemsize
 
 
 def attach(docs: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:

@@ -36,9 +36,10 @@ from obsflow.llm.arrays import (
     ranges,
     run_offsets,
     sums,
+    to_bytes,
     to_lists,
 )
-from obsflow.llm.batches import MEBIBYTE, Columns, attach, map_groups, parcels, whole_text
+from obsflow.llm.batches import MEBIBYTE, Columns, attach, map_groups, parcels, unwrap, whole_text
 from obsflow.llm.linking import Sets, collapse_copies, link_items, overlaps, sets_of
 from obsflow.llm.text import Texts, window_hashes, within
 from obsflow.operators.skew import join_repeated_keys
@@ -48,7 +49,8 @@ from obsflow.storage.scratch import materialise
 # A block holds about this much text, and a shard as many shingles as a block.
 _BLOCK_BYTES = 6 * MEBIBYTE
 
-_COUNTS = "block int, shard int, keys array<int>, counts array<smallint>"
+# Parcels of 32-bit keys and 16-bit counts.
+_COUNTS = "block int, shard int, keys binary, counts binary"
 # ``shingles`` has the last of the ordered shingles: all but those that no other document has. The
 # prefixes are measured in that list.
 _SETS = "id long, n_shingles long, shingles array<long>, least_prefix int, prefix int"
@@ -106,15 +108,15 @@ def _with_buckets(items: DataFrame) -> DataFrame:
 def _answer(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Tell each block the totals of those of its keys in a shard that occur more than once."""
     asked = pa.concat_batches(list(slices))
-    (keys, sizes), (counts, _) = from_lists(asked["keys"]), from_lists(asked["counts"])
+    (keys, sizes), (counts, _) = unwrap(asked["keys"], np.int32), unwrap(asked["counts"], np.int16)
     key = pa.array(keys).dictionary_encode().indices.to_numpy()
-    totals = np.minimum(np.bincount(key, counts), _MAX_COUNT)[key]
-    offsets = offsets_of(sums(totals > 1, offsets_of(sizes)))
+    totals = np.minimum(np.bincount(key, counts), _MAX_COUNT).astype(np.int16)[key]
+    sizes = sums(totals > 1, offsets_of(sizes))
     yield {
         "block": asked["block"],
         "shard": asked["shard"],
-        "keys": to_lists(keys[totals > 1], offsets),
-        "counts": to_lists(totals[totals > 1], offsets),
+        "keys": to_bytes(keys[totals > 1], sizes),
+        "counts": to_bytes(totals[totals > 1], sizes),
     }
 
 
@@ -140,11 +142,10 @@ class _PrefixJoin:
         block = _one_per_id(block)
         owner, shingles = self._shingles(block)
         sizes = np.bincount(owner, minlength=len(block))
-        keys, per_shard = from_lists(totals["keys"])
-        slots = np.repeat(totals["shard"].to_numpy(), per_shard).astype(np.int64) << 32
-        slots |= keys.view(np.uint32)
+        keys, per_shard = unwrap(totals["keys"], np.uint32)
+        slots = np.repeat(totals["shard"].to_numpy(), per_shard).astype(np.int64) << 32 | keys
         by_slot = np.argsort(slots)
-        counts = from_lists(totals["counts"])[0][by_slot]
+        counts = unwrap(totals["counts"], np.int16)[0][by_slot]
         others = look_up(slots[by_slot], counts, self._slots(shingles), 1) - 1
 
         shared = np.bincount(owner[others > 0], minlength=len(block))

@@ -5,7 +5,7 @@ bigrams that start with the word, so one join of the corpus with the counts give
 frequent middle word is spread over several shards by the word before it, and each of those gets a
 copy of its bigrams.
 
-Rows carry parcels of n-grams as parallel lists. A word is a 31-bit hash of its text, with A to Z in
+Rows carry parcels of n-grams, column by column. A word is a 31-bit hash of its text, with A to Z in
 lower case; the vocabulary is open.
 """
 
@@ -20,14 +20,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.arrays import from_lists, look_up, mix, owners, paired, ranges, run_offsets, sums
+from obsflow.llm.arrays import look_up, mix, owners, paired, ranges, run_offsets, sums
 from obsflow.llm.batches import (
     MEBIBYTE,
     Columns,
+    balanced,
     map_batches,
     map_groups,
     parcels,
     runs,
+    unwrap,
     whole_text,
 )
 from obsflow.llm.kneser_ney import TALLIED_COUNTS, Order, Smoothing
@@ -40,20 +42,23 @@ _EDGE = 0
 # Stands last in a bigram that only carries the ``predecessors`` of its middle word.
 _ITSELF = 1
 
-_WORDS = "shard int, first array<int>, middle array<int>, last array<int>"
-_TRIGRAMS = f"{_WORDS}, count array<long>"
-_QUESTIONS = f"{_WORDS}, doc_id array<long>, in_model array<boolean>"
-_ANSWERS = "doc_id long, n_predictions long, log_units long"
-# A bigram's count is the number of different words before it. ``predecessors`` is the same for its
-# last word.
-_PARTIAL_BIGRAMS = "shard int, middle array<int>, last array<int>, count array<int>"
-_BIGRAMS = f"{_PARTIAL_BIGRAMS}, predecessors array<int>"
+# A bigram's ``count`` is the number of different words before it, and ``predecessors`` the same for
+# its last word. Whatever isn't listed here has 32 bits.
+_TYPES = dict.fromkeys(("count", "doc_id", "log_units"), np.int64) | {"in_model": np.bool_}
+_TRIGRAMS = "shard int, first binary, middle binary, last binary, count binary"
+_PARTIAL_BIGRAMS = "shard int, middle binary, last binary, count binary"
+_BIGRAMS = f"{_PARTIAL_BIGRAMS}, predecessors binary"
+_QUESTIONS = "shard int, first binary, middle binary, last binary, doc_id binary, in_model binary"
+_ANSWERS = "block int, doc_id binary, count binary, log_units binary"
+_TOTALS = "doc_id long, count long, log_units long"
 
 # The layout of the work is planned on one in so many documents. No result depends on it.
 _PLANNING_SHARE = 16
 _MAX_SHARDS = 1 << 18
 # Each task needs a copy of its shard, which must be small beside the questions.
 _TASK_QUESTIONS = 10_000_000
+# The answers for so many documents are summed together.
+_BLOCK_DOCS = 20_000
 _BATCH_BYTES = 4 * MEBIBYTE
 # Log probabilities are summed as whole multiples of this, so that their order doesn't matter.
 _LOG_UNIT = 2.0**-24
@@ -71,7 +76,12 @@ class _Sharding:
         return look_up(self.busy_words, self.spreads, middle, 1)
 
     def shard(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
-        return (middle + first % self.spread(middle)) % self.shards
+        # A look at the top bits spares most words the search.
+        suspect = np.zeros(1 << 16, bool)
+        suspect[self.busy_words >> 15] = True
+        shard, busy = middle % self.shards, np.flatnonzero(suspect.take(middle >> 15))
+        shard[busy] = (shard[busy] + first[busy] % self.spread(middle[busy])) % self.shards
+        return shard
 
 
 @dataclass(frozen=True)
@@ -98,7 +108,7 @@ def fit_language_model(trusted: DataFrame, shard_words: int = 500_000) -> Langua
 
 
 def log_probabilities(
-    docs: DataFrame, model: LanguageModel, in_model: Column | bool = False, waves: int = 6
+    docs: DataFrame, model: LanguageModel, in_model: Column | bool = False, waves: int = 7
 ) -> DataFrame:
     """For each ``doc_id``, ``n_predictions`` (words and one end) and their ``log_probability``.
 
@@ -113,14 +123,16 @@ def log_probabilities(
     texts = texts.where(F.isnotnull("doc_id"))
     waves = min(waves, model.sharding.shards)
     helpers = _plan_helpers(texts, model.sharding)
-    totals = [F.sum(name).alias(name) for name in ("n_predictions", "log_units")]
-    answered = []
+    blocks = ceil((texts.count() + 1) / _BLOCK_DOCS)
+    answer, answered = partial(_answer, model.smoothing, blocks), []
     for wave in range(waves):
-        answers = _join_wave(texts, model, helpers, wave, waves).groupBy("doc_id").agg(*totals)
-        answered.append(materialise(answers, "log-probabilities", bulky=True))
-    log_probability = (F.col("log_units") * _LOG_UNIT).alias("log_probability")
-    summed = union_all(answered).groupBy("doc_id").agg(*totals)
-    return summed.select("doc_id", "n_predictions", log_probability)
+        dealt = _deal_wave(texts, model, helpers, wave, waves)
+        answers = map_groups(dealt, ["shard", "helper"], answer, _ANSWERS, order=["part"])
+        totals = map_groups(answers, ["block"], _sum_answers, _TOTALS)
+        answered.append(materialise(totals, "log-probabilities", bulky=True))
+    log_probability = (F.sum("log_units") * _LOG_UNIT).alias("log_probability")
+    per_doc = union_all(answered).groupBy("doc_id")
+    return per_doc.agg(F.sum("count").alias("n_predictions"), log_probability)
 
 
 def _plan_shards(texts: DataFrame, shard_words: int) -> _Sharding:
@@ -185,7 +197,7 @@ def _sum_bigrams(sharding: _Sharding, slices: Iterator[pa.RecordBatch]) -> Itera
     """Complete the bigrams that end in a shard's words, and address them to their middle words."""
     counts = _sum_parcels(slices, ("last", "middle"))
     offsets = run_offsets(counts["last"])
-    words, predecessors = counts["last"][offsets[:-1]], np.diff(offsets)
+    words, predecessors = counts["last"][offsets[:-1]], np.diff(offsets).astype(np.int32)
     bigrams = {
         "middle": np.append(counts["middle"], words),
         "last": np.append(counts["last"], np.full_like(words, _ITSELF)),
@@ -205,10 +217,10 @@ def _smoothing(trigrams: DataFrame, bigrams: DataFrame, sharding: _Sharding) ->
         return {"cell": np.arange(4 * width), "ngrams": np.bincount(cells, minlength=4 * width)}
 
     def of_trigrams(batch: pa.RecordBatch) -> Columns:
-        return tally(3, from_lists(batch["count"])[0])
+        return tally(3, unwrap(batch["count"], np.int64)[0])
 
     def of_bigrams(batch: pa.RecordBatch) -> Columns:
-        middle, sizes = from_lists(batch["middle"])
+        middle, sizes = unwrap(batch["middle"], np.int32)
         is_original = middle % sharding.shards == np.repeat(batch["shard"], sizes)
         last, count, predecessors = _unpack([batch], ("last", "count", "predecessors")).values()
         is_word = last == _ITSELF
@@ -221,10 +233,10 @@ def _smoothing(trigrams: DataFrame, bigrams: DataFrame, sharding: _Sharding) ->
     return Smoothing({order: tallies[order] for order in (1, 2, 3)})
 
 
-def _join_wave(
+def _deal_wave(
     texts: DataFrame, model: LanguageModel, helpers: DataFrame, wave: int, waves: int
 ) -> DataFrame:
-    """Bring each shard of a wave together with the questions to it, counts first."""
+    """The counts of a wave's shards and the questions to them, with the ``helper`` for each."""
     sharding = model.sharding
 
     def ask(batch: pa.RecordBatch) -> Columns:
@@ -247,12 +259,12 @@ def _join_wave(
     tasks = F.coalesce("helpers", F.lit(1))
     one, every = F.array(F.pmod(F.hash("doc_id"), tasks)), F.sequence(F.lit(0), tasks - 1)
     helper = F.explode(F.when(F.isnull("doc_id"), every).otherwise(one))
-    dealt = rows.join(F.broadcast(helpers), "shard", "left").withColumn("helper", helper)
-    answer = partial(_answer, model.smoothing)
-    return map_groups(dealt, ["shard", "helper"], answer, _ANSWERS, order=["part"])
+    return rows.join(F.broadcast(helpers), "shard", "left").withColumn("helper", helper)
 
 
-def _answer(smoothing: Smoothing, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _answer(
+    smoothing: Smoothing, blocks: int, slices: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """Load a shard's counts, then answer its questions as they stream past."""
     counts: list[list[pa.RecordBatch]] = [[], []]
     for (part,), batches in runs(slices, ["part"]):
@@ -261,14 +273,19 @@ def _answer(smoothing: Smoothing, slices: Iterator[pa.RecordBatch]) -> Iterator[
             continue
         shard = _Shard(smoothing, *counts)
         for batch in batches:
-            questions = _unpack([batch], ("first", "middle", "last", "in_model"))
-            units = np.rint(shard.log_terms(**questions) / _LOG_UNIT)
-            coded = batch["doc_id"].flatten().dictionary_encode()
-            yield {
-                "doc_id": coded.dictionary,
-                "n_predictions": np.bincount(coded.indices),
-                "log_units": np.bincount(coded.indices, units).astype(np.int64),
-            }
+            questions = _unpack([batch], ("first", "middle", "last", "in_model", "doc_id"))
+            doc_ids = questions.pop("doc_id")
+            # Lookups are several times faster in the order of the counts.
+            order = np.argsort(paired(questions["middle"], questions["first"]))
+            terms = shard.log_terms(**{name: column[order] for name, column in questions.items()})
+            units, offsets = np.empty(len(order), np.int64), run_offsets(doc_ids)
+            units[order], doc_ids = np.rint(terms / _LOG_UNIT), doc_ids[offsets[:-1]]
+            totals = {"count": np.diff(offsets), "log_units": sums(units, offsets)}
+            yield parcels("block", mix(doc_ids.view(np.uint64)) % blocks, doc_id=doc_ids, **totals)
+
+
+def _sum_answers(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    yield _sum_parcels(slices, ["doc_id"], ("count", "log_units"))
 
 
 class _Shard:
@@ -311,36 +328,37 @@ class _Shard:
         return np.log(probability * swap)
 
 
-def _unpack(batches: Sequence[pa.RecordBatch], names: Sequence[str]) -> dict[str, np.ndarray]:
+def _unpack(batches: Sequence[pa.RecordBatch], names: Iterable[str]) -> dict[str, np.ndarray]:
     """The contents of parcels, end to end."""
-    nothing = np.empty(0, np.int32)
-    return {
-        name: np.concatenate([nothing, *(from_lists(batch[name])[0] for batch in batches)])
-        for name in names
-    }
+    columns = {n: pa.chunked_array([batch[n] for batch in batches], pa.binary()) for n in names}
+    return {name: unwrap(column, _TYPES.get(name, np.int32))[0] for name, column in columns.items()}
 
 
-def _sorted(ngrams: dict[str, np.ndarray], keys: Sequence[str]) -> dict[str, np.ndarray]:
-    """The n-grams in the order of two or three of their words."""
-    rank = paired(ngrams[keys[0]], ngrams[keys[1]])
-    for key in keys[2:]:
-        rank = paired(np.unique(rank, return_inverse=True)[1], ngrams[key])
+def _sorted(entries: dict[str, np.ndarray], keys: Sequence[str]) -> dict[str, np.ndarray]:
+    """The entries in the order of any one key, or of several that are words."""
+    rank = entries[keys[0]]
+    for number, key in enumerate(keys[1:]):
+        rank = paired(np.unique(rank, return_inverse=True)[1] if number else rank, entries[key])
     order = np.argsort(rank)
-    return {name: column[order] for name, column in ngrams.items()}
+    return {name: column[order] for name, column in entries.items()}
 
 
-def _summed(ngrams: dict[str, np.ndarray], keys: Sequence[str]) -> dict[str, np.ndarray]:
-    """Each n-gram once, in order, with its total ``count``."""
-    ngrams = _sorted(ngrams, keys)
-    offsets = run_offsets(*(ngrams[key] for key in keys))
-    words = {key: ngrams[key][offsets[:-1]] for key in keys}
-    return words | {"count": sums(ngrams["count"], offsets)}
+def _summed(entries: dict[str, np.ndarray], keys: Sequence[str]) -> dict[str, np.ndarray]:
+    """Each key once, in order, with the totals of the other columns."""
+    entries = _sorted(entries, keys)
+    offsets = run_offsets(*(entries[key] for key in keys))
+    return {
+        name: column[offsets[:-1]] if name in keys else sums(column, offsets)
+        for name, column in entries.items()
+    }
 
 
-def _sum_parcels(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> dict[str, np.ndarray]:
-    """:func:`_summed` over a stream of parcels, holding little more than the distinct n-grams."""
-    totals = _unpack([], (*keys, "count"))
-    for batch in batches:
+def _sum_parcels(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], values: Sequence[str] = ("count",)
+) -> dict[str, np.ndarray]:
+    """:func:`_summed` over a stream of parcels, holding little more than the distinct keys."""
+    totals = _unpack([], (*keys, *values))
+    for batch in balanced(batches, 4 * _BATCH_BYTES):
         more = _unpack([batch], totals)
         totals = _summed({name: np.append(totals[name], more[name]) for name in totals}, keys)
     return totals

@@ -62,7 +62,8 @@ def model(spark):
     return fit_language_model(cluttered(documents(spark, TRUSTED), "shard"), shard_words=1000)
 
 
-def test_sharded_counts_give_the_textbook_probabilities(spark, model):
+def test_sharded_counts_give_the_textbook_probabilities(spark, model, monkeypatch):
+    monkeypatch.setattr("obsflow.llm.language_model._TASK_QUESTIONS", 100)
     textbook = TextbookModel(TRUSTED)
     texts = [*ODD_TEXTS, TRUSTED[0].upper(), *map(fluent, range(500, 520)), fluent(9, 20_000)]
     rows = in_order(log_probabilities(documents(spark, texts), model, waves=2))
