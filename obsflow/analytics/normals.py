@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.catalog import CITY, CITY_DAY
 from obsflow.functions.columns import all_of
-from obsflow.functions.exact import from_units, to_units, wide
+from obsflow.functions.exact import from_units, to_units
 from obsflow.functions.timestamps import day_number
 from obsflow.operators.clipping import clipped_statistics
 from obsflow.operators.smoothing import with_exponential_mean
@@ -33,21 +33,23 @@ def smoothed_temperature(daily: DataFrame, decay: float = 0.8) -> DataFrame:
 def temperature_trend(daily: DataFrame, min_days: int = 3) -> DataFrame:
     """The least-squares line through each city's daily mean temperatures.
 
-    The sums are whole numbers, so a flat series has a slope of exactly zero in any row order.
+    The sums are whole numbers, measured from the city's first day and its lowest mean. So a flat
+    series has a slope of exactly zero in any row order.
     """
-    x, y = day_number("observation_date").cast("long"), to_units("avg_temp_celsius")
-    terms = {"x": x, "y": y, "xx": x * x, "xy": x * y, "yy": wide(y) * y}
-    sums = daily.groupBy(*CITY).agg(
+    day, units = day_number("observation_date").cast("double"), to_units("avg_temp_celsius")
+    city = Window.partitionBy(*CITY)
+    lowest = F.min(units).over(city)
+    points = daily.withColumns({"x": day - F.min(day).over(city), "y": units - lowest})
+    terms = {name: F.expr("*".join(name)) for name in ("x", "y", "xx", "xy", "yy")}
+    sums = points.groupBy(*CITY).agg(
         F.count("*").alias("days_used"),
-        F.min(x).alias("first_day"),
-        *(wide(F.sum(term)).alias(name) for name, term in terms.items()),
+        F.min(units).alias("lowest"),
+        *(F.sum(term).alias(name) for name, term in terms.items()),
     )
     n = F.col("days_used")
-    xx, xy, yy = (
-        (F.col(a + b) * n - F.col(a) * F.col(b)).cast("double") for a, b in ("xx", "xy", "yy")
-    )
+    xx, xy, yy = (F.col(a + b) * n - F.col(a) * F.col(b) for a, b in ("xx", "xy", "yy"))
     slope = xy / xx
-    start = (F.col("y") - slope * (F.col("x") - n * F.col("first_day"))) / n
+    start = F.col("lowest") + (F.col("y") - slope * F.col("x")) / n
     return sums.where(n >= min_days).select(
         *CITY,
         n,

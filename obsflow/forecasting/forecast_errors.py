@@ -14,8 +14,6 @@ from obsflow.sources.responses import RESPONSE_ORDER
 from obsflow.sources.schemas import READING_KEY
 from obsflow.storage.scratch import materialise
 
-# Errors beyond this come from faulty readings, not from bias, and count as this much.
-_LARGEST_BIAS_CELSIUS = 6.0
 # A city's bias starts out as if it had had this many forecasts with the bias of all cities.
 _PRIOR_FORECASTS = 0.5
 
@@ -54,23 +52,20 @@ def error_by_lead(readings: DataFrame) -> DataFrame:
 
 
 def correct_forecasts(records: DataFrame, learn_before: datetime) -> DataFrame:
-    """The feed's forecasts from the cut-off on, less each city's mean error before it.
+    """The feed's forecasts from the cut-off on, less each city's median error before it.
 
-    A city with few past forecasts, or none, is corrected mostly by the mean error of all cities.
+    A city with few past forecasts, or none, is corrected mostly by the bias of all cities.
     """
     columns = [*READING_KEY, *RECORD_ORDER, "temperature_celsius"]
     usable = records.select(*columns).dropna()
     is_early = F.col("received_at") < instant(learn_before)
 
     error = F.col("forecast_celsius") - F.col("actual_celsius")
-    held = F.least(F.greatest(error, F.lit(-_LARGEST_BIAS_CELSIUS)), F.lit(_LARGEST_BIAS_CELSIUS))
-    past_errors = materialise(
-        _forecasts_with_outcomes(usable.where(is_early))
-        .where(error.isNotNull())
-        .groupBy(*CITY)
-        .agg(F.sum(to_units(held)).alias("error_units"), F.count("*").alias("forecasts")),
-        "bias",
-    )
+    errors = _forecasts_with_outcomes(usable.where(is_early)).where(error.isNotNull())
+    # A median is proof against faulty readings. Tasks merge their counts of each distinct error.
+    typical_total = F.rint(F.median(to_units(error)) * F.count("*")).alias("error_units")
+    past_errors = errors.groupBy(*CITY).agg(typical_total, F.count("*").alias("forecasts"))
+    past_errors = materialise(past_errors, "bias")
     overall = past_errors.agg(F.sum("error_units") / F.sum("forecasts")).first()[0] or 0.0
     bias = from_units(F.zeroifnull("error_units") + overall * _PRIOR_FORECASTS) / (
         F.zeroifnull("forecasts") + _PRIOR_FORECASTS

@@ -1,26 +1,28 @@
 """Exact decimal arithmetic on figures that are stored as doubles.
 
 Adding doubles gives results that depend on partition order and fall on the wrong side of ties
-such as 0.6 / 24 = 0.025. Figures are therefore turned into whole *units* of 0.0001, added as
-64-bit integers, and rounded once, to two places with halves away from zero. Integers also keep
-the per-row work off Spark's much slower decimal path.
+such as 0.6 / 24 = 0.025. Figures are therefore turned into whole *units* of 0.0001, added, and
+rounded once, to two places with halves away from zero. Units are held as doubles, which add whole
+numbers exactly, can't overflow as integers do, and avoid Spark's much slower decimal path.
 
-This is exact for figures of up to four places and a magnitude below 1e11. Cast anything finer or
-larger to a decimal column first; ``operators.summaries`` handles both.
+This is exact for figures of up to four places while their sum stays below 4e11; cast finer ones to
+a decimal column first. A faulty reading may be of any size, so outsized figures are summed apart,
+to a double's precision, and never swallow the ordinary ones.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import ColumnOrName, as_column
 
 UNITS_PER_ONE = 10_000
 _UNITS_PER_HUNDREDTH = UNITS_PER_ONE // 100
+_OUTSIZED = 1e11
 
 
 def to_units(figure: ColumnOrName) -> Column:
     """A figure as a whole number of units."""
-    return F.rint(as_column(figure) * UNITS_PER_ONE).cast("long")
+    return F.rint(as_column(figure) * UNITS_PER_ONE) + 0.0
 
 
 def from_units(units: ColumnOrName) -> Column:
@@ -36,24 +38,36 @@ def divide_half_away(dividend: Column, divisor: Column) -> Column:
 
 def round_units(units: ColumnOrName, divided_by: Column | int = 1) -> Column:
     """The figure ``units / divided_by``, rounded to two places."""
-    return divide_half_away(as_column(units), F.lit(divided_by) * _UNITS_PER_HUNDREDTH) / 100
+    units, step = as_column(units), F.lit(divided_by) * _UNITS_PER_HUNDREDTH
+    # A quarter of a unit tips a tie away from zero, and changes nothing else.
+    return F.rint((units + F.signum(units) / 4) / step) / 100 + 0.0
 
 
-def exact_mean(figure: ColumnOrName) -> Column:
-    """Aggregate: the mean of the non-null figures, rounded to two places."""
-    return round_units(F.sum(to_units(figure)), F.count(figure))
+def round_figure(figure: Column) -> Column:
+    """A figure of any size, rounded to two places."""
+    ordinary = F.when(F.abs(figure) < _OUTSIZED, round_units(to_units(figure)))
+    return ordinary.otherwise(F.round(figure, 2))
+
+
+def exact_sum(
+    figure: ColumnOrName, divided_by: Column | int = 1, window: WindowSpec | None = None
+) -> Column:
+    """Aggregate or window function: the sum of the non-null figures, rounded to two places."""
+    figure = as_column(figure)
+    is_outsized = F.abs(figure) >= _OUTSIZED
+    ordinary, outsized = (
+        F.sum(part) if window is None else F.sum(part).over(window)
+        for part in (F.when(~is_outsized, to_units(figure)), F.when(is_outsized, figure))
+    )
+    both = F.round((outsized + from_units(F.zeroifnull(ordinary))) / divided_by, 2)
+    return F.coalesce(both, round_units(ordinary, divided_by))
 
 
-def exact_sum(figure: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null figures, rounded to two places."""
-    return round_units(F.sum(to_units(figure)))
+def exact_mean(figure: ColumnOrName) -> Column:
+    """Aggregate: the mean of the non-null figures, rounded to two places."""
+    return exact_sum(figure, F.count(figure))
 
 
 def exact_difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
     """The difference of two figures, free of binary noise and so safe to compare with a limit."""
     return from_units(to_units(minuend) - to_units(subtrahend))
-
-
-def wide(whole_number: ColumnOrName) -> Column:
-    """A whole number with 38 digits of room, for squares and products that overflow 64 bits."""
-    return as_column(whole_number).cast("decimal(38,0)")

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.exact import from_units, round_units, to_units
 
-_FIGURES = "kept long, removed long, rounds int, total long, stddev double, min long, max long"
+_FIGURES = (
+    "kept long, removed long, rounds int, total double, stddev double, min double, max double"
+)
 
 
 def clipped_statistics(
@@ -25,12 +27,13 @@ def clipped_statistics(
     """
 
     def clip(histogram: pa.Table) -> pa.Table:
-        values, counts = histogram["units"].to_numpy(), histogram["count"].to_numpy()
+        # Whole numbers of any size, so that a value exactly on the limit stays.
+        values = np.array([*map(int, np.nan_to_num(histogram["units"].to_pylist()))], object)
+        counts = histogram["count"].to_numpy().astype(object)
         everything = int(counts.sum())
         for passes in count():
-            # Whole numbers of any size, so that a value exactly on the limit stays.
             n, total = int(counts.sum()), int(values @ counts)
-            spread = n * (values.astype(object) @ (values * counts).astype(object)) - total**2
+            spread = n * (values @ (values * counts)) - total**2
             reach = math.isqrt(deviations**2 * spread)
             inside = (-((reach - total) // n) <= values) & (values <= (total + reach) // n)
             if inside.all():
@@ -40,10 +43,10 @@ def clipped_statistics(
             "kept": n,
             "removed": everything - n,
             "rounds": np.int32(passes),
-            "total": total,
+            "total": float(total),
             "stddev": math.sqrt(spread) / n,
-            "min": values.min(),
-            "max": values.max(),
+            "min": float(values.min()),
+            "max": float(values.max()),
         }
         key = {name: histogram[name][:1] for name in entity}
         return pa.table(key | {name: np.array([figure]) for name, figure in figures.items()})

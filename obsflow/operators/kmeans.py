@@ -16,23 +16,20 @@ _SAME_POINT = 1e-18
 
 
 def fit_kmeans(
-    points: DataFrame,
-    features: Sequence[str],
-    first_group: str,
-    settled_share: float = 0.99,
-    max_iterations: int = 100,
+    points: DataFrame, features: Sequence[str], first_group: str, settled_share: float = 0.99
 ) -> Column:
     """The expression that gives a point's cluster, numbered like the groups in ``first_group``.
 
     Iteration ends when ``settled_share`` of the points are nearest to the mean of their own
-    cluster. Each iteration is one aggregation of ``points`` down to a row per cluster.
+    cluster. Each iteration is one aggregation of ``points`` down to a row per cluster, and lowers
+    the sum of the squared distances, so the end is always reached.
     """
     mean = F.array(*map(F.avg, features)).alias("mean")
     centres = dict(points.groupBy(first_group).agg(mean).collect())
     if not centres:
         return F.col(first_group)
     previous = F.lit(None)
-    for _ in range(max_iterations):
+    while True:
         nearest = _nearest(features, centres)
         assigned = points.withColumns({"_nearest": nearest, "_previous": previous})
         clusters = (
@@ -54,7 +51,6 @@ def fit_kmeans(
         for emptied, outlier in zip(sorted(centres.keys() - moved.keys()), outliers):
             moved[emptied], previous = outlier[1:], F.lit(None)
         centres = centres | moved
-    return _nearest(features, centres).cluster
 
 
 def _nearest(features: Sequence[str], centres: _Centres) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from obsflow.functions.exact import divide_half_away, round_units, to_units
+from obsflow.functions.exact import divide_half_away, exact_sum, round_figure
 from obsflow.functions.timestamps import date_of
 
 
@@ -23,27 +23,28 @@ class _Arithmetic:
     def scoped(self, aggregate: Column) -> Column:
         return aggregate if self._window is None else aggregate.over(self._window)
 
-    def exact(self, value: Column) -> Column:
-        return to_units(value)
+    def rounded(self, value: Column) -> Column:
+        return round_figure(value)
 
-    def rounded(self, exact: Column) -> Column:
-        return round_units(exact)
+    def total(self, column: str) -> Column:
+        return exact_sum(column, window=self._window)
 
-    def quotient(self, exact: Column, count: Column) -> Column:
-        return round_units(exact, count)
+    def mean(self, column: str) -> Column:
+        return exact_sum(column, self.scoped(F.count(column)), self._window)
 
 
 class _DecimalArithmetic(_Arithmetic):
     """The same on a column of decimals, whose results stay decimals."""
 
-    def exact(self, value: Column) -> Column:
-        return value
+    def rounded(self, value: Column) -> Column:
+        return F.round(value, 2)
 
-    def rounded(self, exact: Column) -> Column:
-        return F.round(exact, 2)
+    def total(self, column: str) -> Column:
+        return self.rounded(self.scoped(F.sum(column)))
 
-    def quotient(self, exact: Column, count: Column) -> Column:
-        return divide_half_away(exact * 100, count) * Decimal("0.01")
+    def mean(self, column: str) -> Column:
+        total, count = self.scoped(F.sum(column)), self.scoped(F.count(column))
+        return divide_half_away(total * 100, count) * Decimal("0.01")
 
 
 @dataclass(frozen=True)
@@ -61,29 +62,28 @@ class Mean(Figure):
     """The mean of the non-null values."""
 
     def expression(self, arithmetic: _Arithmetic) -> Column:
-        total = arithmetic.scoped(F.sum(arithmetic.exact(F.col(self.column))))
-        return arithmetic.quotient(total, arithmetic.scoped(F.count(self.column)))
+        return arithmetic.mean(self.column)
 
 
 class Total(Figure):
     """The sum of the values."""
 
     def expression(self, arithmetic: _Arithmetic) -> Column:
-        return arithmetic.rounded(arithmetic.scoped(F.sum(arithmetic.exact(F.col(self.column)))))
+        return arithmetic.total(self.column)
 
 
 class Highest(Figure):
     """The greatest value."""
 
     def expression(self, arithmetic: _Arithmetic) -> Column:
-        return arithmetic.rounded(arithmetic.exact(arithmetic.scoped(F.max(self.column))))
+        return arithmetic.rounded(arithmetic.scoped(F.max(self.column)))
 
 
 class Lowest(Figure):
     """The least value."""
 
     def expression(self, arithmetic: _Arithmetic) -> Column:
-        return arithmetic.rounded(arithmetic.exact(arithmetic.scoped(F.min(self.column))))
+        return arithmetic.rounded(arithmetic.scoped(F.min(self.column)))
 
 
 @dataclass(frozen=True)
@@ -93,8 +93,7 @@ class Span(Figure):
     down_to: str
 
     def expression(self, arithmetic: _Arithmetic) -> Column:
-        top = arithmetic.exact(arithmetic.scoped(F.max(self.column)))
-        bottom = arithmetic.exact(arithmetic.scoped(F.min(self.down_to)))
+        top, bottom = map(arithmetic.scoped, (F.max(self.column), F.min(self.down_to)))
         return arithmetic.rounded(top - bottom)
 
 

@@ -17,6 +17,9 @@ from tests.support.rows import frame
         ([0.0099] + [0.0], 0.0),
         ([3.0, None], 3.0),
         ([None], None),
+        ([1e20, 0.0], 5e19),
+        ([1e20, 3.0, -1e20], 1.0),
+        ([1e307], 1e307),
     ],
 )
 def test_means_round_once_with_halves_away_from_zero(spark, figures, mean):
