@@ -17,15 +17,18 @@ def parse_json_object(text: Column, schema: str) -> Column:
     """The text as ``schema``; null unless it is exactly one JSON object that fits.
 
     On its own ``from_json`` overlooks whatever follows the first value and keeps partial results.
-    Wrapping the text in an array, ahead of a closing null, brings both to light.
+    Wrapping the text in an array, ahead of a closing null, brings both to light. The wrapper ends
+    with the text's own hash, which a text that closes the wrapper itself can't supply.
     """
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"items array<{schema}>, unparsed string", _STRICT_JSON)
+    seal = F.xxhash64(text)
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"seal":'), seal, F.lit("}"))
+    layout = f"items array<{schema}>, seal long, unparsed string"
+    parsed = F.from_json(wrapped, layout, _STRICT_JSON)
 
     def only_item(result: Column) -> Column:
         items = result["items"]
         whole = result.unparsed.isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
-        return F.when(whole, F.get(items, 0))
+        return F.when(whole & (result.seal == seal), F.get(items, 0))
 
     return F.transform(F.array(parsed), only_item)[0]
 

@@ -3,6 +3,7 @@
 A response either yields all its readings or none, with a reason. No body can fail the job.
 """
 
+import math
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.columns import any_of, computed_once
 from obsflow.functions.text import parse_json_object
+from obsflow.operators.skew import salted_join
 from obsflow.sources.schemas import COORDINATES, MAX_NAME_LENGTH
 
 # Of two deliveries of one reading, the one that is greater in these columns is the newer.
@@ -50,8 +52,8 @@ def parse_distinct_responses(responses: DataFrame) -> DataFrame:
 def screen_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
     """Each response once, parsed, with its city's listed coordinates.
 
-    ``reason`` is null if the response can be loaded. The city list grows, so the join is left to
-    Spark, which broadcasts it while it is small and otherwise splits a busy city over tasks.
+    ``reason`` is null if the response can be loaded, and only the others keep their ``body``. The
+    cities are looked up by bare ids, so bodies are shuffled once, by response and never by city.
     """
     listed = cities.select("city_name", *COORDINATES, F.lit(True).alias("_listed"))
     unplaced = F.isnull("latitude") | F.isnull("longitude")
@@ -60,9 +62,11 @@ def screen_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
         F.when(F.isnull("_listed"), "unlisted_city"),
         F.when(unplaced | (F.length("city_name") > MAX_NAME_LENGTH), "bad_city"),
     )
-    # Joined first, so that parsing and all that follows is spread by response and not by city.
-    parsed = parse_distinct_responses(responses.join(listed, "city_name", "left"))
-    return parsed.select(*responses.columns, *COORDINATES, reason.alias("reason"), "hours")
+    asked = responses.select("response_id", "city_name")
+    places = salted_join(asked, listed, ["city_name"], ["response_id"], "left").drop("city_name")
+    parsed = parse_distinct_responses(responses.join(places, "response_id"))
+    screened = parsed.select(*responses.columns, *COORDINATES, reason.alias("reason"), "hours")
+    return screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
 
 def explode_readings(parsed: DataFrame, *carried: str) -> DataFrame:
@@ -112,6 +116,9 @@ def _parsing_steps() -> dict[str, Column]:
     arrays = {name: payload.hourly[name] for name in HOURLY_ARRAYS}
     incomplete = any_of(values.isNull() for values in arrays.values())
     untimed = F.exists("_hours", lambda hour: hour.time.isNull() & hour.temperature_2m.isNotNull())
+    # A number such as 1e999 is valid JSON, but no double holds it.
+    numbers = [values for name, values in arrays.items() if name != "time"]
+    infinite = any_of(F.arrays_overlap(values, F.lit([math.inf, -math.inf])) for values in numbers)
     return {
         "_payload": parse_json_object(body, BODY_SCHEMA),
         # The few bodies that don't yield all six arrays are read again, untyped, to find out why.
@@ -120,6 +127,7 @@ def _parsing_steps() -> dict[str, Column]:
         "reason": F.coalesce(
             transport_fault(),
             F.when(incomplete, _body_fault(F.col("_fields"), payload)),
+            F.when(infinite, "bad_shape"),
             F.when(untimed, "bad_time"),
         ),
     }

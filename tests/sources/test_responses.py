@@ -43,6 +43,8 @@ BODIES = {
     "top-level array": (f"[{three_hours()}]", "malformed_json"),
     "top-level null": ("null", "malformed_json"),
     "trailing text": (three_hours() + " oops", "malformed_json"),
+    "closed by itself": (three_hours() + ",null]} <html>", "malformed_json"),
+    "infinite number": (body(march(20), [7.25]).replace("7.25", "1e999"), "bad_shape"),
     "two objects": (f"{three_hours()},{three_hours()}", "malformed_json"),
     "single quotes": (three_hours().replace('"', "'"), "malformed_json"),
     "bare NaN": (three_hours(precipitation=[float("nan")] * 3), "malformed_json"),

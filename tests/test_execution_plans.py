@@ -13,6 +13,8 @@ from obsflow.ingestion.intake import feed_deliveries
 from obsflow.ingestion.loader import upsert_readings
 from obsflow.plans.models import daily_from_raw, extreme_days_model, staging_model
 from obsflow.sandbox import sandbox
+from obsflow.sources.inputs import Inputs
+from obsflow.sources.responses import screen_responses
 
 
 @pytest.fixture
@@ -65,3 +67,13 @@ def test_a_sound_body_is_parsed_once(plan, sample):
 def test_lookups_meet_only_the_versions_of_their_own_day(plan, sample):
     text = plan(sample.run(history.stats_as_of_lookups))
     assert re.search(r"Left keys \[2\]: \[city_name#\d+, cast\(as_of#\d+ as date\)\]", text)
+
+
+def test_bodies_are_shuffled_once_and_never_by_city(plan, spark, sample):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    inputs = Inputs(unaided, sample.inputs.data_dir)
+    text = plan(screen_responses(inputs.responses, inputs.cities))
+
+    with_bodies = re.findall(r"Exchange\nInput .*body#.*\n.*", text)
+    assert shuffle_keys("\n".join(with_bodies)) == ["response_id"]
