@@ -1,7 +1,7 @@
 """Relating rows to the others within a radius of their ``site``, also where sites crowd."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.geo import AXES, chord_length, unit_vector
 from obsflow.operators.components import connected_components
-from obsflow.operators.proximity import SiteIndex
+from obsflow.operators.proximity import SiteIndex, Surroundings
+from obsflow.operators.skew import salted_join
 from obsflow.storage.scratch import materialise
 
 # Up to this many sites that lie together share the work of finding their medians.
 _TILE_SITES = 512
+# The most sites that a task looks at one by one.
+_RIM_SITES = 16_384
 # How many distances a task holds at a time.
 _MATRIX_CELLS = 1 << 21
 
@@ -23,14 +26,22 @@ def with_clusters(rows: DataFrame, radius_km: float, step: Column | None = None)
     """Add a ``cluster`` label that is shared by the rows that chains of links join.
 
     Two rows are linked if their sites are at most ``radius_km`` apart and their ``step``, a whole
-    number such as the day, differs by at most one.
+    number such as the day, differs by at most one. Neighbouring cubes are settled by their boxes
+    and outermost sites. Single sites are searched only in cubes that this leaves open and apart.
     """
     # All rows of one step in one cube this small are linked anyway, so they form a single node.
     width = chord_length(radius_km) / math.sqrt(3)
     cube = (F.floor(value / width).alias(axis) for axis, value in unit_vector("site").items())
     node = F.struct(*cube, (F.lit(0) if step is None else step).alias("step"))
     rows = materialise(rows.withColumn("node", node), "nodes")
-    labelled = rows.join(connected_components(_links(rows, radius_km)), "node", "left")
+    pairs = materialise(_neighbouring_nodes(rows, radius_km), "node-pairs")
+    groups = materialise(connected_components(pairs.where("linked")), "groups")
+    open_rows = rows.join(_open_nodes(pairs.where("NOT linked"), groups), "node", "left_semi")
+    open_rows = materialise(open_rows, "open-nodes")
+    if not open_rows.isEmpty():
+        links = _links(open_rows, radius_km).select("node", "other")
+        groups = connected_components(links.union(groups))
+    labelled = salted_join(rows, groups, ["node"], rows.columns, "left")
     return labelled.withColumn("cluster", F.coalesce("component", "node")).drop("component", "node")
 
 
@@ -43,8 +54,8 @@ def with_neighbour_median(rows: DataFrame, step: str, value: str, radius_km: flo
     """
     rows = materialise(rows, "values")
     values = rows.select("site", F.col(step).alias("step"), F.col(value).alias("value"))
-    index = SiteIndex(values, _TILE_SITES)
-    near, members = index.around_leaves(radius_km), index.members()
+    index, near = _tiles(values, radius_km)
+    members = index.members()
 
     per_site, added_up = values.groupBy(*values.columns).count(), F.sum("count").alias("count")
     in_reach_of_all = (
@@ -72,6 +83,53 @@ def with_neighbour_median(rows: DataFrame, step: str, value: str, radius_km: flo
     return rows.join(found, ["site", step, value])
 
 
+def _tiles(rows: DataFrame, radius_km: float) -> tuple[SiteIndex, Surroundings]:
+    """The largest tiles whose rims all fit in a task. A tile of one site has no rim at all."""
+    tile_sites = _TILE_SITES
+    while True:
+        index = SiteIndex(rows, tile_sites)
+        near = index.around_leaves(radius_km)
+        crowded = near.sites.groupBy("probe").count().where(F.col("count") > _RIM_SITES)
+        if tile_sites == 1 or crowded.isEmpty():
+            return index, near
+        tile_sites = max(tile_sites // 8, 1)
+
+
+def _neighbouring_nodes(rows: DataFrame, radius_km: float) -> DataFrame:
+    """Each ``node`` and ``other`` whose boxes are in reach, and whether they are surely ``linked``.
+
+    Such cubes are at most two apart, so a node meets a bounded number of others.
+    """
+    point = unit_vector("site")
+    at = F.struct(*(point[axis].alias(axis) for axis in AXES))
+    ends = [pick(F.struct(point[axis], at.alias("at"))) for pick in (F.min, F.max) for axis in AXES]
+    nodes = rows.groupBy("node").agg(F.array(*(end["at"] for end in ends)).alias("ends"))
+    block = {axis: F.shiftright(F.col("node")[axis], 1) for axis in AXES}
+    seeking = nodes.withColumns(block).withColumn("step", F.col("node.step"))
+    sought = seeking.withColumn("step", F.explode(F.array("step", F.col("step") + 1)))
+    for axis in AXES:
+        sought = sought.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
+    sought = sought.withColumnsRenamed({"node": "other", "ends": "others"})
+
+    def in_reach(differences: Iterable[str]) -> str:
+        squares = " + ".join(f"pow({difference}, 2)" for difference in differences)
+        return f"sqrt({squares}) <= {chord_length(radius_km)!r}D"
+
+    gap = "greatest(0, ends[{0}].{2} - others[{1}].{2}, others[{0}].{2} - ends[{1}].{2})"
+    boxes = in_reach(gap.format(n, n + len(AXES), axis) for n, axis in enumerate(AXES))
+    sites = in_reach(f"one.{axis} - two.{axis}" for axis in AXES)
+    linked = F.expr(f"exists(ends, one -> exists(others, two -> {sites}))").alias("linked")
+    return seeking.join(sought, [*AXES, "step"]).where(boxes).select("node", "other", linked)
+
+
+def _open_nodes(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The nodes of those pairs that aren't known to be in one group."""
+    for end in ("node", "other"):
+        pairs = pairs.join(groups.toDF(end, f"{end}_group"), end, "left")
+    apart = pairs.where("coalesce(node_group, node) != coalesce(other_group, other)")
+    return apart.select(F.explode(F.array("node", "other")).alias("node"))
+
+
 def _links(rows: DataFrame, radius_km: float) -> DataFrame:
     """Each ``node`` with every ``other`` in reach that is of the same step or the one before.
 

@@ -70,7 +70,8 @@ def fill_from_neighbours(daily: DataFrame, stand_ins: DataFrame) -> DataFrame:
     """Estimate the mean temperature of the dates that are missing between a city's first and last.
 
     ``stand_ins`` gives each city a few rows with a ``neighbour_name``. Each neighbour offers its
-    own mean of the date, shifted by how much warmer the city is on the days that both have.
+    own mean of the date, shifted by how much warmer the city is on the days that both have. A date
+    for which none has an offer gets 0 ``neighbours`` and no estimate.
     """
     means = materialise(daily.select(*CITY_DAY, F.col("avg_temp_celsius").alias("own")), "means")
     theirs = means.toDF("neighbour_name", "observation_date", "theirs")
@@ -89,10 +90,10 @@ def fill_from_neighbours(daily: DataFrame, stand_ins: DataFrame) -> DataFrame:
     )
     offer = F.col("theirs") + F.col("offset")
     return (
-        missing.join(offsets, list(CITY))
-        .join(theirs, ["neighbour_name", "observation_date"])
+        missing.join(offsets, list(CITY), "left")
+        .join(theirs, ["neighbour_name", "observation_date"], "left")
         .groupBy(*CITY_DAY)
-        .agg(F.count("*").alias("neighbours"), exact_mean(offer).alias("estimated_celsius"))
+        .agg(F.count(offer).alias("neighbours"), exact_mean(offer).alias("estimated_celsius"))
     )
 
 

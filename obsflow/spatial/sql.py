@@ -42,11 +42,14 @@ WITH daily AS ({DAILY_AGGREGATES}), offers AS (
     FROM ({NEAREST_REPORTING_CITIES}) s JOIN daily n ON n.city_name = s.neighbour_name
     LEFT JOIN daily d ON d.city_name = s.city_name AND d.observation_date = n.observation_date
     WINDOW pair AS (PARTITION BY s.city_name, s.neighbour_name)
+), tracked AS (
+    SELECT city_name, unnest(generate_series(
+        tracking_start_date, tracking_end_date, INTERVAL 1 DAY))::DATE AS observation_date
+    FROM ({CITY_STATS})
 )
-SELECT city_name, observation_date, count(*) AS neighbours, {mean("offer")} AS estimated_celsius
-FROM offers JOIN ({CITY_STATS}) USING (city_name)
-WHERE own IS NULL AND offer IS NOT NULL
-  AND observation_date BETWEEN tracking_start_date AND tracking_end_date
+SELECT city_name, observation_date, count(offer) AS neighbours, {mean("offer")} AS estimated_celsius
+FROM tracked ANTI JOIN daily USING (city_name, observation_date)
+LEFT JOIN offers USING (city_name, observation_date)
 GROUP BY ALL
 """
 

@@ -67,7 +67,27 @@ def test_withheld_days_are_estimated_better_than_by_the_day_before(sample):
     assert estimated < (days.day_before - days.avg_temp_celsius).abs().mean()
 
 
-def test_medians_do_not_depend_on_how_sites_are_tiled(crowded, monkeypatch):
+@pytest.mark.parametrize("rim_sites", [1000, 2])
+def test_medians_do_not_depend_on_how_sites_are_tiled(crowded, monkeypatch, rim_sites):
     monkeypatch.setattr(vicinity, "_TILE_SITES", 8)
+    monkeypatch.setattr(vicinity, "_RIM_SITES", rim_sites)
     monkeypatch.setattr(vicinity, "_MATRIX_CELLS", 100)
     crowded.assert_agree(queries.neighbour_check, sql.NEIGHBOUR_CHECK)
+
+
+def test_a_missed_day_is_reported_even_without_a_stand_in(tables):
+    data = tables(cities=[city()], raw_observations=[reading(march(1)), reading(march(3))])
+    filled = data.run(queries.neighbour_gap_fill).collect()
+
+    assert [(row.observation_date.day, *row[2:]) for row in filled] == [(2, 0, None)]
+
+
+def test_areas_are_exact_where_only_inner_sites_of_two_cubes_are_in_reach(tables):
+    random = Random(2)
+    cities = [
+        city(f"{pair} {side} {n}", 30 + pair + side + random.gauss(0, 0.01), random.gauss(40, 0.01))
+        for pair in range(25)
+        for side in (0, 0.26)
+        for n in range(30)
+    ]
+    tables(cities=cities).assert_agree(queries.metro_areas, sql.METRO_AREAS)
