@@ -22,7 +22,7 @@ def salted_join(
     how: str = "inner",
     counts: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join that deals a hot key's ``rows`` over many tasks by ``spread_by``.
+    """An inner, left or semi join that deals a hot key's ``rows`` over tasks by ``spread_by``.
 
     The key's rows in ``lookup`` are repeated for each of its parts. ``counts`` has the keys and
     their ``count`` in ``rows``, exact or estimated; without it they are counted here. The hot keys

@@ -1,5 +1,6 @@
 from collections import Counter
 
+from obsflow.operators.checks import Check
 from obsflow.quality import queries, sql
 from obsflow.quality.suite import CHECKS
 from tests.support.compare import values
@@ -12,9 +13,33 @@ def test_queries_agree_with_sql(dataset, query, statement):
     dataset.assert_agree(query, statement)
 
 
-def test_the_suite_declares_36_checks():
-    kinds = Counter(check.check_kind for check in CHECKS)
-    assert kinds == {"not_null": 24, "unique": 2, "accepted_range": 10}
+def test_the_suite_declares_exactly_these_36_checks():
+    filled = {
+        "staging_build": "observation_id city_name observed_at temperature_celsius"
+        " apparent_temperature relative_humidity_pct precipitation_mm wind_speed_kmh",
+        "daily_aggregates": "city_name observation_date avg_temp_celsius avg_apparent_temp_celsius"
+        " avg_relative_humidity_pct total_precipitation_mm hourly_readings",
+        "city_stats": "city_name days_tracked temp_range_celsius avg_apparent_temp_celsius"
+        " avg_relative_humidity_pct total_precipitation_mm",
+        "extreme_days": "city_name observation_date is_notable_day",
+    }
+    expected = [
+        *(Check(table, name, "not_null") for table in filled for name in filled[table].split()),
+        Check("staging_build", "observation_id", "unique"),
+        Check("city_stats", "city_name", "unique"),
+        Check("staging_build", "relative_humidity_pct", "accepted_range", 0, 100),
+        Check("staging_build", "precipitation_mm", "accepted_range", 0),
+        Check("staging_build", "wind_speed_kmh", "accepted_range", 0),
+        Check("daily_aggregates", "avg_relative_humidity_pct", "accepted_range", 0, 100),
+        Check("daily_aggregates", "total_precipitation_mm", "accepted_range", 0),
+        Check("daily_aggregates", "hourly_readings", "accepted_range", 1, 24),
+        Check("city_stats", "days_tracked", "accepted_range", 1),
+        Check("city_stats", "temp_range_celsius", "accepted_range", 0),
+        Check("city_stats", "avg_relative_humidity_pct", "accepted_range", 0, 100),
+        Check("city_stats", "total_precipitation_mm", "accepted_range", 0),
+    ]
+    assert len(expected) == 36
+    assert Counter(CHECKS) == Counter(expected)
 
 
 def series(*points):
