@@ -1,6 +1,6 @@
 """Every table of the warehouse: its layer, its key and how it is split into periods.
 
-Tables of readings are split by week: a run sends the past seven days again, so it rewrites two
+Tables of readings are split by week: a run sends the past seven days again, so it touches two
 periods however long the history is. Tables with a row per city and day are split by month.
 """
 
@@ -31,12 +31,15 @@ CITY_STATS = _table("marts.city_stats", CITY)
 EXTREME_DAYS = _table("marts.extreme_days", CITY_DAY)
 HISTORY = _table("snapshots.city_stats", (*CITY, "valid_from"), dated_by="valid_to", period="month")
 
+# Readings that have left the raw table for their age.
+ARCHIVE = _table("archive.observations", READING_KEY, **_WEEKS, marks=("id",))
+
 # Input that could not be loaded.
 FAILED_RESPONSES = _table("quarantine.responses", ("response_id",), dated_by="run_at")
 REJECTED_RECORDS = _table("quarantine.feed_records", ("record_id",), dated_by="received_at")
 
 # What the jobs did and found.
-RESPONSE_COUNTS = _table("monitoring.response_counts", ("run_at", *CITY), dated_by="run_at")
+RECEIPTS = _table("monitoring.receipts", ("source", "delivery_id"), dated_by="due_at")
 FINISHED_RUNS = _table("monitoring.finished_runs", ("run_at",))
 RUN_METRICS = _table("monitoring.run_metrics", ("run_at",))
 TEST_REPORTS = _table(
@@ -45,6 +48,9 @@ TEST_REPORTS = _table(
 RULE_REPORT = _table("monitoring.rule_report", ("rule_id",))
 RULE_FAILURES = _table("monitoring.rule_failures", ("rule_id", "row_id"))
 
+# The tables whose changes gather until they are compacted.
+UPSERTED = (RAW, STAGING, FAILED_RESPONSES, REJECTED_RECORDS, RECEIPTS)
+
 TEMPERATURE_SKETCHES = _table(
     "intermediate.temperature_sketches", ("band_latitude", "observation_date"), **_MONTHS
 )

@@ -16,13 +16,13 @@ from obsflow.functions.timestamps import utc_now
 from obsflow.history import queries as history
 from obsflow.history.snapshot import StaleSnapshotError, read_history, snapshot_city_stats
 from obsflow.ingestion import queries as ingestion
-from obsflow.ingestion.intake import SOURCES
-from obsflow.ingestion.loader import ingest_sources
+from obsflow.ingestion.intake import SOURCES, open_sources
 from obsflow.operators.versioning import as_of, mend_history
 from obsflow.plans import queries as plans
-from obsflow.plans.daily_run import responses_of, run_once, run_pending
-from obsflow.plans.repair import repair_daily
-from obsflow.plans.transform import DEFAULT_LOOKBACK_DAYS, rebuild_marts, transform
+from obsflow.plans.daily_run import load_due, run_due, run_pending
+from obsflow.plans.repair import repair
+from obsflow.plans.transform import DEFAULT_LOOKBACK_DAYS, transform
+from obsflow.plans.upkeep import archive_finished_months, merge_spellings
 from obsflow.quality import queries as quality
 from obsflow.quality.suite import CHECKS, record_test_report
 from obsflow.reports import REPORTS
@@ -77,19 +77,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest, transform, snapshot and test: one run, or all that are still to do."""
     warehouse, inputs = Warehouse(spark, options.warehouse), Inputs(spark, options.input)
+    sources = open_sources(inputs, options.source or SOURCES)
     if options.at:
-        responses = responses_of(inputs.responses, options.at)
-        runs = [run_once(warehouse, responses, inputs.cities, options.at)]
+        runs = [run_due(warehouse, sources, options.at)]
     else:
-        runs = run_pending(warehouse, inputs.responses, inputs.cities)
+        runs = run_pending(warehouse, sources, utc_now())
     for run in runs:
         print(f"{run.run_at}: {run.rows_loaded} rows loaded, {run.failed_tests} data tests failed")
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Upsert the sources' readings into the raw table."""
+    """Take the sources' new deliveries into the raw table and staging."""
     warehouse, inputs = Warehouse(spark, options.warehouse), Inputs(spark, options.input)
-    for source, rows in ingest_sources(warehouse, inputs, options.source or SOURCES).items():
+    sources = open_sources(inputs, options.source or SOURCES)
+    for source, rows in load_due(warehouse, sources, options.at or utc_now()).items():
         print(f"{source}: {rows} rows loaded")
 
 
@@ -113,11 +114,25 @@ def _test(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Mend the daily rows that late readings left out of date, and rebuild the marts."""
-    warehouse = Warehouse(spark, options.warehouse)
-    if mended := repair_daily(warehouse.open(catalog.RAW), warehouse.open(catalog.DAILY)):
-        rebuild_marts(warehouse)
-    print(f"{mended} city days mended")
+    """Mend the staged and daily rows that late readings left out of date, and rebuild the marts."""
+    print(f"{repair(Warehouse(spark, options.warehouse))} city days mended")
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold all upserted changes into their tables, which speeds up reading them."""
+    for table in Warehouse(spark, options.warehouse).existing(catalog.TABLES):
+        table.compact(share=0)
+
+
+def _archive(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Move finished months of readings from raw and staging to the archive."""
+    if cutoff := archive_finished_months(Warehouse(spark, options.warehouse)):
+        print(f"readings before {cutoff} are archived")
+
+
+def _merge_cities(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the readings of cities that are stored under several spellings."""
+    merge_spellings(Warehouse(spark, options.warehouse), Inputs(spark, options.input).cities)
 
 
 def _repair_history(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -169,7 +184,11 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named job or report on a folder of input tables alone, in scratch space."""
-    _deliver(QUERIES[options.name](spark, options.input), options)
+    query = QUERIES[options.name]
+    settings = {} if options.past_days is None else {"past_days": options.past_days}
+    if not settings.keys() <= inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{options.name} doesn't take --past-days")
+    _deliver(query(spark, options.input, **settings), options)
 
 
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
@@ -197,6 +216,7 @@ def _parser() -> argparse.ArgumentParser:
         "--warehouse": {"required": True, "help": "root folder of the stored tables"},
         "--input": {"default": ".", "help": "folder of the input tables; default: the current one"},
         "--at": {"type": _utc_time, "help": "time in ISO form, UTC unless it names a zone"},
+        "--source": {"action": "append", "choices": SOURCES, "help": "default: all"},
         "--output": {"help": "new folder for the result; without it, show some rows"},
         "--format": {"choices": ("parquet", "csv", "json"), "default": "parquet"},
     }
@@ -208,9 +228,8 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(flag, **shared[flag])
         return subparser
 
-    add("run", _run, "--warehouse", "--input", "--at")
-    loading = add("ingest", _ingest, "--warehouse", "--input")
-    loading.add_argument("--source", action="append", choices=SOURCES, help="default: all")
+    add("run", _run, "--warehouse", "--input", "--at", "--source")
+    add("ingest", _ingest, "--warehouse", "--input", "--at", "--source")
     models = add("transform", _transform, "--warehouse")
     models.add_argument("--full-refresh", action="store_true", help="rebuild every table")
     models.add_argument("--lookback-days", type=int, default=DEFAULT_LOOKBACK_DAYS)
@@ -218,6 +237,9 @@ def _parser() -> argparse.ArgumentParser:
     add("test", _test, "--warehouse", "--at")
     add("repair", _repair, "--warehouse")
     add("repair-history", _repair_history, "--warehouse")
+    add("compact", _compact, "--warehouse")
+    add("archive", _archive, "--warehouse")
+    add("merge-cities", _merge_cities, "--warehouse", "--input")
     stream = add("stream", _stream, "--warehouse", "--input")
     stream.add_argument("job", choices=LIVE_JOBS)
     stream.add_argument("--every", help="interval such as '5 minutes'; default: catch up and stop")
@@ -229,6 +251,7 @@ def _parser() -> argparse.ArgumentParser:
     add("as-of", _as_of, "--warehouse", "--at", "--output", "--format")
     report = add("report", _report, "--warehouse", "--input", "--output", "--format")
     query = add("query", _query, "--input", "--output", "--format")
+    query.add_argument("--past-days", type=int, help="how many days back lookback_extract reaches")
     for subparser, names in ((report, REPORTS), (query, QUERIES)):
         subparser.add_argument("name", choices=names, metavar="NAME", help="see below")
         subparser.epilog = _describe(names)

@@ -1,16 +1,19 @@
 """What each source hands to the loader.
 
-To add a source, write a function that returns an :class:`Intake` and list it in :data:`SOURCES`.
+To add a source, write a function that returns an :class:`Intake` and add it to :data:`SOURCES`.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import catalog
-from obsflow.ingestion.metrics import response_counts
+from obsflow.functions.timestamps import instant
+from obsflow.ingestion.metrics import batch_receipts, response_receipts
 from obsflow.sources.feed import accepted_records, rejected_records
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.responses import explode_readings, failed_responses, screen_responses
@@ -28,21 +31,48 @@ class Intake:
     source: str
     # The loadable readings, as :func:`as_deliveries` shapes them.
     deliveries: DataFrame
-    # Rows for the source's quarantine and counter tables.
+    # Rows for the source's quarantine tables.
     records: Mapping[TableSpec, DataFrame]
+    # One row for each response or batch, loadable or not.
+    receipts: DataFrame
     # The costly frame that the others derive from, which is cached during the load.
     screened: DataFrame
 
 
+@dataclass(frozen=True)
+class Source:
+    """All that one source has landed, and how a scheduled run takes it in."""
+
+    name: str
+    rows: DataFrame
+    # Rows that are equal in this column load or fail together.
+    delivery_id: str
+    # They are due once a run's time has reached the greatest of their values in this one.
+    due_by: str
+    screen: Callable[[DataFrame], Intake]
+    # Whether a delivery belongs to the run that it was due for, even if a later one takes it.
+    keeps_its_run: bool
+
+    def intake(self, rows: DataFrame, run_at: datetime) -> Intake:
+        """Some of the rows for a run. Its time is their stamp, so that late ones reach staging."""
+        intake = self.screen(rows)
+        deliveries = intake.deliveries.withColumn("ingested_at", instant(run_at))
+        if not self.keeps_its_run:
+            order = F.col("delivery_order").withField("run", instant(run_at))
+            deliveries = deliveries.withColumn("delivery_order", order)
+        return replace(intake, deliveries=deliveries)
+
+
 def as_deliveries(
     readings: DataFrame, source: str, stamp: str, sent_at: str, message_id: str, position: Column
 ) -> DataFrame:
     """Readings in the shape that the loader takes.
 
-    ``stamp`` becomes ``ingested_at``. Deliveries of one reading are ordered by stamp, then by the
-    source's name, then by when they were sent, their message, and their position in it.
+    ``stamp`` becomes ``ingested_at``. Deliveries of one reading are ordered by run, which at first
+    is the stamp, then by stamp, source name, time of sending, message, and position in it.
     """
     order = F.struct(
+        F.col(stamp).alias("run"),
         F.col(stamp).alias("stamp"),
         F.lit(source).alias("source"),
         F.col(sent_at).alias("sent_at"),
@@ -73,22 +103,29 @@ def feed_deliveries(records: DataFrame) -> DataFrame:
 def response_intake(responses: DataFrame, cities: DataFrame) -> Intake:
     """Service responses. One that fails is quarantined with its reason, and all are counted."""
     screened = screen_responses(responses, cities)
-    screened = screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
-    records = {
-        catalog.FAILED_RESPONSES: failed_responses(screened),
-        catalog.RESPONSE_COUNTS: response_counts(screened),
-    }
-    return Intake(API, response_deliveries(screened), records, screened)
+    failed = {catalog.FAILED_RESPONSES: failed_responses(screened)}
+    return Intake(API, response_deliveries(screened), failed, response_receipts(screened), screened)
 
 
 def feed_intake(records: DataFrame) -> Intake:
     """Feed batches. One with a faulty record is quarantined whole."""
     accepted = accepted_records(records)
     rejected = {catalog.REJECTED_RECORDS: rejected_records(records)}
-    return Intake(FEED, feed_deliveries(accepted), rejected, accepted)
+    return Intake(FEED, feed_deliveries(accepted), rejected, batch_receipts(records), accepted)
+
+
+def _responses(inputs: Inputs) -> Source:
+    screen = partial(response_intake, cities=inputs.cities)
+    return Source(API, inputs.responses, "response_id", "run_at", screen, keeps_its_run=True)
+
+
+def _feed(inputs: Inputs) -> Source:
+    return Source(FEED, inputs.feed, "batch_id", "received_at", feed_intake, keeps_its_run=False)
+
+
+SOURCES: Mapping[str, Callable[[Inputs], Source]] = {API: _responses, FEED: _feed}
 
 
-SOURCES: Mapping[str, Callable[[Inputs], Intake]] = {
-    API: lambda inputs: response_intake(inputs.responses, inputs.cities),
-    FEED: lambda inputs: feed_intake(inputs.feed),
-}
+def open_sources(inputs: Inputs, names: Iterable[str] = SOURCES) -> list[Source]:
+    """The registered sources, by default all of them, as they stand in a folder of input tables."""
+    return [SOURCES[name](inputs) for name in dict.fromkeys(names)]

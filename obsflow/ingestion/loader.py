@@ -4,33 +4,28 @@ import logging
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from contextlib import ExitStack
+from datetime import datetime
 from functools import partial
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow import catalog
-from obsflow.ingestion.intake import SOURCES, Intake
+from obsflow.functions.timestamps import instant
+from obsflow.ingestion.intake import SOURCES, Intake, open_sources
 from obsflow.operators.layout import union_all
 from obsflow.operators.merge import latest_per_key, upsert
 from obsflow.operators.numbering import with_distinct_numbers
 from obsflow.parallel import run_together
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.schemas import COORDINATES, READING_KEY, SCHEMAS
-from obsflow.storage.scratch import cached
-from obsflow.storage.spec import Period
+from obsflow.storage.scratch import cached, materialise
 from obsflow.storage.table import Table
 from obsflow.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-# A week is sparsely touched if its deliveries come to at most this share of its stored rows.
-_SPARSE_SHARE = 0.25
-# The most keys that are broadcast. Each is a time and a name of at most 100 characters.
-_BROADCAST_KEYS = 500_000
-
 
 def ingest_sources(
     warehouse: Warehouse,
@@ -39,29 +34,39 @@ def ingest_sources(
     lineage: Sequence[str] = (),
 ) -> dict[str, int]:
     """:func:`ingest` the registered sources, by default all of them."""
-    return ingest(warehouse, [SOURCES[name](inputs) for name in dict.fromkeys(names)], lineage)
+    intakes = [source.screen(source.rows) for source in open_sources(inputs, names)]
+    return ingest(warehouse, intakes, lineage)
 
 
 def ingest(
-    warehouse: Warehouse, intakes: Sequence[Intake], lineage: Sequence[str] = ()
+    warehouse: Warehouse,
+    intakes: Sequence[Intake],
+    lineage: Sequence[str] = (),
+    run_at: datetime | None = None,
 ) -> dict[str, int]:
     """Load all sources in one write, set aside what fails, and return the rows loaded per source.
 
     A row counts as loaded whether it inserts a reading, changes one or repeats it. The sources are
     merged before the write, so none can overwrite another's work or win by finishing last. See
     :func:`load_deliveries` for ``lineage``.
+
+    The receipts, which name the scheduled run if there is one, are written last. So whatever has
+    a receipt is surely loaded or quarantined.
     """
     with ExitStack() as caches:
         for intake in intakes:
             caches.enter_context(cached(intake.screened))
         deliveries = union_all(intake.deliveries for intake in intakes)
         bookkeeping = [
-            partial(warehouse.open(spec).merge, rows)
+            partial(warehouse.open(spec).upsert, rows)
             for intake in intakes
             for spec, rows in intake.records.items()
         ]
         load = partial(load_deliveries, warehouse, deliveries, lineage)
         counts, *_ = run_together(warehouse.spark, load, *bookkeeping)
+        taken_at = instant(run_at) if run_at else F.lit(None).cast("timestamp_ntz")
+        receipts = union_all(i.receipts.withColumn("source", F.lit(i.source)) for i in intakes)
+        warehouse.open(catalog.RECEIPTS).upsert(receipts.withColumn("taken_at", taken_at))
     loaded = {intake.source: counts[intake.source] for intake in intakes}
     logger.info("rows loaded: %s", loaded)
     return loaded
@@ -78,7 +83,7 @@ def set_up_raw_table(warehouse: Warehouse) -> Table:
 def load_deliveries(
     warehouse: Warehouse, deliveries: DataFrame, lineage: Sequence[str] = ()
 ) -> Counter[str]:
-    """Upsert deliveries, rewriting only the weeks they touch, and count them per source.
+    """Upsert deliveries, writing only the readings that they touch, and count them per source.
 
     ``lineage`` names columns of the deliveries that the table keeps from now on: ``last_source``
     to tell where a reading came from, or ``delivery_order`` so that a delivery which arrives late
@@ -87,15 +92,15 @@ def load_deliveries(
     raw = set_up_raw_table(warehouse)
     raw.ensure_columns(StructType([*raw.schema, *(deliveries.schema[name] for name in lineage)]))
     tally = deliveries.groupBy("last_source", catalog.RAW.period_column()).count()
-    tally_rows, last_id = run_together(warehouse.spark, tally.collect, partial(raw.greatest, "id"))
-    per_source, per_week = Counter(), Counter()
-    for source, week, rows in tally_rows:
+    per_source, weeks = Counter(), set()
+    for source, week, rows in tally.collect():
         per_source[source] += rows
-        per_week[week.isoformat()] += rows
-    if per_week:
-        affected, unaffected = _split_stored(raw, deliveries, per_week)
-        upserted = upsert_readings(affected, deliveries, last_id or 0)
-        raw.write(upserted.unionByName(unaffected), replacing=per_week)
+        weeks.add(week.isoformat())
+    if weeks:
+        # Stored first: knowing that the keys are few, Spark picks their rows out during the scan.
+        keys = materialise(deliveries.select(*READING_KEY), "delivered-keys")
+        affected = raw.read(weeks).join(keys, list(READING_KEY), "left_semi")
+        raw.upsert(upsert_readings(affected, deliveries, _last_id(warehouse, raw)))
     return per_source
 
 
@@ -117,21 +122,5 @@ def upsert_readings(stored: DataFrame, deliveries: DataFrame, last_id: int) -> D
     )
 
 
-def _split_stored(
-    raw: Table, deliveries: DataFrame, per_week: Counter[Period]
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows of the touched weeks: those that may change, and those that surely don't.
-
-    Late corrections are few but reach into many weeks. As far as their keys can be broadcast, they
-    pick out their rows, and the rest of those weeks is copied without a shuffle.
-    """
-    few = (week for week, rows in per_week.items() if rows <= raw.known_size(week) * _SPARSE_SHARE)
-    weeks = sorted(few, key=per_week.get)
-    totals = accumulate(per_week[week] for week in weeks)
-    sparse = {week for week, total in zip(weeks, totals) if total <= _BROADCAST_KEYS}
-    dense_rows, sparse_rows = raw.read(per_week.keys() - sparse), raw.read(sparse)
-    if not sparse:
-        return dense_rows, sparse_rows
-    keys = F.broadcast(deliveries.where(raw.spec.is_in(sparse)).select(*READING_KEY))
-    hit, missed = (sparse_rows.join(keys, list(READING_KEY), how) for how in ("semi", "anti"))
-    return dense_rows.unionByName(hit), missed
+def _last_id(warehouse: Warehouse, raw: Table) -> int:
+    return max(table.greatest("id") or 0 for table in (raw, *warehouse.existing([catalog.ARCHIVE])))

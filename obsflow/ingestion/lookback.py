@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.columns import single_bit
 from obsflow.functions.timestamps import date_of
+from obsflow.operators.skew import salted_join
 from obsflow.sources.cities import valid_cities
 from obsflow.sources.schemas import COORDINATES, MEASURES
 
@@ -35,38 +36,39 @@ def lookback_window(
     last_day = F.lit(run_date).cast("date")
     recent = raw.where(date_of("observed_at").between(F.date_sub(last_day, past_days), last_day))
     return (
-        recent.drop(*COORDINATES)
-        .join(cities, "city_name")
+        salted_join(recent.drop(*COORDINATES), cities, ["city_name"], ["observed_at"])
         .withColumn("is_forecast", is_forecast())
         .select("city_name", *COORDINATES, "observed_at", *MEASURES, "is_forecast")
     )
 
 
 def refetch_plan(raw: DataFrame, cities: DataFrame, run_date: date | None) -> DataFrame:
-    """For each valid city, how many ``past_days`` a run must ask for to fill its incomplete days.
+    """For each valid city, the ``past_days`` that the run after ``run_date`` must ask for.
 
-    A day is complete if each of its hours has a temperature that wasn't a forecast. Days count
-    from a city's first reading, as far as the service reaches back, to the day before ``run_date``.
+    A day is complete if each of its hours has a temperature that wasn't a forecast. Days count from
+    a city's first reading to the day before ``run_date``. Of the ``incomplete_days``, some may be
+    ``out_of_reach`` of any request. A city that ``has_no_data`` is asked for as much as possible.
     """
-    age = F.datediff(F.lit(run_date).cast("date"), date_of("observed_at"))
+    age = F.datediff(F.date_add(F.lit(run_date).cast("date"), 1), date_of("observed_at"))
     measured = F.isnotnull("temperature_celsius") & ~is_forecast().eqNullSafe(True)
-    days = raw.where(age > 0).groupBy("city_name", age.alias("age"))
     hours = F.bit_count(F.bit_or(F.when(measured, single_bit(F.hour("observed_at")))))
-    is_complete = (F.col("hours") == 24) & (F.col("age") <= MAX_PAST_DAYS)
-    expected = F.sequence(F.lit(1), F.least(F.max("age"), F.lit(MAX_PAST_DAYS)))
-    complete = F.collect_list(F.when(is_complete, F.col("age")))
+    expected = F.when(F.max("age") > 1, F.sequence(F.lit(2), F.max("age"))).otherwise(F.array())
+    complete = F.collect_list(F.when(F.col("hours") == 24, F.col("age")))
     lacking = (
-        days.agg(hours.alias("hours"))
+        raw.groupBy("city_name", age.alias("age"))
+        .agg(hours.alias("hours"))
         .groupBy("city_name")
         .agg(F.array_except(expected, complete).alias("ages"))
     )
-    return (
-        valid_cities(cities)
-        .join(lacking, "city_name", "left")
-        .withColumn("incomplete_days", F.zeroifnull(F.array_size("ages")))
-        .withColumn("past_days", F.greatest(F.array_max("ages"), F.lit(DEFAULT_PAST_DAYS)))
-        .drop("ages")
-    )
+    in_reach = F.filter("ages", lambda days: days <= MAX_PAST_DAYS)
+    needed = F.greatest(F.array_max(in_reach), F.lit(DEFAULT_PAST_DAYS))
+    figures = {
+        "has_no_data": F.isnull("ages"),
+        "incomplete_days": F.zeroifnull(F.array_size("ages")),
+        "out_of_reach": F.zeroifnull(F.array_size("ages") - F.array_size(in_reach)),
+        "past_days": F.when(F.isnull("ages"), MAX_PAST_DAYS).otherwise(needed),
+    }
+    return valid_cities(cities).join(lacking, "city_name", "left").withColumns(figures).drop("ages")
 
 
 def unrevised_forecasts(

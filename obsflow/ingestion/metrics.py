@@ -1,8 +1,10 @@
-"""Counters of the requests to the weather service and of what they brought."""
+"""Counters of what the sources delivered and of what was loaded."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from obsflow.functions.columns import ColumnOrName
+from obsflow.sources.feed import is_faulty
 from obsflow.sources.responses import HTTP_RATE_LIMITED, explode_readings, reading_count
 
 
@@ -11,10 +13,42 @@ def city_counts(parsed: DataFrame) -> DataFrame:
     return parsed.groupBy("city_name").agg(*_fetch_counters())
 
 
-def response_counts(screened: DataFrame) -> DataFrame:
-    """Per run and city: the counters of :func:`city_counts`, failed responses and rows loaded."""
-    return screened.groupBy("run_at", "city_name").agg(
-        *_fetch_counters(), F.count("reason").alias("failed_responses"), _rows_loaded()
+def response_receipts(screened: DataFrame) -> DataFrame:
+    """For each response, what became of it. See :func:`load_totals`."""
+    return screened.select(
+        F.col("response_id").alias("delivery_id"),
+        F.col("run_at").alias("due_at"),
+        "city_name",
+        F.isnotnull("reason").alias("failed"),
+        F.col("http_status").eqNullSafe(HTTP_RATE_LIMITED).alias("rate_limited"),
+        reading_count().cast("long").alias("rows_fetched"),
+    )
+
+
+def batch_receipts(records: DataFrame) -> DataFrame:
+    """The same for each batch of the feed."""
+    return records.groupBy(F.col("batch_id").alias("delivery_id")).agg(
+        F.max("received_at").alias("due_at"),
+        F.min("city_name").alias("city_name"),
+        F.bool_or(is_faulty()).alias("failed"),
+        F.lit(False).alias("rate_limited"),
+        F.count_distinct("record_id").alias("rows_fetched"),
+    )
+
+
+def load_totals(receipts: DataFrame, *groups: ColumnOrName) -> DataFrame:
+    """The counters of the loads, in any grouping.
+
+    Every load stores one receipt for each response or batch, by its id. So a delivery that lands
+    twice, or a load that is repeated, raises no counter.
+    """
+    loaded = F.when(~F.col("failed"), F.col("rows_fetched"))
+    return receipts.groupBy(*groups).agg(
+        F.count("*").alias("deliveries"),
+        F.count_if("failed").alias("failed_deliveries"),
+        F.count_if("rate_limited").alias("rate_limited"),
+        F.zeroifnull(F.sum("rows_fetched")).alias("rows_fetched"),
+        F.zeroifnull(F.sum(loaded)).alias("rows_loaded"),
     )
 
 

@@ -142,7 +142,7 @@ def revisions_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request for each city that would fill the days left incomplete as of the last run."""
+    """The request for each city with which the next run would fill its incomplete days."""
     inputs = Inputs(spark, data_dir)
     return lookback.refetch_plan(inputs.raw, inputs.cities, lookback.last_run_date(inputs.raw))
 

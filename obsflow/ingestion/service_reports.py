@@ -61,13 +61,17 @@ def retry_outcomes(responses: DataFrame) -> DataFrame:
 def revisions_by_age(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """By a reading's age in days, how often a delivery fills a gap or revises its temperature.
 
-    Every run asks for past days again. This shows how far back that still changes anything.
+    Every run asks for past days again. This shows how far back that still changes anything. Each
+    delivery is compared with the one before it, and the first with the stored reading.
     """
+    in_order = Window.partitionBy(*READING_KEY).orderBy("delivery_order")
+    earlier = F.coalesce(F.lag("temperature_celsius").over(in_order), "stored")
     stored = raw.select(*READING_KEY, F.col("temperature_celsius").alias("stored"))
     change = F.abs(exact_difference("temperature_celsius", "stored"))
     age = F.datediff(date_of("ingested_at"), date_of("observed_at"))
     return (
         deliveries.join(stored, list(READING_KEY), "left")
+        .withColumn("stored", earlier)
         .groupBy(age.alias("age_days"))
         .agg(
             F.count("*").alias("deliveries"),

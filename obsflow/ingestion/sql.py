@@ -245,7 +245,9 @@ FROM retries GROUP BY ALL
 REVISIONS_BY_AGE = f"""
 WITH compared AS (
     SELECT (d.ingested_at::DATE - observed_at::DATE)::INT AS age_days,
-           abs(d.temperature_celsius - r.temperature_celsius) AS change
+           abs(d.temperature_celsius - coalesce(lag(d.temperature_celsius) OVER (
+               PARTITION BY city_name, observed_at ORDER BY arrival
+           ), r.temperature_celsius)) AS change
     FROM ({API_DELIVERIES}) d LEFT JOIN raw_observations r USING (city_name, observed_at)
 )
 SELECT age_days, count(*) AS deliveries, count(*) - count(change) AS filled,
@@ -257,19 +259,20 @@ _LAST_RUN_DATE = "(SELECT max(ingested_at)::DATE FROM raw_observations)"
 
 REFETCH_PLAN = f"""
 WITH aged AS (
-    SELECT *, {_LAST_RUN_DATE} - observed_at::DATE AS age FROM raw_observations
+    SELECT *, {_LAST_RUN_DATE} + 1 - observed_at::DATE AS age FROM raw_observations
 ), incomplete AS (
-    SELECT city_name, unnest(generate_series(1, least(max(age), 90))) AS age
-    FROM aged WHERE age > 0 GROUP BY city_name
+    SELECT city_name, unnest(generate_series(2, max(age))) AS age FROM aged GROUP BY city_name
     EXCEPT
     SELECT city_name, age FROM aged
     WHERE temperature_celsius IS NOT NULL AND (observed_at > ingested_at) IS NOT TRUE
     GROUP BY ALL HAVING count(DISTINCT hour(observed_at)) = 24
 )
 SELECT city_name, latitude, longitude, count(age)::INT AS incomplete_days,
-       greatest(max(age), 7)::INT AS past_days
-FROM cities JOIN ({CITY_LIST_VALIDATION}) USING (city_name) LEFT JOIN incomplete USING (city_name)
-WHERE is_valid GROUP BY ALL
+       (count(*) FILTER (age > 90))::INT AS out_of_reach, has_no_data,
+       if(has_no_data, 90, greatest(max(age) FILTER (age <= 90), 7))::INT AS past_days
+FROM (SELECT *, city_name NOT IN (SELECT city_name FROM aged) AS has_no_data FROM cities)
+JOIN ({CITY_LIST_VALIDATION}) USING (city_name) LEFT JOIN incomplete USING (city_name)
+WHERE is_valid GROUP BY city_name, latitude, longitude, has_no_data
 """
 
 UNREVISED_FORECASTS = f"""

@@ -4,7 +4,8 @@ Each works in a new scratch warehouse and returns one of its tables as stored.
 """
 
 from contextlib import suppress
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.functions.timestamps import utc_now
 from obsflow.history.snapshot import read_history
-from obsflow.ingestion.intake import feed_intake
+from obsflow.ingestion.intake import API, feed_intake, open_sources, response_intake
 from obsflow.ingestion.loader import ingest
-from obsflow.plans.daily_run import run_once, run_pending
+from obsflow.plans.daily_run import load_due, run_due, run_once, run_pending
 from obsflow.plans.models import city_stats_model, daily_from_raw, extreme_days_model
 from obsflow.plans.repair import TouchedDays, daily_drift, reconcile_layers
 from obsflow.plans.transform import transform, update_daily, update_staging
+from obsflow.plans.upkeep import archive_finished_months, merge_spellings, rows_per_month
 from obsflow.sandbox import sandbox
 from obsflow.sources.inputs import Inputs
 from obsflow.storage.spec import TableSpec
@@ -107,7 +109,7 @@ def first_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after one run of all responses on an empty warehouse."""
     inputs = Inputs(spark, data_dir)
     warehouse = Warehouse.scratch(spark)
-    run_once(warehouse, inputs.responses, inputs.cities, _last_run_time(inputs))
+    run_once(warehouse, [response_intake(inputs.responses, inputs.cities)], _last_run_time(inputs))
     return read_history(warehouse)
 
 
@@ -115,7 +117,7 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after every scheduled run, each starting from what the last one stored."""
     inputs = Inputs(spark, data_dir)
     warehouse = _warehouse_in_service(inputs)
-    run_pending(warehouse, inputs.responses, inputs.cities)
+    run_pending(warehouse, open_sources(inputs, [API]))
     return read_history(warehouse)
 
 
@@ -132,13 +134,56 @@ def scheduled_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inputs = Inputs(spark, data_dir)
     warehouse, run_at = _warehouse_in_service(inputs), _last_run_time(inputs)
+    intakes = [response_intake(inputs.responses, inputs.cities)]
     with suppress(InterruptedError):
         stopping = Warehouse(spark, warehouse.root.path, before_publish=stop_at_daily_table)
-        run_once(stopping, inputs.responses, inputs.cities, run_at)
-    run_once(warehouse, inputs.responses, inputs.cities, run_at)
+        run_once(stopping, intakes, run_at)
+    run_once(warehouse, intakes, run_at)
     return warehouse.read(catalog.DAILY)
 
 
+def all_sources_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after every scheduled run and a closing one, each loading both sources."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, sources = _warehouse_in_service(inputs), open_sources(inputs)
+    run_pending(warehouse, sources)
+    newest = (source.rows.agg(F.max(source.due_by)).first()[0] for source in sources)
+    if last_arrival := max(filter(None, newest), default=None):
+        run_due(warehouse, sources, datetime.combine(last_arrival + timedelta(days=1), time.min))
+    return read_history(warehouse)
+
+
+def late_response_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill for late input: staging after all retries land too late for their own runs."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, (responses,) = sandbox(inputs, catalog.RAW), open_sources(inputs, [API])
+    update_staging(warehouse)
+    run_times = sorted(at for (at,) in inputs.responses.select("run_at").distinct().collect())
+    for run_at in run_times:
+        load_due(warehouse, [replace(responses, rows=responses.rows.where("attempt = 1"))], run_at)
+    if run_times:
+        load_due(warehouse, [responses], run_times[-1] + timedelta(days=1))
+    return warehouse.read(catalog.STAGING)
+
+
+def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and month, what each layer holds after the finished months are archived."""
+    warehouse = sandbox(Inputs(spark, data_dir), catalog.RAW)
+    transform(warehouse)
+    archive_finished_months(warehouse)
+    transform(warehouse)
+    return rows_per_month(warehouse)
+
+
+def city_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city statistics after each city's spellings are merged into one name."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = sandbox(inputs, catalog.RAW)
+    transform(warehouse)
+    merge_spellings(warehouse, inputs.cities)
+    return warehouse.read(catalog.CITY_STATS)
+
+
 def _daily_kept_across_feed_load(inputs: Inputs) -> Warehouse:
     warehouse = sandbox(inputs, catalog.RAW)
     update_staging(warehouse)

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsflow import catalog
 from obsflow.catalog import CITY_DAY
 from obsflow.functions.timestamps import date_of, day_number
-from obsflow.plans.models import DAILY_FIGURES, daily_from_raw, staging_model
+from obsflow.plans.models import DAILY_FIGURES, daily_from_raw, daily_model, staging_model
+from obsflow.plans.transform import all_cleaned_readings, rebuild_marts
 from obsflow.sources.schemas import MEASURES
 from obsflow.storage.scratch import materialise
 from obsflow.storage.table import Table
+from obsflow.storage.warehouse import Warehouse
 
 
 class TouchedDays:
@@ -36,14 +39,21 @@ class TouchedDays:
         daily.merge(daily_from_raw(readings), scope=self.city_days, periods=periods)
 
 
-def repair_daily(raw: Table, daily: Table) -> int:
-    """Make the daily table equal a rebuild from the raw one, and return how many rows differed.
+def repair(warehouse: Warehouse) -> int:
+    """Make staging, the daily table and the marts equal a rebuild; return how many days differed.
 
-    Every reading is read, but only the months with a difference are rewritten.
+    Every reading is read, but only the weeks and months with a difference are rewritten.
     """
-    rebuilt = materialise(daily_from_raw(raw.read()), "rebuilt")
+    raw, staging, daily = map(warehouse.open, (catalog.RAW, catalog.STAGING, catalog.DAILY))
+    dates = reconcile_layers(raw.read(), staging.read(), daily.read())
+    stale = dates.where("lagging_layer = 'staging'").select("observation_date").collect()
+    if weeks := staging.spec.periods_of(day for (day,) in stale):
+        staging.write(staging_model(raw.read(weeks)), replacing=weeks)
+
+    rebuilt = materialise(daily_model(all_cleaned_readings(warehouse)), "rebuilt")
     days = materialise(daily_drift(daily.read(), rebuilt).select(*CITY_DAY), "drifted")
     daily.merge(rebuilt.join(days, list(CITY_DAY), "left_semi"), scope=days)
+    rebuild_marts(warehouse)
     return days.count()
 
 
@@ -80,7 +90,7 @@ def reconcile_layers(raw: DataFrame, staging: DataFrame, daily: DataFrame) -> Da
     def per_date(readings: DataFrame, count_name: str) -> DataFrame:
         return readings.groupBy(date_of("observed_at").alias("observation_date")).agg(
             F.count("*").alias(count_name),
-            F.bit_xor(F.xxhash64("observation_id", *MEASURES)).alias("checksum"),
+            F.bit_xor(F.xxhash64("observation_id", "city_name", *MEASURES)).alias("checksum"),
         )
 
     counts = ("valid_readings", "staged_readings", "summarised_readings")

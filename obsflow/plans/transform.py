@@ -7,12 +7,15 @@ any of them can be repeated after a failure.
 import logging
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow import catalog
 from obsflow.functions.timestamps import instant
+from obsflow.operators.merge import merge_by_key
 from obsflow.parallel import run_together
 from obsflow.plans.models import city_stats_model, daily_model, extreme_days_model, staging_model
+from obsflow.storage.table import Table
 from obsflow.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -50,7 +53,7 @@ def update_staging(warehouse: Warehouse, full_refresh: bool = False) -> None:
     else:
         logger.info("merging into staging the rows written after %s", mark)
         recent = raw.read(raw.periods_above("ingested_at", mark))
-        staging.merge(staging_model(recent.where(F.col("ingested_at") > instant(mark))))
+        staging.upsert(staging_model(recent.where(F.col("ingested_at") > instant(mark))))
 
 
 def update_daily(
@@ -64,13 +67,35 @@ def update_daily(
     daily, staging = warehouse.open(catalog.DAILY), warehouse.open(catalog.STAGING)
     if full_refresh or not daily.periods:
         logger.info("building the daily table in full")
-        daily.overwrite(daily_model(staging.read()))
+        daily.overwrite(daily_model(all_cleaned_readings(warehouse)))
         return
     first_day = daily.greatest("observation_date") - timedelta(days=lookback_days)
     logger.info("recomputing the daily table from %s", first_day)
     daily.merge(daily_model(staging.read_since(first_day)))
 
 
+def all_cleaned_readings(warehouse: Warehouse) -> DataFrame:
+    """Staging together with the archive, if there is one: all that the daily table summarises."""
+    readings = warehouse.read(catalog.STAGING)
+    for archive in warehouse.existing([catalog.ARCHIVE]):
+        readings = merge_by_key(staging_model(archive.read()), readings, archive.spec.keys)
+    return readings
+
+
+def refresh_marts(warehouse: Warehouse, cities: DataFrame) -> None:
+    """Compute both marts afresh for some cities alone. The rows of the others are carried over."""
+    daily = warehouse.read(catalog.DAILY).join(cities, list(catalog.CITY), "left_semi")
+
+    def refresh(mart: Table, rows: DataFrame) -> None:
+        mart.overwrite(rows.unionByName(mart.read().join(cities, list(catalog.CITY), "left_anti")))
+
+    run_together(
+        warehouse.spark,
+        lambda: refresh(warehouse.open(catalog.CITY_STATS), city_stats_model(daily)),
+        lambda: refresh(warehouse.open(catalog.EXTREME_DAYS), extreme_days_model(daily)),
+    )
+
+
 def rebuild_marts(warehouse: Warehouse) -> None:
     """Replace both marts, side by side, from the stored daily table."""
     daily = warehouse.read(catalog.DAILY)

@@ -9,20 +9,25 @@ now making up the table::
 
 Readers follow the highest number. A write that fails leaves an unlisted folder that nobody reads,
 and periods that a write doesn't touch are listed again without being copied.
+
+An upsert copies nothing at all: its folders are listed as *changes*, which readers lay over the
+older rows by key until a compaction folds them in.
 """
 
 import json
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, datetime
+from itertools import zip_longest
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from obsflow.functions.timestamps import date_of
 from obsflow.operators.layout import conform, empty_frame, layout_changes, union_all, widen
+from obsflow.operators.merge import merge_by_key
 from obsflow.storage.folder import Folder
 from obsflow.storage.spec import UNDATED, Period, TableSpec
 
@@ -40,6 +45,10 @@ _ROW_COUNT = "count(*)"
 _MAX_FILES_PER_TASK = 16
 # A period that appends have spread over more folders than this is rewritten as one.
 _MAX_FOLDERS_PER_PERIOD = 32
+# A compaction rewrites a period once its changes come to this share of all the rows written to it,
+# so it costs a fixed multiple of what was changed. Fewer changes are only merged with each other.
+_COMPACTION_SHARE = 0.5
+_MAX_CHANGES_PER_PERIOD = 8
 
 
 @dataclass(frozen=True)
@@ -51,8 +60,10 @@ class _Contents:
     adopted_path: str | None = None
     adopted_periods: list[Period] = field(default_factory=list)
     properties: dict[str, str] = field(default_factory=dict)
-    # Per period, where known: its row count and the greatest value of each mark column, as text.
+    # Per period, where known: the rows written and the greatest value of each mark column, as text.
     marks: dict[Period, dict[str, str | None]] = field(default_factory=dict)
+    # Per period, oldest first: the folders that override its rows, and how many rows each holds.
+    changes: dict[Period, dict[str, int]] = field(default_factory=dict)
 
 
 class MissingTableError(LookupError):
@@ -117,13 +128,12 @@ class Table:
 
     def read(self, periods: Collection[Period] | None = None) -> DataFrame:
         """All rows, or those of the given periods without opening any other folder."""
-        schema, contents = self.schema, self._contents
-        wanted = self.periods if periods is None else sorted(set(periods))
-        folders = [folder for period in wanted for folder in contents.folders.get(period, ())]
-        rows = self._read_files(folders, schema)
-        if adopted := [period for period in wanted if period in contents.adopted_periods]:
-            files = self._spark.read.schema(schema).parquet(contents.adopted_path)
-            rows = rows.unionByName(files.where(self.spec.is_in(adopted)))
+        wanted = set(self.periods if periods is None else periods)
+        changed = wanted & self._contents.changes.keys()
+        rows = self._read_base(wanted - changed)
+        if changed:
+            base, changes = self._read_base(changed), self._read_changes(changed)
+            rows = rows.unionByName(merge_by_key(base, changes, self.spec.keys))
         return rows
 
     def read_since(self, first_day: date) -> DataFrame:
@@ -132,21 +142,14 @@ class Table:
         return recent.where(date_of(self.spec.dated_by) >= first_day)
 
     def greatest(self, column: str) -> Mark | None:
-        """The greatest stored value of one of the spec's ``marks``, if there is any.
+        """The greatest value written to one of the spec's ``marks``, if there is any.
 
-        What this finds per period is published with the next write, so that a later run reads only
-        the periods that were written in between.
+        What this finds per period is published with the next write and kept up by upserts, so that
+        a later run reads only the periods that were rewritten since. An upsert never lowers it.
         """
-        known = self._contents.marks
-        if unknown := [period for period in self.periods if period not in known]:
-            found = self._marks_per_period(self.read(unknown))
-            self._contents = replace(self._contents, marks=known | found)
+        self._learn_marks(self.periods)
         return max(self._known_marks(column).values(), default=None)
 
-    def known_size(self, period: Period) -> int:
-        """A period's number of rows, as :meth:`greatest` counts them on its way; otherwise 0."""
-        return int(self._contents.marks.get(period, {}).get(_ROW_COUNT, 0))
-
     def adopt(self, path: str, schema: str) -> None:
         """Start the table from existing Parquet files, which are neither copied nor changed.
 
@@ -201,6 +204,43 @@ class Table:
             self.write(compact(self.read(scattered)), replacing=scattered)
         return self._read_files(added.values(), rows.schema)
 
+    def upsert(self, rows: DataFrame) -> None:
+        """Replace or add rows by key, at a cost that follows their number and not the table's.
+
+        ``rows`` holds each key once, and a key must keep its date. Only if they have other columns
+        than the table is it rewritten, as by :meth:`merge`.
+        """
+        if not self.exists or layout_changes(self.schema, rows.schema):
+            self.merge(rows)
+            return
+        if not (written := self._write_files(rows)):
+            return
+        before = self._contents
+        folders, changes, marks = dict(before.folders), dict(before.changes), dict(before.marks)
+        found = self._marks_per_period(self._read_files(written.values(), rows.schema))
+        for period in found:
+            folder = written[period]
+            if period not in self.periods:
+                folders[period], marks[period] = [folder], found[period]
+                continue
+            changes[period] = changes.get(period, {}) | {folder: int(found[period][_ROW_COUNT])}
+            if period in marks:
+                marks[period] = self._combined_marks(marks[period], found[period])
+        self._publish(replace(before, folders=folders, changes=changes, marks=marks))
+
+    def compact(self, share: float = _COMPACTION_SHARE) -> None:
+        """Fold in the changes that exceed a share of their period. Readers see no difference."""
+        changes = self._contents.changes
+        self._learn_marks(changes)
+        sizes = {period: int(self._contents.marks[period][_ROW_COUNT]) for period in changes}
+        if ripe := [p for p in changes if sum(changes[p].values()) > share * sizes[p]]:
+            self.write(self.read(ripe), replacing=ripe)
+        changes = self._contents.changes
+        if scattered := [p for p in changes if len(changes[p]) > _MAX_CHANGES_PER_PERIOD]:
+            written = self._write_files(self._read_changes(scattered), scattered)
+            merged = {p: {folder: sum(changes[p].values())} for p, folder in written.items()}
+            self._publish(replace(self._contents, changes=changes | merged))
+
     def merge(
         self,
         rows: DataFrame,
@@ -241,7 +281,7 @@ class Table:
         written = [f"data/{name}" for name in (self._folder / "data").names()]
         if self.spec.dated_by is not None:
             written = [f"{top}/{name}" for top in written for name in (self._folder / top).names()]
-        listed = {folder for folders in self._contents.folders.values() for folder in folders}
+        listed = set().union(*self._contents.folders.values(), *self._contents.changes.values())
         return [(self._folder / folder).path for folder in written if folder not in listed]
 
     def _marks_per_period(self, rows: DataFrame) -> dict[Period, dict[str, str | None]]:
@@ -250,11 +290,46 @@ class Table:
         found = rows.groupBy(self.spec.period_column()).agg(as_texts).collect()
         return {start.isoformat(): dict(zip(marks, texts)) for start, texts in found}
 
+    def _learn_marks(self, periods: Collection[Period]) -> None:
+        known = self._contents.marks
+        if unknown := [period for period in periods if period not in known]:
+            found = self._marks_per_period(self.read(unknown))
+            self._contents = replace(self._contents, marks=known | found)
+
     def _known_marks(self, column: str) -> dict[Period, Mark]:
-        parse = _MARK_PARSERS[self.schema[column].dataType.simpleString()]
+        parse = self._mark_parser(column)
         texts = {period: marks[column] for period, marks in self._contents.marks.items()}
         return {period: parse(text) for period, text in texts.items() if text is not None}
 
+    def _combined_marks(self, *parts: Mapping[str, str | None]) -> dict[str, str | None]:
+        marks = {_ROW_COUNT: str(sum(int(part[_ROW_COUNT]) for part in parts))}
+        for name in self.spec.marks:
+            texts = [part[name] for part in parts if part[name] is not None]
+            marks[name] = max(texts, key=self._mark_parser(name), default=None)
+        return marks
+
+    def _mark_parser(self, column: str) -> Callable[[str], Mark]:
+        return _MARK_PARSERS[self.schema[column].dataType.simpleString()]
+
+    def _read_base(self, periods: Collection[Period]) -> DataFrame:
+        schema, contents = self.schema, self._contents
+        folders = [folder for p in sorted(periods) for folder in contents.folders.get(p, ())]
+        rows = self._read_files(folders, schema)
+        if adopted := [period for period in periods if period in contents.adopted_periods]:
+            files = self._spark.read.schema(schema).parquet(contents.adopted_path)
+            rows = rows.unionByName(files.where(self.spec.is_in(adopted)))
+        return rows
+
+    def _read_changes(self, periods: Collection[Period]) -> DataFrame:
+        """The newest change of each key. The n-th folders of all periods are read together."""
+        stacks = zip_longest(*(self._contents.changes[period] for period in sorted(periods)))
+        layers = [self._read_files([*filter(None, folders)], self.schema) for folders in stacks]
+        if len(layers) == 1:
+            return layers[0]
+        rows = union_all(layer.withColumn("_layer", F.lit(n)) for n, layer in enumerate(layers))
+        age = F.row_number().over(Window.partitionBy(*self.spec.keys).orderBy(F.desc("_layer")))
+        return rows.withColumn("_layer", age).where("_layer = 1").drop("_layer")
+
     def _read_files(self, folders: Collection[str], schema: StructType) -> DataFrame:
         if not folders:
             return empty_frame(self._spark, schema)

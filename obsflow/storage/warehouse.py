@@ -47,6 +47,11 @@ class Warehouse:
         table.overwrite(rows)
         return table.read()
 
+    def compact(self, *specs: TableSpec) -> None:
+        """Fold upserted changes into these tables where enough of them have gathered."""
+        for table in self.existing(specs):
+            table.compact()
+
     def checkpoint_path(self, job: str) -> str:
         """Where a streaming job records its progress: beside the tables that it describes."""
         return (self.root / "checkpoints" / job).path

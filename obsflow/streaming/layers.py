@@ -3,8 +3,6 @@
 Their state is in the tables themselves, of which a batch opens only the weeks that it touches.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +12,11 @@ from obsflow.ingestion.loader import ingest, set_up_raw_table
 from obsflow.operators.merge import latest_per_key, merge_by_key
 from obsflow.plans.models import daily_from_raw, staging_model
 from obsflow.plans.repair import TouchedDays
-from obsflow.plans.transform import rebuild_marts
+from obsflow.plans.transform import rebuild_marts, refresh_marts
 from obsflow.sources.feed import RECORD_ORDER, is_faulty
 from obsflow.sources.responses import explode_readings, parse_distinct_responses
 from obsflow.sources.schemas import MEASURES, READING_KEY
+from obsflow.storage.scratch import materialise
 from obsflow.storage.warehouse import Warehouse
 from obsflow.streaming.job import StreamJob
 
@@ -38,17 +37,15 @@ def landed_readings_job(warehouse: Warehouse, landed: DataFrame) -> StreamJob:
 
 
 def response_ingest_job(warehouse: Warehouse, responses: DataFrame, cities: DataFrame) -> StreamJob:
-    """Upsert responses into the raw table as they land, and quarantine those that fail.
+    """Upsert responses into the raw table as they land, count them, and quarantine failed ones.
 
     The table keeps each reading's ``delivery_order``, so an older response that arrives later
     never overwrites a newer one.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        intake = response_intake(batch, cities)
-        # The counters describe whole runs, of which a batch holds only parts.
-        quarantine = {catalog.FAILED_RESPONSES: intake.records[catalog.FAILED_RESPONSES]}
-        ingest(warehouse, [replace(intake, records=quarantine)], lineage=["delivery_order"])
+        ingest(warehouse, [response_intake(batch, cities)], lineage=["delivery_order"])
+        warehouse.compact(catalog.RAW, catalog.FAILED_RESPONSES, catalog.RECEIPTS)
 
     set_up_raw_table(warehouse)
     return StreamJob(warehouse, "response_ingest", responses, apply_batch)
@@ -57,11 +54,13 @@ def response_ingest_job(warehouse: Warehouse, responses: DataFrame, cities: Data
 def staging_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Merge raw rows into staging as they are read, whatever their stamps.
 
-    A row replaces the staged one with its id; a batch must hold each id only once.
+    A row replaces the staged one with its id. Of several in one batch, the last written counts.
     """
 
     def apply_batch(batch: DataFrame, _: int) -> None:
-        warehouse.open(catalog.STAGING).merge(batch)
+        staging = warehouse.open(catalog.STAGING)
+        staging.upsert(latest_per_key(batch, staging.spec.keys, ["ingested_at"]))
+        staging.compact()
 
     staged = staging_model(raw)
     warehouse.open(catalog.STAGING).ensure_columns(staged.schema)
@@ -98,7 +97,8 @@ def mart_refresh_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
         stored = touched.readings_in(warehouse.open(catalog.RAW))
         corrected = merge_by_key(stored, _newest(touched.readings_in(log)), READING_KEY)
         touched.recompute(warehouse.open(catalog.DAILY), corrected)
-        rebuild_marts(warehouse)
+        cities = materialise(touched.city_days.select(*catalog.CITY).distinct(), "touched-cities")
+        refresh_marts(warehouse, cities)
 
     if not warehouse.open(catalog.CITY_STATS).exists:
         warehouse.open(catalog.DAILY).overwrite(daily_from_raw(warehouse.read(catalog.RAW)))

@@ -23,6 +23,7 @@ from obsflow.sources.responses import (
     parse_responses,
 )
 from obsflow.sources.schemas import MEASURES, READING_KEY
+from obsflow.storage.scratch import materialise
 from obsflow.storage.spec import TableSpec
 from obsflow.storage.warehouse import Warehouse
 from obsflow.streaming.job import StreamJob
@@ -127,7 +128,7 @@ def rain_events_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
     """Group wet readings into rain events per city. A late reading can join two events.
 
     Spark's session windows would sort all readings of a city in one task. Here each batch is first
-    reduced to one span per city and hour, and only those are merged with the stored events.
+    reduced to one span per city and hour, and only those are merged with their cities' events.
     """
     totals = {
         "readings": F.sum("readings"),
@@ -142,9 +143,12 @@ def rain_events_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
         if earliest is None or events.properties.get(_LAST_BATCH) == str(batch_id):
             return
         in_reach = events.periods_since((earliest - RAIN_EVENT_GAP).date())
-        spans = events.read(in_reach).unionByName(_hourly_rain(batch))
+        fresh = materialise(_hourly_rain(batch), "wet-hours")
+        stored = events.read(in_reach)
+        touched, others = (stored.join(fresh, list(CITY), how) for how in ("semi", "anti"))
+        spans = touched.unionByName(fresh)
         merged = merge_spans(spans, CITY, "event_start", "event_end", RAIN_EVENT_GAP, totals)
-        events.write(merged, replacing=in_reach, properties={_LAST_BATCH: str(batch_id)})
+        events.write(merged.unionByName(others), in_reach, {_LAST_BATCH: str(batch_id)})
 
     wet = raw.where(F.col("precipitation_mm") > 0).select(*READING_KEY, "precipitation_mm")
     warehouse.open(catalog.RAIN_EVENTS).ensure_columns(_hourly_rain(wet).schema)

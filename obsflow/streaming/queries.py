@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from obsflow import catalog
 from obsflow.functions.timestamps import date_of
+from obsflow.ingestion.intake import feed_intake
+from obsflow.ingestion.loader import ingest
+from obsflow.ingestion.metrics import load_totals
 from obsflow.sandbox import sandbox
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.landing import land_responses, stream_landed_responses
@@ -42,9 +45,18 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _final_table(spark, job, catalog.RAW, _responses(inputs)).drop("delivery_order")
 
 
+def load_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source and day, the counters stored by a feed load and by the stream of responses."""
+    inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
+    ingest(warehouse, [feed_intake(inputs.feed)], lineage=["delivery_order"])
+    replay(partial(layers.response_ingest_job, cities=inputs.cities), warehouse, _responses(inputs))
+    load_date = date_of("due_at").alias("load_date")
+    return load_totals(warehouse.read(catalog.RECEIPTS), "source", load_date)
+
+
 def stream_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging filled from a stream of raw rows, which misses none that a mark would skip."""
-    raw = Recording(Inputs(spark, data_dir).raw, catalog.STAGING.period_column())
+    raw = Recording(Inputs(spark, data_dir).raw, F.col("id"))
     return _final_table(spark, layers.staging_job, catalog.STAGING, raw)
 
 

@@ -5,6 +5,8 @@ import pytest
 from obsflow import catalog
 from obsflow.ingestion.intake import feed_intake, response_intake
 from obsflow.ingestion.loader import ingest, ingest_sources, set_up_raw_table
+from obsflow.ingestion.metrics import load_totals
+from obsflow.plans.transform import update_staging
 from obsflow.sandbox import sandbox
 from tests.support.compare import assert_same_rows, records, values
 from tests.support.rows import body, city, feed_record, frame, march, reading, response
@@ -63,6 +65,23 @@ def test_a_load_leaves_other_weeks_alone_but_numbers_above_them(spark, warehouse
     assert values(raw, "id", "observed_at")[0] == (stored["id"], march(1))
 
 
+def test_a_late_correction_writes_one_row_and_rewrites_no_week(spark, warehouse, load_feed):
+    stored = [reading(march(4, hour), 1.0) for hour in range(100)]
+    warehouse.store(catalog.RAW, frame(spark, "raw_observations", stored))
+    update_staging(warehouse)
+    files = {spec: warehouse.read(spec).inputFiles() for spec in (catalog.RAW, catalog.STAGING)}
+
+    load_feed(feed_record(march(4, 7), 2.0))
+    update_staging(warehouse)
+    warehouse.compact(*catalog.UPSERTED)
+
+    for spec, before in files.items():
+        after = set(warehouse.read(spec).inputFiles())
+        assert after > set(before)
+        assert spark.read.parquet(*after.difference(before)).count() == 1
+        assert values(warehouse.read(spec), "temperature_celsius") == [1.0] * 99 + [2.0]
+
+
 def test_readings_at_the_ends_of_the_calendar_load_like_any_other(warehouse, load_feed):
     for celsius in (1.0, 2.0):
         load_feed(feed_record(datetime.min, celsius), feed_record(datetime.max, celsius))
@@ -85,15 +104,15 @@ def test_responses_load_with_listed_coordinates_and_failures_are_kept(spark, war
         ("malformed_json", '{"hourly"'),
         ("rate_limited", None),
     ]
-    counters = ("api_requests", "api_errors", "failed_responses", "rows_loaded")
-    assert values(warehouse.read(catalog.RESPONSE_COUNTS), *counters) == [(3, 1, 2, 2)]
+    counters = ("deliveries", "rate_limited", "failed_deliveries", "rows_loaded")
+    assert values(load_totals(warehouse.read(catalog.RECEIPTS)), *counters) == [(3, 1, 2, 2)]
 
 
 def test_loading_again_in_another_order_changes_no_table(odd):
     written = (catalog.RAW, catalog.FAILED_RESPONSES, catalog.REJECTED_RECORDS)
     warehouse = sandbox(odd.inputs, catalog.RAW)
     loaded = ingest_sources(warehouse, odd.inputs, ["api", "feed"])
-    before = {spec: warehouse.read(spec) for spec in (*written, catalog.RESPONSE_COUNTS)}
+    before = {spec: warehouse.read(spec) for spec in (*written, catalog.RECEIPTS)}
 
     assert ingest_sources(warehouse, odd.inputs, ["feed", "api"]) == loaded
     for spec, rows in before.items():

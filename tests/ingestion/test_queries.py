@@ -2,10 +2,11 @@ from datetime import date
 
 import pytest
 
-from obsflow.ingestion import loader, queries, sql
+from obsflow.ingestion import queries, sql
+from obsflow.session import temporary_defaults
 from tests.support.compare import assert_same_readings, values
 from tests.support.dataset import each_query_with_sql
-from tests.support.rows import city, march, reading, response
+from tests.support.rows import body, city, march, reading, response
 
 LOADS = {
     queries.response_ingest: ("raw_observations", sql.RAW_AFTER_RESPONSES),
@@ -26,10 +27,9 @@ def test_loads_agree_with_sql(dataset, query):
     assert_same_readings(dataset.run(query), dataset.sql(statement), dataset.sql(f"FROM {start}"))
 
 
-@pytest.mark.parametrize("limit", [0, 100])
-def test_a_load_is_the_same_when_few_or_no_keys_can_be_broadcast(odd, monkeypatch, limit):
-    monkeypatch.setattr(loader, "_BROADCAST_KEYS", limit)
-    loaded = queries.raw_upsert(odd.inputs.spark, odd.inputs.data_dir)
+def test_a_load_is_the_same_when_no_keys_can_be_broadcast(spark, odd):
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        loaded = queries.raw_upsert(spark, odd.inputs.data_dir)
     assert_same_readings(loaded, odd.sql(sql.RAW_AFTER_FEED), odd.sql("FROM raw_observations"))
 
 
@@ -55,12 +55,26 @@ def test_a_refetch_reaches_back_to_the_oldest_incomplete_day(tables):
 
     plan = tables(cities=[*map(city, names)], raw_observations=raw).run(queries.refetch_plan)
 
-    assert values(plan, "city_name", "incomplete_days", "past_days") == [
-        ("Complete", 0, 7),
-        ("Forecast", 1, 11),
-        ("Gap", 1, 14),
-        ("New", 0, 7),
-        ("Old", 90, 90),
+    # The last run was on the 20th, so the next one reaches the 6th by asking for 15 past days.
+    assert values(plan, "city_name", "incomplete_days", "out_of_reach", "past_days") == [
+        ("Complete", 0, 0, 7),
+        ("Forecast", 1, 0, 12),
+        ("Gap", 1, 0, 15),
+        ("New", 0, 0, 90),
+        ("Old", 220, 131, 90),
+    ]
+    assert values(plan.where("has_no_data"), "city_name") == ["New"]
+
+
+def test_a_gap_that_is_delivered_three_times_is_filled_once(tables):
+    sent = {21: 5.0, 22: 5.0, 23: 5.5}
+    landed = [response(body(march(20), [celsius]), march(day)) for day, celsius in sent.items()]
+    ages = tables(cities=[city()], api_responses=landed).run(queries.revisions_by_age)
+
+    assert values(ages, "age_days", "filled", "revised", "avg_revision_celsius") == [
+        (1, 1, 0, None),
+        (2, 0, 0, None),
+        (3, 0, 1, 0.5),
     ]
 
 

@@ -1,9 +1,11 @@
 import pytest
 
 from obsflow.history import sql as history_sql
+from obsflow.ingestion.sql import RAW_AFTER_RESPONSES
 from obsflow.plans import queries, sql
-from tests.support.compare import assert_same_readings, values
+from tests.support.compare import assert_same_readings, assert_same_rows, values
 from tests.support.dataset import each_query_with_sql
+from tests.support.rows import body, city, feed_record, march, response
 
 
 @each_query_with_sql(queries, sql)
@@ -34,3 +36,34 @@ def test_the_marts_come_back_in_order(odd):
 
     assert cities == sorted(cities)
     assert days == sorted(days)
+
+
+@pytest.mark.parametrize("query", [queries.late_response_catchup])
+def test_late_responses_end_like_punctual_ones(dataset, query):
+    expected = dataset.sql(sql.staging_of(f"({RAW_AFTER_RESPONSES})"))
+    assert_same_rows(dataset.run(query), expected, ignoring=["observation_id", "ingested_at"])
+
+
+@pytest.mark.parametrize("query", [queries.raw_retention])
+def test_retention_loses_no_reading(dataset, query):
+    counts = values(dataset.run(query), "raw_rows", "archived_rows", "summarised_readings")
+    stored = dataset.sql("FROM raw_observations")
+
+    assert sum(kept + archived for kept, archived, _ in counts) == len(stored)
+    assert sum(summarised for *_, summarised in counts) == len(dataset.sql(sql.STAGING_BUILD))
+
+
+def test_a_feed_batch_waits_for_its_last_record_and_then_overwrites(tables):
+    served = [response(body(march(20), [5.0]), march(21))]
+    fed = [
+        feed_record(march(20), 1.0, received_at=march(20, 1)),
+        feed_record(march(20), 7.0, received_at=march(20, 2), batch_id=1),
+        feed_record(march(20, 1), 3.0, received_at=march(21, 2), batch_id=1),
+    ]
+    data = tables(cities=[city()], api_responses=served, feed_records=fed)
+
+    history = data.run(queries.all_sources_schedule)
+    assert values(history, "valid_from", "all_time_max_temp_celsius") == [
+        (march(21), 5.0),
+        (march(22), 7.0),
+    ]

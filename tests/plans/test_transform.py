@@ -2,7 +2,7 @@ import pytest
 
 from obsflow import catalog
 from obsflow.plans.models import daily_from_raw
-from obsflow.plans.repair import repair_daily
+from obsflow.plans.repair import repair
 from obsflow.plans.transform import update_daily, update_staging
 from tests.support.compare import assert_same_rows, values
 from tests.support.rows import frame, march, reading
@@ -78,8 +78,17 @@ def test_a_repair_mends_stale_missing_and_extra_days(warehouse, load):
         extra | {"temperature_celsius": None},
         reading(march(-20), 5.0),
     )
-    raw, daily = warehouse.open(catalog.RAW), warehouse.open(catalog.DAILY)
 
-    assert repair_daily(raw, daily) == 3
-    assert_same_rows(daily.read(), daily_from_raw(raw.read()))
-    assert repair_daily(raw, daily) == 0
+    assert repair(warehouse) == 3
+    assert_same_rows(warehouse.read(catalog.DAILY), daily_from_raw(warehouse.read(catalog.RAW)))
+    assert repair(warehouse) == 0
+
+
+def test_the_next_transform_does_not_undo_a_repair(warehouse, load):
+    withdrawn = reading(march(19), 50.0)
+    load(withdrawn, reading(march(19, 1), 1.0))
+    load(withdrawn | {"temperature_celsius": None, "ingested_at": LATER})
+
+    repair(warehouse)
+    load()
+    assert (staged(warehouse), daily_highs(warehouse)) == ([1.0], {19: 1.0})

@@ -64,6 +64,26 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, warehouse, tab
     assert table.read([SECOND_WEEK]).inputFiles() == untouched
 
 
+def test_upserts_overlay_the_stored_rows_until_enough_have_gathered(spark, table, monkeypatch):
+    monkeypatch.setattr("obsflow.storage.table._MAX_CHANGES_PER_PERIOD", 1)
+    files = set(table.read().inputFiles())
+    assert table.greatest("id") == 3
+
+    table.upsert(frame(spark, COLUMNS, [(1, march(4), "b"), (7, march(5), "b"), (9, None, "b")]))
+    table.upsert(frame(spark, COLUMNS, [(1, march(4), None), (3, march(11), "a")]))
+    expected = [(1, None), (2, "old"), (3, "a"), (7, "b"), (9, "b")]
+    assert values(table.read(), "id", "note") == expected
+    assert table.periods_above("id", 3) == [FIRST_WEEK, UNDATED]
+
+    table.compact(share=1)
+    assert values(table.read(), "id", "note") == expected
+    assert files < set(table.read().inputFiles())
+
+    table.compact(share=0)
+    assert values(table.read(), "id", "note") == expected
+    assert files.isdisjoint(table.read().inputFiles())
+
+
 def test_a_merge_deletes_the_keys_of_its_scope(spark, table):
     scope = frame(spark, COLUMNS, [STORED[0], STORED[2]])
     table.merge(frame(spark, COLUMNS, [(1, march(4), "new")]), scope=scope)
@@ -138,7 +158,6 @@ def test_the_greatest_value_follows_additions_and_removals(spark, warehouse, tab
     table.write(frame(spark, COLUMNS, [(7, march(5), "new")]))
     assert warehouse.open(SPEC).periods_above("id", 3) == [FIRST_WEEK]
     assert table.greatest("id") == 7
-    assert [*map(table.known_size, (FIRST_WEEK, SECOND_WEEK, UNDATED))] == [3, 1, 0]
 
     table.write(frame(spark, COLUMNS, []), replacing=[FIRST_WEEK])
     assert warehouse.open(SPEC).greatest("id") == 3

@@ -68,6 +68,14 @@ def test_staging_takes_rows_whatever_their_stamp(warehouse, deliver):
     assert values(warehouse.read(catalog.STAGING), "temperature_celsius") == [2.0, 3.0, 4.0]
 
 
+def test_two_versions_of_a_row_in_one_batch_are_staged_once(warehouse, deliver):
+    first = reading(march(5), 9.0)
+    revised = first | {"temperature_celsius": 3.0, "ingested_at": march(25)}
+    deliver("staging", raw_observations=[revised, first])
+
+    assert values(warehouse.read(catalog.STAGING), "temperature_celsius") == [3.0]
+
+
 def test_a_revision_lowers_a_maximum_and_a_withdrawal_removes_a_day(warehouse, deliver):
     deliver("feed_daily", feed_records=[feed_record(march(5), 30.0), feed_record(march(6), 1.0)])
     outdated = feed_record(march(5), 99.0, received_at=march(6))
@@ -90,13 +98,14 @@ def test_days_at_the_ends_of_the_calendar_are_summarised_too(warehouse, deliver)
 
 def test_a_correction_reaches_both_marts(spark, warehouse, deliver):
     stored = [reading(march(5), 30.0), reading(march(5, 1), 12.0), reading(march(6), 1.0)]
+    stored.append(reading(march(5), 40.0, city_name="Untouched"))
     warehouse.store(catalog.RAW, frame(spark, "raw_observations", stored))
 
     deliver("mart_refresh", feed_records=[feed_record(march(5), 10.0), feed_record(march(6), None)])
 
     stats = warehouse.read(catalog.CITY_STATS)
-    assert values(stats, "days_tracked", "all_time_max_temp_celsius") == [(1, 12.0)]
-    assert values(warehouse.read(catalog.EXTREME_DAYS), "max_temp_celsius") == [12.0]
+    assert values(stats, "days_tracked", "all_time_max_temp_celsius") == [(1, 12.0), (1, 40.0)]
+    assert values(warehouse.read(catalog.EXTREME_DAYS), "max_temp_celsius") == [12.0, 40.0]
 
 
 def test_neither_a_late_reading_nor_a_forecast_is_current(warehouse, deliver):

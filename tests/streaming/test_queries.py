@@ -1,9 +1,9 @@
 import pytest
 
-from obsflow.ingestion.sql import RAW_FROM_RESPONSES
+from obsflow.ingestion import sql as ingestion_sql
 from obsflow.plans.sql import STAGING_BUILD
 from obsflow.streaming import queries, sql
-from tests.support.compare import assert_same_readings
+from tests.support.compare import assert_same_readings, records
 from tests.support.dataset import each_query_with_sql
 
 
@@ -20,4 +20,22 @@ def test_streamed_staging_equals_a_full_build(dataset, query):
 @pytest.mark.parametrize("query", [queries.stream_response_ingest])
 def test_streamed_responses_equal_a_single_load(dataset, query):
     streamed = dataset.run(query)
-    assert_same_readings(streamed, dataset.sql(RAW_FROM_RESPONSES), stored=[])
+    assert_same_readings(streamed, dataset.sql(ingestion_sql.RAW_FROM_RESPONSES), stored=[])
+
+
+@pytest.mark.parametrize("query", [queries.load_counters])
+def test_counters_count_each_delivery_once(dataset, query):
+    totals = records(dataset.run(query))
+    counted = {
+        ("api", "deliveries"): "SELECT DISTINCT response_id FROM api_responses",
+        ("api", "failed_deliveries"): ingestion_sql.RESPONSE_QUARANTINE,
+        ("api", "rows_fetched"): ingestion_sql.RESPONSE_READINGS,
+        ("api", "rows_loaded"): ingestion_sql.API_DELIVERIES,
+        ("feed", "deliveries"): "SELECT DISTINCT batch_id FROM feed_records",
+        ("feed", "failed_deliveries"): ingestion_sql.FEED_REJECTED_BATCHES,
+        ("feed", "rows_fetched"): "SELECT DISTINCT record_id FROM feed_records",
+        ("feed", "rows_loaded"): ingestion_sql.FEED_DELIVERIES,
+    }
+    for (source, counter), statement in counted.items():
+        total = sum(row[counter] for row in totals if row["source"] == source)
+        assert total == len(dataset.sql(statement)), (source, counter)

@@ -28,7 +28,7 @@ def records(rows: Rows) -> list[Record]:
 
 def values(rows: Rows, *columns: str) -> list[Any]:
     """The sorted values of one column, or sorted tuples of several. Nulls come last."""
-    picked = (tuple(row[name] for name in columns) for row in records(rows))
+    picked = (tuple(_orderable(row[name]) for name in columns) for row in records(rows))
     ordered = sorted(picked, key=lambda row: [(value is None, value) for value in row])
     return [row[0] for row in ordered] if len(columns) == 1 else ordered
 
@@ -59,6 +59,10 @@ def assert_same_readings(
         assert row[id_column] > last_id if kept is None else row[id_column] == kept, row
 
 
+def _orderable(value: Any) -> Any:
+    return tuple(value.values()) if isinstance(value, dict) else value
+
+
 def _agree(column: str, got: Any, wanted: Any) -> bool:
     if column in _INEXACT and None not in (got, wanted):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -47,6 +47,14 @@ def test_a_run_on_sound_input_passes_and_can_be_queried(obsflow, tables, tmp_pat
     assert rows == [{"city_name": "Alba", "avg_temp_celsius": "1.75"}]
 
 
+def test_a_run_takes_the_feed_to_the_marts_and_counts_it(obsflow, tables):
+    data = tables(feed_records=[feed_record(march(20), 12.25)])
+
+    assert "1 rows loaded" in obsflow("run", "--input", data.inputs.data_dir)
+    assert "12.25" in obsflow("sql", "SELECT avg_temp_celsius FROM marts_city_stats")
+    assert "|feed  |1 " in obsflow("sql", "SELECT source, rows_fetched FROM monitoring_receipts")
+
+
 def test_an_adopted_history_can_be_audited_and_repaired(obsflow, odd):
     audit = ("report", "snapshot_integrity_audit", "--input", odd.inputs.data_dir)
     obsflow("adopt", "history", odd.inputs.path("city_stats_history"))
