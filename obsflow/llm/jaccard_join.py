@@ -90,19 +90,20 @@ def jaccard_join(
 
     # A set with a shingle of its own equals no other, whatever the rest of it is.
     own = F.when(F.size("shingles") < F.col("n_shingles"), F.col("id"))
-    items, classes = collapse_copies(sets.where("least_prefix > 0"), F.struct("shingles", own))
-    groups = link_items(_with_buckets(items), classes, join.compare, count_links)
+    hopeful = sets.where("least_prefix > 0").withColumn("size", F.size("shingles"))
+    items, classes = collapse_copies(hopeful, F.struct("shingles", own))
+    groups = link_items(items.join(_buckets(hopeful), "id"), classes, join.compare, count_links)
     results = sets.select("id", "n_shingles").join(groups, "id", "left")
     results = results.withColumn("component_id", F.coalesce("component_id", "id")).fillna(0)
     return attach(docs, results, id=F.col("doc_id"))
 
 
-def _with_buckets(items: DataFrame) -> DataFrame:
-    postings = items.select("id", F.explode(F.slice("shingles", 1, "least_prefix")).alias("key"))
+def _buckets(sets: DataFrame) -> DataFrame:
+    """Found from the prefixes alone, so that whole sets aren't moved until they are compared."""
+    postings = sets.select("id", F.explode(F.slice("shingles", 1, "least_prefix")).alias("key"))
     shared = join_repeated_keys(postings, "key", ["id"], bucket=F.min("id"))
     buckets = shared.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
-    placed = items.join(buckets, "id").withColumn("size", F.size("shingles"))
-    return materialise(placed, "candidates", bulky=True)
+    return materialise(buckets, "buckets", bulky=True)
 
 
 def _answer(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
