@@ -243,8 +243,6 @@ def _deal_wave(
         trigrams = _trigrams(batch)
         shard = sharding.shard(trigrams["first"], trigrams["middle"])
         due = np.flatnonzero(shard % waves == wave)
-        # In this order the parcels compress better, and are looked up faster.
-        due = due[np.argsort(paired(trigrams["middle"][due], trigrams["first"][due]))]
         trigrams = {name: column[due] for name, column in trigrams.items()}
         row = trigrams.pop("row")
         origins = {name: np.asarray(batch[name])[row] for name in ("doc_id", "in_model")}
