@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import attach
@@ -39,14 +39,10 @@ def filter_by_perplexity(
     )
     scored = materialise(scored, "perplexities")
 
-    wanted = F.lit(quantile)
+    cut = _step_at(quantile)
     for language, share in (language_quantiles or {}).items():
-        wanted = F.when(F.col("language")[0] == language, share).otherwise(wanted)
-    # These windows run over a language's histogram, whose size the grid bounds.
-    language = Window.partitionBy("language")
-    share = F.sum("count").over(language.orderBy("step")) / F.sum("count").over(language)
-    steps = scored.groupBy("language", "step").count().withColumn("share", share)
-    cuts = steps.where(F.col("share") >= wanted).groupBy("language").agg(F.min("step").alias("cut"))
+        cut = F.when(F.col("language")[0] == language, _step_at(share)).otherwise(cut)
+    cuts = scored.groupBy("language").agg(cut.alias("cut"))
 
     verdicts = salted_join(scored, cuts, ["language"], ["doc_id"]).select(
         *keys,
@@ -55,3 +51,8 @@ def filter_by_perplexity(
         (F.col("step") <= F.col("cut")).alias("kept"),
     )
     return attach(docs, verdicts, **keys).withColumn("kept", F.coalesce("kept", F.lit(False)))
+
+
+def _step_at(quantile: float) -> Column:
+    """Aggregate: an exact quantile. Tasks merge their counts per step, which the grid bounds."""
+    return F.expr(f"percentile_disc({float(quantile)}D) WITHIN GROUP (ORDER BY step)")
