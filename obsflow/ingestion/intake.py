@@ -115,8 +115,8 @@ def feed_intake(records: DataFrame) -> Intake:
 
 
 def _responses(inputs: Inputs) -> Source:
-    screen = partial(response_intake, cities=inputs.cities)
-    return Source(API, inputs.responses, "response_id", "run_at", screen, keeps_its_run=True)
+    landed, screen = inputs.responses, partial(response_intake, cities=inputs.cities)
+    return Source(API, landed, "response_id", "run_at", screen, keeps_its_run=True)
 
 
 def _feed(inputs: Inputs) -> Source:

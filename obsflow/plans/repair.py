@@ -53,8 +53,9 @@ def repair(warehouse: Warehouse) -> int:
     rebuilt = materialise(daily_model(all_cleaned_readings(warehouse)), "rebuilt")
     days = materialise(daily_drift(daily.read(), rebuilt).select(*CITY_DAY), "drifted")
     daily.merge(rebuilt.join(days, list(CITY_DAY), "left_semi"), scope=days)
-    rebuild_marts(warehouse)
-    return days.count()
+    if mended := days.count():
+        rebuild_marts(warehouse)
+    return mended
 
 
 def daily_drift(kept: DataFrame, rebuilt: DataFrame) -> DataFrame:

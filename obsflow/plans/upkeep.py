@@ -12,6 +12,7 @@ from obsflow.ingestion.lookback import DEFAULT_PAST_DAYS
 from obsflow.operators.merge import latest_per_key
 from obsflow.operators.skew import salted_join
 from obsflow.plans.repair import repair
+from obsflow.plans.transform import rebuild_marts
 from obsflow.storage.scratch import materialise
 from obsflow.storage.warehouse import Warehouse
 
@@ -73,7 +74,9 @@ def merge_spellings(warehouse: Warehouse, cities: DataFrame) -> None:
         affected = materialise(affected, "respelt")
         renamed = affected.withColumn("city_name", F.col("kept_name")).select(*raw.schema.names)
         raw.merge(latest_per_key(renamed, raw.spec.keys, ["ingested_at", "id"]), scope=affected)
-    repair(warehouse)
+    if not repair(warehouse):
+        # An earlier try may have stopped between the daily table and the marts.
+        rebuild_marts(warehouse)
 
 
 def _variants(raw: DataFrame, cities: DataFrame) -> DataFrame:
