@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from obsflow.llm.batches import unused_name
+from obsflow.llm.batches import MEBIBYTE, unused_name
 from obsflow.llm.jaccard_join import jaccard_join
 from obsflow.llm.line_dedup import drop_boilerplate_lines
 from obsflow.llm.packing import pack_documents
@@ -58,7 +58,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and place their pieces in sequences of 1,024 tokens."""
-    return pack_documents(docs, tokenizer_path(BYTE_VOCABULARY))
+    # Small batches, because the earlier stages have grown the executors' heaps.
+    return pack_documents(docs, tokenizer_path(BYTE_VOCABULARY), batch_bytes=6 * MEBIBYTE)
 
 
 STAGES: list[tuple[str, Stage]] = [

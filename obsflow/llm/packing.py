@@ -31,7 +31,11 @@ _PIECES = (
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, sequence_length: int = 1024, separator_id: int = 0
+    docs: DataFrame,
+    tokenizer_path: str,
+    sequence_length: int = 1024,
+    separator_id: int = 0,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """One row for each piece of a document in a sequence. Other columns aren't carried along.
 
@@ -41,9 +45,9 @@ def pack_documents(
 
     A null or empty text is the separator alone, and a long one spans as many sequences as it needs.
     Every row is packed, also a repeated one or one with a null id. Ties on the curve go by id, so
-    even a great many copies are spread over tasks.
+    even a great many copies are spread over tasks. ``batch_bytes`` trades memory for time.
     """
-    encoded = _encode(docs, tokenizer_path, separator_id)
+    encoded = _encode(docs, tokenizer_path, separator_id, batch_bytes)
     encoded = encoded.withColumn("row", F.monotonically_increasing_id())
     encoded = materialise(encoded, "tokens", bulky=True)
 
@@ -101,7 +105,7 @@ def _projection() -> np.ndarray:
     return np.random.default_rng(0).standard_normal((_DIMENSIONS, 1 << _FEATURE_BITS), np.float32)
 
 
-def _encode(docs: DataFrame, tokenizer_path: str, separator_id: int) -> DataFrame:
+def _encode(docs: DataFrame, tokenizer_path: str, separator_id: int, batch_bytes: int) -> DataFrame:
     """Each document's place on the curve and its ids, in as few bytes as the vocabulary allows."""
     file = share_tokenizer_file(docs.sparkSession, tokenizer_path)
 
@@ -115,7 +119,7 @@ def _encode(docs: DataFrame, tokenizer_path: str, separator_id: int) -> DataFram
         closed = to_bytes(np.insert(narrow, np.cumsum(sizes), separator_id), sizes + 1)
         return dict(doc_id=batch["doc_id"], curve_key=keys, doc_tokens=sizes + 1, ids=closed)
 
-    return map_batches(docs.select("doc_id", whole_text()), encode, _ENCODED, BATCH_BYTES)
+    return map_batches(docs.select("doc_id", whole_text()), encode, _ENCODED, batch_bytes)
 
 
 def _stream_positions(encoded: DataFrame) -> DataFrame:
