@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -78,6 +78,32 @@ def test_a_gap_that_is_delivered_three_times_is_filled_once(tables):
     ]
 
 
+def test_a_retry_counts_once_under_the_fault_of_the_attempt_before(tables):
+    def attempts(request, *answers):
+        return [
+            response(
+                "{}",
+                request_id=request,
+                attempt=attempt,
+                http_status=status,
+                fetched_at=march(21) + timedelta(seconds=second),
+            )
+            for attempt, (status, second) in enumerate(answers, start=1)
+        ]
+
+    patient = attempts(1, (429, 0), (None, 4), (200, 34))
+    others = [*attempts(2, (429, 0), (200, 7)), *attempts(3, (500, 1), (503, 3))]
+    landed = [*patient, patient[1], *others, *attempts(4, (200, 0))]
+    outcomes = tables(api_responses=landed).run(queries.retry_outcomes)
+
+    figures = ("retries", "answered", "avg_wait_seconds", "max_wait_seconds")
+    assert values(outcomes, "attempt", "after_fault", *figures) == [
+        (2, "http_error", 1, 0, 2, 2),
+        (2, "rate_limited", 2, 1, 5.5, 7),
+        (3, "no_answer", 1, 1, 30, 30),
+    ]
+
+
 def test_a_forecast_is_stranded_once_the_next_run_cannot_reach_it(tables):
     raw = [reading(march(day, 5), ingested_at=march(day)) for day in (13, 14, 20)]
     days = tables(raw_observations=raw).run(queries.unrevised_forecasts)
