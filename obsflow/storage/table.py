@@ -369,6 +369,7 @@ class Table:
                 adopted_periods=[p for p in before.adopted_periods if p not in replacing],
                 properties={**before.properties, **(properties or {})},
                 marks={p: marks for p, marks in before.marks.items() if p not in changed},
+                changes={p: kept for p, kept in before.changes.items() if p not in replacing},
             )
         )
 
