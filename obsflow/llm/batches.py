@@ -165,8 +165,11 @@ def attach(docs: DataFrame, results: DataFrame, **keys: Column) -> DataFrame:
 
 
 def row_keys() -> dict[str, Column]:
-    """Keys that tell documents apart even if their ids are null or repeat with other texts."""
-    number = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
+    """Keys that tell documents apart even if their ids are null or repeat with other texts.
+
+    A document without an id goes by a long hash of its text, since there may be very many of them.
+    """
+    number = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
     return {"doc": number, "edition": F.hash(F.col("text"))}
 
 

@@ -94,7 +94,8 @@ def _pair_with_leaders(texts: DataFrame, seeds: DataFrame) -> DataFrame:
     ticket = F.xxhash64(*_DOC, "anchor_start")
     shared = join_repeated_keys(seeds, "anchor", [*_DOC, "start"], leader=F.min(ticket))
     seed = F.struct("start", "end", "anchor_start", "anchor", "count", "leader")
-    per_doc = shared.groupBy(*_DOC).agg(F.collect_list(seed).alias("seeds"))
+    # As a set, or each of a document's repeated rows would get the seeds of them all.
+    per_doc = shared.groupBy(*_DOC).agg(F.collect_set(seed).alias("seeds"))
     schema = f"{_SEEDS}, count long, leader long, excerpt string"
     excerpts = map_batches(texts.join(per_doc, list(_DOC)), _excerpts, schema)
 
