@@ -28,12 +28,24 @@ def salted_join(
     their ``count`` in ``rows``, exact or estimated; without it they are counted here. The hot keys
     are broadcast: by their share there are at most four for each shuffle task.
     """
+    dealt, repeated, salted_keys = salt_hot_keys(rows, lookup, keys, spread_by, counts)
+    return dealt.join(repeated, salted_keys, how).drop("_salt")
+
+
+def salt_hot_keys(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of :func:`salted_join` and their keys, for a join with further conditions."""
     if counts is None:
         counts = rows.groupBy(*keys).count()
     total, most = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
     part_rows = max(total / (_PARTS_PER_TASK * shuffle_tasks(rows.sparkSession)), FEW_ROWS)
     if most <= part_rows:
-        return rows.join(lookup, list(keys), how)
+        return rows, lookup, list(keys)
     split = counts.select(*keys, F.ceil(F.col("count") / part_rows).cast("int").alias("_parts"))
     hot = F.broadcast(split.where(F.col("_parts") > 1))
 
@@ -41,9 +53,12 @@ def salted_join(
         return side.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_parts")
 
     own_parts = F.coalesce("_parts", F.lit(1))
-    dealt = salted(rows, F.pmod(F.xxhash64(*spread_by), own_parts).cast("int"))
+    # A row with a null key matches nothing, so any task will do for it.
+    matches_nothing = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    own_part = F.pmod(F.xxhash64(*spread_by), own_parts).cast("int")
+    dealt = salted(rows, F.when(matches_nothing, F.hash(*spread_by)).otherwise(own_part))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), own_parts - 1)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return dealt, repeated, [*keys, "_salt"]
 
 
 def join_repeated_keys(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.catalog import CITY_DAY
 from obsflow.functions.timestamps import date_of, day_number
+from obsflow.operators.skew import salted_join
 from obsflow.plans.models import DAILY_FIGURES, daily_from_raw, daily_model, staging_model
 from obsflow.plans.transform import all_cleaned_readings, rebuild_marts
 from obsflow.sources.schemas import MEASURES
@@ -13,6 +14,10 @@ from obsflow.storage.scratch import materialise
 from obsflow.storage.table import Table
 from obsflow.storage.warehouse import Warehouse
 
+# The touched days are broadcast if they would fit in this even with one of them for every reading.
+_BROADCAST_BYTES = 32 << 20
+_KEY_OVERHEAD_BYTES = 32
+
 
 class TouchedDays:
     """The cities and dates that some readings were observed on, however long ago."""
@@ -20,18 +25,27 @@ class TouchedDays:
     def __init__(self, readings: DataFrame) -> None:
         day = date_of("observed_at").alias("observation_date")
         self.city_days = readings.select("city_name", day).distinct()
+        key_bytes = F.sum(F.zeroifnull(F.octet_length("city_name")) + _KEY_OVERHEAD_BYTES)
         # The calendar bounds the number of these.
-        self.dates = sorted(date for (date,) in readings.select(day).distinct().collect())
+        bytes_per_date = dict(readings.groupBy(day).agg(key_bytes).collect())
+        self.dates = sorted(bytes_per_date)
+        self._are_few = sum(bytes_per_date.values()) <= _BROADCAST_BYTES
 
     def readings_in(self, table: Table) -> DataFrame:
-        """All rows that a table of readings has for these days. No other period is opened."""
+        """All rows that a table of readings has for these days. No other period is opened.
+
+        A small load is broadcast, so that no stored row is shuffled. For a large one the rows are
+        counted first, and those of a busy city's day are dealt over tasks.
+        """
         on_dates = date_of("observed_at").isin([date_of(F.lit(str(day))) for day in self.dates])
         rows = table.read(table.spec.periods_of(self.dates)).where(on_dates)
-        # Joining on day numbers keeps a daily aggregation from relying on the join's partitioning,
-        # which leaves Spark free to split a busy city's day over several tasks.
         wanted = self.city_days.select("city_name", day_number("observation_date").alias("_day"))
         numbered = rows.withColumn("_day", day_number("observed_at"))
-        return numbered.join(wanted, ["city_name", "_day"], "left_semi").drop("_day")
+        if self._are_few:
+            found = numbered.join(F.broadcast(wanted), wanted.columns, "left_semi")
+        else:
+            found = salted_join(numbered, wanted, wanted.columns, ["observed_at"], "left_semi")
+        return found.drop("_day")
 
     def recompute(self, daily: Table, readings: DataFrame) -> None:
         """Summarise these days afresh from all their readings, and remove those left empty."""
