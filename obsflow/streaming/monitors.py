@@ -189,10 +189,12 @@ def _hourly_rain(wet: DataFrame) -> DataFrame:
 
 
 def _mirror(warehouse: Warehouse, spec: TableSpec, groups: DataFrame) -> StreamJob:
-    """A job that keeps a table equal to a streaming aggregation."""
+    """A job that keeps a table equal to a streaming aggregation, writing only changed groups."""
 
     def apply_batch(changed: DataFrame, _: int) -> None:
-        warehouse.open(spec).merge(changed)
+        table = warehouse.open(spec)
+        table.upsert(changed)
+        table.compact()
 
     warehouse.open(spec).ensure_columns(groups.schema)
     return StreamJob(warehouse, spec.name, groups, apply_batch)
