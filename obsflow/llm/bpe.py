@@ -26,7 +26,10 @@ BATCH_BYTES = 16 * MEBIBYTE
 
 # Latin letters alone, which every Unicode version normalises, classes and lower-cases alike.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_IS_LETTER = byte_set(string.ascii_letters)
+# In UTF-8 the accented ones share their first byte, and only with two signs.
+_ACCENTED_LEAD, _SIGN_TAILS = "é".encode()[0], ["×".encode()[1], "÷".encode()[1]]
+# What ends a word, unless it is part of a special string.
+_MARKS = set(string.punctuation + "\n") - set("'_")
 
 _PROBE = "It's  one of 20 Tests,\n\n of the  naïve camelCase KIND. "
 
@@ -99,6 +102,7 @@ class Codec:
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._is_mark = byte_set("".join(_MARKS.difference(*self._special_ids)))
         self._spellings = self._spell(ids)
 
         expected = self._library.encode(_PROBE, add_special_tokens=False).ids
@@ -113,9 +117,8 @@ class Codec:
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text. Each distinct piece of the batch is encoded once."""
         texts = Texts.of(column)
-        marks = np.flatnonzero((texts.data == ord(".")) | (texts.data == ord(",")))
-        after_words = marks[_IS_LETTER[texts.data[marks - 1]]]
-        pieces, offsets = texts.cut(np.concatenate([safe_cuts(texts), after_words]))
+        edges = _word_edges(texts.data, self._is_mark)
+        pieces, offsets = texts.cut(np.concatenate([safe_cuts(texts), edges]))
         coded = pieces.column().dictionary_encode()
         tokens = self._encode_pieces(coded.dictionary).take(coded.indices)
         return to_lists(tokens.values, tokens.offsets.to_numpy()[offsets])
@@ -191,6 +194,18 @@ def codec_of(file: TokenizerFile) -> Codec:
     return Codec(file)
 
 
+def _word_edges(data: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Where Latin letters end at one of the marks, or start after a lone line feed."""
+    is_letter = (data | 32) - np.uint8(ord("a")) < 26
+    accented = np.flatnonzero(data[:-1] == _ACCENTED_LEAD)
+    accented = accented[~np.isin(data[accented + 1], _SIGN_TAILS)]
+    is_letter[accented] = is_letter[accented + 1] = True
+    ends = np.flatnonzero((is_letter[:-1] > is_letter[1:]) & (data[1:] != ord(" "))) + 1
+    feeds = np.flatnonzero(data[:-1] == ord("\n"))
+    lone = feeds[(data[feeds - 1] > ord(" ")) & (data[feeds - 1] < 0x7F)]
+    return np.concatenate([ends[is_mark[data[ends]]], lone[is_letter[lone + 1]] + 1])
+
+
 def _byte_alphabet() -> list[str]:
     """The character that shows each byte: itself if visible, or else the next one from U+0100."""
     spare = map(chr, range(256, 512))

@@ -1,7 +1,8 @@
 """Applying the merges of byte-pair encoding to many words at once."""
 
 import heapq
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -15,13 +16,14 @@ class Merges:
     """Rules ``(left, right, merged)`` over token ids. A rule's rank is its place in the list."""
 
     def __init__(self, rules: Sequence[tuple[int, int, int]]) -> None:
-        self.rules = list(rules)
         made_at = {merged: rank for rank, (_, _, merged) in enumerate(rules)}
         for rank, (left, right, _) in enumerate(rules):
             if max(made_at.get(left, -1), made_at.get(right, -1)) >= rank:
                 raise ValueError(f"merge {rank} uses a token that a later merge makes")
-        lefts, rights, _ = np.array(rules, np.int64).reshape(-1, 3).T
+        lefts, rights, self.results = np.array(rules, np.int32).reshape(-1, 3).T
         self._pairs = pd.Index(paired(lefts, rights))
+        # The last entry is for the rank -1.
+        self.levels = np.array([*_levels(rules), -1], np.int64)
 
     def ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """The rank of each pair, or -1 if no rule merges it."""
@@ -34,11 +36,22 @@ class Merges:
         return merged[left], offsets_of(sums(left, offsets))
 
 
+def _levels(rules: Sequence[tuple[int, int, int]]) -> Iterator[int]:
+    """For each rule, a level above those of the earlier rules that it can overlap or builds on."""
+    as_left, as_right, as_result = Counter(), Counter(), Counter()
+    for left, right, merged in rules:
+        level = 1 + max(as_right[left], as_left[right], as_result[left], as_result[right])
+        for highest, token in ((as_left, left), (as_right, right), (as_result, merged)):
+            highest[token] = max(highest[token], level)
+        yield level
+
+
 class _PairIndex:
     """Words as linked lists of symbols, with the positions of every pair that a rule merges.
 
     A merge makes only pairs of a higher rank than its own. So going once through the ranks that
     occur, in ascending order, does to each word what merging its best pair again and again would.
+    Only the order of rules that affect each other matters, so all of one level are applied at once.
     """
 
     def __init__(self, merges: Merges, symbols: np.ndarray, offsets: np.ndarray) -> None:
@@ -49,6 +62,7 @@ class _PairIndex:
         self._next = np.arange(1, self._edge + 2, dtype=np.int32)
         self._previous = self._next - 2
         self._next[offsets[1:] - 1] = self._previous[offsets[:-1]] = self._edge
+        self._ranks = np.full(self._edge, -1, np.int32)
         self._positions: dict[int, list[np.ndarray]] = {}
         self._active: list[int] = []
         self._register(np.arange(self._edge, dtype=np.int32))
@@ -56,8 +70,8 @@ class _PairIndex:
     def merge_all(self) -> np.ndarray:
         """The symbols after all merges, with gaps where one was merged into its neighbour."""
         while self._active:
-            rank = heapq.heappop(self._active)
-            merged = self._merge(rank, np.concatenate(self._positions.pop(rank)))
+            level = heapq.heappop(self._active)
+            merged = self._merge(level, np.concatenate(self._positions.pop(level)))
             if len(merged):
                 before = self._previous[merged]
                 is_new = before != self._edge
@@ -65,31 +79,37 @@ class _PairIndex:
                 self._register(np.concatenate([before[is_new], merged]))
         return self._symbols[:-1]
 
-    def _merge(self, rank: int, positions: np.ndarray) -> np.ndarray:
-        """Apply one rule wherever its pair still stands, and return those positions in order."""
-        left, right, merged = self._merges.rules[rank]
-        symbols, following = self._symbols, self._next
-        intact = (symbols[positions] == left) & (symbols[following[positions]] == right)
-        positions = np.sort(positions[intact])
-        if left == right and len(positions):
+    def _merge(self, level: int, positions: np.ndarray) -> np.ndarray:
+        """Apply a level's rules where their pairs still stand; return those positions in order."""
+        symbols, following, ranks = self._symbols, self._next, self._ranks
+        positions = np.sort(positions[self._merges.levels.take(ranks.take(positions)) == level])
+        # A position is listed twice if its pair gave way to another of the same level.
+        is_first = np.ones(len(positions), bool)
+        is_first[1:] = positions[1:] != positions[:-1]
+        positions = positions[is_first]
+        partners = following.take(positions)
+        if (partners[:-1] == positions[1:]).any():
             # Pairs overlap in a run of one symbol, and every other one from the left is merged.
-            apart = np.flatnonzero(following[positions[:-1]] != positions[1:]) + 1
-            positions = positions[ranges(0, np.diff([0, *apart, len(positions)])) % 2 == 0]
-        partners = following[positions]
-        after = following[partners]
-        symbols[positions], symbols[partners] = merged, _GONE
+            apart = np.flatnonzero(partners[:-1] != positions[1:]) + 1
+            taken = ranges(0, np.diff([0, *apart, len(positions)])) % 2 == 0
+            positions, partners = positions[taken], partners[taken]
+        after = following.take(partners)
+        symbols[positions] = self._merges.results[ranks.take(positions)]
+        symbols[partners] = _GONE
+        ranks[positions] = ranks[partners] = -1
         following[positions], self._previous[after] = after, positions
         return positions
 
     def _register(self, positions: np.ndarray) -> None:
-        """Add the pairs that start at these positions to the lists of their ranks."""
-        positions = positions[self._next[positions] != self._edge]
-        ranks = self._merges.ranks(self._symbols[positions], self._symbols[self._next[positions]])
-        entries = np.sort((ranks << 32 | positions)[ranks >= 0])
-        ranks, positions = entries >> 32, entries.astype(np.int32)
-        offsets = run_offsets(ranks).tolist()
-        for rank, start, end in zip(ranks[offsets[:-1]].tolist(), offsets, offsets[1:]):
-            if rank not in self._positions:
-                self._positions[rank] = []
-                heapq.heappush(self._active, rank)
-            self._positions[rank].append(positions[start:end])
+        """Add the pairs that start at these positions to the lists of their levels."""
+        symbols, positions = self._symbols, positions[self._next.take(positions) != self._edge]
+        ranks = self._merges.ranks(symbols.take(positions), symbols.take(self._next[positions]))
+        self._ranks[positions] = ranks
+        entries = np.sort((self._merges.levels[ranks] << 32 | positions)[ranks >= 0])
+        levels, positions = entries >> 32, entries.astype(np.int32)
+        offsets = run_offsets(levels).tolist()
+        for level, start, end in zip(levels[offsets[:-1]].tolist(), offsets, offsets[1:]):
+            if level not in self._positions:
+                self._positions[level] = []
+                heapq.heappush(self._active, level)
+            self._positions[level].append(positions[start:end])
