@@ -23,6 +23,8 @@ from obsflow.llm.tokenizer_files import TokenizerFile, safe_cuts, share_tokenize
 
 # So much of a partition shares one index. More saves work on repeated words and takes more memory.
 BATCH_BYTES = 16 * MEBIBYTE
+# A codec remembers pieces and their ids for later batches, up to this size.
+_MEMORY_BYTES = 32 * MEBIBYTE
 
 # Latin letters alone, which every Unicode version normalises, classes and lower-cases alike.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
@@ -104,6 +106,7 @@ class Codec:
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._is_mark = byte_set("".join(_MARKS.difference(*self._special_ids)))
         self._spellings = self._spell(ids)
+        self._known = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
         expected = self._library.encode(_PROBE, add_special_tokens=False).ids
         if self.encode(pa.array([_PROBE])).to_pylist() != [expected]:
@@ -115,12 +118,12 @@ class Codec:
         return len(self._spellings) - 1
 
     def encode(self, column: pa.Array) -> pa.ListArray:
-        """The ids of each text. Each distinct piece of the batch is encoded once."""
+        """The ids of each text. Each distinct piece of the batch is encoded once at most."""
         texts = Texts.of(column)
         edges = _word_edges(texts.data, self._is_mark)
         pieces, offsets = texts.cut(np.concatenate([safe_cuts(texts), edges]))
         coded = pieces.column().dictionary_encode()
-        tokens = self._encode_pieces(coded.dictionary).take(coded.indices)
+        tokens = self._recall_pieces(coded.dictionary).take(coded.indices)
         return to_lists(tokens.values, tokens.offsets.to_numpy()[offsets])
 
     def decode(self, column: pa.Array) -> pa.Array:
@@ -133,6 +136,24 @@ class Codec:
             return pc.binary_replace_slice(texts, 0, 1, b"").view(pa.string())
         return pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string())
 
+    def _recall_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces, of which only those that aren't remembered are encoded."""
+        known, tokens = self._known
+        wanted_at = pc.index_in(known, pieces).fill_null(len(pieces)).to_numpy()
+        places = np.full(len(pieces) + 1, -1)
+        places[wanted_at] = np.arange(len(known))
+        if len(new := np.flatnonzero(places[:-1] < 0)):
+            places[new] = len(known) + np.arange(len(new))
+            unseen = pieces.take(new)
+            known = pa.concat_arrays([known, unseen])
+            tokens = pa.concat_arrays([tokens, self._encode_pieces(unseen)])
+        # Common pieces are met early, so it is the later ones that make room.
+        kept = len(known)
+        while kept and known[:kept].nbytes + tokens[:kept].nbytes > _MEMORY_BYTES:
+            kept = kept * 3 // 4
+        self._known = known[:kept], tokens[:kept]
+        return tokens.take(places[:-1])
+
     def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
         is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD))
         plain = self._plain_words(pieces.filter(is_plain))

@@ -29,3 +29,22 @@ def test_words_around_marks_are_not_split_one_by_one(file):
 
     odd = list(map("".join, product("sé×\n .'\r\xa01=\u0338", repeat=4)))
     assert codec.encode(pa.array(odd)).to_pylist() == expected(library, odd)
+
+
+def test_a_later_batch_encodes_only_the_pieces_that_are_new(file):
+    codec, later = bpe.Codec(file), ["go ba jolu che"]
+    codec.encode(pa.array(["go che ba"]))
+    with patch.object(codec, "_encode_pieces", wraps=codec._encode_pieces) as encoded:
+        assert codec.encode(pa.array(later)).to_pylist() == expected(file.tokenizer(), later)
+
+    assert encoded.call_args.args[0].to_pylist() == [" jolu"]
+
+
+def test_a_full_memory_stays_bounded_and_changes_no_ids(file, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMORY_BYTES", 4000)
+    codec, library = bpe.Codec(file), file.tokenizer()
+    for seed in range(6):
+        texts = [" ".join(prose(seed, 300)), ""]
+
+        assert codec.encode(pa.array(texts)).to_pylist() == expected(library, texts)
+        assert sum(column.nbytes for column in codec._known) <= 4000
