@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from obsflow.operators import spread
 from obsflow.session import local_options, start_session
 from obsflow.storage.warehouse import Warehouse
 from tests.support.dataset import Dataset, MakeDataset
@@ -35,6 +36,13 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def small_tasks(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Makes a few hundred rows take the paths that are meant for very many."""
+    monkeypatch.setattr(spread, "SMALL_ROWS", 2)
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 30)
+
+
 @pytest.fixture(scope="session")
 def tables(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> MakeDataset:
     """Writes rows, given by table name, to a new input folder. Other tables are empty."""

@@ -41,3 +41,12 @@ def test_a_load_finds_stored_rows_without_broadcasting_its_keys(spark, warehouse
     assert not broadcasts_texts(load(warehouse, scattered.union(dense)))
     assert temperatures(warehouse.read(catalog.RAW)) == {1.0: 201, 2.0: 135}
     assert values(warehouse.read(catalog.RAW), "observed_at", "id") == ids
+
+
+def test_many_changes_are_laid_over_a_table_without_a_broadcast(spark, warehouse, small_tasks):
+    load(warehouse, deliveries(spark, range(336), 1.0))
+    scattered, dense = (deliveries(spark, hours, 2.0, 26) for hours in (range(9), range(168, 400)))
+    load(warehouse, scattered.union(dense))
+
+    assert not broadcasts_texts(warehouse.read(catalog.RAW))
+    assert temperatures(warehouse.read(catalog.RAW)) == {1.0: 159, 2.0: 241}
