@@ -9,7 +9,7 @@ from obsflow.ingestion import loader
 from obsflow.ingestion.intake import feed_deliveries
 from obsflow.storage.table import Table
 from tests.support.compare import values
-from tests.support.plans import broadcasts_texts
+from tests.support.plans import broadcasts_texts, task_counts
 from tests.support.rows import feed_record, frame, march
 
 
@@ -50,3 +50,11 @@ def test_many_changes_are_laid_over_a_table_without_a_broadcast(spark, warehouse
 
     assert not broadcasts_texts(warehouse.read(catalog.RAW))
     assert temperatures(warehouse.read(catalog.RAW)) == {1.0: 159, 2.0: 241}
+
+
+def test_stacked_changes_are_resolved_in_tasks_of_bounded_size(spark, warehouse, small_tasks):
+    for day, hours in enumerate((range(200), range(190), range(150), range(42)), 20):
+        load(warehouse, deliveries(spark, hours, float(day), day))
+
+    assert 12 in task_counts(warehouse.read(catalog.RAW))
+    assert temperatures(warehouse.read(catalog.RAW)) == {20: 10, 21: 40, 22: 108, 23: 42}
