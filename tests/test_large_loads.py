@@ -58,3 +58,13 @@ def test_stacked_changes_are_resolved_in_tasks_of_bounded_size(spark, warehouse,
 
     assert 12 in task_counts(warehouse.read(catalog.RAW))
     assert temperatures(warehouse.read(catalog.RAW)) == {20: 10, 21: 40, 22: 108, 23: 42}
+
+
+def test_a_large_merge_does_not_broadcast_its_keys(spark, warehouse, small_tasks):
+    table = warehouse.open(catalog.FEED_READINGS)
+    table.overwrite(deliveries(spark, range(336), 1.0))
+    with patch.object(table, "_write_files", wraps=table._write_files) as write:
+        table.merge(deliveries(spark, range(0, 400, 4), 2.0))
+
+    assert not any(broadcasts_texts(call.args[0]) for call in write.call_args_list)
+    assert temperatures(table.read()) == {1.0: 252, 2.0: 100}
