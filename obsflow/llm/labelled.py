@@ -4,6 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.llm.batches import whole_text
+from obsflow.operators.sieve import sift
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """The ``text`` and ``label`` of every labelled document, counted as by :func:`labelled_sample`.
+
+    Documents without a label are sifted out before any shuffle.
+    """
+    known = _known_labels(labels, label)
+    candidates, _ = sift(docs.select("doc_id", whole_text()), known, ["doc_id"], known.count())
+    return _once_per_text(candidates.join(known, "doc_id"))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:
@@ -13,8 +24,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: i
     for a pattern; where their labels disagree, 1 holds. Each task merges its own copies before the
     shuffle, and only the chosen ids are broadcast.
     """
-    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
-    known = known.where(F.col("label").isin(0, 1))
+    known = _known_labels(labels, label)
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(most_rows)
-    sample = docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id")
-    return sample.groupBy("text").agg(F.max("label").alias("label"))
+    return _once_per_text(docs.select("doc_id", whole_text()).join(F.broadcast(chosen), "doc_id"))
+
+
+def _known_labels(labels: DataFrame, label: str) -> DataFrame:
+    known = labels.select("doc_id", F.col(label).cast("int").alias("label"))
+    return known.where(F.col("label").isin(0, 1))
+
+
+def _once_per_text(labelled: DataFrame) -> DataFrame:
+    return labelled.groupBy("text").agg(F.max("label").alias("label"))

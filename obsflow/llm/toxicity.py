@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from obsflow.llm.arrays import find, from_lists, look_up, occurs_again, owners, to_lists
 from obsflow.llm.batches import MEBIBYTE, Columns, map_batches, whole_text, with_batch_columns
 from obsflow.llm.deobfuscation import GRAMS, CharacterModel, character_grams
-from obsflow.llm.labelled import labelled_sample
+from obsflow.llm.labelled import labelled_texts
 from obsflow.llm.text import Texts, byte_set, within
 from obsflow.storage.scratch import materialise
 
@@ -29,6 +29,8 @@ _MAX_CANDIDATES, _MIN_TOXIC_DOCS = 5000, 3
 # Every cue is taken to have been seen so often more in clean text.
 _DOUBT = 0.5
 _ITERATIONS = 100
+# Distinct lists of cues with so few entries in all are fitted in one place, which saves many jobs.
+_FEW_OCCURRENCES = 1_000_000
 
 _BATCH_BYTES = 4 * MEBIBYTE
 
@@ -52,18 +54,16 @@ class ToxicityModel:
         return -np.expm1(-self.base_weight - np.bincount(owner, word_weights[word], len(restored)))
 
 
-def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_docs: int = 20_000
-) -> ToxicityModel:
-    """Learn from the ``toxic`` column of ``labels`` for at most ``max_training_docs`` documents.
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from every document that has a value in the ``toxic`` column of ``labels``.
 
-    Spark counts their characters and cues. Only the character counts and the candidate cues of the
-    toxic ones are collected. Without toxic examples every score is near 0.
+    Spark counts their characters and cues, and only totals of bounded size are collected. Without
+    toxic examples every score is near 0.
     """
-    sample = materialise(labelled_sample(docs, labels, "toxic", max_training_docs), "sample")
-    characters = _fit_characters(sample)
-    restored = restore_texts(sample, characters).select(F.col("restored").alias("text"), "label")
-    restored = materialise(restored, "restored")
+    examples = materialise(labelled_texts(docs, labels, "toxic"), "examples", bulky=True)
+    characters = _fit_characters(examples)
+    restored = restore_texts(examples, characters).select(F.col("restored").alias("text"), "label")
+    restored = materialise(restored, "restored", bulky=True)
     cues, clean_counts = _candidate_cues(restored)
 
     def locate(batch: pa.RecordBatch) -> Columns:
@@ -72,9 +72,9 @@ def fit_toxicity(
         hits = np.nonzero(places < len(cues))
         return {"cues": to_lists(places[hits], owner[hits[0]].searchsorted(range(len(batch) + 1)))}
 
-    toxic = map_batches(restored.where("label = 1"), locate, "cues array<int>").toArrow()
-    clean_docs = restored.count() - len(toxic)
-    weights = _fit_noisy_or(*from_lists(toxic["cues"]), clean_counts, clean_docs)
+    toxic = map_batches(restored.where("label = 1"), locate, "cues array<int>")
+    patterns = materialise(toxic.groupBy(F.sort_array("cues").alias("cues")).count(), "patterns")
+    weights = _fit_noisy_or(patterns, clean_counts, restored.where("label = 0").count())
     return ToxicityModel(characters, cues, weights[:-1], weights[-1])
 
 
@@ -101,12 +101,12 @@ def restore_texts(docs: DataFrame, characters: CharacterModel) -> DataFrame:
     return with_batch_columns(docs, restore, schema, whole_text(), batch_bytes=_BATCH_BYTES)
 
 
-def _fit_characters(sample: DataFrame) -> CharacterModel:
+def _fit_characters(examples: DataFrame) -> CharacterModel:
     def count(batch: pa.RecordBatch) -> Columns:
         counts = character_grams(batch["text"])
         return {"gram": np.flatnonzero(counts), "count": counts[counts > 0]}
 
-    partial = map_batches(sample, count, "gram int, count long")
+    partial = map_batches(examples, count, "gram int, count long")
     totals = partial.groupBy("gram").agg(F.sum("count").alias("count")).toArrow()
     return CharacterModel.from_counts(np.bincount(totals["gram"], totals["count"], GRAMS))
 
@@ -123,7 +123,7 @@ def _cues(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words.owners, word, np.column_stack([words.hashes[example], *stems]).view(np.int64)
 
 
-def _candidate_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _candidate_cues(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The cues that lean most to toxic documents, sorted, and how many clean ones have each."""
 
     def count(batch: pa.RecordBatch) -> Columns:
@@ -135,7 +135,7 @@ def _candidate_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         label = batch["label"].to_numpy()[owner[once]]
         return {"cue": cues, "toxic": np.bincount(cue, label), "clean": np.bincount(cue, 1 - label)}
 
-    partial = map_batches(sample, count, "cue long, toxic long, clean long", _BATCH_BYTES)
+    partial = map_batches(examples, count, "cue long, toxic long, clean long", _BATCH_BYTES)
     totals = partial.groupBy("cue").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
     lean = F.col("toxic") / (F.col("clean") + 1)
     likely = totals.where((F.col("toxic") >= _MIN_TOXIC_DOCS) & (lean > 1))
@@ -143,21 +143,42 @@ def _candidate_cues(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return best["cue"].to_numpy(), best["clean"].to_numpy()
 
 
-def _fit_noisy_or(
-    cues: np.ndarray, sizes: np.ndarray, clean_counts: np.ndarray, clean_docs: int
-) -> np.ndarray:
+def _fit_noisy_or(patterns: DataFrame, clean_counts: np.ndarray, clean_docs: int) -> np.ndarray:
     """The likeliest weights, by expectation maximisation, and lastly the base weight.
 
-    ``cues`` lists the occurrences in each toxic document. The cues of a document share the blame
-    for it, so a word that merely accompanies insults ends up with no weight.
+    ``patterns`` has each list of ``cues`` that occurs and its ``count`` of toxic documents. The
+    cues of a document share the blame for it, so a word that merely accompanies insults ends up
+    with no weight.
     """
     # The base weight is that of a cue which every document has once.
-    doc = np.concatenate([owners(sizes), np.arange(len(sizes))])
-    cues = np.concatenate([cues, np.full(len(sizes), len(clean_counts))])
-    occurrences = np.bincount(cues, minlength=len(clean_counts) + 1)
+    size = len(clean_counts) + 1
+    patterns = patterns.withColumn("cues", F.array_append("cues", size - 1))
+    entries = patterns.select(F.explode("cues").alias("cue"), F.col("count").alias("amount"))
+    at_hand = patterns.orderBy("cues").toArrow() if entries.count() <= _FEW_OCCURRENCES else None
+
+    def blame(chances: np.ndarray) -> np.ndarray:
+        if at_hand is not None:
+            return _blame(at_hand, chances)["amount"]
+        parts = map_batches(patterns, lambda part: _blame(part, chances), "cue int, amount double")
+        return _totals(parts, size)
+
+    occurrences = _totals(entries, size)
     trials = occurrences + np.append(clean_counts, clean_docs) + _DOUBT
     chances = occurrences / trials / 2
     for _ in range(_ITERATIONS):
-        toxic = -np.expm1(np.bincount(doc, np.log1p(-chances)[cues]))
-        chances *= np.bincount(cues, 1 / toxic[doc], len(chances)) / trials
+        chances = chances * blame(chances) / trials
     return -np.log1p(-chances)
+
+
+def _blame(patterns: pa.RecordBatch | pa.Table, chances: np.ndarray) -> Columns:
+    """Per cue, its occurrences, each divided by the chance that its document is toxic."""
+    cues, sizes = from_lists(patterns["cues"])
+    pattern = owners(sizes)
+    toxic = -np.expm1(np.bincount(pattern, np.log1p(-chances)[cues]))
+    shares = (np.asarray(patterns["count"]) / toxic)[pattern]
+    return {"cue": np.arange(len(chances)), "amount": np.bincount(cues, shares, len(chances))}
+
+
+def _totals(amounts: DataFrame, size: int) -> np.ndarray:
+    totals = amounts.groupBy("cue").agg(F.sum("amount").alias("amount")).toArrow()
+    return np.bincount(totals["cue"], totals["amount"], size)

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from obsflow.llm import toxicity
 from obsflow.llm.deobfuscation import LOOK_ALIKES, character_grams
 from obsflow.llm.text import Texts
 from obsflow.llm.toxicity import fit_toxicity, restore_texts, score_toxicity
@@ -92,3 +93,24 @@ def test_without_examples_nothing_is_toxic(spark):
 
     assert scores(spark, untrained, [insulting(1), None]) == [0, 0]
     assert score_toxicity(nothing, untrained).collect() == []
+
+
+def test_every_labelled_document_is_learnt_from(spark):
+    rows = spark.range(30_000).selectExpr(
+        "id AS doc_id",
+        "concat('ba che ', translate(string(id), '0123456789', '()[]{}<>;:')) AS text",
+        "int(id < 300) AS toxic",
+    )
+    learnt = fit_toxicity(rows.drop("toxic"), rows.drop("text"))
+
+    assert -np.expm1(-learnt.base_weight) == pytest.approx(300 / 30_000.5, rel=1e-9)
+
+
+def test_weights_are_the_same_when_tasks_share_the_fitting(spark, monkeypatch):
+    lists = [([0, 0, 1], 5), ([1, 2], 2), ([0], 7), ([], 1)]
+    patterns = spark.createDataFrame(lists, "cues array<int>, count long")
+    monkeypatch.setattr(toxicity, "_ITERATIONS", 4)
+    in_one_place = toxicity._fit_noisy_or(patterns, np.array([0, 3, 1]), 50)
+    monkeypatch.setattr(toxicity, "_FEW_OCCURRENCES", 0)
+
+    assert toxicity._fit_noisy_or(patterns, np.array([0, 3, 1]), 50) == pytest.approx(in_one_place)
