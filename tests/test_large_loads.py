@@ -68,3 +68,14 @@ def test_a_large_merge_does_not_broadcast_its_keys(spark, warehouse, small_tasks
 
     assert not any(broadcasts_texts(call.args[0]) for call in write.call_args_list)
     assert temperatures(table.read()) == {1.0: 252, 2.0: 100}
+
+
+def test_repeated_and_outdated_deliveries_write_nothing(spark, warehouse):
+    newest = deliveries(spark, range(200), 1.0)
+    load(warehouse, newest)
+    version = warehouse.open(catalog.RAW).version
+    load(warehouse, newest)
+    load(warehouse, deliveries(spark, range(200), 2.0, day=20))
+
+    assert warehouse.open(catalog.RAW).version == version
+    assert temperatures(warehouse.read(catalog.RAW)) == {1.0: 200}
