@@ -79,3 +79,15 @@ def test_repeated_and_outdated_deliveries_write_nothing(spark, warehouse):
 
     assert warehouse.open(catalog.RAW).version == version
     assert temperatures(warehouse.read(catalog.RAW)) == {1.0: 200}
+
+
+def test_a_large_load_is_dealt_over_tasks_by_its_size(spark, warehouse, small_tasks):
+    load(warehouse, deliveries(spark, range(336), 1.0))
+    ids = set(values(warehouse.read(catalog.RAW), "observed_at", "id"))
+    written = load(warehouse, deliveries(spark, range(100, 700), 2.0, 26))
+    raw = warehouse.read(catalog.RAW)
+
+    assert task_counts(written).count(20) == 2
+    assert temperatures(raw) == {1.0: 100, 2.0: 600}
+    assert ids < set(values(raw, "observed_at", "id"))
+    assert len(set(values(raw, "id"))) == 700
