@@ -10,6 +10,7 @@ from obsflow.functions.text import fold_name
 from obsflow.functions.timestamps import date_of
 from obsflow.ingestion.lookback import DEFAULT_PAST_DAYS
 from obsflow.operators.merge import latest_per_key
+from obsflow.operators.sieve import sift
 from obsflow.operators.skew import salted_join
 from obsflow.plans.repair import repair
 from obsflow.plans.transform import rebuild_marts
@@ -69,8 +70,9 @@ def merge_spellings(warehouse: Warehouse, cities: DataFrame) -> None:
     """
     raw = warehouse.open(catalog.RAW)
     variants = materialise(_variants(raw.read(), cities), "spellings")
-    if not variants.isEmpty():
-        affected = salted_join(raw.read(), variants, catalog.CITY, ["id"], counts=variants)
+    if spellings := variants.count():
+        candidates, _ = sift(raw.read(), variants, catalog.CITY, spellings)
+        affected = salted_join(candidates, variants, catalog.CITY, ["id"], counts=variants)
         affected = materialise(affected, "respelt")
         renamed = affected.withColumn("city_name", F.col("kept_name")).select(*raw.schema.names)
         raw.merge(latest_per_key(renamed, raw.spec.keys, ["ingested_at", "id"]), scope=affected)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.ingestion import loader
 from obsflow.ingestion.intake import feed_deliveries
+from obsflow.plans import upkeep
 from obsflow.storage.table import Table
 from tests.support.compare import values
 from tests.support.plans import broadcasts_texts, task_counts
@@ -91,3 +92,16 @@ def test_a_large_load_is_dealt_over_tasks_by_its_size(spark, warehouse, small_ta
     assert temperatures(raw) == {1.0: 100, 2.0: 600}
     assert ids < set(values(raw, "observed_at", "id"))
     assert len(set(values(raw, "id"))) == 700
+
+
+def test_only_cities_with_several_spellings_are_joined_with_their_names(spark, warehouse):
+    name = F.expr("CASE hour(observed_at) WHEN 0 THEN 'ulm' WHEN 1 THEN 'Ulm' ELSE 'Bonn' END")
+    load(warehouse, deliveries(spark, range(240), 1.0).withColumn("city_name", name))
+    with (
+        patch.object(upkeep, "salted_join", wraps=upkeep.salted_join) as join,
+        patch.object(upkeep, "repair"),
+    ):
+        upkeep.merge_spellings(warehouse, frame(spark, "cities", []))
+
+    assert join.call_args.args[0].count() == 20
+    assert values(warehouse.read(catalog.RAW), "city_name") == ["Bonn"] * 220 + ["Ulm"] * 20
