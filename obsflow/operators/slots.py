@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsflow.functions.columns import single_bit
 from obsflow.functions.timestamps import microsecond_number
+from obsflow.operators.spread import spread, tasks_for
 from obsflow.session import shuffle_tasks
 from obsflow.storage.scratch import cached, materialise
 
@@ -27,19 +28,21 @@ def with_slots(rows: DataFrame, entity: Sequence[str], order: Sequence[str]) ->
 
     ``order`` names timestamp or whole-number columns; rows that tie in all of them stay together.
     A crowded slot is cut into equal stretches of the first column that varies, again and again, so
-    a burst within one second is spread as evenly as a steady stream.
+    a burst within one second is spread as evenly as a steady stream. Many rows come back dealt by
+    entity and slot, over as many tasks as their number needs.
     """
     starts = {name: f"_{name}_from" for name in order}
     slot = [*entity, *starts.values()]
     slotted = rows.withColumns(dict.fromkeys(starts.values(), F.lit(0)))
 
-    wanted = CROWDED_ROWS * _SLOTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    share = wanted / max(wanted, rows.count())
+    spark, size = rows.sparkSession, rows.count()
+    wanted = CROWDED_ROWS * _SLOTS_PER_TASK * max(shuffle_tasks(spark), tasks_for(spark, size))
+    share = wanted / max(wanted, size)
     with cached(slotted.sample(share, seed=0).select(*slot, *order)) as sample:
         while not (cuts := materialise(_plan_cuts(sample, slot, order), "cuts")).isEmpty():
             sample, slotted = (_cut(side, cuts, slot, starts) for side in (sample, slotted))
     packed = F.struct(*starts.values()) if len(order) > 1 else F.col(starts[order[0]])
-    return slotted.select(*rows.columns, packed.alias("_slot"))
+    return spread(slotted.select(*rows.columns, packed.alias("_slot")), [*entity, "_slot"], size)
 
 
 def _plan_cuts(sample: DataFrame, slot: Sequence[str], order: Sequence[str]) -> DataFrame:
