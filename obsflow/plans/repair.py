@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.catalog import CITY_DAY
 from obsflow.functions.timestamps import date_of, day_number
+from obsflow.operators.sieve import sift
 from obsflow.operators.skew import salted_join
 from obsflow.plans.models import DAILY_FIGURES, daily_from_raw, daily_model, staging_model
 from obsflow.plans.transform import all_cleaned_readings, rebuild_marts
@@ -29,22 +30,24 @@ class TouchedDays:
         # The calendar bounds the number of these.
         bytes_per_date = dict(readings.groupBy(day).agg(key_bytes).collect())
         self.dates = sorted(bytes_per_date)
-        self._are_few = sum(bytes_per_date.values()) <= _BROADCAST_BYTES
+        self._key_bytes = sum(bytes_per_date.values())
 
     def readings_in(self, table: Table) -> DataFrame:
         """All rows that a table of readings has for these days. No other period is opened.
 
         A small load is broadcast, so that no stored row is shuffled. For a large one the rows are
-        counted first, and those of a busy city's day are dealt over tasks.
+        sifted and counted first, and those of a busy city's day are dealt over tasks.
         """
         on_dates = date_of("observed_at").isin([date_of(F.lit(str(day))) for day in self.dates])
         rows = table.read(table.spec.periods_of(self.dates)).where(on_dates)
         wanted = self.city_days.select("city_name", day_number("observation_date").alias("_day"))
         numbered = rows.withColumn("_day", day_number("observed_at"))
-        if self._are_few:
+        if self._key_bytes <= _BROADCAST_BYTES:
             found = numbered.join(F.broadcast(wanted), wanted.columns, "left_semi")
         else:
-            found = salted_join(numbered, wanted, wanted.columns, ["observed_at"], "left_semi")
+            most_days = self._key_bytes // _KEY_OVERHEAD_BYTES
+            candidates, _ = sift(numbered, wanted, wanted.columns, most_days)
+            found = salted_join(candidates, wanted, wanted.columns, ["observed_at"], "left_semi")
         return found.drop("_day")
 
     def recompute(self, daily: Table, readings: DataFrame) -> None:

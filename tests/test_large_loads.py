@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.ingestion import loader
 from obsflow.ingestion.intake import feed_deliveries
-from obsflow.plans import upkeep
+from obsflow.plans import repair, upkeep
 from obsflow.storage.table import Table
 from tests.support.compare import values
 from tests.support.plans import broadcasts_texts, task_counts
@@ -105,3 +105,15 @@ def test_only_cities_with_several_spellings_are_joined_with_their_names(spark, w
 
     assert join.call_args.args[0].count() == 20
     assert values(warehouse.read(catalog.RAW), "city_name") == ["Bonn"] * 220 + ["Ulm"] * 20
+
+
+def test_days_that_a_large_load_leaves_alone_are_not_shuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(repair, "_BROADCAST_BYTES", 0)
+    town = F.concat(F.lit("Town "), F.hour("observed_at"))
+    table = warehouse.open(catalog.FEED_READINGS)
+    stored = table.append(deliveries(spark, range(480), 1.0).withColumn("city_name", town))
+    with patch.object(repair, "salted_join", wraps=repair.salted_join) as join:
+        found = repair.TouchedDays(stored.where("city_name = 'Town 3'")).readings_in(table)
+
+    assert join.call_args.args[0].count() < 40
+    assert values(found, "city_name") == ["Town 3"] * 20
