@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.ingestion.intake import response_intake
 from obsflow.ingestion.loader import ingest, set_up_raw_table
-from obsflow.operators.merge import latest_per_key, merge_by_key
+from obsflow.operators.merge import drop_superseded, latest_per_key, merge_by_key
 from obsflow.plans.models import daily_from_raw, staging_model
 from obsflow.plans.repair import TouchedDays
 from obsflow.plans.transform import rebuild_marts, refresh_marts
@@ -59,7 +59,7 @@ def staging_job(warehouse: Warehouse, raw: DataFrame) -> StreamJob:
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         staging = warehouse.open(catalog.STAGING)
-        staging.upsert(latest_per_key(batch, staging.spec.keys, ["ingested_at"]))
+        staging.upsert(drop_superseded(batch, staging.spec.keys, ["ingested_at"]))
         staging.compact()
 
     staged = staging_model(raw)

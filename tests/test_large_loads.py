@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.ingestion import loader
 from obsflow.ingestion.intake import feed_deliveries
+from obsflow.operators import merge
 from obsflow.plans import repair, upkeep
 from obsflow.storage.table import Table
 from tests.support.compare import values
@@ -117,3 +118,12 @@ def test_days_that_a_large_load_leaves_alone_are_not_shuffled(spark, warehouse,
 
     assert join.call_args.args[0].count() < 40
     assert values(found, "city_name") == ["Town 3"] * 20
+
+
+def test_whole_rows_are_shuffled_only_if_keys_repeat(spark):
+    once = spark.range(100).selectExpr("nullif(id, 0) AS key", "1 AS stamp")
+    again = once.where("key IS NULL OR key < 5").withColumn("stamp", F.lit(2))
+    latest = merge.drop_superseded(once.union(again), ["key"], ["stamp"])
+
+    assert task_counts(merge.drop_superseded(once, ["key"], ["stamp"])) == []
+    assert values(latest, "stamp") == [1] * 95 + [2] * 5
