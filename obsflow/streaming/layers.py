@@ -95,7 +95,8 @@ def mart_refresh_job(warehouse: Warehouse, records: DataFrame) -> StreamJob:
         log = warehouse.open(catalog.RAW_CORRECTIONS)
         touched = TouchedDays(log.append(batch, compact=_newest))
         stored = touched.readings_in(warehouse.open(catalog.RAW))
-        corrected = merge_by_key(stored, _newest(touched.readings_in(log)), READING_KEY)
+        corrections = materialise(_newest(touched.readings_in(log)), "corrections")
+        corrected = merge_by_key(stored, corrections, READING_KEY)
         touched.recompute(warehouse.open(catalog.DAILY), corrected)
         cities = materialise(touched.city_days.select(*catalog.CITY).distinct(), "touched-cities")
         refresh_marts(warehouse, cities)

@@ -11,7 +11,7 @@ from obsflow.operators import merge
 from obsflow.plans import repair, upkeep
 from obsflow.storage.table import Table
 from tests.support.compare import values
-from tests.support.plans import broadcasts_texts, task_counts
+from tests.support.plans import broadcasts_texts, plan_of, task_counts
 from tests.support.rows import feed_record, frame, march
 
 
@@ -127,3 +127,13 @@ def test_whole_rows_are_shuffled_only_if_keys_repeat(spark):
 
     assert task_counts(merge.drop_superseded(once, ["key"], ["stamp"])) == []
     assert values(latest, "stamp") == [1] * 95 + [2] * 5
+
+
+def test_many_corrections_meet_only_the_stored_rows_that_pass_a_sieve(spark, small_tasks):
+    stored = deliveries(spark, range(300), 1.0)
+    corrections = deliveries(spark, range(290, 320), 2.0)
+    merged = merge.merge_by_key(stored, corrections, catalog.RAW.keys)
+
+    assert "bit_or" in plan_of(merged)
+    assert not broadcasts_texts(merged)
+    assert temperatures(merged) == {1.0: 290, 2.0: 30}
