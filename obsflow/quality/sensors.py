@@ -10,6 +10,7 @@ from obsflow.functions.columns import single_bit
 from obsflow.functions.exact import exact_difference, exact_mean, round_units, to_units
 from obsflow.functions.timestamps import day_number, hour_number, start_of_hour
 from obsflow.operators.series import steady_runs, with_neighbours
+from obsflow.operators.spread import spread
 from obsflow.plans.models import valid_readings
 from obsflow.sources.schemas import READING_KEY
 
@@ -49,10 +50,13 @@ def hourly_grid(raw: DataFrame, longest_bridge_hours: int = 6) -> DataFrame:
     Readings are reduced to hours first, so the window holds no more of a busy city than of any.
     """
     in_order = Window.partitionBy(*CITY).orderBy("hour")
+    readings = valid_readings(raw).withColumn("hour", hour_number("observed_at"))
+    size = raw.count()
     covered = (
-        valid_readings(raw)
-        .groupBy(*CITY, hour_number("observed_at").alias("hour"))
+        spread(readings, [*CITY, "hour"], size)
+        .groupBy(*CITY, "hour")
         .agg(F.count("*").alias("readings"), exact_mean("temperature_celsius").alias("mean"))
+        .transform(spread, CITY, size)
         .withColumns({f"next_{name}": F.lead(name).over(in_order) for name in ("hour", "mean")})
     )
     span, step = F.coalesce(F.col("next_hour") - F.col("hour"), F.lit(1)), F.col("step")

@@ -23,3 +23,10 @@ def test_stuck_runs_are_found_in_tasks_of_bounded_size(readings):
 
     assert task_counts(runs)[0] == 20
     assert values(runs, "readings") == [10] * 60
+
+
+def test_the_hourly_grid_is_filled_in_tasks_of_bounded_size(readings):
+    grid = sensors.hourly_grid(readings)
+
+    assert task_counts(grid) == [20, 20]
+    assert values(grid, "origin") == ["observed"] * 600
