@@ -9,6 +9,7 @@ from obsflow.catalog import CITY
 from obsflow.functions.exact import from_units, round_units, to_units
 from obsflow.functions.timestamps import instant
 from obsflow.operators.merge import latest_per_key
+from obsflow.operators.spread import STRAND, spread_strands
 from obsflow.sources.feed import RECORD_ORDER
 from obsflow.sources.responses import RESPONSE_ORDER
 from obsflow.sources.schemas import READING_KEY
@@ -18,25 +19,26 @@ from obsflow.storage.scratch import materialise
 _PRIOR_FORECASTS = 0.5
 
 
-def error_by_lead(readings: DataFrame) -> DataFrame:
+def error_by_lead(readings: DataFrame, size: int = 0) -> DataFrame:
     """The bias, mean and worst error of the service's forecasts, by whole hours of lead.
 
     A reading is a forecast if it lies after its run. Its outcome is the newest delivery of the same
-    city and instant that isn't one.
+    city and instant that isn't one. ``size``, roughly the number of readings, sizes the tasks.
     """
     ahead = F.col("observed_at") - F.col("run_at")
     is_forecast, units = F.col("observed_at") > F.col("run_at"), to_units("temperature_celsius")
     # Equal forecasts are counted and all outcomes reduced to one before they meet in a window, so
     # the readings are parsed once and a much-repeated one stays small.
-    claims = readings.groupBy(
+    claims = spread_strands(readings, *READING_KEY, size).groupBy(
         *READING_KEY,
+        STRAND,
         F.when(is_forecast, F.floor(ahead.cast("long") / 3600).cast("int")).alias("lead_hours"),
         F.when(is_forecast, units).alias("forecast"),
     ).agg(
         F.count("*").alias("copies"),
         F.max(F.when(~is_forecast, F.struct(*RESPONSE_ORDER, units.alias("units")))).alias("last"),
     )
-    outcome = F.max("last.units").over(Window.partitionBy(*READING_KEY))
+    outcome = F.max("last.units").over(Window.partitionBy(*READING_KEY, STRAND))
     error, copies = F.col("error"), F.col("copies")
     return (
         claims.withColumn("error", F.col("forecast") - outcome)

@@ -7,14 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from obsflow.forecasting.apparent import predict_apparent_temperature
 from obsflow.forecasting.forecast_errors import correct_forecasts, error_by_lead
 from obsflow.forecasting.next_day import predict_rain, predict_temperature
+from obsflow.operators.spread import spread
 from obsflow.sources.inputs import Inputs
-from obsflow.sources.responses import explode_readings, parse_distinct_responses
+from obsflow.sources.responses import estimate_readings, explode_readings, parse_distinct_responses
 
 
 def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """How wrong the forecast hours that each run stores turn out to be, by lead time."""
     responses = Inputs(spark, data_dir).responses
-    return error_by_lead(explode_readings(parse_distinct_responses(responses)))
+    size = estimate_readings(responses)
+    parsed = parse_distinct_responses(spread(responses, ["response_id"], size))
+    return error_by_lead(explode_readings(parsed), size)
 
 
 def forecast_bias_correction(

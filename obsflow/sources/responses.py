@@ -33,6 +33,8 @@ _HOURLY_FIELDS = ", ".join(f"{name}: array<{kind}>" for name, kind in HOURLY_ARR
 BODY_SCHEMA = f"struct<hourly: struct<{_HOURLY_FIELDS}>>"
 
 _TIME_PATTERN = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d)?"
+# About what a time and its five measures take in a body.
+_BYTES_PER_HOUR = 40
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -94,6 +96,11 @@ def reading_count() -> Column:
     return F.zeroifnull(F.array_size(F.array_compact("hours.temperature_2m")))
 
 
+def estimate_readings(responses: DataFrame) -> int:
+    """Roughly how many readings the responses hold, without parsing any."""
+    return (responses.agg(F.sum(F.octet_length("body"))).first()[0] or 0) // _BYTES_PER_HOUR
+
+
 def failed_responses(screened: DataFrame) -> DataFrame:
     """The screened responses that can't be loaded, as they landed, with their ``reason``."""
     return screened.where(F.isnotnull("reason")).drop(*COORDINATES, "hours")

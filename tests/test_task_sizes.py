@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from obsflow.forecasting.forecast_errors import error_by_lead
 from obsflow.quality import sensors
 from tests.support.compare import values
 from tests.support.plans import task_counts
@@ -30,3 +31,16 @@ def test_the_hourly_grid_is_filled_in_tasks_of_bounded_size(readings):
 
     assert task_counts(grid) == [20, 20]
     assert values(grid, "origin") == ["observed"] * 600
+
+
+def test_forecasts_meet_their_outcomes_in_one_shuffle_of_bounded_tasks(readings):
+    def delivered(hours_later, error):
+        run_at = F.expr(f"timestampadd(HOUR, {hours_later}, observed_at)")
+        told = {"temperature_celsius": F.col("temperature_celsius") + error}
+        origin = dict(run_at=run_at, fetched_at=run_at, response_id=F.lit(1), array_index=F.lit(0))
+        return readings.withColumns(told | origin)
+
+    errors = error_by_lead(delivered(-3, 1.5).union(delivered(1, 0)), size=1200)
+
+    assert task_counts(errors)[:-1] == [40]
+    assert values(errors, "lead_hours", "pairs", "bias_celsius") == [(3, 600, 1.5)]
