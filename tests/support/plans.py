@@ -4,7 +4,7 @@ import io
 import re
 from contextlib import redirect_stdout
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -14,6 +14,14 @@ def plan_of(rows: DataFrame) -> str:
     return re.sub(r"#\d+L?", "", text.getvalue())
 
 
+def executed_plans(spark: SparkSession, path: str) -> list[str]:
+    """The physical plans of the recent actions that read or wrote below a path, oldest first."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    actions = spark._jsparkSession.sharedState().statusStore().executionsList().takeRight(300)
+    plans = (actions.apply(n).physicalPlanDescription() for n in range(actions.size()))
+    return [re.sub(r"#\d+L?", "", plan) for plan in plans if path in plan]
+
+
 def broadcasts_texts(rows: DataFrame) -> bool:
     """Whether the plan broadcasts a frame that is keyed by a string, such as a city's name."""
     return bool(re.search(r"HashedRelationBroadcastMode\(.*string", plan_of(rows)))
