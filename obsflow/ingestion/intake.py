@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.functions.timestamps import instant
 from obsflow.ingestion.metrics import batch_receipts, response_receipts
-from obsflow.sources.feed import accepted_records, rejected_records
+from obsflow.sources.feed import BATCH_PART, screen_records
 from obsflow.sources.inputs import Inputs
 from obsflow.sources.responses import explode_readings, failed_responses, screen_responses
 from obsflow.sources.schemas import COORDINATES, MEASURES, READING_KEY
@@ -109,9 +109,10 @@ def response_intake(responses: DataFrame, cities: DataFrame) -> Intake:
 
 def feed_intake(records: DataFrame) -> Intake:
     """Feed batches. One with a faulty record is quarantined whole."""
-    accepted = accepted_records(records)
-    rejected = {catalog.REJECTED_RECORDS: rejected_records(records)}
-    return Intake(FEED, feed_deliveries(accepted), rejected, batch_receipts(records), accepted)
+    screened = screen_records(records)
+    deliveries = feed_deliveries(screened.where("NOT rejected"))
+    rejected = {catalog.REJECTED_RECORDS: screened.where("rejected").drop("rejected", BATCH_PART)}
+    return Intake(FEED, deliveries, rejected, batch_receipts(records), screened)
 
 
 def _responses(inputs: Inputs) -> Source:

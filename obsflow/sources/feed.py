@@ -4,11 +4,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import any_of
+from obsflow.operators.sieve import sift
+from obsflow.operators.spread import as_lookup, is_small, spread
 from obsflow.sources.schemas import MAX_NAME_LENGTH
 
 # Of two records of one reading, the one that is greater in these columns is the newer.
 RECORD_ORDER = ("received_at", "record_id")
 
+# A batch is dealt to tasks in parts of at most 2 ** _PART_BITS records, so it may be of any size.
+BATCH_PART = "_batch_part"
+_PART_BITS = 16
+
 
 def record_faults() -> dict[str, Column]:
     """The ways in which a record can break the raw table's constraints. None is ever null."""
@@ -36,5 +42,22 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.join(_faulty_batches(records), "batch_id", "left_semi").distinct()
 
 
+def screen_records(records: DataFrame) -> DataFrame:
+    """Each record once, with its ``BATCH_PART`` and whether its batch is ``rejected``.
+
+    This gives both the accepted and the rejected records for one shuffle. If the faulty batches are
+    too many to broadcast, only the records that pass a sieve are shuffled again to meet them.
+    """
+    size, faults = records.agg(F.count("*"), F.count_if(is_faulty())).first()
+    faulty = _faulty_batches(records).withColumn("rejected", F.lit(True))
+    suspects, sound = records, records.limit(0)
+    if not is_small(faults):
+        suspects, sound = sift(records, faulty, ["batch_id"], faults)
+    judged = suspects.join(as_lookup(faulty, faults), "batch_id", "left")
+    judged = judged.unionByName(sound, allowMissingColumns=True).fillna(False, "rejected")
+    parts = judged.withColumn(BATCH_PART, F.shiftright("record_id", _PART_BITS))
+    return spread(parts, ["batch_id", BATCH_PART], size).distinct()
+
+
 def _faulty_batches(records: DataFrame) -> DataFrame:
     return records.where(is_faulty()).select("batch_id").distinct()
