@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from obsflow.functions.columns import any_of, computed_once
 from obsflow.functions.text import parse_json_object
 from obsflow.operators.skew import salted_join
+from obsflow.operators.spread import spread
 from obsflow.sources.schemas import COORDINATES, MAX_NAME_LENGTH
 
 # Of two deliveries of one reading, the one that is greater in these columns is the newer.
@@ -56,6 +57,7 @@ def screen_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
 
     ``reason`` is null if the response can be loaded, and only the others keep their ``body``. The
     cities are looked up by bare ids, so bodies are shuffled once, by response and never by city.
+    The number of tasks follows their size, so that none spills the bodies that it sorts.
     """
     listed = cities.select("city_name", *COORDINATES, F.lit(True).alias("_listed"))
     unplaced = F.isnull("latitude") | F.isnull("longitude")
@@ -66,7 +68,9 @@ def screen_responses(responses: DataFrame, cities: DataFrame) -> DataFrame:
     )
     asked = responses.select("response_id", "city_name")
     places = salted_join(asked, listed, ["city_name"], ["response_id"], "left").drop("city_name")
-    parsed = parse_distinct_responses(responses.join(places, "response_id"))
+    size = estimate_readings(responses)
+    bodies, places = (spread(side, ["response_id"], size) for side in (responses, places))
+    parsed = parse_distinct_responses(bodies.join(places.hint("merge"), "response_id"))
     screened = parsed.select(*responses.columns, *COORDINATES, reason.alias("reason"), "hours")
     return screened.withColumn("body", F.when(F.isnotnull("reason"), F.col("body")))
 
