@@ -112,7 +112,7 @@ def feed_intake(records: DataFrame) -> Intake:
     screened = screen_records(records)
     deliveries = feed_deliveries(screened.where("NOT rejected"))
     rejected = {catalog.REJECTED_RECORDS: screened.where("rejected").drop("rejected", BATCH_PART)}
-    return Intake(FEED, deliveries, rejected, batch_receipts(records), screened)
+    return Intake(FEED, deliveries, rejected, batch_receipts(screened), screened)
 
 
 def _responses(inputs: Inputs) -> Source:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from obsflow.functions.columns import ColumnOrName
-from obsflow.sources.feed import is_faulty
+from obsflow.sources.feed import BATCH_PART, is_faulty
 from obsflow.sources.responses import HTTP_RATE_LIMITED, explode_readings, reading_count
 
 
@@ -25,15 +25,21 @@ def response_receipts(screened: DataFrame) -> DataFrame:
     )
 
 
-def batch_receipts(records: DataFrame) -> DataFrame:
-    """The same for each batch of the feed."""
-    return records.groupBy(F.col("batch_id").alias("delivery_id")).agg(
+def batch_receipts(screened: DataFrame) -> DataFrame:
+    """The same for each batch of the feed. Its parts are counted where the screening left them."""
+    parts = screened.groupBy("batch_id", BATCH_PART).agg(
         F.max("received_at").alias("due_at"),
         F.min("city_name").alias("city_name"),
         F.bool_or(is_faulty()).alias("failed"),
-        F.lit(False).alias("rate_limited"),
         F.count_distinct("record_id").alias("rows_fetched"),
     )
+    return parts.groupBy(F.col("batch_id").alias("delivery_id")).agg(
+        F.max("due_at").alias("due_at"),
+        F.min("city_name").alias("city_name"),
+        F.bool_or("failed").alias("failed"),
+        F.lit(False).alias("rate_limited"),
+        F.sum("rows_fetched").alias("rows_fetched"),
+    )
 
 
 def load_totals(receipts: DataFrame, *groups: ColumnOrName) -> DataFrame:

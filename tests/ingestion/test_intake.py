@@ -1,5 +1,7 @@
 """What the sources shuffle before their readings reach the loader."""
 
+import re
+
 import pytest
 
 from obsflow import catalog
@@ -28,3 +30,12 @@ def test_accepted_and_rejected_records_come_from_one_screening(tables, small_tas
         assert rejected.columns == ["batch_id", *records.drop("batch_id").columns]
         assert values(rejected, "batch_id") == sorted([*range(faulty_batches)] * 2)
         assert intake.deliveries.count() == 12 - 2 * faulty_batches
+
+
+def test_receipts_are_counted_without_shuffling_the_record_ids_again(tables, small_tasks):
+    receipts = feed_intake(feed(tables, 1)).receipts
+
+    assert not re.search(r"hashpartitioning\(.*record_id", plan_of(receipts))
+    assert values(receipts, "delivery_id", "failed", "rows_fetched") == [
+        (batch, batch == 0, 2) for batch in range(6)
+    ]
