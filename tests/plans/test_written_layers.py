@@ -13,6 +13,7 @@ from tests.support.rows import feed_record, march, reading
     ("job", "table"),
     [
         (queries.layer_reconciliation, "raw/observations"),
+        (queries.staging_incremental, "staging/observations"),
     ],
 )
 def test_no_write_sorts_its_rows_by_period(spark, tables, tmp_path, job, table):
