@@ -15,6 +15,7 @@ from tests.support.rows import feed_record, march, reading
         (queries.layer_reconciliation, "raw/observations"),
         (queries.staging_incremental, "staging/observations"),
         (queries.transform_run, "staging/observations"),
+        (queries.daily_incremental, "intermediate/daily_aggregates"),
     ],
 )
 def test_no_write_sorts_its_rows_by_period(spark, tables, tmp_path, job, table):
