@@ -19,6 +19,23 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def remainder(values: np.ndarray, divisor: int) -> np.ndarray:
+    """``values % divisor``, by way of the division, which NumPy does several times faster."""
+    return values - values // divisor * divisor
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """The order of unsigned 64-bit keys by their leading bits, as many as fit beside a position.
+
+    Sorting the keys with their positions in them takes less than half the time of ``argsort``.
+    """
+    bits = len(keys).bit_length()
+    packed = keys >> max(int(keys.max(initial=0)).bit_length() + bits - 64, 0) << bits
+    packed |= np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    return packed.view(np.int64) & (1 << bits) - 1
+
+
 def paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     """Two numbers below 2**32 as one key, which sorts by the first and then by the second."""
     return high.astype(np.uint64) << 32 | low.astype(np.uint64)

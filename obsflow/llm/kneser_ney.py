@@ -5,7 +5,7 @@ from functools import partial
 
 import numpy as np
 
-from obsflow.llm.arrays import find, owners, paired, run_offsets, sums
+from obsflow.llm.arrays import find, owners, paired, rough_order, run_offsets, sums
 
 # Counts are tallied from 0 up to this, which stands for all greater ones too.
 TALLIED_COUNTS = 5
@@ -53,16 +53,23 @@ class Order:
         offsets = run_offsets(contexts)
         self._discount = partial(discounts.take, mode="clip")
         self._contexts = contexts[offsets[:-1]]
-        self._ngrams = paired(owners(np.diff(offsets)), words)
         # The last entries are for n-grams and contexts that were never seen.
+        self._ngrams = np.append(paired(owners(np.diff(offsets)), words), ~np.uint64(0))
+        self._starts, self._has_several = offsets, np.append(np.diff(offsets) > 1, False)
         self.counts = np.append(counts, 0)
         self._totals = np.append(sums(counts, offsets), 0)
         self._freed = np.append(sums(self._discount(counts), offsets, np.float64), 0.0)
 
     def locate(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The number of each context and each n-gram; one beyond the last for an unknown one."""
-        context = find(self._contexts, contexts)
-        return context, find(self._ngrams, paired(context, words))
+        offsets = run_offsets(contexts)
+        context = find(self._contexts, contexts[offsets[:-1]]).repeat(np.diff(offsets))
+        # Only where a context has several n-grams is there anything to search for.
+        ngram, wanted = self._starts.take(context), paired(context, words)
+        unclear = np.flatnonzero(self._has_several.take(context))
+        unclear = unclear[rough_order(wanted[unclear])]
+        ngram[unclear] = self._ngrams.searchsorted(wanted[unclear])
+        return context, np.where(self._ngrams.take(ngram) == wanted, ngram, self._starts[-1])
 
     def interpolate(
         self, context: np.ndarray, ngram: np.ndarray, lower: np.ndarray, left_out: np.ndarray

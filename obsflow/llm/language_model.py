@@ -12,6 +12,7 @@ lower case; the vocabulary is open.
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -20,7 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsflow.llm.arrays import look_up, mix, owners, paired, ranges, run_offsets, sums
+from obsflow.llm.arrays import (
+    look_up,
+    mix,
+    owners,
+    paired,
+    ranges,
+    remainder,
+    rough_order,
+    run_offsets,
+    sums,
+)
 from obsflow.llm.batches import (
     MEBIBYTE,
     Columns,
@@ -33,7 +44,7 @@ from obsflow.llm.batches import (
     whole_text,
 )
 from obsflow.llm.kneser_ney import TALLIED_COUNTS, Order, Smoothing
-from obsflow.llm.text import Texts
+from obsflow.llm.text import Spans, Texts, is_space
 from obsflow.operators.layout import union_all
 from obsflow.storage.scratch import materialise
 
@@ -60,6 +71,8 @@ _TASK_QUESTIONS = 10_000_000
 # The answers for so many documents are summed together.
 _BLOCK_DOCS = 20_000
 _BATCH_BYTES = 4 * MEBIBYTE
+# Texts are cut into words in slices whose working arrays stay in the processor's cache.
+_SLICE_BYTES = MEBIBYTE // 2
 # Log probabilities are summed as whole multiples of this, so that their order doesn't matter.
 _LOG_UNIT = 2.0**-24
 
@@ -75,11 +88,19 @@ class _Sharding:
     def spread(self, middle: np.ndarray) -> np.ndarray:
         return look_up(self.busy_words, self.spreads, middle, 1)
 
+    def may_reach(self, middle: np.ndarray, shards: range) -> np.ndarray:
+        """Marks every middle word that has trigrams in a range of shards, and a few others."""
+        distance = (shards[-1] - self.busy_words) % self.shards
+        spread_in = np.zeros(1 << 16, bool)
+        spread_in[self.busy_words[distance < len(shards) + self.spreads - 1] >> 15] = True
+        at_home = remainder(shards[-1] - middle, self.shards) < len(shards)
+        return at_home | spread_in.take(middle >> 15)
+
     def shard(self, first: np.ndarray, middle: np.ndarray) -> np.ndarray:
         # A look at the top bits spares most words the search.
         suspect = np.zeros(1 << 16, bool)
         suspect[self.busy_words >> 15] = True
-        shard, busy = middle % self.shards, np.flatnonzero(suspect.take(middle >> 15))
+        shard, busy = remainder(middle, self.shards), np.flatnonzero(suspect.take(middle >> 15))
         shard[busy] = (shard[busy] + first[busy] % self.spread(middle[busy])) % self.shards
         return shard
 
@@ -125,8 +146,8 @@ def log_probabilities(
     helpers = _plan_helpers(texts, model.sharding)
     blocks = ceil((texts.count() + 1) / _BLOCK_DOCS)
     answer, answered = partial(_answer, model.smoothing, blocks), []
-    for wave in range(waves):
-        dealt = _deal_wave(texts, model, helpers, wave, waves)
+    for start, stop in pairwise(model.sharding.shards * n // waves for n in range(waves + 1)):
+        dealt = _deal_wave(texts, model, helpers, range(start, stop))
         answers = map_groups(dealt, ["shard", "helper"], answer, _ANSWERS, order=["part"])
         totals = map_groups(answers, ["block"], _sum_answers, _TOTALS)
         answered.append(materialise(totals, "log-probabilities", bulky=True))
@@ -166,18 +187,34 @@ def _planning_sample(texts: DataFrame) -> DataFrame:
     return texts.where(F.xxhash64("doc_id") % _PLANNING_SHARE == 0)
 
 
+def _word_stream(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The words of a batch of texts with edges between them, and the offsets of their trigrams."""
+    lowered = pc.ascii_lower(batch["text"]).cast(pa.string())
+    # With a space after every text, each word ends at white space, and one search finds them all.
+    texts = Texts.of(pc.binary_join_element_wise(lowered, "", " "))
+    ends = np.flatnonzero(is_space(texts.data))
+    starts = np.append(0, ends[:-1] + 1)
+    gaps = Spans(texts.data, starts, ends, ends.searchsorted(texts.offsets))
+    numbers, empty = np.maximum((mix(gaps.hashes) >> 33).astype(np.int32), 2), starts == ends
+    offsets = gaps.offsets - np.flatnonzero(empty).searchsorted(gaps.offsets)
+    stream = np.insert(numbers[~empty], np.append(0, offsets), _EDGE)
+    return stream, offsets + np.arange(len(offsets))
+
+
+def _as_trigrams(first: np.ndarray, middle: np.ndarray, last: np.ndarray) -> dict[str, np.ndarray]:
+    """Neighbours in a word stream as trigrams, none of which reaches into the text before."""
+    return {"first": first * (middle != _EDGE), "middle": middle, "last": last}
+
+
 def _trigrams(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-    """The three words of every trigram of a batch of texts, and the ``row`` that it is from."""
-    words = Texts.of(pc.ascii_lower(batch["text"])).words()
-    stream = np.full(len(words) + len(batch) + 2, _EDGE, np.int32)
-    stream[np.arange(len(words)) + words.owners + 2] = np.maximum(mix(words.hashes) >> 33, 2)
-    first, middle, last = stream[:-2] * (stream[1:-1] != _EDGE), stream[1:-1], stream[2:]
-    return {"first": first, "middle": middle, "last": last, "row": owners(words.counts + 1)}
+    """The three words of every trigram of a batch of texts."""
+    stream, _ = _word_stream(batch)
+    return _as_trigrams(stream[:-2], stream[1:-1], stream[2:])
 
 
 def _count_trigrams(sharding: _Sharding, batch: pa.RecordBatch) -> Columns:
     trigrams = _trigrams(batch)
-    trigrams["count"] = np.ones_like(trigrams.pop("row"))
+    trigrams["count"] = np.ones(len(trigrams["last"]), np.int64)
     counts = _summed(trigrams, ("middle", "first", "last"))
     return parcels("shard", sharding.shard(counts["first"], counts["middle"]), **counts)
 
@@ -234,21 +271,12 @@ def _smoothing(trigrams: DataFrame, bigrams: DataFrame, sharding: _Sharding) ->
 
 
 def _deal_wave(
-    texts: DataFrame, model: LanguageModel, helpers: DataFrame, wave: int, waves: int
+    texts: DataFrame, model: LanguageModel, helpers: DataFrame, shards: range
 ) -> DataFrame:
     """The counts of a wave's shards and the questions to them, with the ``helper`` for each."""
-    sharding = model.sharding
-
-    def ask(batch: pa.RecordBatch) -> Columns:
-        trigrams = _trigrams(batch)
-        shard = sharding.shard(trigrams["first"], trigrams["middle"])
-        due = np.flatnonzero(shard % waves == wave)
-        trigrams = {name: column[due] for name, column in trigrams.items()}
-        row = trigrams.pop("row")
-        origins = {name: np.asarray(batch[name])[row] for name in ("doc_id", "in_model")}
-        return parcels("shard", shard[due], **origins, **trigrams)
-
-    in_wave = F.col("shard") % waves == wave
+    ask = partial(_ask, model.sharding, shards)
+    # The stored counts are in the order of their shards, so Parquet can skip those of other waves.
+    in_wave = F.col("shard").between(shards[0], shards[-1])
     rows = map_batches(texts, ask, _QUESTIONS, _BATCH_BYTES).withColumn("part", F.lit(2))
     for part, counts in enumerate((model.trigrams, model.bigrams)):
         counts = counts.where(in_wave).withColumn("part", F.lit(part))
@@ -260,6 +288,24 @@ def _deal_wave(
     return rows.join(F.broadcast(helpers), "shard", "left").withColumn("helper", helper)
 
 
+def _ask(sharding: _Sharding, shards: range, batch: pa.RecordBatch) -> Columns:
+    parts = [_questions(sharding, shards, texts) for texts in balanced([batch], _SLICE_BYTES)]
+    questions = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+    return parcels("shard", questions.pop("shard"), **questions)
+
+
+def _questions(sharding: _Sharding, shards: range, texts: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The trigrams that belong to the shards, with their documents. Few others are ever built."""
+    stream, offsets = _word_stream(texts)
+    places = np.flatnonzero(sharding.may_reach(stream[1:-1], shards))
+    trigrams = _as_trigrams(*(stream[step:].take(places) for step in range(3)))
+    shard = trigrams["shard"] = sharding.shard(trigrams["first"], trigrams["middle"])
+    due = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
+    rows = owners(np.diff(due.searchsorted(places.searchsorted(offsets))))
+    origins = {name: np.asarray(texts[name]).take(rows) for name in ("doc_id", "in_model")}
+    return origins | {name: column.take(due) for name, column in trigrams.items()}
+
+
 def _answer(
     smoothing: Smoothing, blocks: int, slices: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
@@ -274,7 +320,7 @@ def _answer(
             questions = _unpack([batch], ("first", "middle", "last", "in_model", "doc_id"))
             doc_ids = questions.pop("doc_id")
             # Lookups are several times faster in the order of the counts.
-            order = np.argsort(paired(questions["middle"], questions["first"]))
+            order = rough_order(paired(questions["middle"], questions["first"]))
             terms = shard.log_terms(**{name: column[order] for name, column in questions.items()})
             units, offsets = np.empty(len(order), np.int64), run_offsets(doc_ids)
             units[order], doc_ids = np.rint(terms / _LOG_UNIT), doc_ids[offsets[:-1]]
@@ -322,8 +368,9 @@ class _Shard:
         probability = self._lowest(predecessors - bigram_goes)
         probability = self._bigrams.interpolate(word, bigram, probability, trigram_goes)
         probability = self._trigrams.interpolate(pair, trigram, probability, in_model)
-        swap = self._lowest(self._predecessors_of(middle)) / self._lowest(predecessors)
-        return np.log(probability * swap)
+        offsets = run_offsets(middle)
+        own = self._lowest(self._predecessors_of(middle[offsets[:-1]])).repeat(np.diff(offsets))
+        return np.log(probability * (own / self._lowest(predecessors)))
 
 
 def _unpack(batches: Sequence[pa.RecordBatch], names: Iterable[str]) -> dict[str, np.ndarray]:
@@ -334,10 +381,14 @@ def _unpack(batches: Sequence[pa.RecordBatch], names: Iterable[str]) -> dict[str
 
 def _sorted(entries: dict[str, np.ndarray], keys: Sequence[str]) -> dict[str, np.ndarray]:
     """The entries in the order of any one key, or of several that are words."""
-    rank = entries[keys[0]]
-    for number, key in enumerate(keys[1:]):
-        rank = paired(np.unique(rank, return_inverse=True)[1] if number else rank, entries[key])
-    order = np.argsort(rank)
+    rank, *others = (entries[key] for key in keys)
+    order = rough_order(paired(rank, others[0])) if others else np.argsort(rank)
+    rank = rank[order]
+    for number, words in enumerate(others):
+        rank = paired(owners(np.diff(run_offsets(rank))) if number else rank, words[order])
+        # A stable sort is fast on what is nearly in order.
+        finer = np.argsort(rank, kind="stable")
+        order, rank = order[finer], rank[finer]
     return {name: column[order] for name, column in entries.items()}
 
 

@@ -1,13 +1,17 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from obsflow.llm import language_model
 from obsflow.llm.language_model import fit_language_model, log_probabilities
 from obsflow.llm.perplexity import filter_by_perplexity
 from tests.llm.support import ODD_TEXTS, cluttered, documents, in_order, prose, words
+from tests.support.plans import plan_of
 
 VOCABULARY = sorted(set(prose(0, 3000)))
 
@@ -77,6 +81,23 @@ def test_sharded_counts_give_the_textbook_probabilities(spark, model, monkeypatc
         assert row["log_probability"] == pytest.approx(sum(expected), rel=1e-7)
 
 
+def test_a_wave_asks_parquet_only_for_the_counts_of_its_own_shards(spark, model):
+    with patch.object(language_model, "materialise", wraps=language_model.materialise) as store:
+        log_probabilities(documents(spark, [fluent(1)]), model, waves=2)
+    last_wave = plan_of(store.call_args.args[0])
+
+    assert last_wave.count(f"GreaterThanOrEqual(shard,{model.sharding.shards // 2})") == 2
+
+
+def test_words_that_differ_only_in_their_lowest_bits_are_counted_apart():
+    keys = ("middle", "first", "last")
+    grams = np.random.default_rng(0).integers(2**31 - 4, 2**31, (3, 5000), np.int32)
+    totals = language_model._summed(dict(zip(keys, grams), count=np.ones(5000, np.int64)), keys)
+    found = list(zip(zip(*(totals[key] for key in keys)), totals["count"]))
+
+    assert found == sorted(Counter(zip(*grams)).items())
+
+
 def test_documents_in_the_model_score_like_unseen_ones(spark, model):
     docs = documents(spark, [*TRUSTED[:160], *map(fluent, range(1000, 1160))])
     rows = in_order(log_probabilities(docs, model, in_model=F.col("doc_id") < 160, waves=1))
