@@ -27,6 +27,6 @@ def test_no_write_sorts_its_rows_by_period(spark, tables, tmp_path, job, table):
     job(own, data.inputs.data_dir)
 
     plans = executed_plans(own, str(tmp_path))
-    writes = [plan for plan in plans if re.search(f"Arguments: file:[^,]*{table}", plan)]
+    writes = [plan for plan in plans if re.search(f"RelationCommand file:[^,]*{table}", plan)]
     assert writes
     assert not any("period ASC" in plan for plan in writes)
