@@ -10,11 +10,16 @@ from obsflow.operators.sieve import sift
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str) -> DataFrame:
     """The ``text`` and ``label`` of every labelled document, counted as by :func:`labelled_sample`.
 
-    Documents without a label are sifted out before any shuffle.
+    Documents without a label are sifted out before any shuffle. Copies are found by their digests,
+    so the other texts are shuffled only once, however many labels there are.
     """
     known = _known_labels(labels, label)
     candidates, _ = sift(docs.select("doc_id", whole_text()), known, ["doc_id"], known.count())
-    return _once_per_text(candidates.join(known, "doc_id"))
+    texts = candidates.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    copies = texts.drop("text").join(known.hint("merge"), "doc_id").groupBy("digest")
+    chosen = copies.agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+    found = texts.join(chosen.hint("shuffle_hash"), ["doc_id", "digest"])
+    return found.distinct().select("text", "label")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most_rows: int) -> DataFrame:

@@ -1,6 +1,9 @@
-from obsflow.llm.labelled import labelled_sample
+import re
+
+from obsflow.llm.labelled import labelled_sample, labelled_texts
 from tests.llm.support import documents, labels
 from tests.support.compare import values
+from tests.support.plans import plan_of
 
 
 def test_copies_count_once_and_a_label_of_one_wins(spark):
@@ -21,3 +24,20 @@ def test_the_sample_is_bounded_and_does_not_depend_on_the_partitions(spark):
 
     assert len(spread) == 7
     assert spread == together
+
+
+def test_texts_are_shuffled_once_even_if_the_labels_cannot_be_broadcast(spark):
+    unaided = spark.newSession()
+    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    texts = ["copy", "copy", "copy", "edition", "other edition", None, "unlabelled", "no id"]
+    docs = documents(unaided, texts, [0, 0, 1, 2, 2, 3, 4, None]).localCheckpoint()
+
+    found = labelled_texts(docs, labels(unaided, "toxic", [0, 1, 0, 0, None]), "toxic")
+
+    assert len(re.findall(r"Exchange\nInput .*\btext\b", plan_of(found))) == 1
+    assert values(found, "text", "label") == [
+        ("", 0),
+        ("copy", 1),
+        ("edition", 0),
+        ("other edition", 0),
+    ]
