@@ -15,3 +15,10 @@ def test_wanted_keys_pass_however_full_the_sieve(spark, monkeypatch, most_words,
     assert sorted(passed + rest) == list(range(10_000))
     assert set(range(0, 10_000, 50)) <= set(passed)
     assert len(passed) <= most_passing
+
+
+def test_quiet_parts_share_a_sieve_and_busy_ones_get_a_bounded_number():
+    wanted = dict.fromkeys("abcde", 10**9) | {"x": 5, "y": 0}
+
+    assert sieve.sieve_groups(wanted) == [["y", "x"], ["a"], ["b"], ["c", "d", "e"]]
+    assert sieve.sieve_groups({}) == []
