@@ -45,3 +45,14 @@ def test_changes_of_a_busy_week_do_not_make_readers_shuffle_quiet_ones(table, ro
     expected = rows.withColumn("level", F.expr(f"if({TOUCHED}, 'new', 'old')"))
     assert values(table.read(), "id", "level") == values(expected, "id", "level")
     assert 20 <= shuffled[0] + shuffled[1] < 200
+
+
+def test_a_load_that_touches_a_fifth_of_a_week_does_not_shuffle_it_whole(table, rows, monkeypatch):
+    monkeypatch.setattr(sieve, "_MAX_WORDS", 128)
+    wanted = rows.where("id % if(week = 2, 5, 500) = 0")
+
+    found = table.read_candidates(wanted, dict(zip(table.periods, (10, 10, 1000))))
+
+    ids = values(found, "id")
+    assert set(values(wanted, "id")) <= set(ids)
+    assert len(ids) == len(set(ids)) < 1300
