@@ -13,8 +13,15 @@ from pyspark.sql import functions as F
 from obsflow import catalog
 from obsflow.functions.timestamps import instant
 from obsflow.operators.merge import merge_by_key
+from obsflow.operators.spread import spread
 from obsflow.parallel import run_together
-from obsflow.plans.models import city_stats_model, daily_model, extreme_days_model, staging_model
+from obsflow.plans.models import (
+    EXTREMES,
+    city_stats_model,
+    daily_model,
+    extreme_days_model,
+    staging_model,
+)
 from obsflow.storage.table import Table
 from obsflow.storage.warehouse import Warehouse
 
@@ -99,8 +106,10 @@ def refresh_marts(warehouse: Warehouse, cities: DataFrame) -> None:
 def rebuild_marts(warehouse: Warehouse) -> None:
     """Replace both marts, side by side, from the stored daily table."""
     daily = warehouse.read(catalog.DAILY)
+    # A task holds one sorted copy of its days for each ranking, and spills them if they are many.
+    by_city = spread(daily, catalog.CITY, daily.count() * len(EXTREMES))
     run_together(
         warehouse.spark,
         lambda: warehouse.open(catalog.CITY_STATS).overwrite(city_stats_model(daily)),
-        lambda: warehouse.open(catalog.EXTREME_DAYS).overwrite(extreme_days_model(daily)),
+        lambda: warehouse.open(catalog.EXTREME_DAYS).overwrite(extreme_days_model(by_city)),
     )
