@@ -8,10 +8,8 @@ import logging
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from obsflow import catalog
-from obsflow.functions.timestamps import instant
 from obsflow.operators.merge import merge_by_key
 from obsflow.operators.spread import spread
 from obsflow.parallel import run_together
@@ -59,8 +57,7 @@ def update_staging(warehouse: Warehouse, full_refresh: bool = False) -> None:
         staging.merge(staging_model(raw.read()))
     else:
         logger.info("merging into staging the rows written after %s", mark)
-        recent = raw.read(raw.periods_above("ingested_at", mark))
-        staging.upsert(staging_model(recent.where(F.col("ingested_at") > instant(mark))))
+        staging.upsert(staging_model(raw.read_above("ingested_at", mark)))
 
 
 def update_daily(
