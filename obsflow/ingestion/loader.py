scheduled_run_restart: thin repeated deliveries before the shuffle

Symptom: A large load dealt its deliveries to tasks before reducing them, so all repeats of a busy city's readings were sorted in a few tasks, which grow with the repeats until they spill.
Evidence: At 0.09 GB the largest load task of the two tries read 845,768 and 954,383 rows and held 206 and 243 MB, where the median task read 517,030 and 630,019.
Fix: The count that sizes a load also finds the crowded strands, which are reduced to one row per reading before they are dealt. Rows and ids stay the same. It costs one more small stage and, if a strand is crowded, one more pass over the cached input.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2204 -> 2247 s, shuffle 9.25 -> 8.93 GB, spill 0.14 -> 0.00 GB, read 50.41 -> 55.51 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 675 -> 226 MB; at 6 GB of input CPU 13602 -> 10869 s, shuffle 59.44 -> 57.50 GB, spill 21.63 -> 12.97 GB, read 396.76 -> 423.02 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 1048 -> 977 MB; with hot keys, at 1 GB of input CPU 2900 -> 2220 s, shuffle 9.24 -> 8.38 GB, spill 0.64 -> 0.00 GB, read 61.80 -> 55.73 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 780 -> 419 MB.

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from contextlib import ExitStack
 from datetime import datetime
 from functools import partial
@@ -17,7 +17,7 @@ from obsflow.ingestion.intake import SOURCES, Intake, open_sources
 from obsflow.operators.layout import union_all
 from obsflow.operators.merge import latest_per_key, upsert
 from obsflow.operators.numbering import with_distinct_numbers
-from obsflow.operators.spread import STRAND, is_small, spread_strands
+from obsflow.operators.spread import STRAND, is_crowded, is_small, spread_strands, strand_of
 from obsflow.parallel import run_together
 from obsflow.session import temporary_defaults
 from obsflow.sources.inputs import Inputs
@@ -96,36 +96,45 @@ def load_deliveries(
     """
     raw = set_up_raw_table(warehouse)
     raw.ensure_columns(StructType([*raw.schema, *(deliveries.schema[name] for name in lineage)]))
-    tally = deliveries.groupBy("last_source", catalog.RAW.period_column()).count()
-    per_source, weeks = Counter(), Counter()
-    for source, week, rows in tally.collect():
+    per_source, weeks, crowded = Counter(), Counter(), set()
+    for source, week, rows, strands in _tally(deliveries).collect():
         per_source[source] += rows
         weeks[week.isoformat()] += rows
+        crowded.update(strands)
     if size := weeks.total():
         last_id = _last_id(warehouse, raw)
         stored = raw.read_candidates(deliveries, weeks)
         with temporary_defaults(warehouse.spark, {} if is_small(size) else _JOIN_IN_PLACE):
-            raw.upsert(upsert_readings(stored, deliveries, last_id, size))
+            raw.upsert(upsert_readings(stored, deliveries, last_id, size, crowded))
     return per_source
 
 
 def upsert_readings(
-    stored: DataFrame, deliveries: DataFrame, last_id: int, size: int = 0
+    stored: DataFrame,
+    deliveries: DataFrame,
+    last_id: int,
+    size: int = 0,
+    crowded: Collection[int] = (),
 ) -> DataFrame:
     """The rows to store for the deliveries, of which a reading's last sets its measures.
 
     Stored readings keep their id and coordinates. New ones get an id above ``last_id`` and the
     coordinates of their first delivery. Either side is shuffled once, by city and instant, or by
     strands of those if ``size`` says that the deliveries are many.
+
+    One task would then sort all repeats of a reading. So the ``crowded`` strands are first reduced
+    to a row for each reading, beginning in the tasks that hold their deliveries.
     """
     keys = READING_KEY
     if not is_small(size):
+        if crowded:
+            in_crowd = strand_of(*READING_KEY).isin(sorted(crowded))
+            thinned = _one_per_reading(deliveries.where(in_crowd), keys)
+            deliveries = deliveries.where(~in_crowd).unionByName(thinned)
         stored = spread_strands(stored, *READING_KEY, size)
         deliveries = spread_strands(deliveries, *READING_KEY, size)
         keys = (*READING_KEY, STRAND)
-    first = F.min(F.struct("delivery_order", *COORDINATES))
-    coordinates = {name: first[name] for name in COORDINATES}
-    changes = latest_per_key(deliveries, keys, ["delivery_order"], **coordinates)
+    changes = _one_per_reading(deliveries, keys)
     return upsert(
         stored,
         with_distinct_numbers(changes, keys, "id", last_id),
@@ -135,5 +144,20 @@ def upsert_readings(
     ).drop(STRAND)
 
 
+def _one_per_reading(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each reading's last delivery, with the coordinates of its first."""
+    first = F.min(F.struct("delivery_order", *COORDINATES))
+    coordinates = {name: first[name] for name in COORDINATES}
+    return latest_per_key(deliveries, keys, ["delivery_order"], **coordinates)
+
+
+def _tally(deliveries: DataFrame) -> DataFrame:
+    """Per source and week: the number of deliveries, and the crowded strands, a few per task."""
+    week, strand = catalog.RAW.period_column().alias("week"), strand_of(*READING_KEY).alias(STRAND)
+    strands = deliveries.groupBy("last_source", week, strand).count()
+    crowded = F.collect_list(F.when(is_crowded(F.col("count")), F.col(STRAND)))
+    return strands.groupBy("last_source", "week").agg(F.sum("count"), crowded)
+
+
 def _last_id(warehouse: Warehouse, raw: Table) -> int:
     return max(table.greatest("id") or 0 for table in (raw, *warehouse.existing([catalog.ARCHIVE])))

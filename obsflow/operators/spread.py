@@ -7,7 +7,7 @@ task must sort or hash grows with the input. Here a task gets about the same row
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.timestamps import microsecond_number
@@ -20,6 +20,8 @@ _STRAND_BITS = 39
 ROWS_PER_TASK = 500_000
 # So few narrow rows are safe in any one task, and in a broadcast.
 SMALL_ROWS = 100_000
+# A strand crowds its task once it brings more than this share of the rows meant for one.
+_CROWDED_SHARE = 0.1
 
 
 def is_small(size: int) -> bool:
@@ -52,6 +54,15 @@ def spread_strands(rows: DataFrame, entity: str, time: str, size: int) -> DataFr
     they compress well together however many tasks there are. Yet a strand spans some 150 instants
     at most, so a busy entity is spread as evenly as by its instants.
     """
+    return spread(rows.withColumn(STRAND, strand_of(entity, time)), [STRAND], size)
+
+
+def strand_of(entity: str, time: str) -> Column:
+    """The strand by which :func:`spread_strands` deals a row. It is never null."""
     instant = microsecond_number(F.col(time))
-    strand = F.hash(entity, F.shiftright(instant, _STRAND_BITS), instant % _HOUR_MICROSECONDS)
-    return spread(rows.withColumn(STRAND, strand), [STRAND], size)
+    return F.hash(entity, F.shiftright(instant, _STRAND_BITS), instant % _HOUR_MICROSECONDS)
+
+
+def is_crowded(size: Column) -> Column:
+    """Whether a strand of so many rows, which can only be repeats, would crowd its task."""
+    return size > _CROWDED_SHARE * ROWS_PER_TASK
